@@ -90,8 +90,8 @@ def _dependencies(level: DataFrame, next_level: DataFrame, reversed_edges: JoinI
         .groupBy("seed", F.col("dst").alias("id"))
         .agg(F.sum("per_path").alias("per_path"))
     )
-    return level.join(received, ["seed", "id"]).selectExpr(
-        "seed", "id", "n_paths", "n_paths * per_path AS dependency"
+    return level.join(received, ["seed", "id"], "left").selectExpr(
+        "seed", "id", "n_paths", "n_paths * coalesce(per_path, 0) AS dependency"
     )
 
 
