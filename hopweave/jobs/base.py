@@ -18,7 +18,7 @@ from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import Snapshot, scratch_folder
 from hopweave.plans.stages import Stages, files_fingerprint
 from hopweave.sources import files
-from hopweave.sources.formats import LineFormat, is_malformed
+from hopweave.sources.formats import LineFormat, complaint, is_malformed
 from hopweave.sources.publishing import published_facts, publishing, refuse_existing
 from hopweave.sources.readers import read_lines
 from hopweave.sources.writers import save_lines
@@ -84,19 +84,21 @@ class Intake:
         return parsed.select(*line_format.columns, *evidence, "reason")
 
     def _load(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        def refuse_malformed(counts: dict[str, Any]) -> None:
+            if self._strict and counts["malformed"]:
+                raise MalformedInputError(
+                    f"{name} has {counts['malformed']} malformed lines, such as {counts['example']}"
+                )
+
         stage = self._loaded[name] = self.stages.table(
             name,
             build,
+            check=refuse_malformed,
             read=total("n_lines"),
             used=total("n_lines", F.isnull("reason")),
             malformed=total("n_lines", is_malformed()),
+            example=F.min(F.when(is_malformed(), complaint())),
         )
-        if self._strict and stage.metrics["malformed"]:
-            example = stage.df.where(is_malformed()).select("file_name", "reason", "line").first()
-            raise MalformedInputError(
-                f"{stage.metrics['malformed']} malformed lines in the input {name}, such as "
-                f"{example.line!r} in {example.file_name} ({example.reason})"
-            )
         return stage.df.where(F.isnull("reason"))
 
 
@@ -111,11 +113,13 @@ class Job(ABC):
     NAME: ClassVar[str]
     INPUTS: ClassVar[tuple[str, ...]]
     PARAMETERS: ClassVar[tuple[str, ...]] = ()
+    REFUSES_STALE_STAGES: ClassVar[bool] = False
+    """Whether stages made from other input are an error, rather than set aside and rebuilt."""
 
     strict: bool = False
     """Fail on a malformed line instead of moving it to the output's quarantine."""
     replace: bool = False
-    """Take the place of an existing output, and of stages that were made from other input."""
+    """Take the place of an existing output, and of any stale stages."""
 
     @abstractmethod
     def rows(self, intake: Intake) -> DataFrame:
@@ -157,8 +161,8 @@ class Job(ABC):
 
     def _intake(self, spark: SparkSession) -> Intake:
         root = self.intermediate or scratch_folder(spark)
-        stages = Stages(spark, root, self._origin(spark), self.replace)
-        return Intake(stages, self._inputs(), self.strict)
+        rebuild = self.replace or not self.REFUSES_STALE_STAGES
+        return Intake(Stages(spark, root, self._origin(spark), rebuild), self._inputs(), self.strict)
 
     def _publish(self, intake: Intake) -> JobReport:
         rows = self.rows(intake)

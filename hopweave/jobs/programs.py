@@ -118,6 +118,7 @@ class PartitionJob(Job):
     NAME = "partition"
     INPUTS = ("graph",)
     PARAMETERS = ("seeds", "max_depth")
+    REFUSES_STALE_STAGES = True
 
     graph: str
     intermediate: str

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hopweave.functions.columns import total
 from hopweave.plans.sizing import is_small, smallest_task, task_count
 
 # A key is hot only if it has more than one part in this many of the work, so there are fewer
@@ -78,23 +79,20 @@ class _Workload:
     tasks: int
     hot: list[Row]
     per_slice: float
-    totals: dict[str, float]
+    totals: Row
 
     @classmethod
     def of(cls, work_per_key: DataFrame, **totals: Column) -> _Workload:
         spark = work_per_key.sparkSession
-        observation = Observation()
-        sums = [F.sum(value).alias(name) for name, value in {"work": "work", **totals}.items()]
-        heaviest = (
-            work_per_key.observe(observation, *sums)
-            .where(F.col("work") > smallest_task(spark))
-            .orderBy(F.desc("work"))
-            .take(MAX_HOT_KEYS)
-        )
-        observed = {name: value or 0 for name, value in observation.get.items()}
-        tasks = task_count(spark, observed["work"])
-        per_slice = observed["work"] / min(2 * tasks, MAX_HOT_KEYS)
-        return cls(tasks, [row for row in heaviest if row.work > per_slice], per_slice, observed)
+        sums = [total(value).alias(name) for name, value in {"work": "work", **totals}.items()]
+        overall = work_per_key.agg(*sums).withColumn("is_total", F.lit(True))
+        heavy = work_per_key.where(F.col("work") > smallest_task(spark))
+        heaviest = heavy.orderBy(F.desc("work")).limit(MAX_HOT_KEYS)
+        rows = overall.unionByName(heaviest, allowMissingColumns=True).collect()
+        whole, *keys = sorted(rows, key=lambda row: not row.is_total)
+        tasks = task_count(spark, whole.work)
+        per_slice = whole.work / min(2 * tasks, MAX_HOT_KEYS)
+        return cls(tasks, [row for row in keys if row.work > per_slice], per_slice, whole)
 
 
 def split_hot_keys(df: DataFrame, key: str, rows: int | None = None) -> tuple[KeySplit, int]:

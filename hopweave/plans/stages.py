@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 
 def save_stage(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Publish ``df`` as a typed Parquet table and return a scan of it."""
-    return _publish_table(df, path, replace, origin=None, metrics={}).df
+    with publishing(df.sparkSession, path, replace) as draft:
+        draft.facts.update(_write_table(df, draft.path, metrics={}))
+    return _open_table(df.sparkSession, path, draft.facts).df
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
@@ -66,29 +68,34 @@ class Stages:
             raise FileNotFoundError(f"{root} holds no complete stage named {first_stage}")
         return cls(spark, root, facts["origin"])
 
-    def table(self, name: str, build: Callable[[], DataFrame], **metrics: Column) -> Snapshot:
-        """The stage called ``name``; ``build`` runs only if it is not stored completely."""
+    def table(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        check: Callable[[dict[str, Any]], None] = lambda metrics: None,
+        **metrics: Column,
+    ) -> Snapshot:
+        """The stage called ``name``; ``build`` runs only if it is not stored completely.
+
+        ``check`` sees the values of ``metrics``. If it raises, a new stage is not kept.
+        """
         path = f"{self.root}/{name}"
         facts = published_facts(self.spark, path)
         if facts and facts.get("origin") == self.origin:
             log.info("continuing from the stored stage %s", path)
+            check(facts["metrics"])
             return _open_table(self.spark, path, facts)
         if facts and not self._replace:
             raise StaleStageError(f"{path} was made from {facts.get('origin')}, not {self.origin}")
-        return _publish_table(build(), path, replace=True, origin=self.origin, metrics=metrics)
+        with publishing(self.spark, path, replace=True) as draft:
+            draft.facts.update(_write_table(build(), draft.path, metrics), origin=self.origin)
+            check(draft.facts["metrics"])
+        return _open_table(self.spark, path, draft.facts)
 
 
-def _publish_table(
-    df: DataFrame,
-    path: str,
-    replace: bool,
-    origin: dict[str, Any] | None,
-    metrics: dict[str, Column],
-) -> Snapshot:
-    with publishing(df.sparkSession, path, replace) as draft:
-        rows, observed = write_observed(df, draft.path, **metrics)
-        draft.facts.update(origin=origin, schema=df.schema.jsonValue(), rows=rows, metrics=observed)
-    return _open_table(df.sparkSession, path, draft.facts)
+def _write_table(df: DataFrame, path: str, metrics: dict[str, Column]) -> dict[str, Any]:
+    rows, observed = write_observed(df, path, **metrics)
+    return {"schema": df.schema.jsonValue(), "rows": rows, "metrics": observed}
 
 
 def _open_table(spark: SparkSession, path: str, facts: dict[str, Any]) -> Snapshot:

@@ -46,6 +46,11 @@ def is_malformed() -> Column:
     return F.col("reason").isin(MISSING_FIELD, BAD_NUMBER)
 
 
+def complaint() -> Column:
+    """What an error message says about a malformed line."""
+    return F.format_string("'%s' in %s (%s)", "line", "file_name", "reason")
+
+
 @dataclass(frozen=True)
 class RecordFormat:
     """A fixed number of positional fields, without quoting. Extra fields are ignored.

@@ -42,8 +42,7 @@ def parse_records(
     """The records on the well-formed lines, plus the line's own columns named in ``keep``."""
     record = F.when(F.isnull("reason"), F.array(F.struct(*line_format.columns, *keep)))
     if strict:
-        complaint = F.format_string("%s in %s: %s", "reason", "file_name", "line")
-        record = record.when(formats.is_malformed(), F.raise_error(complaint))
+        record = record.when(formats.is_malformed(), F.raise_error(formats.complaint()))
     # A generator rather than a filter, which would be pushed down and parse each line again.
     return line_format.parse(lines).select(F.inline(record))
 

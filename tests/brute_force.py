@@ -96,5 +96,32 @@ def modularity(graph: Sets, community: Mapping[int, int]) -> float:
     return inside / volume - sum((mass / volume) ** 2 for mass in masses.values())
 
 
+def louvain_modularity(graph: Sets) -> float:
+    """The modularity that the Louvain method reaches when it moves one vertex at a time."""
+    weights = {vertex: Counter(sorted(graph[vertex])) for vertex in sorted(graph)}
+    volume = sum(map(len, graph.values())) or 1
+    while True:
+        home = {vertex: vertex for vertex in weights}
+        mass = {vertex: weights[vertex].total() for vertex in weights}
+        before = None
+        while home != before:
+            before = dict(home)
+            for vertex, around in weights.items():
+                pull, strength = Counter({home[vertex]: 0}), around.total()
+                for other in around.keys() - {vertex}:
+                    pull[home[other]] += around[other]
+                mass[home[vertex]] -= strength
+                scores = {group: pull[group] * volume - strength * mass[group] for group in pull}
+                home[vertex] = max(scores, key=scores.get)
+                mass[home[vertex]] += strength
+        if len(set(home.values())) == len(home):
+            return sum(weights[v][v] / volume - (mass[v] / volume) ** 2 for v in weights)
+        contracted = defaultdict(Counter)
+        for vertex, around in weights.items():
+            for other, weight in around.items():
+                contracted[home[vertex]][home[other]] += weight
+        weights = contracted
+
+
 def cut(edges: Edges, cluster: Mapping[int, int]) -> int:
     return sum(cluster[src] != cluster[dst] for src, dst in edges)

@@ -28,14 +28,13 @@ def as_mapping(rows: list[tuple]) -> dict:
 
 
 @pytest.mark.parametrize("query", [graphs.modularity_communities])
-def test_communities_cover_the_graph_with_high_modularity(dataset, query):
+def test_communities_are_as_good_as_those_of_sequential_louvain(dataset, query):
     graph, rows = brute_force.neighbours(dataset.edges), dataset.rows(query)
     community = as_mapping(rows)
     sizes = Counter(community.values())
     assert community.keys() == graph.keys()
     assert all(community[name] == name <= v and size == sizes[name] for v, name, size in rows)
-    least = {"sample": 0.55, "awkward": 0.2, "empty": 0.0}[dataset.name]
-    assert brute_force.modularity(graph, community) >= least
+    assert brute_force.modularity(graph, community) >= brute_force.louvain_modularity(graph) - 0.02
 
 
 @pytest.mark.parametrize("query", [models.spectral_partition])
