@@ -18,6 +18,9 @@ from hopweave.plans.snapshots import Snapshot, snapshot
 
 _VOTING_ITERATIONS = 3
 
+# Sweeping ends when all wanted moves together would add less than this part to the uncut edges.
+_MIN_PROMISE = 0.005
+
 # Moves are ranked by their gain, up to a ceiling, and then by a lottery ticket. The histogram of
 # ranks therefore has a fixed size per cluster, whatever the size of the graph.
 _GAIN_CEILING = 32
@@ -53,7 +56,7 @@ def balanced_partition(
             best = _better(_assess(in_runs, index), _assess(in_turn, index))
             capacity = max(math.ceil(ids.rows / k), math.floor(ids.rows * (1 + slack) / k))
             for sweep in range(sweeps):
-                if not best.metrics["restless"]:
+                if best.metrics["promise"] <= _MIN_PROMISE * best.metrics["uncut"]:
                     break
                 best = _better(best, _assess(_move(best.df, capacity, sweep), index))
     return best.df.select("id", "cluster_no")
@@ -72,7 +75,7 @@ def _assess(assignment: DataFrame, arcs: JoinIndex) -> Snapshot:
         F.expr("max(pull) - max(IF(own, pull, NULL)) AS gain"),
         F.expr("max(struct(pull, cluster_no)).cluster_no AS wanted"),
     )
-    return snapshot(choices, uncut=total("uncut"), restless=F.expr("count_if(gain > 0)"))
+    return snapshot(choices, uncut=total("uncut"), promise=total("gain"))
 
 
 def _better(first: Snapshot, second: Snapshot) -> Snapshot:

@@ -6,14 +6,17 @@ collide, and their random order keeps the iterations few even on a chain of asce
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import each_of
-from hopweave.graph.edges import both_ways, name_groups, simple_edges, vertex_ids, with_ends
+from hopweave.graph.edges import name_groups, simple_edges, vertex_ids, with_ends, with_reverses
+from hopweave.graph.partition import busiest_seeds
 from hopweave.graph.traversal import frontier_size, leaving
 from hopweave.operators.relational import union_all
-from hopweave.operators.skew import JoinIndex
+from hopweave.operators.skew import JoinIndex, lookup_join
 from hopweave.plans.snapshots import Snapshot, snapshot
 
 
@@ -58,33 +61,49 @@ def strong_components(edges: DataFrame) -> DataFrame:
     are equal, it lies on a cycle with that vertex. Members of one component agree on both, so
     edges between vertices that disagree are dropped, and the rest is searched again.
     """
-    with snapshot(edges.select("src", "dst").distinct()) as pairs:
-        vertices = snapshot(vertex_ids(pairs.df))
-        remaining = snapshot(pairs.df.where("src != dst"))
-    found = [vertices.df.selectExpr("id", "xxhash64(id) AS component")]
+    hashed = _hash_with_hub_first(edges)
+    proper = edges.where("src != dst").select(hashed("src"), hashed("dst")).toDF("src", "dst")
+    found = [vertex_ids(edges).select("id", hashed("id").alias("hash"))]
+    remaining = snapshot(proper.distinct())
     while remaining.rows:
         bounds = _least_relatives(remaining)
-        found.append(bounds.df.where("above = below").selectExpr("id", "above AS component"))
+        found.append(bounds.df.where("above = below").selectExpr("id AS hash", "above AS pivot"))
         undecided = with_ends(remaining.df, bounds, ["above", "below"]).where(
             "src_above = dst_above AND src_below = dst_below AND src_above != src_below"
         )
-        remaining = remaining.advance(undecided.select("src", "dst"))
+        remaining = _trim(remaining.advance(undecided.select("src", "dst")))
     remaining.release()
-    members = union_all(*found).groupBy("id").agg(F.min("component").alias("component"))
+    members = union_all(found[0].withColumn("pivot", F.col("hash")), *found[1:]).groupBy("hash")
+    members = members.agg(F.max("id").alias("id"), F.min("pivot").alias("component"))
     return name_groups(snapshot(members).df, "component")
 
 
+def _hash_with_hub_first(edges: DataFrame) -> Callable[[str], Column]:
+    """The busiest source likely lies in the largest component, and reaches it in the fewest hops."""
+    hub = busiest_seeds(edges, 1).select(F.xxhash64("id")).first()
+    mask = (hub[0] if hub else 0) ^ -(2**63)
+    return lambda column: F.xxhash64(column).bitwiseXOR(mask)
+
+
+def _trim(edges: Snapshot) -> Snapshot:
+    """Drop edges that nothing leads to or that lead nowhere, for as long as that pays."""
+    worth_below = math.inf
+    while 0 < edges.rows < worth_below:
+        worth_below = 0.9 * edges.rows
+        kept = edges.df
+        for end, other in (("src", "dst"), ("dst", "src")):
+            passable = edges.df.select(F.col(other).alias(end)).distinct()
+            kept = lookup_join(kept, passable, end, "left_semi", edges.rows, keys_like=edges.df)
+        edges = edges.advance(kept)
+    return edges
+
+
 def _least_relatives(edges: Snapshot) -> Snapshot:
-    """Each vertex's least hash among its ancestors (``above``) and descendants (``below``)."""
-    arcs = edges.df.select(
-        each_of(
-            {"src": "src", "dst": "dst", "forward": F.lit(True)},
-            {"src": "dst", "dst": "src", "forward": F.lit(False)},
-        )
-    )
+    """Each vertex's least ancestor (``above``) and descendant (``below``), itself included."""
+    arcs = with_reverses(edges.df)
     start = arcs.groupBy(F.col("dst").alias("id")).agg(
-        F.expr("min(least(xxhash64(dst), IF(forward, xxhash64(src), NULL))) AS above"),
-        F.expr("min(least(xxhash64(dst), IF(forward, NULL, xxhash64(src)))) AS below"),
+        F.expr("min(least(dst, IF(forward, src, NULL))) AS above"),
+        F.expr("min(least(dst, IF(forward, NULL, src))) AS below"),
         F.expr("true AS fresh"),
     )
     state = snapshot(start, **frontier_size())
@@ -99,11 +118,10 @@ def _spread_relatives(state: Snapshot, arcs: JoinIndex) -> DataFrame:
         "dst AS id", "IF(forward, above, NULL) AS new_above", "IF(forward, NULL, below) AS new_below"
     )
     # An ancestor's ancestor is an ancestor. This shortcut crosses long chains in few steps.
-    by_hash = Snapshot(state.df.withColumn("id", F.xxhash64("id")), state.rows)
     jumped = state.df
     for side in ("above", "below"):
-        jumped = with_ends(jumped, by_hash, [side], ends=[side])
-        jumped = jumped.withColumnRenamed(f"{side}_{side}", f"new_{side}")
+        further = state.df.selectExpr(f"id AS {side}", f"{side} AS new_{side}")
+        jumped = lookup_join(jumped, further, side, table_rows=state.rows, keys_like=state.df)
     return union_all(jumped, along_edges).groupBy("id").agg(
         F.expr("min(new_above) AS above"),
         F.expr("min(new_below) AS below"),

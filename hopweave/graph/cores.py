@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.graph.edges import both_ways, link_ends
-from hopweave.graph.traversal import leaving, until_settled
+from hopweave.graph.edges import both_ways, distinct_links, neighbour_counts
+from hopweave.graph.traversal import leaving
 from hopweave.operators.relational import union_all
-from hopweave.operators.skew import JoinIndex
+from hopweave.operators.skew import JoinIndex, lookup_join
+from hopweave.plans.sizing import rows_per_task
 from hopweave.plans.snapshots import snapshot
 
 
@@ -16,46 +21,77 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """``(id, n_neighbours, core)``: the greatest k whose k-core holds each vertex.
 
     Every vertex starts at its degree and falls to the h-index of its neighbours' estimates, until
-    none falls (Montresor, De Pellegrini and Miorandi, 2013). A vertex keeps a tally of those
-    estimates, capped at its own, so only a vertex that fell has to tell its neighbours. A tally
-    has fewer than 2 sqrt(E) entries, even at a hub.
+    none falls (Montresor, De Pellegrini and Miorandi, 2013). Long cascades of falls run between
+    vertices with the same estimate, so those are grouped into blocks of a task's size, and each
+    task follows the cascades within its block to their end.
     """
-    with snapshot(edges.select(*link_ends()).distinct().toDF("src", "dst")) as links:
-        arcs = both_ways(links.df)
-        degrees = arcs.groupBy(F.col("src").alias("id"))
-        degrees = snapshot(degrees.agg(F.expr("count_if(src != dst) AS n_neighbours"))).df
-        with JoinIndex(arcs.where("src != dst"), "src", 2 * links.rows) as index:
-            start = degrees.selectExpr(
-                "id",
-                "n_neighbours AS core",
-                "bigint(NULL) AS announced",
-                "array(struct(0L AS level, 0L AS n)) AS tally",
-                "true AS fresh",
-            )
-            cores = until_settled(start, lambda state: _lower_estimates(state, index)).df
-    return degrees.join(cores, "id").selectExpr("id", "n_neighbours", "int(core) AS core")
-
-
-def _lower_estimates(state: DataFrame, arcs: JoinIndex) -> DataFrame:
-    news = (
-        leaving(state.where("fresh").select("id", "core", "announced"), arcs)
-        .selectExpr("dst AS id", "stack(2, core, 1, announced, -1) AS (level, n)")
-        .where("level IS NOT NULL")
-        .groupBy("id", "level")
-        .agg(F.sum("n").alias("n"))
+    woken = {"woken": F.count_if("woken")}
+    with snapshot(distinct_links(edges)) as links:
+        arcs, n_arcs = both_ways(links.df.where("src != dst")), 2 * links.rows
+        start = neighbour_counts(links.df).selectExpr("*", "degree AS core", "degree > 0 AS woken")
+        state = snapshot(start, **woken)
+        with JoinIndex(arcs, "src", n_arcs) as index:
+            while state.metrics["woken"]:
+                estimates = state.df.selectExpr("id AS dst", "core AS dst_core")
+                around = leaving(_due_for_a_check(state.df, n_arcs), index)
+                around = lookup_join(around, estimates, "dst", "inner", state.rows, keys_like=arcs)
+                with snapshot(_falls(around)) as fallen:
+                    state = state.advance(_apply_falls(state.df, fallen.df, index), **woken)
+    return state.df.selectExpr("id", "degree AS n_neighbours", "int(core) AS core")
+
+
+def _due_for_a_check(state: DataFrame, n_arcs: int) -> DataFrame:
+    """The woken vertices, with all others of the same estimate if they fit in one block."""
+    levels = state.groupBy("core").agg(
+        F.ceil(F.sum("degree") / rows_per_task(state.sparkSession)).alias("blocks"),
+        F.bool_or("woken").alias("stirred"),
     )
-    tallies = union_all(state.selectExpr("id", "core AS announced", "inline(tally)"), news)
-    downwards = Window.partitionBy("id").orderBy(F.desc("level"))
-    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        tallies.withColumn("supported", F.least("level", F.sum("n").over(downwards)))
-        .withColumn("core", F.max("supported").over(whole))
-        .groupBy("id", "core", F.least("level", "core").alias("level"))
-        .agg(F.expr("sum(n) AS n"), F.expr("max(announced) AS announced"))
-        .groupBy("id", "core")
-        .agg(
-            F.expr("max(announced) AS announced"),
-            F.expr("collect_list(IF(n > 0 OR level = core, struct(level, n), NULL)) AS tally"),
-            F.expr("core < max(announced) AS fresh"),
-        )
+    # No estimate exceeds its vertex's degree, which bounds how many different ones there can be.
+    sized = lookup_join(state, levels, "core", table_rows=math.isqrt(2 * n_arcs) + 1)
+    return sized.where("woken OR (stirred AND blocks = 1)").select("id", "core", "blocks")
+
+
+def _falls(around: DataFrame) -> DataFrame:
+    """``(id, core)`` for the sources whose neighbours do not support their estimate.
+
+    Only a ``peer``, a neighbour in the same block, keeps its identity. The others are counted by
+    estimate before the shuffle, so even a hub brings few rows to its block.
+    """
+
+    def settle(block: pa.Table) -> pa.Table:
+        ids, owner = np.unique(block["src"].to_numpy(), return_inverse=True)
+        votes, level = block["count"].to_numpy(), block["level"].to_numpy().copy()
+        peer_ids = block["peer"].fill_null(0).to_numpy()
+        to_peer = np.flatnonzero(block["peer"].is_valid().to_numpy() & np.isin(peer_ids, ids))
+        peer = np.searchsorted(ids, peer_ids[to_peer])
+        at_start = block["core"][0].as_py()
+        core = np.full(len(ids), at_start)
+        while (weak := np.bincount(owner, votes * (level >= core[owner])) < core).any():
+            rows = np.flatnonzero(weak[owner])
+            rows = rows[np.lexsort((-level[rows], owner[rows]))]
+            running = np.cumsum(votes[rows])
+            at_least = running - (running - votes[rows])[np.searchsorted(owner[rows], owner[rows])]
+            core[weak] = 0
+            np.maximum.at(core, owner[rows], np.minimum(level[rows], at_least))
+            level[to_peer] = core[peer]
+        return pa.table({"id": ids[core < at_start], "core": core[core < at_start]})
+
+    in_block = "dst_core = core AND pmod(xxhash64(dst), blocks) = pmod(xxhash64(src), blocks)"
+    tallies = around.groupBy(
+        "core",
+        F.expr("pmod(xxhash64(src), blocks) AS block"),
+        "src",
+        F.expr(f"IF({in_block}, dst, NULL) AS peer"),
+        F.expr("least(dst_core, core) AS level"),
+    ).count()
+    return tallies.groupBy("core", "block").applyInArrow(settle, "id BIGINT, core BIGINT")
+
+
+def _apply_falls(state: DataFrame, fallen: DataFrame, arcs: JoinIndex) -> DataFrame:
+    """Lower the fallen vertices, and wake the neighbours that they have fallen below."""
+    news = leaving(fallen, arcs).selectExpr("dst AS id", "core AS neighbour_core")
+    return union_all(state, fallen, news).groupBy("id").agg(
+        F.expr("max(degree) AS degree"),
+        F.expr("min(core) AS core"),
+        F.expr("coalesce(min(neighbour_core) < min(core), false) AS woken"),
     )

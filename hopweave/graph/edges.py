@@ -71,12 +71,33 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return undirected_links(edges).selectExpr("lo AS src", "hi AS dst")
 
 
+def distinct_links(edges: DataFrame) -> DataFrame:
+    """:func:`simple_edges` plus one of each self-loop, so that no vertex goes missing."""
+    return edges.select(*link_ends()).distinct().toDF("src", "dst")
+
+
+def neighbour_counts(links: DataFrame) -> DataFrame:
+    """``(id, degree)``: how many other vertices each end of :func:`distinct_links` is linked to."""
+    ends = links.selectExpr("explode(array(src, dst)) AS id", "src != dst AS is_proper")
+    return ends.groupBy("id").agg(F.count_if("is_proper").alias("degree"))
+
+
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, both with the edge's other columns."""
     forward = {name: name for name in edges.columns}
     return edges.select(each_of(forward, {**forward, "src": "dst", "dst": "src"}))
 
 
+def with_reverses(edges: DataFrame) -> DataFrame:
+    """Each edge and its reverse, told apart by the flag ``forward``."""
+    return edges.select(
+        each_of(
+            {"src": "src", "dst": "dst", "forward": F.lit(True)},
+            {"src": "dst", "dst": "src", "forward": F.lit(False)},
+        )
+    )
+
+
 def with_ends(
     edges: DataFrame,
     vertices: Snapshot,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hopweave.graph.degrees import out_degrees
 from hopweave.graph.edges import adjacency_to_edges, listed_ids
-from hopweave.graph.traversal import Search, frontier_size, leaving, until_settled
+from hopweave.graph.traversal import Search, frontier_size, leaving, leaving_frontier, until_settled
 from hopweave.operators.skew import JoinIndex
 from hopweave.plans.snapshots import Snapshot
 from hopweave.plans.stages import Stages, rows_fingerprint
@@ -51,16 +51,12 @@ def assigned_vertices(labels: DataFrame) -> DataFrame:
     return labels.where(F.isnotnull("centroid"))
 
 
-def propagate_labels(
-    labels: DataFrame, edges: DataFrame | JoinIndex, length: str | None = None
-) -> DataFrame:
+def propagate_labels(labels: DataFrame, edges: DataFrame, length: str | None = None) -> DataFrame:
     """Offer each assigned vertex's centroid along its edges, one hop deeper.
 
     If ``length`` names a column of the edges, depth grows by that instead of by 1.
     """
-    return leaving(assigned_vertices(labels), edges).selectExpr(
-        "dst AS id", "centroid", f"depth + {length or 1} AS depth"
-    )
+    return _offers(leaving(assigned_vertices(labels), edges), length)
 
 
 def nearest_label(candidates: DataFrame) -> DataFrame:
@@ -97,7 +93,7 @@ def stored_rounds(
     def next_labels() -> DataFrame:
         if state is None:
             return _NEAREST_SEED.start(_own_centroids(seeds))
-        return _NEAREST_SEED.hop(state.df, edges) if state.metrics["frontier"] else state.df
+        return _NEAREST_SEED.hop(state, edges) if state.metrics["frontier"] else state.df
 
     state: Snapshot | None = None
     round_no = 0
@@ -172,8 +168,8 @@ def relax_labels(
         offered = offered.selectExpr("*", "true AS fresh", "true AS changed")
         return nearest_label(state.withColumn("fresh", F.lit(False)).unionByName(offered))
 
-    def pass_on(state: DataFrame) -> DataFrame:
-        return accept(state, propagate_labels(state.where("fresh"), edges, length))
+    def pass_on(state: Snapshot) -> DataFrame:
+        return accept(state.df, _offers(leaving_frontier(state, edges), length))
 
     standing = labels.selectExpr("id", "centroid", "depth", "false AS changed")
     return until_settled(accept(standing, offers), pass_on)
@@ -183,9 +179,13 @@ def cheapest_seed_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(id, centroid, cost)`` by the cheapest path over edges with a positive ``cost``."""
     start = _own_centroids(seeds).withColumn("depth", F.lit(0.0))
     with JoinIndex(edges.select("src", "dst", "cost"), "src") as index:
-        labels = relax_labels(start, propagate_labels(start, index, "cost"), index, length="cost")
+        labels = relax_labels(start, propagate_labels(start, edges, "cost"), index, length="cost")
     return labels.df.selectExpr("id", "centroid", "depth AS cost")
 
 
+def _offers(edges_with_labels: DataFrame, length: str | None) -> DataFrame:
+    return edges_with_labels.selectExpr("dst AS id", "centroid", f"depth + {length or 1} AS depth")
+
+
 def _own_centroids(seeds: DataFrame) -> DataFrame:
     return listed_ids(seeds).selectExpr("id", "id AS centroid")

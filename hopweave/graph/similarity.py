@@ -2,40 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.graph.edges import link_ends
+from hopweave.operators.ranking import rank_in_group
 from hopweave.operators.skew import fan_out_join, lookup_join
-from hopweave.plans.snapshots import snapshot
+from hopweave.plans.snapshots import Snapshot, snapshot
 
 
 def similar_vertices(
     edges: DataFrame,
     min_jaccard: float = 0.7,
     min_common: int = 3,
-    bands: int = 18,
-    band_size: int = 4,
+    bands: int = 7,
+    band_size: int = 2,
 ) -> DataFrame:
     """``(lo, hi, jaccard)`` for pairs of vertices whose sets of targets are similar.
 
     Vertices with equal sets are first reduced to one representative, so a large group of copies
-    is compared once. MinHash bands then propose pairs, and each is checked on its whole sets: no
-    reported pair is wrong, and no pair of equal sets is missed. A pair of similarity s is missed
-    with chance (1 - s ** band_size) ** bands, under 1% at the default threshold.
+    is compared once. Two sets are then compared only if they share one of their rarest targets and
+    a MinHash band; a popular target alone never brings them together. The comparison is exact, so
+    no reported pair is wrong. A pair of similarity s is missed with the chance
+    (1 - s ** band_size) ** bands, which is under 1% by default and 0 for equal sets.
     """
     pairs = snapshot(edges.select("src", "dst").distinct()).df
-    signed = snapshot(_signatures(pairs, bands, band_size).where(F.col("n") >= min_common)).df
-    sets = snapshot(
-        signed.groupBy("digest").agg(F.min("src").alias("set_id"), F.count("*").alias("copies"))
-    )
-    members = lookup_join(signed.select("src", "digest"), sets.df, "digest", "inner", sets.rows)
-    representatives = signed.join(sets.df.selectExpr("set_id AS src"), "src")
+    signed = snapshot(_signatures(pairs, bands, band_size).where(F.col("n") >= min_common))
+    sets = signed.df.groupBy("digest").agg(F.expr("min(src) AS set_id"), F.expr("count(*) AS copies"))
+    members = snapshot(lookup_join(signed.df, sets, "digest", table_rows=signed.rows)).df
+    representatives = members.where("src = set_id")
 
-    with snapshot(_candidates(representatives, min_jaccard)) as candidates:
+    keys = _meeting_points(pairs, Snapshot(representatives, signed.rows), min_jaccard, min_common)
+    with snapshot(keys) as points, snapshot(_candidates(points.df, min_jaccard)) as candidates:
         overlaps = _overlaps(candidates.df, pairs)
         close = overlaps.where((F.col("common") >= min_common) & (F.col("jaccard") >= min_jaccard))
-        equal = sets.df.where("copies > 1").selectExpr("set_id", "set_id", "1D")
+        equal = representatives.where("copies > 1").selectExpr("set_id", "set_id", "1D")
         similar_sets = snapshot(close.select("small", "large", "jaccard").union(equal)).df
 
     expanded = fan_out_join(similar_sets, members.selectExpr("set_id AS small", "src"), "small")
@@ -49,29 +50,53 @@ def _signatures(pairs: DataFrame, bands: int, band_size: int) -> DataFrame:
     def hashes(aggregate: str, salts: range) -> str:
         return ", ".join(f"{aggregate}(xxhash64({salt}, dst))" for salt in salts)
 
-    buckets = ", ".join(
-        f"xxhash64({band}, {hashes('min', range(band * band_size, (band + 1) * band_size))})"
+    band_hashes = ", ".join(
+        f"xxhash64({hashes('min', range(band * band_size, (band + 1) * band_size))})"
         for band in range(bands)
     )
     return pairs.groupBy("src").agg(
         F.expr("count(*) AS n"),
         F.expr(f"format_string('%x:%x:%x', count(*), {hashes('bit_xor', range(-2, 0))}) AS digest"),
-        F.expr(f"array({buckets}) AS buckets"),
+        F.expr(f"array({band_hashes}) AS bands"),
     )
 
 
-def _candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """Distinct pairs of sets that share a band and are close enough in size to be similar."""
-    entries = sets.selectExpr("explode(buckets) AS bucket", "src", "n")
+def _meeting_points(
+    pairs: DataFrame, sets: Snapshot, min_jaccard: float, min_common: int
+) -> DataFrame:
+    """``(src, n, dst, rest, bands)`` for each target that could be a similar set's rarest shared.
+
+    ``rest`` counts the targets from this one to the most popular: the most that can be shared.
+    """
+    popularity = snapshot(pairs.groupBy("dst").agg(F.count("*").alias("popularity")))
+    weighed = lookup_join(pairs, popularity.df, "dst", table_rows=popularity.rows)
+    rare = (
+        rank_in_group(weighed, "src", ["popularity", "dst"])
+        .selectExpr("src", "dst", "group_size - rank AS rest")
+        .where(F.col("rest") >= min_common)
+        .where(F.col("rest") / F.col("group_size") >= min_jaccard)
+    )
+    return lookup_join(rare, sets.df.select("src", "n", "bands"), "src", "inner", sets.rows, pairs)
+
+
+def _candidates(points: DataFrame, min_jaccard: float) -> DataFrame:
+    """Distinct pairs of sets that meet, and have enough targets left to be similar."""
+
+    def could_be_similar(shared: str, a: str, b: str) -> Column:
+        return F.expr(f"{shared} / ({a} + {b} - {shared})") >= min_jaccard
+
+    banded = points.withColumn("band", F.explode("bands"))
+    entries = banded.selectExpr("xxhash64(dst, band) AS point", "src", "n", "rest")
+    smaller = entries.where(could_be_similar("rest", "n", "n"))
     meetings = fan_out_join(
-        entries.toDF("bucket", "small", "n_small"),
-        entries.toDF("bucket", "large", "n_large"),
-        "bucket",
+        smaller.toDF("point", "small", "n_small", "rest_small"),
+        entries.toDF("point", "large", "n_large", "rest_large"),
+        "point",
     )
     return (
         meetings.where("n_small < n_large OR (n_small = n_large AND small < large)")
-        .where(F.col("n_small") / F.col("n_large") >= min_jaccard)
-        .drop("bucket")
+        .where(could_be_similar("least(rest_small, rest_large)", "n_small", "n_large"))
+        .select("small", "n_small", "large", "n_large")
         .distinct()
     )
 

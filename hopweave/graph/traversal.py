@@ -2,7 +2,7 @@
 
 The state is a table of the vertices reached so far: ``id``, the value, ``depth`` and ``fresh``,
 which marks the frontier. A hop sends offers from the frontier only and settles them in one
-aggregation. The edges sit in a :class:`JoinIndex` and are never shuffled again.
+aggregation. The edges sit in a :class:`JoinIndex` and are shuffled once at most.
 """
 
 from __future__ import annotations
@@ -24,22 +24,29 @@ def frontier_size() -> dict[str, Column]:
 
 
 def until_settled(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], max_steps: int | None = None
+    start: DataFrame, step: Callable[[Snapshot], DataFrame], max_steps: int | None = None
 ) -> Snapshot:
     """Apply ``step`` until no row is ``fresh``, or ``max_steps`` times, snapshotting each state."""
     state, steps = snapshot(start, **frontier_size()), 0
     while state.metrics["frontier"] and (max_steps is None or steps < max_steps):
-        state = state.advance(step(state.df), **frontier_size())
+        state = state.advance(step(state), **frontier_size())
         steps += 1
     return state
 
 
-def leaving(vertices: DataFrame, edges: DataFrame | JoinIndex) -> DataFrame:
+def leaving(
+    vertices: DataFrame, edges: DataFrame | JoinIndex, n_vertices: int | None = None
+) -> DataFrame:
     """One row per edge that leaves one of ``vertices``, with that vertex's columns."""
     sources = vertices.withColumnRenamed("id", "src")
     if isinstance(edges, JoinIndex):
-        return edges.join(sources)
-    return lookup_join(edges, sources, "src")
+        return edges.join(sources, n_vertices)
+    return lookup_join(edges, sources, "src", table_rows=n_vertices)
+
+
+def leaving_frontier(state: Snapshot, edges: JoinIndex) -> DataFrame:
+    """:func:`leaving` for the fresh vertices of a state that measured its :func:`frontier_size`."""
+    return leaving(state.df.where("fresh"), edges, state.metrics["frontier"])
 
 
 @dataclass(frozen=True)
@@ -59,12 +66,12 @@ class Search:
         """The state at depth 0."""
         return origins.selectExpr(*self.per, "id", self.value, "0 AS depth", "true AS fresh")
 
-    def hop(self, state: DataFrame, edges: JoinIndex) -> DataFrame:
+    def hop(self, state: Snapshot, edges: JoinIndex) -> DataFrame:
         """The state one hop later. A vertex that was reached earlier keeps its value."""
-        offers = leaving(state.where("fresh"), edges).selectExpr(
+        offers = leaving_frontier(state, edges).selectExpr(
             *self.per, "dst AS id", "depth + 1 AS depth", f"{self.offer or self.value} AS offer"
         )
-        return union_all(state, offers).groupBy(*self.per, "id").agg(
+        return union_all(state.df, offers).groupBy(*self.per, "id").agg(
             F.expr(f"coalesce(min({self.value}), {self.combine}(offer)) AS {self.value}"),
             F.expr("min(depth) AS depth"),
             F.expr(f"min({self.value}) IS NULL AS fresh"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import each_of, total
-from hopweave.graph.edges import link_ends, with_ends
+from hopweave.graph.edges import distinct_links, link_ends, neighbour_counts, with_ends
 from hopweave.plans.sizing import task_count
 from hopweave.plans.snapshots import Snapshot, snapshot
 
@@ -23,12 +23,9 @@ class _OrientedGraph:
 
     def __init__(self, edges: DataFrame) -> None:
         self.spark = edges.sparkSession
-        with snapshot(edges.select(*link_ends()).distinct().toDF("src", "dst")) as links:
-            ends = links.df.selectExpr("explode(array(src, dst)) AS id", "src != dst AS proper")
-            self.degrees = snapshot(
-                ends.groupBy("id").agg(F.count_if("proper").alias("degree")),
-                wedges=total(F.expr("degree * (degree - 1) DIV 2")),
-            )
+        with snapshot(distinct_links(edges)) as links:
+            pairs_of_neighbours = total(F.expr("degree * (degree - 1) DIV 2"))
+            self.degrees = snapshot(neighbour_counts(links.df), wedges=pairs_of_neighbours)
             upwards = "(src_degree <= dst_degree)"
             oriented = with_ends(links.df.where("src != dst"), self.degrees, ["degree"]).selectExpr(
                 f"IF({upwards}, src, dst) AS id", f"IF({upwards}, dst, src) AS other"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import each_of
 from hopweave.graph.communities import propagate_communities
-from hopweave.graph.edges import link_ends, vertex_ids, with_ends
+from hopweave.graph.edges import link_ends, vertex_ids, with_ends, with_reverses
 from hopweave.graph.triangles import neighbour_overlap
 from hopweave.operators.ranking import number_rows, top_per_group
 from hopweave.operators.relational import union_all
@@ -53,12 +53,7 @@ class LinkModel:
         to score unanswered edges and the most popular vertices of the community and of the graph,
         taking as many more than ``k`` as the source's known targets could displace.
         """
-        known = self.pairs.df.select(
-            each_of(
-                {"src": "src", "dst": "dst", "forward": F.lit(True)},
-                {"src": "dst", "dst": "src", "forward": F.lit(False)},
-            )
-        )
+        known = with_reverses(self.pairs.df)
         local = self._popular("local_rank", "first_rank", f"least(n_inside + {k:d} + 1, size)")
         overall = self._popular("rank", "0L", f"least(n_out + {k:d} + 1, {self.vertices.rows})")
         candidates = union_all(known, local, overall).groupBy("src", "dst").agg(

@@ -31,8 +31,10 @@ def equi_join(
 
     A key that is frequent on either side, or on both, is spread over several tasks.
     """
-    joined = fan_out_join(left, right, on)
-    return joined.select(*columns) if columns else joined
+    if not columns:
+        return fan_out_join(left, right, on)
+    left, right = (df.select(*(c for c in df.columns if c in (on, *columns))) for df in (left, right))
+    return fan_out_join(left, right, on).select(*columns)
 
 
 def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -172,7 +172,7 @@ def _tile_grid(counts: Row, work_per_tile: float) -> tuple[int, int]:
 class JoinIndex:
     """A large table laid out once for many joins on one key, such as the edges of a graph.
 
-    On first use the table is salted, partitioned, sorted and cached. After that, a join shuffles
+    When first needed, the table is salted, partitioned, sorted and cached. After that, a join shuffles
     only its other side. Partitions lost with an executor are rebuilt from ``table``, which should
     therefore be a scan or a snapshot. Use the index in a ``with`` block to free the cache.
     """
@@ -183,8 +183,14 @@ class JoinIndex:
         self._rows = rows
         self._cached: DataFrame | None = None
 
-    def join(self, other: DataFrame) -> DataFrame:
-        """The inner join with a table that has the key column and few rows per key."""
+    def join(self, other: DataFrame, other_rows: int | None = None) -> DataFrame:
+        """The inner join with a table that has the key column and few rows per key.
+
+        For as long as every partner is small by its ``other_rows``, partners are broadcast and
+        the table is only scanned, so a search that stays local never pays for the layout.
+        """
+        if self._cached is None and is_small(other.sparkSession, other_rows):
+            return self._table.join(F.broadcast(other), self._key)
         split, _ = self._layout
         on = [self._key, *split.columns]
         if self._cached is None:

@@ -5,7 +5,7 @@ Seven hold typed records that were loaded without cleaning. Five archive text fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.sources.readers import POSITION_TYPE
@@ -48,5 +48,10 @@ def restore_files(lines: DataFrame, folder: str, ordered: bool = False) -> str:
     if ordered:
         lines.orderBy("line_id").select("line").write.text(folder)
     else:
-        lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+        lines.select(folder_name(), "line").write.partitionBy("file").text(folder)
     return folder
+
+
+def folder_name() -> Column:
+    """``file``: an archived file's name, in characters and a length that any file system takes."""
+    return F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "-"), F.lit(200)).alias("file")

@@ -20,6 +20,7 @@ from hopweave.graph.edges import link_ends, with_ends
 from hopweave.incremental.views import MaintainedView
 from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import group_sum, union_all
+from hopweave.operators.skew import lookup_join
 from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import Snapshot
 from hopweave.sources.store import Table, Transaction, keyed
@@ -144,10 +145,11 @@ class MutualEdges(MaintainedView):
         batch = change.upsert("events", events, **_span("hour"))
         if not batch.rows:
             return
-        nearby = change.read("events", matching=batch.df.select("lo", "hi").distinct()).where(
-            F.col("hour").between(batch.metrics["first"] - 1, batch.metrics["last"] + 1)
-        )
-        change.append("answered", _earliest_answers(nearby))
+        hours = F.col("hour").between(batch.metrics["first"] - 1, batch.metrics["last"] + 1)
+        link = F.xxhash64("lo", "hi").alias("link")
+        stored = change.base.read("events").where(hours).select("*", link)
+        partners = lookup_join(stored, batch.df.select(link).distinct(), "link", "inner", batch.rows)
+        change.upsert("answered", _earliest_answers(batch.df.unionByName(partners.drop("link"))))
 
     def result(self) -> DataFrame:
         """``(src, dst, seen_at, answered_at)``."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopweave.sources import files
+from hopweave.sources.tables import folder_name
 
 ARRIVALS = 3
 
@@ -35,8 +36,8 @@ class Replay:
         self._waiting = f"{folder}/waiting"
         numbered = table.withColumn("arrival", _arrival(table, order, arrivals))
         if as_text:
-            lines = numbered.select("arrival", "file_name", "line")
-            lines.write.partitionBy("arrival", "file_name").text(self._waiting)
+            lines = numbered.select("arrival", folder_name(), "line")
+            lines.write.partitionBy("arrival", "file").text(self._waiting)
         else:
             numbered.write.partitionBy("arrival").parquet(self._waiting)
         files.make_folder(self._spark, self.inbox)
