@@ -47,8 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hopweave")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Action, about: object, *switches: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=_summary(about), description=_summary(about))
+    def command(name: str, action: Action, doc: object, *switches: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=_summary(doc), description=_summary(doc))
         sub.set_defaults(action=action)
         for switch in switches:
             sub.add_argument(f"--{switch}", action="store_true", help=_SWITCHES[switch])
@@ -62,7 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("output")
 
     run = command("run", _run_programs, run_programs, "strict", "replace")
-    run.add_argument("--program", action="append", nargs="+", required=True, metavar=("NAME", "PATH"))
+    run.add_argument(
+        "--program",
+        action="append",
+        nargs="+",
+        required=True,
+        metavar=("NAME", "PATH"),
+        help="a program and the paths that its own command takes; may be repeated",
+    )
 
     compare = command("compare", _compare, compare_mean_folders)
     compare.add_argument("old")
@@ -86,7 +93,8 @@ def _add_job_fields(parser: argparse.ArgumentParser, job: type[Job]) -> None:
             parser.add_argument(field.name)
         elif field.name not in _SWITCHES:
             kind = str if field.default is None else type(field.default)
-            parser.add_argument(f"--{field.name.replace('_', '-')}", type=kind, default=field.default)
+            option = "--" + field.name.replace("_", "-")
+            parser.add_argument(option, type=kind, default=field.default)
 
 
 def _summary(documented: object) -> str:
@@ -98,8 +106,8 @@ def _session() -> SparkSession:
 
 
 def _run_job(args: argparse.Namespace) -> object:
-    job = args.job(**{field.name: getattr(args, field.name) for field in dataclasses.fields(args.job)})
-    return dataclasses.asdict(job.run(_session()))
+    settings = {field.name: getattr(args, field.name) for field in dataclasses.fields(args.job)}
+    return dataclasses.asdict(args.job(**settings).run(_session()))
 
 
 def _resume_partition(args: argparse.Namespace) -> object:

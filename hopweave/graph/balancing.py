@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import total
 from hopweave.graph.communities import vote_on_labels
-from hopweave.graph.edges import both_ways, self_loops, undirected_links
+from hopweave.graph.degrees import out_degrees
+from hopweave.graph.edges import both_ways, self_loops, undirected_links, with_ends
 from hopweave.graph.traversal import leaving
 from hopweave.operators.ranking import number_rows
 from hopweave.operators.skew import JoinIndex
 from hopweave.plans.snapshots import Snapshot, snapshot
 
-_VOTING_ITERATIONS = 3
+_VOTING_ITERATIONS = 4
 
-# Sweeping ends when all wanted moves together would add less than this part to the uncut edges.
-_MIN_PROMISE = 0.005
+# A vertex with this many times the mean degree has no vote, or all would join its community.
+_HUB_FACTOR = 10
+
+# Sweeping ends when a sweep adds less than this part to the uncut edges.
+_MIN_PROGRESS = 0.01
 
 # Moves are ranked by their gain, up to a ceiling, and then by a lottery ticket. The histogram of
 # ranks therefore has a fixed size per cluster, whatever the size of the graph.
@@ -28,7 +35,7 @@ _TICKETS = 64
 
 
 def balanced_partition(
-    edges: DataFrame, vertices: DataFrame, k: int = 10, slack: float = 0.1, sweeps: int = 6
+    edges: DataFrame, vertices: DataFrame, k: int = 10, slack: float = 0.1
 ) -> DataFrame:
     """``(id, cluster_no)``: ``k`` clusters, at most ``slack`` above even size, that cut few edges.
 
@@ -37,37 +44,45 @@ def balanced_partition(
     never cuts more edges than dealing the vertices out in turn. ``vertices`` must be distinct and
     include the ends of all edges.
     """
-    links = undirected_links(edges).selectExpr(
-        "lo AS src", "hi AS dst", "n_forward + n_backward AS weight"
-    )
-    with snapshot(vertices.select("id")) as ids:
-        own_votes = self_loops(ids.df).withColumn("weight", F.lit(1))
-        with (
-            snapshot(both_ways(links).unionByName(own_votes)) as arcs,
-            JoinIndex(arcs.df, "src", arcs.rows) as index,
-            vote_on_labels(index, ids.df, _VOTING_ITERATIONS) as communities,
-        ):
-            in_runs = number_rows(communities.df, ["community", "id"], "n").selectExpr(
-                "id", f"int(n * {k:d} DIV {max(ids.rows, 1)}) AS cluster_no"
-            )
-            in_turn = number_rows(ids.df, ["id"], "n").selectExpr(
-                "id", f"int(pmod(n, {k:d})) AS cluster_no"
-            )
-            best = _better(_assess(in_runs, index), _assess(in_turn, index))
-            capacity = max(math.ceil(ids.rows / k), math.floor(ids.rows * (1 + slack) / k))
-            for sweep in range(sweeps):
-                if best.metrics["promise"] <= _MIN_PROMISE * best.metrics["uncut"]:
-                    break
-                best = _better(best, _assess(_move(best.df, capacity, sweep), index))
+    with snapshot(vertices.select("id")) as ids, _ballots(edges, ids) as arcs:
+        with vote_on_labels(arcs, ids.df, _VOTING_ITERATIONS) as communities:
+            in_runs = _deal(communities.df, ["community", "id"], f"n * {k:d} DIV {ids.rows or 1}")
+        in_turn = _deal(ids.df, ["id"], f"pmod(n, {k:d})")
+        best = _better(_assess(in_runs, arcs), _assess(in_turn, arcs))
+
+        capacity = max(math.ceil(ids.rows / k), math.floor(ids.rows * (1 + slack) / k))
+        for sweep in itertools.count():
+            goal = best.metrics["uncut"] * (1 + _MIN_PROGRESS)
+            best = _better(best, _assess(_move(best.df, k, capacity, sweep), arcs))
+            if best.metrics["uncut"] <= goal:
+                break
     return best.df.select("id", "cluster_no")
 
 
+@contextmanager
+def _ballots(edges: DataFrame, vertices: Snapshot) -> Iterator[JoinIndex]:
+    """Each link both ways and a loop per vertex, with its ``n_edges`` and its voting ``weight``."""
+    links = undirected_links(edges).selectExpr("lo", "hi", "n_forward + n_backward")
+    loops = self_loops(vertices.df).withColumn("n_edges", F.lit(0))
+    with snapshot(both_ways(links.toDF(*loops.columns)).union(loops)) as arcs:
+        is_hub = F.col("degree") > _HUB_FACTOR * arcs.rows / max(vertices.rows, 1)
+        with snapshot(out_degrees(arcs.df).where(is_hub).toDF("id", "degree")) as hubs:
+            weight = F.expr("int(src_degree IS NULL OR src = dst) AS weight")
+            votes = with_ends(arcs.df, hubs, ["degree"], ["src"]).select(*loops.columns, weight)
+            with JoinIndex(votes, "src", arcs.rows) as index:
+                yield index
+
+
+def _deal(vertices: DataFrame, order: list[str], cluster_of_n: str) -> DataFrame:
+    return number_rows(vertices, order, "n").selectExpr("id", f"int({cluster_of_n}) AS cluster_no")
+
+
 def _assess(assignment: DataFrame, arcs: JoinIndex) -> Snapshot:
     """Each vertex's cluster, the one it ``wanted`` and the ``gain`` of moving there."""
     options = (
         leaving(assignment, arcs)
         .groupBy(F.col("dst").alias("id"), "cluster_no")
-        .agg(F.expr("sum(IF(src = dst, 0, weight)) AS pull"), F.expr("bool_or(src = dst) AS own"))
+        .agg(F.expr("sum(n_edges) AS pull"), F.expr("bool_or(src = dst) AS own"))
     )
     choices = options.groupBy("id").agg(
         F.expr("max(IF(own, cluster_no, NULL)) AS cluster_no"),
@@ -75,7 +90,7 @@ def _assess(assignment: DataFrame, arcs: JoinIndex) -> Snapshot:
         F.expr("max(pull) - max(IF(own, pull, NULL)) AS gain"),
         F.expr("max(struct(pull, cluster_no)).cluster_no AS wanted"),
     )
-    return snapshot(choices, uncut=total("uncut"), promise=total("gain"))
+    return snapshot(choices, uncut=total("uncut"))
 
 
 def _better(first: Snapshot, second: Snapshot) -> Snapshot:
@@ -84,17 +99,17 @@ def _better(first: Snapshot, second: Snapshot) -> Snapshot:
     return keep
 
 
-def _move(choices: DataFrame, capacity: int, sweep: int) -> DataFrame:
+def _move(choices: DataFrame, k: int, capacity: int, sweep: int) -> DataFrame:
     ticket = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(_TICKETS))
     # A quarter of the tickets sit the sweep out, so that neighbours do not keep trading places.
     applies = (F.col("gain") > 0) & (ticket >= _TICKETS // 4)
     rank = F.when(applies, F.least("gain", F.lit(_GAIN_CEILING)) * _TICKETS + ticket)
-    admitted = rank >= _admission_rank(choices, rank, capacity)
+    admitted = rank >= _admission_rank(choices, rank, k, capacity)
     cluster = F.when(admitted, F.col("wanted")).otherwise(F.col("cluster_no"))
     return choices.select("id", cluster.alias("cluster_no"))
 
 
-def _admission_rank(choices: DataFrame, rank: Column, capacity: int) -> Column:
+def _admission_rank(choices: DataFrame, rank: Column, k: int, capacity: int) -> Column:
     """The least rank that the wanted cluster can admit even if none of its members leaves."""
     residents = choices.select("cluster_no", F.lit(None).alias("rank"))
     applicants = choices.select("wanted", rank).where(rank.isNotNull())
@@ -105,5 +120,5 @@ def _admission_rank(choices: DataFrame, rank: Column, capacity: int) -> Column:
         filled[cluster] += count
         if its_rank is not None and filled[cluster] <= capacity:
             least[cluster] = its_rank
-    by_cluster = F.lit([least.get(cluster) for cluster in range(max(filled) + 1)])
+    by_cluster = F.lit([least.get(cluster) for cluster in range(k)])
     return F.get(by_cluster.cast("array<bigint>"), "wanted")

@@ -12,7 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.graph.edges import name_groups, simple_edges, vertex_ids, with_ends, with_reverses
+from hopweave.graph.edges import (
+    follow_merges,
+    name_groups,
+    simple_edges,
+    vertex_ids,
+    with_ends,
+    with_reverses,
+)
 from hopweave.graph.partition import busiest_seeds
 from hopweave.graph.traversal import frontier_size, leaving
 from hopweave.operators.relational import union_all
@@ -36,8 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = levels.pop()
     while levels:
         with levels.pop() as level:
-            linked = with_ends(level.df, roots, ["parent"], ends=["parent"])
-            roots = roots.advance(linked.selectExpr("id", "nvl(parent_parent, parent) AS parent"))
+            roots = roots.advance(follow_merges(level.df, roots, "parent"))
     return name_groups(roots.df.withColumnRenamed("parent", "component"), "component")
 
 
@@ -63,7 +69,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     hashed = _hash_with_hub_first(edges)
     proper = edges.where("src != dst").select(hashed("src"), hashed("dst")).toDF("src", "dst")
-    found = [vertex_ids(edges).select("id", hashed("id").alias("hash"))]
+    alone = vertex_ids(edges).withColumns({"hash": hashed("id"), "pivot": hashed("id")})
+    found = []
     remaining = snapshot(proper.distinct())
     while remaining.rows:
         bounds = _least_relatives(remaining)
@@ -73,13 +80,13 @@ def strong_components(edges: DataFrame) -> DataFrame:
         )
         remaining = _trim(remaining.advance(undecided.select("src", "dst")))
     remaining.release()
-    members = union_all(found[0].withColumn("pivot", F.col("hash")), *found[1:]).groupBy("hash")
+    members = union_all(alone, *found).groupBy("hash")
     members = members.agg(F.max("id").alias("id"), F.min("pivot").alias("component"))
     return name_groups(snapshot(members).df, "component")
 
 
 def _hash_with_hub_first(edges: DataFrame) -> Callable[[str], Column]:
-    """The busiest source likely lies in the largest component, and reaches it in the fewest hops."""
+    """A hash whose least value goes to the busiest source, from which it spreads fastest."""
     hub = busiest_seeds(edges, 1).select(F.xxhash64("id")).first()
     mask = (hub[0] if hub else 0) ^ -(2**63)
     return lambda column: F.xxhash64(column).bitwiseXOR(mask)
@@ -115,7 +122,9 @@ def _least_relatives(edges: Snapshot) -> Snapshot:
 
 def _spread_relatives(state: Snapshot, arcs: JoinIndex) -> DataFrame:
     along_edges = leaving(state.df.where("fresh"), arcs).selectExpr(
-        "dst AS id", "IF(forward, above, NULL) AS new_above", "IF(forward, NULL, below) AS new_below"
+        "dst AS id",
+        "IF(forward, above, NULL) AS new_above",
+        "IF(forward, NULL, below) AS new_below",
     )
     # An ancestor's ancestor is an ancestor. This shortcut crosses long chains in few steps.
     jumped = state.df

@@ -95,7 +95,9 @@ def neighbour_degree_profile(edges: DataFrame) -> DataFrame:
     )
 
 
-def power_law_fit(histogram: DataFrame, cutoffs: Sequence[int] = (2, 4, 8, 16, 32, 64)) -> DataFrame:
+def power_law_fit(
+    histogram: DataFrame, cutoffs: Sequence[int] = (2, 4, 8, 16, 32, 64)
+) -> DataFrame:
     """Fit a power law to the degrees from each cutoff upwards.
 
     ``alpha`` is the discrete maximum-likelihood estimate of Clauset, Shalizi and Newman (2009),

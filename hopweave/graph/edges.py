@@ -59,10 +59,9 @@ def link_ends() -> list[Column]:
 
 def undirected_links(edges: DataFrame) -> DataFrame:
     """The simple undirected graph: ``lo < hi``, with the number of edges each way."""
-    return (
-        edges.where("src != dst")
-        .groupBy(*link_ends())
-        .agg(F.expr("count_if(src < dst) AS n_forward"), F.expr("count_if(src > dst) AS n_backward"))
+    links = edges.where("src != dst").groupBy(*link_ends())
+    return links.agg(
+        F.expr("count_if(src < dst) AS n_forward"), F.expr("count_if(src > dst) AS n_backward")
     )
 
 
@@ -115,6 +114,13 @@ def with_ends(
     return joined
 
 
+def follow_merges(members: DataFrame, merges: Snapshot, group: str) -> DataFrame:
+    """Move each of ``(id, <group>)`` to the group that its own has joined in ``merges``, if any."""
+    targets = merges.df.selectExpr(f"{group} AS _target", f"id AS {group}")
+    moved = lookup_join(members, targets, group, "left", merges.rows)
+    return moved.select("id", F.coalesce("_target", group).alias(group))
+
+
 def name_groups(members: DataFrame, group: str) -> DataFrame:
     """Rename each group in ``(id, <group>)`` after its least member, and add its ``size``."""
     groups = snapshot(members.groupBy(group).agg(F.min("id").alias("least"), _size()))
@@ -125,7 +131,8 @@ def name_groups(members: DataFrame, group: str) -> DataFrame:
 def with_group_size(members: DataFrame, group: str) -> DataFrame:
     """Add the ``size`` of each member's group to ``(id, <group>)``."""
     groups = snapshot(members.groupBy(group).agg(_size()))
-    return lookup_join(members, groups.df, group, table_rows=groups.rows).select("id", group, "size")
+    sized = lookup_join(members, groups.df, group, table_rows=groups.rows)
+    return sized.select("id", group, "size")
 
 
 def edges_to_adjacency(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.graph.degrees import out_degrees
 from hopweave.graph.edges import with_ends
 from hopweave.graph.partition import MAX_DEPTH, SEED_COUNT, grow_clusters
-from hopweave.graph.traversal import frontier_size, leaving
+from hopweave.graph.traversal import frontier_size, leaving_frontier
 from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import small_table, union_all
 from hopweave.operators.skew import JoinIndex
@@ -61,33 +63,39 @@ def farthest_first_seeds(edges: DataFrame, k: int = SEED_COUNT) -> DataFrame:
     after the first spreads only as far as it shortens a known distance.
     """
     picks: list[tuple[int, int, int | None]] = []
-    # The complement of an id sorts in reverse, which turns "least id" into a maximum.
-    farthest = F.expr("max(IF(depth > 0, struct(depth, ~id AS rank, id), NULL))")
-    busiest = F.expr("max(struct(degree, ~id AS rank, id, depth))")
     with (
         snapshot(edges.select("src", "dst").where("src != dst").distinct()) as pairs,
         JoinIndex(pairs.df, "src", pairs.rows) as index,
     ):
         candidates = out_degrees(pairs.df).selectExpr("src AS id", "degree", "int(NULL) AS depth")
-        state = snapshot(candidates, choice=busiest)
+        state = snapshot(candidates, choice=_greatest("degree"))
         while len(picks) < k and (choice := state.metrics["choice"]):
             picks.append((len(picks) + 1, choice.id, choice.depth))
-            chosen = F.col("id") == choice.id
-            distances = state.df.withColumns(
-                {"depth": F.when(chosen, 0).otherwise(F.col("depth")), "fresh": chosen}
-            )
-            spreading = len(picks) < k
-            while spreading:
-                state = state.advance(_shorten(distances, index), choice=farthest, **frontier_size())
-                distances, spreading = state.df, state.metrics["frontier"] > 0
+            if len(picks) < k:
+                state = _add_seed(state, choice.id, index)
         state.release()
     return small_table(edges.sparkSession, picks, "pick_no INT, seed BIGINT, distance INT")
 
 
-def _shorten(distances: DataFrame, edges: JoinIndex) -> DataFrame:
+def _greatest(column: str) -> Column:
+    """The vertex with the greatest positive value. An id's complement makes the least id win."""
+    return F.expr(f"max_by(struct(id, depth), IF({column} > 0, struct({column}, ~id), NULL))")
+
+
+def _add_seed(state: Snapshot, seed: int, edges: JoinIndex) -> Snapshot:
+    """The distances once ``seed`` is a seed too, with the farthest vertex as next ``choice``."""
+    chosen = F.col("id") == seed
+    reset = {"depth": F.when(chosen, 0).otherwise(F.col("depth")), "fresh": chosen}
+    state = replace(state, df=state.df.withColumns(reset), metrics={"frontier": 1})
+    while state.metrics["frontier"]:
+        state = state.advance(_shorten(state, edges), choice=_greatest("depth"), **frontier_size())
+    return state
+
+
+def _shorten(state: Snapshot, edges: JoinIndex) -> DataFrame:
     """One hop from the fresh vertices. Offers to vertices outside the table are dropped."""
-    offers = leaving(distances.where("fresh"), edges).selectExpr("dst AS id", "depth + 1 AS offer")
-    merged = union_all(distances, offers).groupBy("id").agg(
+    offers = leaving_frontier(state, edges).selectExpr("dst AS id", "depth + 1 AS offer")
+    merged = union_all(state.df, offers).groupBy("id").agg(
         F.expr("least(min(depth), min(offer)) AS depth"),
         F.expr("coalesce(min(offer) < min(depth), min(offer) IS NOT NULL) AS fresh"),
         F.expr("count(fresh) > 0 AS known"),

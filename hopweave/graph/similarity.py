@@ -28,7 +28,9 @@ def similar_vertices(
     """
     pairs = snapshot(edges.select("src", "dst").distinct()).df
     signed = snapshot(_signatures(pairs, bands, band_size).where(F.col("n") >= min_common))
-    sets = signed.df.groupBy("digest").agg(F.expr("min(src) AS set_id"), F.expr("count(*) AS copies"))
+    sets = signed.df.groupBy("digest").agg(
+        F.min("src").alias("set_id"), F.count("*").alias("copies")
+    )
     members = snapshot(lookup_join(signed.df, sets, "digest", table_rows=signed.rows)).df
     representatives = members.where("src = set_id")
 

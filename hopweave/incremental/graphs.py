@@ -143,6 +143,6 @@ class PartitionLabels(FileFedView):
         return self.table("labels")
 
     def moves_since(self, version: int) -> DataFrame:
-        """The labels with each vertex's ``old_centroid`` and ``old_depth`` at an earlier version."""
+        """The labels, with the ``old_centroid`` and ``old_depth`` of an earlier version."""
         before = self.store.version(version).read("labels").toDF("id", "old_centroid", "old_depth")
         return self.result().join(before, "id", "left")

@@ -67,7 +67,8 @@ class DepartmentDirectory(FileFedView):
                 self._rewrite(change, rows.select("*", original), staff.select("*", original))
 
     def absorb(self, change: Transaction, rows: DataFrame) -> None:
-        delivered = change.upsert("last_lines", rows.selectExpr("dno", "struct(pos, dname) AS line"))
+        lines = rows.selectExpr("dno", "struct(pos, dname) AS line")
+        delivered = change.upsert("last_lines", lines)
         current = change.read("last_lines", matching=delivered.df.select("dno"))
         with snapshot(current.select("dno", "line.dname", F.lit(True).alias("refreshed"))) as names:
 

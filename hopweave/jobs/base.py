@@ -153,20 +153,22 @@ class Job(ABC):
         return {name: getattr(self, name) for name in self.INPUTS}
 
     def _origin(self, spark: SparkSession) -> dict[str, Any]:
+        listings = [partial(files_fingerprint, spark, path) for path in self._inputs().values()]
         return {
             "program": self.NAME,
             "parameters": {name: getattr(self, name) for name in self.PARAMETERS},
-            "inputs": {name: files_fingerprint(spark, p) for name, p in self._inputs().items()},
+            "inputs": dict(zip(self.INPUTS, side_by_side(spark, *listings))),
         }
 
     def _intake(self, spark: SparkSession) -> Intake:
         root = self.intermediate or scratch_folder(spark)
         rebuild = self.replace or not self.REFUSES_STALE_STAGES
-        return Intake(Stages(spark, root, self._origin(spark), rebuild), self._inputs(), self.strict)
+        stages = Stages(spark, root, self._origin(spark), rebuild)
+        return Intake(stages, self._inputs(), self.strict)
 
     def _publish(self, intake: Intake) -> JobReport:
         rows = self.rows(intake)
-        with publishing(intake.stages.spark, self.output, self.replace) as draft:
+        with publishing(rows.sparkSession, self.output, self.replace) as draft:
             written = self._save(rows, draft.path)
             intake.malformed().write.parquet(f"{draft.path}/{QUARANTINE}")
             report = JobReport(intake.count("read"), intake.count("used"), written)

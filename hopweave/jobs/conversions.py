@@ -108,7 +108,7 @@ def export_sorted_matrix(matrix: DataFrame, output: str, replace: bool = False)
     written = union_all(*map(read_layout, layouts))
     numbered = number_blocks(written, F.struct("pos.file", "pos.split"), F.col("pos.row"), "n")
     lines_before = F.when(F.col("layout") == "rows", 0).otherwise(lines_per_layout)
-    return numbered.select("layout", "i", "j", "v", (F.col("n") - lines_before + 1).alias("line_no"))
+    return numbered.withColumn("line_no", F.col("n") - lines_before + 1).drop("pos", "n")
 
 
 def export_shards(

@@ -58,8 +58,8 @@ def compare_mean_folders(
     spark: SparkSession, old: str, new: str, tolerance: float = 0.01
 ) -> DataFrame:
     """Compare two folders of ``key<TAB>mean`` lines key by key."""
-    schema = "key_id BIGINT, mean DOUBLE"
-    return compare_means(read_result(spark, old, schema), read_result(spark, new, schema), tolerance)
+    results = [read_result(spark, path, "key_id BIGINT, mean DOUBLE") for path in (old, new)]
+    return compare_means(*results, tolerance)
 
 
 def _write_good_lines(text: TextInput, folder: str) -> None:

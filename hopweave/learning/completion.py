@@ -2,7 +2,8 @@
 
 The normal equations of each row and column are plain sums, so Spark pre-aggregates them and a hot
 row or column is never gathered in one task, as it would be by MLlib's blocked ALS. Indices may
-also use all 64 bits.
+also use all 64 bits. Parameters are kept to single precision, which hides the order in which tasks
+added their parts and so makes a fit repeatable.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ class FactorModel:
             raise ValueError("fitting needs at least one iteration")
         factors = names("f", rank)
         with snapshot(cells(matrix), mean=F.avg("v"), spread=F.stddev_pop("v")) as known:
-            mean, spread = known.metrics["mean"] or 0.0, known.metrics["spread"] or 1.0
+            mean = float(np.float32(known.metrics["mean"] or 0.0))
+            spread = float(np.float32(known.metrics["spread"] or 0.0)) or 1.0
             ridge = [bias_penalty] + [penalty * spread] * rank
             centred = known.df.withColumn("v", F.col("v") - mean)
             guesses = [f"{literal(spread**0.5 / 3)} * {noise('id', f)} AS {f}" for f in factors]
@@ -112,7 +114,8 @@ def _refit(observations: DataFrame, factors: list[str], ridge: list[float]) -> D
             left = np.zeros((batch.num_rows, size, size))
             left[:, upper[0], upper[1]] = left[:, upper[1], upper[0]] = totals[:, :-size]
             solved = np.linalg.solve(left + np.diag(ridge), totals[:, -size:, None])[:, :, 0]
-            yield pa.record_batch([batch.column(0), *solved.T], names=["id", "bias", *factors])
+            fitted = solved.astype(np.float32).astype(np.float64)
+            yield pa.record_batch([batch.column(0), *fitted.T], names=["id", "bias", *factors])
 
     schema = ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in ["bias", *factors])])
     return equations.mapInArrow(solve, schema)

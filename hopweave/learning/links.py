@@ -86,7 +86,7 @@ class LinkModel:
         runs = self.vertices.df.where("n_out > 0").selectExpr(
             "id AS src", f"{first} AS low", f"{first} + {count} - 1 AS high"
         )
-        pieces = runs.selectExpr("src", "high", f"explode(sequence(low, high, {_RUN_PIECE})) AS low")
+        pieces = runs.withColumn("low", F.explode(F.sequence("low", "high", F.lit(_RUN_PIECE))))
         tasks = task_count(runs.sparkSession, self.pairs.rows + 10 * self.vertices.rows)
         wanted = pieces.repartition(tasks, "src", "low").selectExpr(
             "src", f"explode(sequence(low, least(high, low + {_RUN_PIECE - 1}))) AS {rank}"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import ColumnOrName
 from hopweave.operators.relational import sort_by_key
-from hopweave.operators.skew import lookup_join, split_hot_keys
+from hopweave.operators.skew import split_hot_keys
+from hopweave.plans.sizing import is_small
 from hopweave.plans.snapshots import snapshot
 
 
@@ -42,7 +43,8 @@ def number_blocks(df: DataFrame, block: Column, counter: Column, name: str) -> D
     blocks = marked.groupBy("_block").agg(F.count("*").alias("n"), F.min("_counter").alias("first"))
     rows_before = F.sum("n").over(Window.orderBy("_block")) - F.col("n")
     offsets = snapshot(blocks.select("_block", (rows_before - F.col("first")).alias("_offset")))
-    placed = lookup_join(marked, offsets.df, "_block", table_rows=offsets.rows)
+    few = is_small(df.sparkSession, offsets.rows)
+    placed = marked.join(F.broadcast(offsets.df) if few else offsets.df, "_block")
     return placed.select(*df.columns, (F.col("_counter") + F.col("_offset")).alias(name))
 
 

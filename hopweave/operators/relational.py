@@ -33,8 +33,8 @@ def equi_join(
     """
     if not columns:
         return fan_out_join(left, right, on)
-    left, right = (df.select(*(c for c in df.columns if c in (on, *columns))) for df in (left, right))
-    return fan_out_join(left, right, on).select(*columns)
+    unused = {*left.columns, *right.columns} - {on, *columns}
+    return fan_out_join(left.drop(*unused), right.drop(*unused), on).select(*columns)
 
 
 def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,7 +42,8 @@ def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Ties are broken by the partition that a row came from, which lets a hot key span many tasks.
     """
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")
+    marked = df.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*keys, "_origin").drop("_origin")
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

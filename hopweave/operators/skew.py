@@ -1,7 +1,8 @@
 """Joins that split hot keys over several tasks.
 
 Each operator here first measures its keys, which runs a small job at call time. The measurement
-only decides where rows go. Every row takes part in the join, whatever was measured.
+only decides where rows go. Every row takes part in the join, whatever was measured. Keys are
+single columns of an atomic type.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from hopweave.plans.sizing import is_small, smallest_task, task_count
 # hot keys than this, however large the table is.
 MAX_HOT_KEYS = 4096
 
+# Slices are hashed to tasks, so they must be small enough for a few to land together.
+_SLICES_PER_TASK = 4
+
 # How many rows of the lightest possible hot key a measurement is expected to see.
 _SIGHTINGS_PER_HOT_KEY = 200
 
@@ -91,7 +95,7 @@ class _Workload:
         rows = overall.unionByName(heaviest, allowMissingColumns=True).collect()
         whole, *keys = sorted(rows, key=lambda row: not row.is_total)
         tasks = task_count(spark, whole.work)
-        per_slice = whole.work / min(2 * tasks, MAX_HOT_KEYS)
+        per_slice = whole.work / min(_SLICES_PER_TASK * tasks, MAX_HOT_KEYS)
         return cls(tasks, [row for row in keys if row.work > per_slice], per_slice, whole)
 
 
@@ -172,9 +176,9 @@ def _tile_grid(counts: Row, work_per_tile: float) -> tuple[int, int]:
 class JoinIndex:
     """A large table laid out once for many joins on one key, such as the edges of a graph.
 
-    When first needed, the table is salted, partitioned, sorted and cached. After that, a join shuffles
-    only its other side. Partitions lost with an executor are rebuilt from ``table``, which should
-    therefore be a scan or a snapshot. Use the index in a ``with`` block to free the cache.
+    When first needed, the table is salted, partitioned, sorted and cached. After that, a join
+    shuffles only its other side. Partitions lost with an executor are rebuilt from ``table``,
+    which should therefore be cheap to compute. Use the index in a ``with`` block to free the cache.
     """
 
     def __init__(self, table: DataFrame, key: str, rows: int | None = None) -> None:

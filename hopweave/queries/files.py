@@ -59,10 +59,8 @@ FROM parsed_employees JOIN parsed_departments USING (dno)"""
 
 def write_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the join of the archived staff as key-ordered text, and return the written lines."""
-    employees, departments = (
-        readers.parse_records(inputs.lines(spark, data_dir, name), line_format, strict=False)
-        for name, line_format in (("employees", formats.EMPLOYEE), ("departments", formats.DEPARTMENT))
-    )
+    employees = inputs.archived_records(spark, data_dir, "employees")
+    departments = inputs.archived_records(spark, data_dir, "departments")
     path = f"{inputs.work_folder(spark, work_dir)}/staff"
     writers.write_text(employee_departments(employees, departments), path, ["dno"], value_sep=" ")
     return readers.read_lines(spark, path).select("line")

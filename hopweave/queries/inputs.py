@@ -13,6 +13,7 @@ from hopweave.operators.measurements import usable_measurements
 from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import scratch_folder
 from hopweave.sources import formats
+from hopweave.sources.readers import parse_records
 from hopweave.sources.tables import read_archive, read_table, restore_files
 
 
@@ -77,6 +78,11 @@ def lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_archive(spark, data_dir, text.table).where(text.selection)
 
 
+def archived_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The records on the well-formed lines of one of :data:`TEXT_INPUTS`."""
+    return parse_records(lines(spark, data_dir, name), TEXT_INPUTS[name].line_format, strict=False)
+
+
 def text_files(spark: SparkSession, data_dir: str, folder: str, *names: str) -> list[str]:
     """Restore some of :data:`TEXT_INPUTS` as files under ``folder``, and return their paths."""
 

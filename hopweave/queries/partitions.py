@@ -75,8 +75,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY depth NULLS LAST, centroid)
 def nearest_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels after one more hop: each vertex's best of its own label and the offers to it."""
     labels = _all_labels(spark, data_dir)
-    offers = partition.propagate_labels(labels, adjacency_to_edges(inputs.adjacency(spark, data_dir)))
-    return partition.nearest_label(labels.unionByName(offers))
+    edges = adjacency_to_edges(inputs.adjacency(spark, data_dir))
+    return partition.nearest_label(labels.unionByName(partition.propagate_labels(labels, edges)))
 
 
 CLUSTER_SIZES_SQL = f"""

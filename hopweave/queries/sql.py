@@ -12,7 +12,7 @@ def _double(text: str) -> str:
 
 
 def _judged(name: str, lines: str, **fields: str) -> str:
-    """``judged_<name>`` gives every line its fields and verdict; ``parsed_<name>`` the good ones."""
+    """``judged_<name>`` has every line's fields and verdict, ``parsed_<name>`` the good lines."""
     typed = ", ".join(f"{value} AS {field}" for field, value in fields.items())
     complete = " AND ".join(f"{field} IS NOT NULL" for field in fields)
     return f"""
@@ -62,7 +62,10 @@ PARSED_EMPLOYEES = _judged(
     address="f[3]",
 )
 PARSED_DEPARTMENTS = _judged(
-    "departments", "staff_lines WHERE kind = 'department'", dname="f[1]", dno=_integer("f[2]", "INT")
+    "departments",
+    "staff_lines WHERE kind = 'department'",
+    dname="f[1]",
+    dno=_integer("f[2]", "INT"),
 )
 PARSED_EDGES = _judged("edges", "edge_lines", src=_integer("f[1]"), dst=_integer("f[2]"))
 PARSED_ENTRIES = _judged(

@@ -43,6 +43,10 @@ class _Segment(NamedTuple):
     rows: int
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0].removeprefix("v"))
+
+
 class Version:
     """All tables as of one commit. Version 0 is the empty store."""
 
@@ -160,5 +164,19 @@ class TableStore:
             contents = {"tables": change.segments, "notes": change.notes}
             files.write_json(self.spark, self._version_file(change.number), contents)
 
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the latest version does not use, for the owner's retention policy.
+
+        The store never removes them itself, because earlier versions may still be read.
+        """
+        latest = self.latest()
+        in_use = {segment.folder for table in latest.segments.values() for segment in table}
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in self.tables
+            for folder in files.list_names(self.spark, f"{self.root}/{name}")
+            if folder not in in_use and _version_of(folder) <= latest.number
+        ]
+
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopweave.incremental.views import FileFedView, MaintainedView
@@ -29,7 +28,7 @@ def follow_files(view: FileFedView, folder: str, every: str | None = None) -> St
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stream ``(file_name, line)`` of the text files that appear under ``folder``."""
     text = spark.readStream.text(folder, recursiveFileLookup=True)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
 def commit_batches(

@@ -88,7 +88,9 @@ class TopSources(MaintainedView):
     SLIDE_HOURS = 6
     PANES_PER_WINDOW = 4
     TABLES = {
-        "panes": Table("pane BIGINT, src BIGINT, degree BIGINT", keyed("pane", "src", degree="sum")),
+        "panes": Table(
+            "pane BIGINT, src BIGINT, degree BIGINT", keyed("pane", "src", degree="sum")
+        ),
         "leaders": Table("window_start TIMESTAMP, place INT, src BIGINT, degree BIGINT"),
     }
 
@@ -148,8 +150,9 @@ class MutualEdges(MaintainedView):
         hours = F.col("hour").between(batch.metrics["first"] - 1, batch.metrics["last"] + 1)
         link = F.xxhash64("lo", "hi").alias("link")
         stored = change.base.read("events").where(hours).select("*", link)
-        partners = lookup_join(stored, batch.df.select(link).distinct(), "link", "inner", batch.rows)
-        change.upsert("answered", _earliest_answers(batch.df.unionByName(partners.drop("link"))))
+        touched = batch.df.select(link).distinct()
+        partners = lookup_join(stored, touched, "link", "left_semi", batch.rows).drop("link")
+        change.upsert("answered", _earliest_answers(batch.df.unionByName(partners)))
 
     def result(self) -> DataFrame:
         """``(src, dst, seen_at, answered_at)``."""

@@ -33,7 +33,9 @@ class HourlyMeans:
     """
 
     TABLES = {
-        "hours": Table("key_id BIGINT, hour_start TIMESTAMP, n_values BIGINT, mean DOUBLE", _fullest)
+        "hours": Table(
+            "key_id BIGINT, hour_start TIMESTAMP, n_values BIGINT, mean DOUBLE", merge=_fullest
+        )
     }
 
     def __init__(self, spark: SparkSession, root: str, tolerance_hours: int = 2) -> None:

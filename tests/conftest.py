@@ -56,7 +56,8 @@ def dataset(
     if name == "sample":
         folder = request.getfixturevalue("sample_dir")
     else:
-        folder = write_tables(tmp_path_factory.mktemp(name), awkward_tables() if name == "awkward" else {})
+        tables = awkward_tables() if name == "awkward" else {}
+        folder = write_tables(tmp_path_factory.mktemp(name), tables)
     session = request.getfixturevalue("cramped" if name == "awkward" else "spark")
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     queries = [params["query"] for params in selected if params.get("dataset") == name]

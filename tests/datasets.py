@@ -31,14 +31,19 @@ _ARROW_TYPES = {
 
 # Deliberately broken or unusual lines, made up for the tests and mixed into every text input.
 ODD_LINES = [
-    *("", "   ", "\t", ",", ",,", "7", "7,", "7,,", ",7", "7, ", "7,,8", "a,b,c", "# note, of sorts"),
-    *(" 7 , 8 , 1.5 ", "+7,008,1e2", "-0,+0,.5", "7,8,9.", "7,8,9,", "7,8,2,extra", "7;8;9"),
-    *("7\t,8,9", "7.0,8,9", '"7",8,9', "7,8x,9", "7,8,1.5f", "7,NaN,1", "7,8,Infinity", "7,8,1e999"),
-    *("7,1e999", "2147483648,1,1", "1,-2147483649,x", f"{MAX_ID + 1},1,1", f"1,{MIN_ID - 1},1"),
-    *("7,8 ", "7,8,9\u0085", "٧,8,9", "7, 8,9", "7,0x10,1", "7,1_0,1", "7,- 8,9"),
+    *("", "   ", "\t", ",", ",,", "7", "7,", "7,,", ",7", "7, ", "7,,8", "a,b,c"),
+    *("# note, of sorts", " 7 , 8 , 1.5 ", "+7,008,1e2", "-0,+0,.5", "7,8,9.", "7,8,9,"),
+    *("7,8,2,extra", "7;8;9", "7\t,8,9", "7.0,8,9", '"7",8,9', "7,8x,9", "7,8,1.5f", "7,NaN,1"),
+    *("7,8,Infinity", "7,8,1e999", "7,1e999", "2147483648,1,1", "1,-2147483649,x"),
+    *(f"{MAX_ID + 1},1,1", f"1,{MIN_ID - 1},1", "7,8\N{LINE SEPARATOR}", "7,8,9\x85"),
+    *("\N{ARABIC-INDIC DIGIT SEVEN},8,9", "7,\N{NO-BREAK SPACE}8,9", "7,0x10,1", "7,1_0,1"),
+    "7,- 8,9",
+]
+FILE_NAMES = ["b.txt", "a.txt", "_hidden", "deep/er näme%20=*.txt", "A.txt"]
+NAMES = [
+    *("Ann", "ann", " Ann ", "Zoë", "Zoe\N{COMBINING DIAERESIS}", '"Bo"', "\N{GRINNING FACE}"),
+    *("\N{FULLWIDTH LATIN CAPITAL LETTER A}", "A\tB", " "),
 ]
-FILE_NAMES = ["b.txt", "a.txt", "_hidden", "deep/er name%20=*.txt", "A.txt"]
-NAMES = ["Ann", "ann", " Ann ", "Zoë", "Zoë", '"Bo"', "\U0001f600", "Ａ", "A\tB", " "]
 
 
 class Dataset:

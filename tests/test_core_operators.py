@@ -28,7 +28,8 @@ def adjacency(spark):
 
 
 def test_aggregates_skip_nulls_and_keep_zero_sums(spark):
-    rows = small_table(spark, [(1, 1.0), (1, None), (1, 3.0), (2, 4.0), (2, -4.0)], "k INT, v DOUBLE")
+    values = [(1, 1.0), (1, None), (1, 3.0), (2, 4.0), (2, -4.0)]
+    rows = small_table(spark, values, "k INT, v DOUBLE")
     assert_rows(hw.group_mean(rows, ["k"], "v"), [(1, 2.0), (2, 0.0)])
     assert_rows(hw.group_sum(rows, ["k"], "v"), [(1, 4.0), (2, 0.0)])
 
@@ -87,7 +88,8 @@ def test_the_single_steps_compose_to_one_hop(adjacency):
 
 def test_the_nearest_label_prefers_depth_then_the_least_centroid(spark):
     candidates = [(1, -9, 3), (1, 7, 2), (1, 0, 2), (1, None, None), (2, None, None)]
-    assert_rows(hw.nearest_label(small_table(spark, candidates, LABELS)), [(1, 0, 2), (2, None, None)])
+    nearest = hw.nearest_label(small_table(spark, candidates, LABELS))
+    assert_rows(nearest, [(1, 0, 2), (2, None, None)])
 
 
 def test_a_staged_search_goes_deeper_without_redoing_stored_hops(spark, tmp_path):

@@ -26,14 +26,15 @@ def test_components_cross_a_very_long_chain(spark):
     assert_rows(connected_components(chain), [(vertex, 0, 2001) for vertex in range(2001)])
 
 
-def test_strong_components_go_round_a_very_long_cycle(spark):
+def test_strong_components_follow_a_very_long_cycle(spark):
     ring = spark.range(2000).selectExpr("id AS src", "(id + 1) % 2000 AS dst")
     assert_rows(strong_components(ring), [(vertex, 0, 2000) for vertex in range(2000)])
 
 
 def test_triangles_at_a_hub_do_not_need_its_pairs_of_neighbours(spark):
     spokes = 200_000
-    wheel = spark.range(spokes).selectExpr("id AS src", f"explode(array(-1, (id + 1) % {spokes})) AS dst")
+    hub_and_next = f"explode(array(-1, (id + 1) % {spokes})) AS dst"
+    wheel = spark.range(spokes).selectExpr("id AS src", hub_and_next)
     counts = triangle_counts(wheel).groupBy("n_neighbours", "n_triangles").count()
     assert_rows(counts, [(3, 2, spokes), (spokes, spokes, 1)])
 
@@ -72,7 +73,8 @@ def test_a_solver_that_runs_out_of_iterations_says_so(spark):
 def test_spectral_clustering_separates_loosely_joined_cliques(spark):
     cliques = [range(n, n + 8) for n in (0, 8, 16)]
     edges = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 8), (9, 16)]
-    found = dict(spectral_partition(edge_table(spark, edges), id_table(spark, range(24)), 3).collect())
+    clusters = spectral_partition(edge_table(spark, edges), id_table(spark, range(24)), k=3)
+    found = dict(clusters.collect())
     assert sorted(sorted({found[v] for v in clique}) for clique in cliques) == [[0], [1], [2]]
 
 
@@ -88,8 +90,9 @@ def test_predictions_ignore_held_out_values_and_survive_storage(spark, tmp_path)
 
 def test_suggestions_are_the_exact_top_of_all_candidates(spark):
     rng, start = random.Random(8), datetime(2024, 1, 1, tzinfo=UTC)
-    pairs = {(v, rng.choice([v // 10 * 10 + rng.randrange(10)] * 4 + [rng.randrange(40)])) for v in [*range(40)] * 5}
-    pairs = {(src, dst) for src, dst in pairs if src != dst}
+    nearby = {(v, v // 10 * 10 + rng.randrange(10)) for v in range(40) for _ in range(4)}
+    anywhere = {(v, rng.randrange(40)) for v in range(40)}
+    pairs = {(src, dst) for src, dst in nearby | anywhere if src != dst}
     events = [(*pair, start + timedelta(hours=rng.randrange(99))) for pair in sorted(pairs)]
     model = LinkModel.fit(small_table(spark, events, SCHEMAS["graph_edges"]))
     everything = model.suggest(k=40).collect()

@@ -37,6 +37,7 @@ def test_compaction_bounds_the_folders_and_keeps_every_version(spark, root, monk
     reopened = store.TableStore(spark, root, COUNTS)
     assert [segment.rows for segment in reopened.latest().segments["counts"]] == [9, 3]
     assert_rows(reopened.latest().read("counts"), enumerate([4, 3, 2, 1, 1, 1, 1, 1, 1]))
+    assert len(reopened.superseded_folders()) == 4
     assert_rows(reopened.version(2).read("counts"), enumerate([2, 1, 1, 1, 1, 1, 1, 1, 1]))
 
 
@@ -83,7 +84,8 @@ def test_an_upsert_leaves_stored_files_alone_and_starting_twice_is_harmless(spar
     view.start(edges)
     view.deliver(delivery("a.txt", "1,2", "3,3"))
     assert stored.items() <= file_stamps(root).items()
-    assert_rows(view.result(), [(1, 2, 2, "updated"), (2, 1, 1, "unchanged"), (3, 3, 1, "inserted")])
+    expected = [(1, 2, 2, "updated"), (2, 1, 1, "unchanged"), (3, 3, 1, "inserted")]
+    assert_rows(view.result(), expected)
 
 
 def test_the_last_department_line_wins_whichever_file_arrives_first(spark, root, delivery):

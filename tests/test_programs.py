@@ -98,8 +98,8 @@ def test_malformed_lines_are_quarantined_with_file_and_reason(spark, tmp_path, o
     write_file(tmp_path / "in" / "b.txt", ["7", "01,3"])
     assert MeanJob(f"{tmp_path}/in", out).run(spark) == JobReport(6, 2, 1)
     assert folder_lines(out) == ["1\t2.0"]
-    quarantined = [(Path(name).name, *rest) for name, *rest in read_quarantine(spark, out).collect()]
-    assert_rows(quarantined, [("a.txt", "1,x", "bad_number", 2), ("b.txt", "7", "missing_field", 1)])
+    rows = [(Path(name).name, *rest) for name, *rest in read_quarantine(spark, out).collect()]
+    assert_rows(rows, [("a.txt", "1,x", "bad_number", 2), ("b.txt", "7", "missing_field", 1)])
 
 
 def test_a_strict_job_fails_and_publishes_nothing_however_often_it_runs(spark, tmp_path, out):
@@ -128,7 +128,7 @@ def test_an_output_may_not_overlap_the_input(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("stop_before_publishing")
-def test_a_stopped_job_publishes_nothing_and_continues_from_its_stages(spark, tmp_path, stages, out):
+def test_a_stopped_job_publishes_nothing_and_reuses_its_stages(spark, tmp_path, stages, out):
     job = DegreesJob(write_file(tmp_path / "in.txt", ["1,2", "1,2", "1,1"]), out, stages)
     with pytest.raises(ConnectionError):
         job.run(spark)

@@ -54,7 +54,8 @@ def test_balanced_clusters_are_even_and_beat_dealing_in_turn(dataset, query):
         assert 0 <= cluster_no <= 9 and size <= math.ceil(11 * len(cluster) / 100)
     in_turn = {vertex: n % 10 for n, vertex in enumerate(sorted(cluster))}
     allowed = 2 / 3 if len(cluster) >= 1000 else 1
-    assert brute_force.cut(dataset.arcs, cluster) <= allowed * brute_force.cut(dataset.arcs, in_turn)
+    baseline = brute_force.cut(dataset.arcs, in_turn)
+    assert brute_force.cut(dataset.arcs, cluster) <= allowed * baseline
 
 
 @pytest.mark.parametrize("query", [matrices.least_squares_solve])
@@ -162,7 +163,8 @@ def test_hop_plot_is_close_to_all_searches(dataset, query):
 def test_similar_pairs_are_exact_and_nearly_complete(dataset, query):
     overlaps = dataset.select(
         sql.SEEDED_GRAPH,
-        """, sets AS (SELECT *, count(*) OVER (PARTITION BY src) AS n FROM (SELECT DISTINCT * FROM arcs))
+        """, pairs AS (SELECT DISTINCT src, dst FROM arcs),
+        sets AS (SELECT *, count(*) OVER (PARTITION BY src) AS n FROM pairs)
         SELECT a.src, b.src, count(*) / (a.n + b.n - count(*)) FROM sets a JOIN sets b USING (dst)
         WHERE a.src < b.src GROUP BY a.src, b.src, a.n, b.n HAVING count(*) >= 3""",
     )
@@ -219,5 +221,6 @@ def test_percentiles_are_values_near_the_right_rank(dataset, query):
     for key, n, *estimates in rows:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            first, last = bisect_left(values[key], estimate) + 1, bisect_right(values[key], estimate)
+            first = bisect_left(values[key], estimate) + 1
+            last = bisect_right(values[key], estimate)
             assert first <= last and first - 1 - n / 200 <= share * n <= last + 1 + n / 200

@@ -36,8 +36,8 @@ def session(spark):
 @pytest.fixture(params=["id", "0L"], ids=["distinct rows", "exact copies"])
 def skewed(session, request):
     """Key 0 has half of the rows."""
-    rows = session.range(ROWS, numPartitions=48)
-    return rows.selectExpr("IF(id % 2 = 0, 0, id) AS k", f"IF(id % 2 = 0, {request.param}, id) AS v")
+    rows = session.range(ROWS, numPartitions=48).withColumn("k", F.expr("IF(id % 2 = 0, 0, id)"))
+    return rows.selectExpr("k", f"IF(k = 0, {request.param}, id) AS v")
 
 
 def busiest_share(df: DataFrame) -> float:
@@ -119,7 +119,7 @@ def test_plans_have_no_python_and_no_cross_join(spark, sample_dir, analysis, cap
     assert not [node for node in ("Python", "Cartesian", "NestedLoop") if node in plan]
 
 
-def test_degrees_are_filtered_at_the_scan_and_counted_before_each_shuffle(spark, sample_dir, capsys):
+def test_degrees_are_filtered_at_the_scan_and_pre_aggregated(spark, sample_dir, capsys):
     plan = plan_of(degrees.degree_distribution(spark, sample_dir), capsys)
     assert plan.count("Exchange") == plan.count("partial_count") == 2
     assert "[IsNotNull(src), IsNotNull(dst)], ReadSchema: struct<src:bigint,dst:bigint>" in plan

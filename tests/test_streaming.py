@@ -86,7 +86,8 @@ def test_hourly_state_survives_a_replay_and_keeps_rows_at_the_tolerance(spark, t
 def test_employees_without_a_department_go_to_the_side_table(spark, tmp_path, root):
     employees = [("Ann", 1, "a"), ("Bo", 2, "b"), ("Cy", None, "c")]
     replay = Replay(small_table(spark, employees, SCHEMAS["employees"]), str(tmp_path), arrivals=2)
-    view = EmployeeJoin(spark, root, small_table(spark, [("A", 1), ("A", 1)], SCHEMAS["departments"]))
+    departments = small_table(spark, [("A", 1), ("A", 1)], SCHEMAS["departments"])
+    view = EmployeeJoin(spark, root, departments)
     play([replay], partial(follow, view, replay.stream()))
     assert_rows(view.result(), 2 * [(1, "Ann", "A")])
     assert_rows(view.table("unmatched"), employees[1:])

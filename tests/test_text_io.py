@@ -40,7 +40,7 @@ VERDICTS = [
             formats.MISSING_FIELD: ["1", "1,", ",2", "x,", "\t", "1;2"],
             formats.BAD_NUMBER: [
                 *("1.0,2", "2147483648,2", "1, ", "1,NaN", "1,Infinity", "1,1e999", "1,1.5f"),
-                *("1\t,2", '"1",2', "1,2 ", "1,."),
+                *("1\t,2", '"1",2', "1,2\N{LINE SEPARATOR}", "1,."),
             ],
         },
     ),
@@ -94,7 +94,7 @@ def test_any_single_character_can_separate_fields(spark, tmp_path, sep):
     assert_rows(records, [('"a,b"', 7, 2.5)])
 
 
-@pytest.mark.parametrize(("schema", "sep"), [("a DATE", ","), ("line STRING", ","), ("a INT", "::")])
+@pytest.mark.parametrize(("schema", "sep"), [("a DATE", ","), ("line INT", ","), ("a INT", "::")])
 def test_formats_that_cannot_work_are_refused(spark, tmp_path, schema, sep):
     with pytest.raises(ValueError):
         read_records(spark, write_file(tmp_path / "a.txt", []), schema, sep)
@@ -130,7 +130,8 @@ def test_text_is_ordered_numerically_across_parts_and_reads_back_exactly(tiny_sp
     assert write_text(matrix_table(tiny_splits, entries[::-1]), out, ["i", "j"]) == len(entries)
     assert len(list((tmp_path / "out").glob("part-*"))) > 1
     assert [tuple(map(float, line.split("\t"))) for line in folder_lines(out)] == entries
-    assert sorted(read_result(tiny_splits, out, "i BIGINT, j BIGINT, v DOUBLE").collect()) == entries
+    read_back = read_result(tiny_splits, out, "i BIGINT, j BIGINT, v DOUBLE")
+    assert sorted(read_back.collect()) == entries
 
 
 @pytest.mark.parametrize("value", [None, "two\nlines"])
