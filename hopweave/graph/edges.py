@@ -115,10 +115,10 @@ def with_ends(
 
 
 def follow_merges(members: DataFrame, merges: Snapshot, group: str) -> DataFrame:
-    """Move each of ``(id, <group>)`` to the group that its own has joined in ``merges``, if any."""
+    """Move each member to the group that its ``group`` has joined in ``merges``, if any."""
     targets = merges.df.selectExpr(f"{group} AS _target", f"id AS {group}")
     moved = lookup_join(members, targets, group, "left", merges.rows)
-    return moved.select("id", F.coalesce("_target", group).alias(group))
+    return moved.withColumn(group, F.coalesce("_target", group)).select(*members.columns)
 
 
 def name_groups(members: DataFrame, group: str) -> DataFrame:

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.graph import audits, communities, components, cores, similarity, sketches, triangles
+from hopweave.graph import (
+    audits,
+    communities,
+    components,
+    cores,
+    modularity,
+    similarity,
+    sketches,
+    triangles,
+)
 from hopweave.graph import pagerank as ranks
 from hopweave.graph.edges import adjacency_to_edges, mentioned_ids, undirected_links
 from hopweave.jobs.conversions import export_adjacency, export_transition_matrix
@@ -188,7 +197,7 @@ def label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many communities as fit the graph best, by raising modularity."""
-    return communities.modularity_communities(inputs.edges(spark, data_dir))
+    return modularity.modularity_communities(inputs.edges(spark, data_dir))
 
 
 def approx_hop_plot(spark: SparkSession, data_dir: str) -> DataFrame:
