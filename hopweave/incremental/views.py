@@ -65,13 +65,12 @@ class FileFedView(MaintainedView):
     def deliver(self, lines: DataFrame) -> None:
         """Merge whole files, given as ``read_lines`` gives them. Known file names are skipped."""
         with self.store.transaction() as change:
-            if n_known := change.max_rows("files"):
-                known = change.read("files").select("file_name")
-                lines = lookup_join(lines, known, "file_name", "left_anti", n_known)
             self.absorb_lines(change, lines)
 
     def absorb_lines(self, change: Transaction, lines: DataFrame) -> None:
-        """Parse new lines once, and record their files, their bad lines and their effect."""
+        """Parse the new files once, and record their names, their bad lines and their effect."""
+        if n_known := change.max_rows("files"):
+            lines = lookup_join(lines, change.read("files"), "file_name", "left_anti", n_known)
         columns = [*self.FORMAT.columns, *self.LINE_COLUMNS]
         bad_line = F.when(is_malformed(), F.col("line")).alias("line")
         judged = self.FORMAT.parse(lines).select(*columns, "file_name", bad_line, "reason")

@@ -3,28 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.errors import MalformedInputError
-from hopweave.functions.columns import total
-from hopweave.operators.relational import union_all
+from hopweave.jobs.intake import MALFORMED_SCHEMA, Intake
 from hopweave.plans.parallel import side_by_side
-from hopweave.plans.snapshots import Snapshot, scratch_folder
+from hopweave.plans.snapshots import scratch_folder
 from hopweave.plans.stages import Stages, files_fingerprint
 from hopweave.sources import files
-from hopweave.sources.formats import LineFormat, complaint, is_malformed
 from hopweave.sources.publishing import published_facts, publishing, refuse_existing
-from hopweave.sources.readers import read_lines
 from hopweave.sources.writers import save_lines
 
 QUARANTINE = "_quarantine"
-QUARANTINE_SCHEMA = "file_name STRING, line STRING, reason STRING, n_lines BIGINT"
 
 
 @dataclass(frozen=True)
@@ -36,72 +30,6 @@ class JobReport:
     rows_written: int
 
 
-class Intake:
-    """Reads each text input of a run exactly once, into a stage that also holds its bad lines."""
-
-    def __init__(self, stages: Stages, paths: dict[str, str], strict: bool) -> None:
-        self.stages = stages
-        self._paths = paths
-        self._strict = strict
-        self._loaded: dict[str, Snapshot] = {}
-
-    def records(self, **line_formats: LineFormat) -> list[DataFrame]:
-        """The records on the well-formed lines of each named input."""
-
-        def load(name: str, line_format: LineFormat) -> DataFrame:
-            def build() -> DataFrame:
-                return self._parse(name, line_format).selectExpr("*", "1L AS n_lines")
-
-            return self._load(name, build).select(*line_format.columns)
-
-        loads = [partial(load, name, line_format) for name, line_format in line_formats.items()]
-        return side_by_side(self.stages.spark, *loads)
-
-    def totals(self, name: str, line_format: LineFormat, key: str, *sums: Column) -> DataFrame:
-        """Per ``key``, the number ``n_lines`` of well-formed lines and the given aggregates.
-
-        Malformed lines ride along as groups of their own, so the records are never stored.
-        """
-
-        def build() -> DataFrame:
-            groups = self._parse(name, line_format).groupBy(key, "file_name", "line", "reason")
-            return groups.agg(F.count("*").alias("n_lines"), *sums)
-
-        return self._load(name, build).drop("file_name", "line", "reason")
-
-    def count(self, metric: str) -> int:
-        """How many lines of all inputs were ``read``, ``used`` or ``malformed``."""
-        return sum(stage.metrics[metric] for stage in self._loaded.values())
-
-    def malformed(self) -> DataFrame:
-        """The bad lines of all inputs. One row may stand for ``n_lines`` equal lines of a file."""
-        lines = union_all(*(stage.df for stage in self._loaded.values()))
-        return lines.where(is_malformed()).select("file_name", "line", "reason", "n_lines")
-
-    def _parse(self, name: str, line_format: LineFormat) -> DataFrame:
-        parsed = line_format.parse(read_lines(self.stages.spark, self._paths[name]))
-        evidence = [F.when(is_malformed(), F.col(c)).alias(c) for c in ("file_name", "line")]
-        return parsed.select(*line_format.columns, *evidence, "reason")
-
-    def _load(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        def refuse_malformed(counts: dict[str, Any]) -> None:
-            if self._strict and counts["malformed"]:
-                raise MalformedInputError(
-                    f"{name} has {counts['malformed']} malformed lines, such as {counts['example']}"
-                )
-
-        stage = self._loaded[name] = self.stages.table(
-            name,
-            build,
-            check=refuse_malformed,
-            read=total("n_lines"),
-            used=total("n_lines", F.isnull("reason")),
-            malformed=total("n_lines", is_malformed()),
-            example=F.min(F.when(is_malformed(), complaint())),
-        )
-        return stage.df.where(F.isnull("reason"))
-
-
 @dataclass(kw_only=True)
 class Job(ABC):
     """A job from text files to an output folder, which appears whole or not at all.
@@ -190,4 +118,4 @@ def refuse_overlap(spark: SparkSession, written: Sequence[str], read: Iterable[s
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The malformed lines that the job which wrote ``output`` set aside."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{output}/{QUARANTINE}/*.parquet")
+    return spark.read.schema(MALFORMED_SCHEMA).parquet(f"{output}/{QUARANTINE}/*.parquet")

@@ -17,7 +17,7 @@ from hopweave.graph.partition import (
     stored_rounds,
 )
 from hopweave.jobs.base import Intake, Job, JobReport
-from hopweave.matrix.products import matmul
+from hopweave.matrix.products import multiply_cells
 from hopweave.operators.relational import union_all
 from hopweave.operators.skew import JoinIndex
 from hopweave.operators.staff import employee_departments
@@ -40,8 +40,9 @@ class MeanJob(Job):
     intermediate: str | None = None
 
     def rows(self, intake: Intake) -> DataFrame:
-        sums = intake.totals("measurements", formats.MEASUREMENT, "key_id", F.expr("sum(val) AS s"))
-        return keyed_lines(sums.selectExpr("key_id", "s / n_lines AS mean"), ["key_id"])
+        sum_of_values = F.sum("val").alias("total")
+        [sums] = intake.totals(["key_id"], sum_of_values, measurements=formats.MEASUREMENT)
+        return keyed_lines(sums.selectExpr("key_id", "total / n_lines AS mean"), ["key_id"])
 
 
 @dataclass
@@ -86,7 +87,7 @@ class DegreesJob(Job):
         self.intermediate = self.intermediate or f"{self.output.rstrip('/')}.stages"
 
     def rows(self, intake: Intake) -> DataFrame:
-        counts = intake.totals("edges", formats.EDGE, "src")
+        [counts] = intake.totals(["src"], edges=formats.EDGE)
         degrees = intake.stages.table("degrees", lambda: counts.toDF("src", "degree"))
         return keyed_lines(degree_histogram(degrees.df), ["degree"])
 
@@ -104,8 +105,9 @@ class MultiplyJob(Job):
     output: str
 
     def rows(self, intake: Intake) -> DataFrame:
-        m, n = intake.records(m=formats.MATRIX_ENTRY, n=formats.MATRIX_ENTRY)
-        return keyed_lines(matmul(m, n), ["i", "j"])
+        cell_value = F.sum("v").alias("v")
+        m, n = intake.totals(["i", "j"], cell_value, m=formats.MATRIX_ENTRY, n=formats.MATRIX_ENTRY)
+        return keyed_lines(multiply_cells(m, n), ["i", "j"])
 
 
 @dataclass

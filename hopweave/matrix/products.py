@@ -16,6 +16,7 @@ from hopweave.matrix.cells import cells, row_sums, transpose, usable_entries
 from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import group_sum, union_all
 from hopweave.operators.skew import fan_out_join, lookup_join
+from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import snapshot
 from hopweave.plans.stages import Stages, rows_fingerprint
 
@@ -29,7 +30,7 @@ def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
 
 def matmul(m: DataFrame, n: DataFrame) -> DataFrame:
     """The product ``(i, j, v)``. A cell exists wherever it has a term, even if they sum to zero."""
-    return multiply_cells(cells(m), cells(n))
+    return multiply_cells(*_stored_cells(m, n))
 
 
 def multiply_cells(m: DataFrame, n: DataFrame) -> DataFrame:
@@ -73,12 +74,13 @@ def top_cells(matrix: DataFrame, k: int = 5) -> DataFrame:
 def min_plus_product(m: DataFrame, n: DataFrame) -> DataFrame:
     """``(i, j, cost, via)``: the cheapest two-leg route, and the least index that achieves it."""
     best = F.expr("min(struct(m + n AS cost, k AS via)) AS best")
-    return _factor_pairs(cells(m), cells(n)).groupBy("i", "j").agg(best).select("i", "j", "best.*")
+    routes = _factor_pairs(*_stored_cells(m, n))
+    return routes.groupBy("i", "j").agg(best).select("i", "j", "best.*")
 
 
 def gram_matrix(matrix: DataFrame) -> DataFrame:
     """``(a, b, n_rows, v)``: the dot products of columns ``a <= b`` that share a row."""
-    clean = snapshot(cells(matrix)).df
+    [clean] = _stored_cells(matrix)
     return (
         _factor_pairs(transpose(clean), clean)
         .where("i <= j")
@@ -112,8 +114,8 @@ def masked_product(m: DataFrame, n: DataFrame, mask: DataFrame) -> DataFrame:
     looks up the matching cell on the other side. The full product is never formed, and a long row
     or column is never walked for the sake of a short partner.
     """
-    left = snapshot(cells(m).toDF("i", "k", "m")).df
-    right = snapshot(cells(n).toDF("k", "j", "n")).df
+    m, n = _stored_cells(m, n)
+    left, right = m.toDF("i", "k", "m"), n.toDF("k", "j", "n")
     coordinates = usable_entries(mask).select("i", "j")
     wanted = coordinates.distinct()
     for index, side in (("i", left), ("j", right)):
@@ -165,8 +167,14 @@ def approx_product_size(m: DataFrame, n: DataFrame, lg_k: int = 12) -> DataFrame
     return rows.agg(total("at_most").alias("n_terms"), total(clamped).alias("n_cells"))
 
 
+def _stored_cells(*matrices: DataFrame) -> list[DataFrame]:
+    """A product reads its factors twice, to measure and to multiply, so they are cleaned first."""
+    writes = [partial(snapshot, cells(matrix)) for matrix in matrices]
+    return [stored.df for stored in side_by_side(matrices[0].sparkSession, *writes)]
+
+
 def _factor_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """``(k, i, m, j, n)`` for each entry ``m`` at (i, k) and each entry ``n`` at (k, j)."""
-    return fan_out_join(
-        left.selectExpr("i", "j AS k", "v AS m"), right.selectExpr("i AS k", "j", "v AS n"), "k"
-    )
+    left = left.selectExpr("i", "j AS k", "v AS m")
+    right = right.selectExpr("i AS k", "j", "v AS n")
+    return fan_out_join(left, right, "k")

@@ -144,28 +144,30 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     The matches of a hot key form a rectangle of left rows by right rows. It is cut into
     near-square tiles, the shape that replicates the fewest input rows.
     """
-    sides = left.select(F.col(key).alias("key"), F.lit(True).alias("is_left")).union(
-        right.select(key, F.lit(False))
-    )
-    counts = sides.dropna().groupBy("key").agg(
-        F.expr("double(count_if(is_left)) AS n_left"),
-        F.expr("double(count_if(NOT is_left)) AS n_right"),
-    )
-    read, produced = F.expr("n_left + n_right"), F.expr("n_left * n_right")
-    load = _Workload.of(counts.withColumn("work", read + produced), read=read, produced=produced)
-
+    left, right = left.where(F.isnotnull(key)), right.where(F.isnotnull(key))
+    load = _measure_matches(left, right, key)
     grids = {row.key: _tile_grid(row, load.per_slice) for row in load.hot}
     by_left = KeySplit(key, {k: n for k, (n, _) in grids.items() if n > 1}, "_left_slice")
     by_right = KeySplit(key, {k: n for k, (_, n) in grids.items() if n > 1}, "_right_slice")
     tile = [key, *by_left.columns, *by_right.columns]
-    left = by_right.replicate(by_left.scatter(left.dropna(subset=key)))
-    right = by_left.replicate(by_right.scatter(right.dropna(subset=key)))
+    left = by_right.replicate(by_left.scatter(left))
+    right = by_left.replicate(by_right.scatter(right))
     if load.totals["produced"] > 2 * load.totals["read"]:
         left = left.repartition(load.tasks, *tile)
         right = right.repartition(load.tasks, *tile).hint("merge")
     return left.join(right, tile).drop(by_left.column, by_right.column)
 
 
+def _measure_matches(left: DataFrame, right: DataFrame, key: str) -> _Workload:
+    sides = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
+    counts = sides.toDF("key", "is_left").groupBy("key").agg(
+        F.expr("double(count_if(is_left)) AS n_left"),
+        F.expr("double(count_if(NOT is_left)) AS n_right"),
+    )
+    read, produced = F.expr("n_left + n_right"), F.expr("n_left * n_right")
+    return _Workload.of(counts.withColumn("work", read + produced), read=read, produced=produced)
+
+
 def _tile_grid(counts: Row, work_per_tile: float) -> tuple[int, int]:
     tiles = math.ceil(counts.work / work_per_tile)
     aspect = max(counts.n_left, 1) / max(counts.n_right, 1)

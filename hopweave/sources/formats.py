@@ -122,7 +122,7 @@ class AdjacencyFormat:
         """Add ``id``, ``adjacent`` and ``reason``."""
         integer = f" *+{INTEGER_PATTERN} *+"
         shaped = _matches(rf"{integer}(?:,{integer})*+,?\z")
-        numbers = F.split(F.rtrim("line", F.lit(",")), ",").try_cast("array<bigint>")
+        numbers = F.split(F.btrim("line", F.lit(",")), ",").try_cast("array<bigint>")
         reason = _reason(
             well_formed=F.array_size(F.array_compact("_ids")) == F.array_size("_ids"),
             has_all_fields=_matches(r"[^,]++(?:,[^,]++)*+,?\z"),

@@ -53,5 +53,7 @@ def restore_files(lines: DataFrame, folder: str, ordered: bool = False) -> str:
 
 
 def folder_name() -> Column:
-    """``file``: an archived file's name, in characters and a length that any file system takes."""
-    return F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "-"), F.lit(200)).alias("file")
+    """``file``: an archived file's name, or its digest if a file system might not take the name."""
+    name = F.col("file_name")
+    is_short_ascii = F.octet_length(name) == F.least(F.length(name), F.lit(80))
+    return F.when(is_short_ascii, name).otherwise(F.sha1(name)).alias("file")
