@@ -13,17 +13,37 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from hopweave.errors import HopweaveError
+from hopweave.functions.columns import total
+from hopweave.incremental.graphs import DegreeDistribution, EdgeCounts, TargetSketches
+from hopweave.incremental.records import KeyMeans
 from hopweave.jobs.base import Job
-from hopweave.jobs.conversions import EdgeListJob, StaffTableJob
+from hopweave.jobs.conversions import EdgeListJob, StaffTableJob, export_adjacency
 from hopweave.jobs.programs import PartitionJob
 from hopweave.jobs.runner import PROGRAMS, run_programs
-from hopweave.jobs.validation import compare_mean_folders
+from hopweave.jobs.validation import TextInput, compare_mean_folders, validate_inputs
 from hopweave.plans.stages import save_stage
 from hopweave.queries.catalog import all_queries
+from hopweave.sources import formats
 from hopweave.sources.publishing import refuse_existing
+from hopweave.sources.readers import read_edges, read_lines, with_line_ids
+from hopweave.streaming.feeds import follow_files
 
 Action = Callable[[argparse.Namespace], object]
 
+_FORMATS = {
+    "measurements": formats.MEASUREMENT,
+    "employees": formats.EMPLOYEE,
+    "departments": formats.DEPARTMENT,
+    "edges": formats.EDGE,
+    "matrix": formats.MATRIX_ENTRY,
+    "adjacency": formats.ADJACENCY,
+}
+_VIEWS = {
+    "means": KeyMeans,
+    "edge-counts": EdgeCounts,
+    "degrees": DegreeDistribution,
+    "targets": TargetSketches,
+}
 _SWITCHES = {
     "strict": "fail on a malformed line instead of quarantining it",
     "replace": "take the place of an existing output, which is kept beside it",
@@ -71,6 +91,21 @@ def _parser() -> argparse.ArgumentParser:
         help="a program and the paths that its own command takes; may be repeated",
     )
 
+    validate = command("validate", _validate, _validate, "replace")
+    validate.add_argument("format", choices=_FORMATS)
+    validate.add_argument("input")
+    validate.add_argument("output")
+
+    adjacency = command("adjacency", _write_adjacency, _write_adjacency, "replace")
+    adjacency.add_argument("edges")
+    adjacency.add_argument("output")
+
+    merge = command("merge", _merge, _merge)
+    merge.add_argument("view", choices=_VIEWS)
+    merge.add_argument("input")
+    merge.add_argument("root", help="the folder that holds the view")
+    merge.add_argument("--every", help="keep watching the input, at an interval like '1 minute'")
+
     compare = command("compare", _compare, compare_mean_folders)
     compare.add_argument("old")
     compare.add_argument("new")
@@ -123,6 +158,31 @@ def _run_programs(args: argparse.Namespace) -> object:
     return [row.asDict() for row in report.collect()]
 
 
+def _validate(args: argparse.Namespace) -> object:
+    """Split text files into a typed table and a quarantine, and count their lines by class."""
+    lines = with_line_ids(read_lines(_session(), args.input))
+    text = TextInput(args.format, args.input, lines, _FORMATS[args.format])
+    per_file = validate_inputs([text], args.output, args.replace)
+    counts = [total(name).alias(name) for name in per_file.columns if name.startswith("n_")]
+    return per_file.select(counts).first().asDict()
+
+
+def _write_adjacency(args: argparse.Namespace) -> object:
+    """Read src,dst lines, all well-formed, and write the adjacency lines that partition reads."""
+    pieces = export_adjacency(read_edges(_session(), args.edges), args.output, args.replace)
+    return {"rows_written": pieces.count()}
+
+
+def _merge(args: argparse.Namespace) -> object:
+    """Merge the text files that a stored view has not seen yet into it."""
+    view = _VIEWS[args.view](_session(), args.root)
+    if args.every:
+        follow_files(view, args.input, args.every).awaitTermination()
+    else:
+        view.deliver(read_lines(view.spark, args.input))
+    return {"version": view.store.latest().number, "rows": view.result().count()}
+
+
 def _compare(args: argparse.Namespace) -> object:
     statuses = compare_mean_folders(_session(), args.old, args.new).groupBy("status").count()
     return dict(sorted(statuses.collect()))

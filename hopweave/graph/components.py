@@ -40,11 +40,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = remaining.advance(_between_groups(remaining.df, levels[-1]))
     remaining.release()
 
-    roots = levels.pop()
-    while levels:
-        with levels.pop() as level:
-            roots = roots.advance(follow_merges(level.df, roots, "parent"))
-    return name_groups(roots.df.withColumnRenamed("parent", "component"), "component")
+    roots = levels[-1]
+    for level in reversed(levels[:-1]):
+        roots = Snapshot(follow_merges(level.df, roots, "parent"), level.rows)
+    members = snapshot(roots.df.withColumnRenamed("parent", "component"))
+    for level in levels:
+        level.release()
+    return name_groups(members.df, "component")
 
 
 def _least_hash_nearby(edges: DataFrame, salt: int) -> DataFrame:

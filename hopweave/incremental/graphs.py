@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.graph.edges import adjacency_to_edges, usable_edges
@@ -10,8 +10,8 @@ from hopweave.graph.partition import (
     MAX_DEPTH,
     SEED_COUNT,
     first_seeds,
-    grow_clusters,
     nearest_label,
+    nearest_seed_labels,
     propagate_labels,
     relax_labels,
 )
@@ -33,11 +33,8 @@ class EdgeCounts(FileFedView):
         )
     }
 
-    def start(self, rows: DataFrame) -> None:
-        with self.store.transaction() as change:
-            if change.number == 1:
-                counts = usable_edges(rows).selectExpr("*", "1 AS n_start", "0 AS n_later")
-                change.upsert("edges", counts)
+    def load(self, change: Transaction, rows: DataFrame) -> None:
+        change.upsert("edges", usable_edges(rows).selectExpr("*", "1 AS n_start", "0 AS n_later"))
 
     def absorb(self, change: Transaction, rows: DataFrame) -> None:
         change.upsert("edges", usable_edges(rows).selectExpr("*", "0 AS n_start", "1 AS n_later"))
@@ -115,17 +112,20 @@ class PartitionLabels(FileFedView):
         "labels": Table("id BIGINT, centroid BIGINT, depth INT", nearest_label),
     }
 
-    def start(self, rows: DataFrame, k: int = SEED_COUNT, max_depth: int = MAX_DEPTH) -> None:
-        """Label adjacency lists from their first ``k`` vertices, which stay the seeds for good."""
-        with self.store.transaction() as change:
-            if change.number == 1:
-                change.notes["max_depth"] = max_depth
-                edges = change.append("edges", adjacency_to_edges(rows))
-                with (
-                    JoinIndex(edges.df, "src", edges.rows) as index,
-                    grow_clusters(index, first_seeds(rows, k), max_depth) as labels,
-                ):
-                    change.replace("labels", labels.df)
+    def __init__(
+        self, spark: SparkSession, root: str, k: int = SEED_COUNT, max_depth: int = MAX_DEPTH
+    ) -> None:
+        """``k`` and ``max_depth`` apply when the view is started, and are fixed from then on."""
+        super().__init__(spark, root)
+        self._k = k
+        self._max_depth = max_depth
+
+    def load(self, change: Transaction, rows: DataFrame) -> None:
+        """Label adjacency lists from their first vertices, which stay the seeds for good."""
+        change.notes["max_depth"] = self._max_depth
+        edges = change.append("edges", adjacency_to_edges(rows)).df
+        with nearest_seed_labels(edges, first_seeds(rows, self._k), self._max_depth) as labels:
+            change.replace("labels", labels.df)
 
     def absorb(self, change: Transaction, rows: DataFrame) -> None:
         if "max_depth" not in change.notes:

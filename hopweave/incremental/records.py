@@ -9,8 +9,6 @@ from hopweave.incremental.views import FileFedView
 from hopweave.operators.measurements import usable_measurements
 from hopweave.operators.skew import lookup_join
 from hopweave.operators.staff import employee_departments
-from hopweave.plans.parallel import side_by_side
-from hopweave.plans.snapshots import snapshot
 from hopweave.sources import formats
 from hopweave.sources.readers import POSITION_TYPE
 from hopweave.sources.store import Table, Transaction, keyed
@@ -36,18 +34,27 @@ class KeyMeans(FileFedView):
         return self.table("sums").selectExpr("key_id", "n_values", "total / n_values AS mean")
 
 
+def _newest_per_department(rows: DataFrame) -> DataFrame:
+    """A merge rule by which a later ``version`` replaces all earlier rows of a department."""
+    newest = rows.groupBy("dno").agg(F.max("version").alias("newest"))
+    dated = lookup_join(rows, newest, "dno", "left")
+    return dated.where("version = newest OR dno IS NULL").drop("newest")
+
+
 class DepartmentDirectory(FileFedView):
-    """The departments and their join with ``employees``, under renaming by delivered files.
+    """The departments and their join with fixed ``employees``, under renaming by delivered files.
 
     For each department number the line that comes last in input order wins, in whatever order the
-    files arrive. Only the employees of delivered departments are joined again.
+    files arrive. Only the employees of delivered departments are joined and written again.
     """
 
     FORMAT = formats.DEPARTMENT
     LINE_COLUMNS = ("pos",)
     TABLES = {
-        "departments": Table("dno BIGINT, dname STRING, refreshed BOOLEAN"),
-        "staff": Table("dno BIGINT, ename STRING, dname STRING, refreshed BOOLEAN"),
+        "departments": Table("dno BIGINT, dname STRING, version INT", _newest_per_department),
+        "staff": Table(
+            "dno BIGINT, ename STRING, dname STRING, version INT", _newest_per_department
+        ),
         "last_lines": Table(
             f"dno BIGINT, line STRUCT<pos: {POSITION_TYPE}, dname: STRING>",
             keyed("dno", line="max"),
@@ -56,39 +63,23 @@ class DepartmentDirectory(FileFedView):
 
     def __init__(self, spark: SparkSession, root: str, employees: DataFrame) -> None:
         super().__init__(spark, root)
-        self._employees = employees.select("dno", "ename")
+        self._employees = employees
 
-    def start(self, rows: DataFrame) -> None:
-        """Store the departments ``(dname, dno)`` and the join, unless they are stored already."""
-        with self.store.transaction() as change:
-            if change.number == 1:
-                staff = employee_departments(self._employees, rows)
-                original = F.lit(False).alias("refreshed")
-                self._rewrite(change, rows.select("*", original), staff.select("*", original))
+    def load(self, change: Transaction, rows: DataFrame) -> None:
+        """Store departments ``(dname, dno)`` as they are, repeated numbers included."""
+        self._put(change, rows, version=0)
 
     def absorb(self, change: Transaction, rows: DataFrame) -> None:
         lines = rows.selectExpr("dno", "struct(pos, dname) AS line")
         delivered = change.upsert("last_lines", lines)
         current = change.read("last_lines", matching=delivered.df.select("dno"))
-        with snapshot(current.select("dno", "line.dname", F.lit(True).alias("refreshed"))) as names:
-
-            def unaffected(table: str) -> DataFrame:
-                return lookup_join(change.read(table), names.df, "dno", "left_anti", names.rows)
-
-            rejoined = lookup_join(self._employees, names.df, "dno", "inner", names.rows)
-            self._rewrite(
-                change,
-                departments=unaffected("departments").unionByName(names.df),
-                staff=unaffected("staff").unionByName(rejoined),
-            )
+        self._put(change, current.select("dno", "line.dname"), change.number)
 
     def result(self) -> DataFrame:
         """``(dno, ename, dname, refreshed)``; refreshed departments came from a delivered line."""
-        return self.table("staff")
+        return self.table("staff").selectExpr("dno", "ename", "dname", "version > 0 AS refreshed")
 
-    def _rewrite(self, change: Transaction, departments: DataFrame, staff: DataFrame) -> None:
-        side_by_side(
-            self.spark,
-            lambda: change.replace("departments", departments),
-            lambda: change.replace("staff", staff),
-        )
+    def _put(self, change: Transaction, departments: DataFrame, version: int) -> None:
+        stored = change.append("departments", departments.withColumn("version", F.lit(version)))
+        staff = employee_departments(self._employees, stored.df)
+        change.append("staff", staff.withColumn("version", F.lit(version)))

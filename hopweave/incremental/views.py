@@ -36,11 +36,15 @@ class MaintainedView(ABC):
     def result(self) -> DataFrame:
         """The result as of the last complete version."""
 
+    def load(self, change: Transaction, rows: DataFrame) -> None:
+        """Fill the empty tables. Most views treat their first rows like any others."""
+        self.absorb(change, rows)
+
     def start(self, rows: DataFrame) -> None:
         """Write the first version from ``rows``, unless there is one already."""
         with self.store.transaction() as change:
             if change.number == 1:
-                self.absorb(change, rows)
+                self.load(change, rows)
 
     def add(self, rows: DataFrame) -> None:
         """Commit a version that includes ``rows``."""

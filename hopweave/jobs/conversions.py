@@ -14,17 +14,16 @@ from hopweave.graph.degrees import out_degrees
 from hopweave.graph.partition import with_unassigned
 from hopweave.jobs.base import Intake, Job
 from hopweave.matrix.cells import cells, transpose
-from hopweave.operators.ranking import number_blocks
 from hopweave.operators.relational import sort_by_key, tagged_union, union_all
 from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import Snapshot, snapshot, write_observed
 from hopweave.plans.stages import save_stage
 from hopweave.sources import formats
 from hopweave.sources.publishing import publishing, refuse_existing
-from hopweave.sources.readers import parse_records, read_lines
+from hopweave.sources.readers import parse_records, read_lines, with_line_ids
 from hopweave.sources.writers import delimited_lines, keyed_lines, save_lines, write_lines
 
-_EXPORTED_CELL = formats.RecordFormat(formats.MATRIX_ENTRY.schema, sep="\t")
+_EXPORTED_CELL = formats.RecordFormat(formats.MATRIX_ENTRY.schema, sep="\t", finite=False)
 
 
 @dataclass
@@ -105,10 +104,9 @@ def export_sorted_matrix(matrix: DataFrame, output: str, replace: bool = False)
         records = parse_records(read_lines(spark, f"{output}/{name}"), _EXPORTED_CELL, keep=["pos"])
         return records.select(F.lit(name).alias("layout"), "*")
 
-    written = union_all(*map(read_layout, layouts))
-    numbered = number_blocks(written, F.struct("pos.file", "pos.split"), F.col("pos.row"), "n")
+    written = with_line_ids(union_all(*map(read_layout, layouts)))
     lines_before = F.when(F.col("layout") == "rows", 0).otherwise(lines_per_layout)
-    return numbered.withColumn("line_no", F.col("n") - lines_before + 1).drop("pos", "n")
+    return written.withColumn("line_no", F.col("line_id") - lines_before).drop("pos", "line_id")
 
 
 def export_shards(

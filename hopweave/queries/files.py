@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.graph.degrees import out_degrees
 from hopweave.matrix.cells import cells
 from hopweave.operators.staff import employee_departments
 from hopweave.plans import stages
@@ -66,16 +65,6 @@ def write_text(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return readers.read_lines(spark, path).select("line")
 
 
-WRITTEN_DEGREES_SQL = f"WITH {sql.DEGREES} SELECT src, degree FROM degrees"
-
-
-def read_result(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the out-degrees as a result folder, and read them as a following job would."""
-    path = f"{inputs.work_folder(spark, work_dir)}/degrees"
-    writers.write_text(out_degrees(inputs.edges(spark, data_dir)), path, ["src"])
-    return readers.read_result(spark, path, "src BIGINT, degree BIGINT")
-
-
 STORED_CELLS_SQL = f"WITH {sql.FACTORS} SELECT i, j, v FROM n"
 
 

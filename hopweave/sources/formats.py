@@ -26,6 +26,7 @@ BAD_NUMBER = "bad_number"
 # The accepted spellings of numbers. Possessive quantifiers keep matching linear on long lines.
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 DOUBLE_PATTERN = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+NON_FINITE_PATTERN = r"NaN|-?Infinity"
 
 _RESERVED_NAMES = frozenset({"file_name", "line", "pos", "reason"})
 
@@ -61,6 +62,8 @@ class RecordFormat:
 
     schema: str | StructType
     sep: str = ","
+    finite: bool = True
+    """Whether NaN and the infinities are malformed, as in an input, or allowed, as in a result."""
 
     def __post_init__(self) -> None:
         if len(self.sep) != 1 or self.sep in "0123456789+-.eE":
@@ -81,8 +84,9 @@ class RecordFormat:
             field.name: F.when(F.col("_shaped"), self._field_text(n).try_cast(field.dataType))
             for n, field in enumerate(fields, start=1)
         }
-        numbers = [field.name for field in fields if not isinstance(field.dataType, StringType)]
-        checks = [is_finite(F.col(name).cast("double")) for name in numbers]
+        checks = [F.isnotnull(field.name) for field in fields]
+        if self.finite:
+            checks += [is_finite(field.name) for field in fields if field.dataType == DoubleType()]
         reason = _reason(
             well_formed=reduce(operator.and_, checks, F.col("_shaped")),
             has_all_fields=_matches(sep.join([any_text] * len(fields))),
@@ -106,7 +110,8 @@ class RecordFormat:
         if isinstance(kind, IntegralType):
             return padding + INTEGER_PATTERN + padding
         if isinstance(kind, DoubleType):
-            return padding + DOUBLE_PATTERN + padding
+            forms = DOUBLE_PATTERN if self.finite else f"{DOUBLE_PATTERN}|{NON_FINITE_PATTERN}"
+            return f"{padding}(?:{forms}){padding}"
         raise ValueError(f"a text field cannot have the type {kind.simpleString()}")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hopweave.operators.ranking import number_blocks
 from hopweave.sources import formats
 
 POSITION_TYPE = "STRUCT<file: STRING, split: BIGINT, row: BIGINT>"
@@ -36,6 +37,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add ``line_id``, from 1 in input order, to the unfiltered rows of :func:`read_lines`."""
+    numbered = number_blocks(lines, F.struct("pos.file", "pos.split"), F.col("pos.row"), "line_id")
+    return numbered.withColumn("line_id", F.col("line_id") + 1)
+
+
 def parse_records(
     lines: DataFrame, line_format: formats.LineFormat, strict: bool = True, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,4 +78,5 @@ def read_adjacency(spark: SparkSession, path: str, strict: bool = True) -> DataF
 
 def read_result(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The tab-separated output folder of an earlier job."""
-    return read_records(spark, path, schema, sep="\t")
+    result_format = formats.RecordFormat(schema, sep="\t", finite=False)
+    return parse_records(read_lines(spark, path), result_format)

@@ -94,7 +94,7 @@ class Transaction(Version):
         return self.append(name, self.store.tables[name].merge(rows), **metrics)
 
     def append(self, name: str, rows: DataFrame, **metrics: Column) -> Snapshot:
-        """Add ``rows`` as they are. In a keyed table they must already have one row per key."""
+        """Add ``rows`` as they are. The table's merge rule must have nothing to do among them."""
         change = self._add_segment(name, rows, metrics)
         if len(self.segments[name]) > MAX_SEGMENTS:
             self._compact(name)

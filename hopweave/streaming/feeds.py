@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopweave.incremental.views import FileFedView, MaintainedView
@@ -20,15 +20,18 @@ def follow(view: MaintainedView, stream: DataFrame, every: str | None = None) ->
     return commit_batches(view.store, stream, view.absorb, every)
 
 
-def follow_files(view: FileFedView, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``view`` current with the text files that appear under ``folder``."""
-    return commit_batches(view.store, stream_lines(view.spark, folder), view.absorb_lines, every)
-
+def follow_files(
+    view: FileFedView, folder: str, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep ``view`` current with the text files that appear under ``folder``.
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream ``(file_name, line)`` of the text files that appear under ``folder``."""
-    text = spark.readStream.text(folder, recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
+    ``files_per_batch`` works off a backlog in several commits instead of one large one.
+    """
+    reader = view.spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.text(folder).selectExpr("_metadata.file_path AS file_name", "value AS line")
+    return commit_batches(view.store, lines, view.absorb_lines, every)
 
 
 def commit_batches(

@@ -108,8 +108,8 @@ def test_changes_to_one_factor_at_a_time_meet_each_other(spark, root, delivery):
 
 def test_a_new_edge_can_win_a_tie_and_bring_vertices_within_reach(spark, root, delivery):
     lists = [(0, 9, [1]), (1, 8, []), (2, 1, [2]), (3, 2, [3]), (4, 3, [4])]
-    view = PartitionLabels(spark, root)
-    view.start(small_table(spark, lists, "pos INT, id BIGINT, adjacent ARRAY<BIGINT>"), 2, 2)
+    view = PartitionLabels(spark, root, k=2, max_depth=2)
+    view.start(small_table(spark, lists, "pos INT, id BIGINT, adjacent ARRAY<BIGINT>"))
     view.deliver(delivery("a.txt", "8,1", "9,3"))
     moved = [(1, 8, 1, 9, 1), (2, 8, 2, 9, 2), (3, 9, 1, None, None), (4, 9, 2, None, None)]
     assert_rows(view.moves_since(1), [(8, 8, 0, 8, 0), (9, 9, 0, 9, 0), *moved])

@@ -1,11 +1,9 @@
 """The five programs from text to text. All names, addresses and bad lines are made up."""
 
-import json
 from pathlib import Path
 
 import pytest
 
-from hopweave.cli import main
 from hopweave.errors import MalformedInputError, OutputExistsError, StaleStageError
 from hopweave.jobs import base
 from hopweave.jobs.base import JobReport, read_quarantine
@@ -188,23 +186,3 @@ def test_a_restarted_run_skips_the_programs_that_finished(spark, tmp_path, out):
     report = run_programs(spark, paths, strict=True)
     assert_rows(report, [("mean", 5, 5, 3), ("degrees", 2, 1, 1)])
     assert file_stamps(out) == finished
-
-
-@pytest.mark.usefixtures("spark")
-def test_command_line(tmp_path, stages, out, sample_dir, capsys):
-    def run(*arguments):
-        assert main(arguments) == 0
-        return json.loads(capsys.readouterr().out)
-
-    source = write_file(tmp_path / "in.txt", MEASUREMENTS)
-    assert run("mean", source, out, "--strict")["rows_written"] == 3
-    assert run("run", "--program", "mean", source, out)[0]["lines_read"] == 5
-    assert run("compare", out, out) == {"similar": 3}
-    assert main(["mean", source, out]) == 1 and "already exists" in capsys.readouterr().err
-
-    graph = write_file(tmp_path / "graph.txt", CHAIN)
-    run("partition", graph, stages, f"{tmp_path}/sizes", "--seeds", "1", "--max-depth", "1")
-    assert folder_lines(tmp_path / "sizes") == ["0\t2"]
-
-    assert "first_seeds" in run("list-queries")
-    assert run("query", "first_seeds", sample_dir, f"{tmp_path}/seeds") == {"rows_written": 10}

@@ -35,7 +35,6 @@ STATED_IN_SQL = {
     files.read_matrix: files.MATRIX_RECORDS_SQL,
     files.read_adjacency: files.ADJACENCY_RECORDS_SQL,
     files.write_text: files.JOIN_LINES_SQL,
-    files.read_result: files.WRITTEN_DEGREES_SQL,
     files.save_stage: files.STORED_CELLS_SQL,
     records.group_mean: records.KEY_MEANS_SQL,
     records.key_statistics: records.KEY_STATISTICS_SQL,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hopweave.incremental.graphs import DegreeDistribution
 from hopweave.incremental.records import KeyMeans
 from hopweave.operators.relational import small_table
+from hopweave.sources.readers import read_lines
 from hopweave.sources.tables import SCHEMAS
 from hopweave.streaming.feeds import follow, follow_files
 from hopweave.streaming.graphs import GraphGrowth, MutualEdges
@@ -68,6 +69,15 @@ def test_a_running_query_stays_current_and_ignores_a_replayed_batch(spark, tmp_p
         query.stop()
 
 
+def test_a_backlog_is_taken_in_parts_without_the_files_merged_earlier(spark, tmp_path, root):
+    inbox, view = tmp_path / "inbox", KeyMeans(spark, root)
+    first, *_ = [write_file(inbox / f"{n}.txt", [f"1,{n}"]) for n in range(3)]
+    view.deliver(read_lines(spark, first))
+    follow_files(view, str(inbox), files_per_batch=1).awaitTermination()
+    assert view.store.latest().notes["batch"] == 2
+    assert_rows(view.result(), [(1, 3, 1.0)])
+
+
 def test_hourly_state_survives_a_replay_and_keeps_rows_at_the_tolerance(spark, tmp_path, root):
     on_time = [(1, 1.0, at(12), at(10)), (1, 2.0, at(8), at(10)), (1, 4.0, at(8.5), at(10.5))]
     not_on_time = [(1, 8.0, at(8.25), at(10.5)), (1, 9.0, None, at(10))]

@@ -124,7 +124,8 @@ def test_line_order_survives_splitting_and_packing_of_files(tiny_splits, tmp_pat
 
 def test_text_is_ordered_numerically_across_parts_and_reads_back_exactly(tiny_splits, tmp_path):
     rng = random.Random(2)
-    values = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, 2e23, *(rng.random() for _ in range(60))]
+    extremes = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, 2e23, float("inf")]
+    values = extremes + [rng.random() for _ in range(60)]
     entries = sorted((n // 12 - 2, n % 12, v) for n, v in enumerate(values))
     out = str(tmp_path / "out")
     assert write_text(matrix_table(tiny_splits, entries[::-1]), out, ["i", "j"]) == len(entries)
