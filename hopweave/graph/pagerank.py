@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import total
-from hopweave.graph.edges import listed_ids, self_loops, transition_shares, vertex_ids
-from hopweave.graph.traversal import leaving
-from hopweave.operators.relational import group_sum, union_all
+from hopweave.functions.columns import each_of, total
+from hopweave.functions.vectors import literal, names, sums
+from hopweave.graph.edges import self_loops, transition_shares, vertex_ids
+from hopweave.graph.traversal import few_seed_ids, leaving
+from hopweave.operators.relational import group_sum, small_table
 from hopweave.operators.skew import JoinIndex
 from hopweave.plans.snapshots import snapshot
 
@@ -44,21 +45,29 @@ def seeded_pagerank(
 ) -> DataFrame:
     """``(seed, id, score)``: one PageRank per seed, whose teleports and dead ends lead back to it.
 
-    Only vertices within ``iterations`` hops of a seed have a row, and all seeds advance together.
+    Only vertices within ``iterations`` hops of a seed have a row. Up to 63 seeds advance together
+    as columns, so an edge carries one message for all of them.
     """
-    origins = snapshot(listed_ids(seeds).selectExpr("id AS seed", "id")).df
-    teleports = origins.withColumn("score", F.lit(1 - damping))
-    reachable = edges.selectExpr("dst AS src").union(origins.select("id")).distinct()
-    dead_ends = reachable.join(edges.select("src").distinct(), "src", "left_anti")
-    moves = union_all(transition_shares(edges), dead_ends.withColumn("share", F.lit(1.0)))
+    spark, ids = edges.sparkSession, few_seed_ids(seeds)
+    if not ids:
+        return small_table(spark, [], "seed BIGINT, id BIGINT, score DOUBLE")
+    columns = names("p", len(ids))
 
-    passed_on = [
-        F.coalesce("dst", "seed").alias("id"),
-        (damping * F.col("score") * F.col("share")).alias("score"),
-    ]
-    state = snapshot(origins.withColumn("score", F.lit(1.0)))
-    with snapshot(moves) as shares, JoinIndex(shares.df, "src", shares.rows) as index:
+    def back_at_the_seeds(flowed: dict[str, float]) -> DataFrame:
+        rows = [
+            (seed, *(1 - flowed[own] if column == own else None for column in columns))
+            for seed, own in zip(ids, columns)
+        ]
+        return small_table(spark, rows, ", ".join(["id BIGINT", *(f"{c} DOUBLE" for c in columns)]))
+
+    inflow = sums(columns, weight=f"{literal(damping)} * share")
+    state = snapshot(back_at_the_seeds(dict.fromkeys(columns, 0.0)))
+    scores = state.df
+    with snapshot(transition_shares(edges)) as shares, JoinIndex(shares.df, "src") as index:
         for _ in range(iterations):
-            inflow = leaving(state.df, index).select("seed", *passed_on).unionByName(teleports)
-            state = state.advance(group_sum(inflow, ["seed", "id"], "score"))
-    return state.df
+            offers = leaving(scores, index, (state.rows + len(ids)) * len(ids))
+            received = offers.groupBy(F.col("dst").alias("id")).agg(*inflow)
+            state = state.advance(received, **{column: total(column) for column in columns})
+            scores = state.df.unionByName(back_at_the_seeds(state.metrics))
+    per_seed = ({"seed": F.lit(s).cast("bigint"), "score": c} for s, c in zip(ids, columns))
+    return group_sum(scores.select("id", each_of(*per_seed)).dropna(), ["seed", "id"], "score")

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import total
 from hopweave.graph.edges import listed_ids
 from hopweave.graph.partition import MAX_DEPTH
-from hopweave.graph.traversal import Search, leaving
-from hopweave.operators.relational import union_all
+from hopweave.graph.traversal import Search, few_seed_ids, frontier_size, leaving, leaving_frontier
+from hopweave.operators.relational import small_table, union_all
 from hopweave.operators.skew import JoinIndex
 from hopweave.plans.snapshots import Snapshot, snapshot
 
-_MASK_BITS = 63
-
 _ROUTES = Search(
     "route",
     combine="min",
     offer="struct(route.centroid, src AS parent, concat(route.path, ',', string(dst)) AS path)",
 )
 _PATH_COUNTS = Search("n_paths", combine="sum", per=("seed",))
-_TIED_SEEDS = Search("nearest", combine="bit_or")
+_TIED_SEEDS = Search("mask", combine="bit_or")
 
 
 def shortest_paths(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -34,8 +32,29 @@ def shortest_paths(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPT
 
 
 def seed_distances(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """``(seed, id, hops)`` for every seed and every vertex it reaches within ``max_depth``."""
-    return _path_counts(edges, seeds, max_depth).df.selectExpr("seed", "id", "depth AS hops")
+    """``(seed, id, hops)`` for every seed and every vertex it reaches within ``max_depth``.
+
+    The searches from up to 63 seeds share their messages, each of which is a bit mask of seeds.
+    """
+    ids = few_seed_ids(seeds)
+    origins = _seed_masks(edges.sparkSession, ids).selectExpr("*", "mask AS seen", "true AS fresh")
+    states = [snapshot(origins, **frontier_size())]
+    with JoinIndex(edges.select("src", "dst"), "src") as index:
+        while states[-1].metrics["frontier"] and len(states) <= max_depth:
+            states.append(snapshot(_spread_masks(states[-1], index), **frontier_size()))
+    arrivals = union_all(*(state.df.withColumn("hops", F.lit(n)) for n, state in enumerate(states)))
+    by_seed = arrivals.where("fresh").select("*", _numbered(ids))
+    return by_seed.where("getbit(mask, bit) = 1").select("seed", "id", "hops")
+
+
+def _spread_masks(state: Snapshot, edges: JoinIndex) -> DataFrame:
+    """One hop on: ``mask`` has the seeds that have just arrived, and ``seen`` all so far."""
+    offers = leaving_frontier(state, edges).selectExpr("dst AS id", "0L AS seen", "mask")
+    return union_all(state.df, offers).groupBy("id").agg(
+        F.expr("bit_or(mask) & ~bit_or(seen) AS mask"),
+        F.expr("bit_or(mask) | bit_or(seen) AS seen"),
+        F.expr("(bit_or(mask) & ~bit_or(seen)) != 0 AS fresh"),
+    )
 
 
 def cluster_size_bounds(
@@ -45,34 +64,35 @@ def cluster_size_bounds(
 
     One search carries the set of nearest seeds as a bit mask, so there may be 63 seeds at most.
     """
-    ids = [row.id for row in listed_ids(seeds).orderBy("id").take(_MASK_BITS + 1)]
-    if len(ids) > _MASK_BITS:
-        raise ValueError(f"size bounds support at most {_MASK_BITS} seeds")
-    numbered_seeds = F.posexplode(F.lit(ids).cast("array<bigint>")).alias("bit", "centroid")
-    own_bit, nearest = F.expr("shiftleft(1L, bit)"), F.col("nearest")
-
-    origins = edges.sparkSession.range(1).select(numbered_seeds)
-    origins = origins.select(F.col("centroid").alias("id"), own_bit.alias("nearest"))
-    ties = _search(_TIED_SEEDS, origins, edges, max_depth).df.groupBy("nearest").count()
-    return (
-        ties.select("*", numbered_seeds)
-        .groupBy("centroid")
-        .agg(
-            total("count", nearest == own_bit).alias("min_size"),
-            total("count", nearest.bitwiseAND(-nearest) == own_bit).alias("size"),
-            total("count", nearest.bitwiseAND(own_bit) != 0).alias("max_size"),
-        )
+    ids = few_seed_ids(seeds)
+    nearest = _search(_TIED_SEEDS, _seed_masks(edges.sparkSession, ids), edges, max_depth).df
+    by_seed = nearest.groupBy("mask").count().select("*", _numbered(ids))
+    return by_seed.groupBy(F.col("seed").alias("centroid")).agg(
+        total("count", F.expr("mask = shiftleft(1L, bit)")).alias("min_size"),
+        total("count", F.expr("(mask & -mask) = shiftleft(1L, bit)")).alias("size"),
+        total("count", F.expr("getbit(mask, bit) = 1")).alias("max_size"),
     )
 
 
+def _numbered(seed_ids: list[int]) -> Column:
+    """A generator of every ``seed`` with the ``bit`` that stands for it in a mask."""
+    return F.posexplode(F.lit(seed_ids).cast("array<bigint>")).alias("bit", "seed")
+
+
+def _seed_masks(spark: SparkSession, seed_ids: list[int]) -> DataFrame:
+    masks = [(seed, 1 << bit) for bit, seed in enumerate(seed_ids)]
+    return small_table(spark, masks, "id BIGINT, mask BIGINT")
+
+
 def seed_betweenness(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``(id, score)``: the summed shares of shortest paths from the seeds through each vertex.
 
     This is Brandes' (2001) method: count shortest paths outwards, then pass dependencies back one
     level at a time. Repeated edges count once.
     """
+    origins = listed_ids(seeds).selectExpr("id AS seed", "id", "1D AS n_paths")
     with snapshot(edges.select("src", "dst").distinct()) as pairs:
-        reached = _path_counts(pairs.df, seeds, max_depth, pairs.rows).df
+        reached = _search(_PATH_COUNTS, origins, pairs.df, max_depth).df
         deepest = reached.agg(F.max("depth")).first()[0] or 0
         levels = [reached.where(F.col("depth") == deepest).withColumn("dependency", F.lit(0.0))]
         with JoinIndex(pairs.df.selectExpr("dst AS src", "src AS dst"), "src", pairs.rows) as back:
@@ -95,19 +115,6 @@ def _dependencies(level: DataFrame, next_level: DataFrame, reversed_edges: JoinI
     )
 
 
-def _path_counts(
-    edges: DataFrame, seeds: DataFrame, max_depth: int, edge_count: int | None = None
-) -> Snapshot:
-    origins = listed_ids(seeds).selectExpr("id AS seed", "id", "1D AS n_paths")
-    return _search(_PATH_COUNTS, origins, edges, max_depth, edge_count)
-
-
-def _search(
-    search: Search,
-    origins: DataFrame,
-    edges: DataFrame,
-    max_depth: int,
-    edge_count: int | None = None,
-) -> Snapshot:
-    with JoinIndex(edges.select("src", "dst"), "src", edge_count) as index:
+def _search(search: Search, origins: DataFrame, edges: DataFrame, max_depth: int) -> Snapshot:
+    with JoinIndex(edges.select("src", "dst"), "src") as index:
         return search.run(origins, index, max_depth)

@@ -13,10 +13,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.graph.edges import listed_ids
 from hopweave.operators.relational import union_all
 from hopweave.operators.skew import JoinIndex, lookup_join
 from hopweave.plans.snapshots import Snapshot, snapshot
 
+# The limit for searches that keep one bit, or one column, per seed: the bits of a positive long.
+MAX_SEPARATE_SEEDS = 63
+
+
+def few_seed_ids(seeds: DataFrame) -> list[int]:
+    """The ascending ids of a set of seeds that is small enough to follow side by side."""
+    ids = [row.id for row in listed_ids(seeds).orderBy("id").take(MAX_SEPARATE_SEEDS + 1)]
+    if len(ids) > MAX_SEPARATE_SEEDS:
+        raise ValueError(f"this search takes at most {MAX_SEPARATE_SEEDS} seeds at a time")
+    return ids
+
 
 def frontier_size() -> dict[str, Column]:
     """The metric by which a loop knows whether anything is left to do."""

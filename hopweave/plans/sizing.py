@@ -25,9 +25,10 @@ def smallest_task(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: float) -> int:
-    """Enough tasks to keep each within budget, and to use the cores that the work can feed."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, int(rows // smallest_task(spark)))
-    return max(1, busy_cores, math.ceil(rows / rows_per_task(spark)))
+    """Enough whole waves of tasks to keep each within budget, but none that is not worthwhile."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / rows_per_task(spark) / cores)
+    return max(1, min(waves * cores, int(rows // smallest_task(spark))))
 
 
 def is_small(spark: SparkSession, rows: int | None) -> bool:

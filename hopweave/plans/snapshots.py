@@ -22,7 +22,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A written table with its row count and the aggregates observed while writing it."""
+    """A written table with its row count and the aggregates observed while writing it.
+
+    A table derived from one may be wrapped too, with ``rows`` as a proven bound on its size.
+    """
 
     df: DataFrame
     rows: int

@@ -16,6 +16,13 @@ from hopweave.plans.snapshots import snapshot
 from hopweave.sources.store import Table, TableStore, Transaction
 from hopweave.streaming.feeds import commit_batches, triggered
 
+# Spark's watermark starts at 1970 and drops all earlier rows, so event time is set this far ahead.
+_CLOCK_LEAD_HOURS = 2000 * 365 * 24
+
+
+def _hours_later(moment: str, hours: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(moment) + hours * MICROS_PER_HOUR)
+
 
 def _fullest(hours: DataFrame) -> DataFrame:
     """Each update of an hour covers more rows than the one before, and supersedes it."""
@@ -48,10 +55,11 @@ class HourlyMeans:
         hours = (
             usable_measurements(stream)
             .where(self._on_time())
-            .withWatermark("taken_at", f"{2 * self._tolerance_hours} hours")
-            .groupBy("key_id", F.window("taken_at", "1 hour"))
+            .withColumn("clock", _hours_later("taken_at", _CLOCK_LEAD_HOURS))
+            .withWatermark("clock", f"{2 * self._tolerance_hours} hours")
+            .groupBy("key_id", F.window("clock", "1 hour"))
             .agg(F.count("*").alias("n_values"), F.avg("val").alias("mean"))
-            .withColumn("hour_start", F.col("window.start"))
+            .withColumn("hour_start", _hours_later("window.start", -_CLOCK_LEAD_HOURS))
         )
         return commit_batches(
             self.store, hours, lambda change, batch: change.append("hours", batch), every, "update"

@@ -93,6 +93,13 @@ def test_hourly_state_survives_a_replay_and_keeps_rows_at_the_tolerance(spark, t
     assert_rows(spark.read.parquet(view.side_table).select("val"), [(8.0,), (9.0,)])
 
 
+def test_hours_before_1970_are_not_taken_for_late(spark, tmp_path, root):
+    table = small_table(spark, [(1, 2.0, at(-9.5), at(-9))], SCHEMAS["measurements"])
+    replay, view = Replay(table, str(tmp_path), arrivals=1), HourlyMeans(spark, root)
+    play([replay], partial(view.follow, replay.stream()))
+    assert_rows(view.result().selectExpr("unix_seconds(hour_start)", "mean"), [(-36_000, 2.0)])
+
+
 def test_employees_without_a_department_go_to_the_side_table(spark, tmp_path, root):
     employees = [("Ann", 1, "a"), ("Bo", 2, "b"), ("Cy", None, "c")]
     replay = Replay(small_table(spark, employees, SCHEMAS["employees"]), str(tmp_path), arrivals=2)
