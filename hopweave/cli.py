@@ -20,7 +20,12 @@ from hopweave.jobs.base import Job
 from hopweave.jobs.conversions import EdgeListJob, StaffTableJob, export_adjacency
 from hopweave.jobs.programs import PartitionJob
 from hopweave.jobs.runner import PROGRAMS, run_programs
-from hopweave.jobs.validation import TextInput, compare_mean_folders, validate_inputs
+from hopweave.jobs.validation import (
+    TextInput,
+    audit_product_folder,
+    compare_mean_folders,
+    validate_inputs,
+)
 from hopweave.plans.stages import save_stage
 from hopweave.queries.catalog import all_queries
 from hopweave.sources import formats
@@ -110,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("old")
     compare.add_argument("new")
 
+    audit = command("audit-product", _audit_product, audit_product_folder)
+    for path in ("m", "n", "product"):
+        audit.add_argument(path)
+
     query = command("query", _run_query, _run_query, "replace")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
@@ -188,6 +197,11 @@ def _compare(args: argparse.Namespace) -> object:
     return dict(sorted(statuses.collect()))
 
 
+def _audit_product(args: argparse.Namespace) -> object:
+    rows = audit_product_folder(_session(), args.m, args.n, args.product)
+    return rows.selectExpr("count(*) AS rows", "count_if(NOT agrees) AS wrong").first().asDict()
+
+
 def _run_query(args: argparse.Namespace) -> object:
     """Run a ready-made analysis on a dataset folder and store its result as Parquet."""
     spark, query = _session(), all_queries()[args.name]

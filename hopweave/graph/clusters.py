@@ -1,8 +1,8 @@
-"""Reports on a partition. Each takes the edges and a snapshot of the reached vertices' labels."""
+"""Reports on a partition. ``labels`` holds only the vertices that were reached."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import each_of, total
@@ -72,6 +72,21 @@ def cluster_degree_distribution(edges: DataFrame, labels: Snapshot) -> DataFrame
     return degree_histogram(degrees.join(labels.df, "id", "left"), by=["centroid"])
 
 
+def cluster_overlap(labels: DataFrame, others: DataFrame) -> DataFrame:
+    """How two partitions relate: ``(centroid, other_centroid, n_vertices, jaccard)``.
+
+    There is a row for each two clusters that share vertices. Vertices that only one partition
+    reaches count as a cluster of the other, with a null centroid.
+    """
+    both = labels.select("id", "centroid").join(
+        others.selectExpr("id", "centroid AS other_centroid"), "id", "full"
+    )
+    shared = F.col("n_vertices")
+    size, other_size = (F.sum(shared).over(Window.partitionBy(c)) for c in both.columns[1:])
+    counts = both.groupBy("centroid", "other_centroid").agg(F.count("*").alias("n_vertices"))
+    return counts.withColumn("jaccard", shared / (size + other_size - shared))
+
+
 def ghost_vertices(edges: DataFrame, labels: Snapshot) -> DataFrame:
     """``(shard, id, home)``: the outside vertices that each cluster's edges point to."""
     return (

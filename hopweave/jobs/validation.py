@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import total
+from hopweave.matrix.products import audit_product
 from hopweave.operators.measurements import compare_means
 from hopweave.operators.relational import union_all
 from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import snapshot
 from hopweave.sources import formats
 from hopweave.sources.publishing import publishing
-from hopweave.sources.readers import parse_records, read_result
+from hopweave.sources.readers import parse_records, read_matrix, read_result
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,12 @@ def compare_mean_folders(
     return compare_means(*results, tolerance)
 
 
+def audit_product_folder(spark: SparkSession, m: str, n: str, product: str) -> DataFrame:
+    """Check a folder of ``i<TAB>j<TAB>v`` lines against the well-formed lines of its factors."""
+    factors = [read_matrix(spark, path, strict=False) for path in (m, n)]
+    return audit_product(*factors, read_result(spark, product, formats.MATRIX_ENTRY.schema))
+
+
 def _write_good_lines(text: TextInput, folder: str) -> None:
     parse_records(text.lines, text.line_format, strict=False).write.parquet(f"{folder}/{text.name}")
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import each_of, total
+from hopweave.functions.columns import each_of, hashed_fraction, total
 from hopweave.matrix.cells import cells, row_sums, transpose, usable_entries
 from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import group_sum, union_all
@@ -66,6 +66,29 @@ def product_row_sums(m: DataFrame, n: DataFrame) -> DataFrame:
     return matvec(m, row_sums(n))
 
 
+def audit_product(
+    m: DataFrame, n: DataFrame, claimed: DataFrame, tolerance: float = 1e-9
+) -> DataFrame:
+    """Check a claimed product row by row, in time linear in the three matrices.
+
+    Both sides are multiplied by a pseudo-random vector (Freivalds, 1977), so a wrong, missing or
+    misplaced value changes its row's checksum. Returns ``(i, expected, found, agrees)``, where
+    ``tolerance`` is relative to the sum of the row's absolute terms.
+    """
+    probed = F.col("v") * (1 + hashed_fraction("j"))
+    inner = usable_entries(n).groupBy("i").agg(F.sum(probed), F.sum(F.abs(probed)))
+    stored = snapshot(inner.toDF("j", "x", "magnitude"))
+    expected = lookup_join(usable_entries(m), stored.df, "j", table_rows=stored.rows).selectExpr(
+        "i", "v * x AS expected", "abs(v) * magnitude AS magnitude"
+    )
+    gap = F.abs(total("expected") - total("found"))
+    return union_all(expected, claimed.select("i", probed.alias("found"))).groupBy("i").agg(
+        total("expected").alias("expected"),
+        total("found").alias("found"),
+        (gap <= tolerance * total("magnitude")).alias("agrees"),
+    )
+
+
 def top_cells(matrix: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` greatest cells of each row of a clean matrix; ties go to the least column."""
     return top_per_group(matrix, ["i"], [F.desc("v"), "j"], k).select("i", "place", "j", "v")

@@ -157,6 +157,23 @@ def partition_shards(spark: SparkSession, data_dir: str, work_dir: str | None =
     return export_shards(inputs.adjacency(spark, data_dir), labels, output)
 
 
+CLUSTER_OVERLAP_SQL = f"""
+WITH RECURSIVE {sql.LABELLED_GRAPH},
+hubs AS (SELECT src AS id FROM arcs GROUP BY src ORDER BY count(*) DESC, src LIMIT 10),
+{sql.nearest_seeds("by_hub", seeds="hubs")}
+SELECT a.centroid, b.centroid AS other_centroid, count(*) AS n_vertices,
+       count(*) / (sum(count(*)) OVER (PARTITION BY a.centroid)
+                   + sum(count(*)) OVER (PARTITION BY b.centroid) - count(*)) AS jaccard
+FROM labelled a FULL JOIN by_hub b USING (id) GROUP BY a.centroid, b.centroid"""
+
+
+def partition_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the seeds matter: the clusters against those grown from the ten busiest vertices."""
+    edges, seeds = inputs.seeded_graph(spark, data_dir)
+    hubs = partition.busiest_seeds(edges, partition.SEED_COUNT)
+    return clusters.cluster_overlap(*(partition.multi_source_bfs(edges, s) for s in (seeds, hubs)))
+
+
 def partition_from_hubs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.jobs.conversions import EdgeListJob, StaffTableJob
 from hopweave.jobs.programs import DegreesJob, JoinJob, MeanJob, MultiplyJob, PartitionJob
 from hopweave.jobs.runner import run_programs
-from hopweave.jobs.validation import TextInput, compare_mean_folders, validate_inputs
+from hopweave.jobs.validation import (
+    TextInput,
+    audit_product_folder,
+    compare_mean_folders,
+    validate_inputs,
+)
 from hopweave.operators.relational import group_mean
 from hopweave.plans.parallel import side_by_side
 from hopweave.queries import inputs, sql
@@ -69,11 +74,22 @@ def matrix_multiply_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Run the multiply job on the two matrices' files: their sparse product."""
+    job = _finished_multiply_job(spark, data_dir, work_dir)
+    return read_result(spark, job.output, formats.MATRIX_ENTRY.schema)
+
+
+def product_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the multiply job, then check each row of its output folder against the input files."""
+    job = _finished_multiply_job(spark, data_dir, work_dir)
+    return audit_product_folder(spark, job.m, job.n, job.output)
+
+
+def _finished_multiply_job(spark: SparkSession, data_dir: str, work_dir: str | None) -> MultiplyJob:
     work = inputs.work_folder(spark, work_dir)
     m, n = inputs.text_files(spark, data_dir, work, "m", "n")
     job = MultiplyJob(m, n, f"{work}/stages", f"{work}/product")
     job.run(spark)
-    return read_result(spark, job.output, formats.MATRIX_ENTRY.schema)
+    return job
 
 
 TEXT_CLUSTER_SIZES_SQL = f"""

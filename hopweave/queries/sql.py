@@ -31,11 +31,11 @@ def _cells(name: str) -> str:
 {name} AS (SELECT i, j, sum(v) AS v FROM {name}_entries GROUP BY i, j)"""
 
 
-def nearest_seeds(labels: str = "labelled", arcs: str = "arcs") -> str:
+def nearest_seeds(labels: str = "labelled", arcs: str = "arcs", seeds: str = "seeds") -> str:
     """The nearest of ``seeds`` within eight hops along ``arcs``; needs ``WITH RECURSIVE``."""
     return f"""
 {labels}_walks(id, centroid, depth) AS (
-  SELECT id, id, 0 FROM seeds
+  SELECT id, id, 0 FROM {seeds}
   UNION
   SELECT dst, centroid, depth + 1 FROM {labels}_walks JOIN {arcs} ON src = id WHERE depth < 8),
 {labels} AS (

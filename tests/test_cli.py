@@ -45,6 +45,12 @@ def test_files_are_validated_and_merged(run, spark, tmp_path):
         assert run("merge", "edge-counts", inbox, tmp_path / "view") == {"version": 1, "rows": 2}
 
 
+def test_a_product_is_audited(run, tmp_path):
+    matrix = write_file(tmp_path / "m.txt", ["0,0,2", "1,1,3"])
+    claimed = write_file(tmp_path / "product.txt", ["0\t0\t4.0", "1\t1\t6.0"])
+    assert run("audit-product", matrix, matrix, claimed) == {"rows": 2, "wrong": 1}
+
+
 def test_queries_are_listed_and_run(run, tmp_path, sample_dir):
     assert "first_seeds" in run("list-queries")
     assert run("query", "first_seeds", sample_dir, tmp_path / "seeds") == {"rows_written": 10}

@@ -14,6 +14,7 @@ from hopweave.learning.completion import FactorModel, hold_out
 from hopweave.learning.links import LinkModel
 from hopweave.learning.spectral import spectral_partition
 from hopweave.matrix.cells import row_sums
+from hopweave.matrix.products import audit_product
 from hopweave.matrix.solvers import ridge_solve, truncated_svd
 from hopweave.operators.relational import small_table
 from hopweave.sources.tables import SCHEMAS
@@ -70,6 +71,18 @@ def test_a_solver_that_runs_out_of_iterations_says_so(spark):
         ridge_solve(matrix, row_sums(matrix), penalty=1.0, max_iterations=1)
 
 
+def test_an_audit_finds_wrong_missing_swapped_and_invented_values(spark):
+    rng = np.random.default_rng(9)
+    m, n = rng.normal(size=(6, 4)), rng.normal(size=(4, 5))
+    claimed = (m @ n).tolist() + [[1.0]]
+    claimed[1][2] += 1e-4
+    claimed[2][0] = None
+    claimed[3].reverse()
+    claimed[4][4] = float("nan")
+    audit = audit_product(*(matrix_table(spark, entries_of(dense)) for dense in (m, n, claimed)))
+    assert_rows(audit.select("i", "agrees"), [(i, i in (0, 5)) for i in range(7)])
+
+
 def test_spectral_clustering_separates_loosely_joined_cliques(spark):
     cliques = [range(n, n + 8) for n in (0, 8, 16)]
     edges = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 8), (9, 16)]

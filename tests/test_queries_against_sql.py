@@ -71,6 +71,7 @@ STATED_IN_SQL = {
     partitions.partition_cluster_graph: partitions.CLUSTER_GRAPH_SQL,
     partitions.cluster_degree_distribution: partitions.CLUSTER_DEGREES_SQL,
     partitions.partition_shards: partitions.SHARDS_SQL,
+    partitions.partition_overlap: partitions.CLUSTER_OVERLAP_SQL,
     paths.bfs_paths: paths.SHORTEST_PATHS_SQL,
     paths.seed_distances: paths.SEED_DISTANCES_SQL,
     paths.partition_size_bounds: paths.SIZE_BOUNDS_SQL,

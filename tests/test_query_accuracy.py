@@ -9,7 +9,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from hopweave.queries import degrees, graphs, matrices, models, partitions, records, sql
+from hopweave.queries import degrees, graphs, matrices, models, partitions, programs, records, sql
 from tests import brute_force
 
 
@@ -192,6 +192,13 @@ def test_product_size_estimate_is_close(dataset, query):
     assert cells == pytest.approx(len(terms_per_cell), rel=0.05)
 
 
+@pytest.mark.parametrize("query", [programs.product_audit])
+def test_every_row_of_the_multiply_jobs_output_passes_its_audit(dataset, query):
+    rows = dataset.select(f"product AS ({programs.TEXT_PRODUCT_SQL})", "SELECT i FROM product")
+    verdicts = as_mapping([(i, agrees) for i, *_, agrees in dataset.rows(query)])
+    assert verdicts == {i: True for (i,) in rows}
+
+
 @pytest.mark.parametrize("query", [degrees.approx_distinct_neighbours])
 def test_distinct_target_estimates_are_close(dataset, query):
     graph, rows = brute_force.targets(dataset.edges), dataset.rows(query)
