@@ -21,7 +21,7 @@ from hopweave.graph.edges import (
     with_reverses,
 )
 from hopweave.graph.partition import busiest_seeds
-from hopweave.graph.traversal import frontier_size, leaving
+from hopweave.graph.traversal import frontier_size, leaving_frontier
 from hopweave.operators.relational import union_all
 from hopweave.operators.skew import JoinIndex, lookup_join
 from hopweave.plans.snapshots import Snapshot, snapshot
@@ -123,7 +123,7 @@ def _least_relatives(edges: Snapshot) -> Snapshot:
 
 
 def _spread_relatives(state: Snapshot, arcs: JoinIndex) -> DataFrame:
-    along_edges = leaving(state.df.where("fresh"), arcs).selectExpr(
+    along_edges = leaving_frontier(state, arcs).selectExpr(
         "dst AS id",
         "IF(forward, above, NULL) AS new_above",
         "IF(forward, NULL, below) AS new_below",

@@ -12,6 +12,8 @@ from hopweave.matrix.cells import usable_entries
 from hopweave.matrix.products import partial_products
 from hopweave.operators.relational import union_all
 from hopweave.plans.parallel import side_by_side
+from hopweave.plans.sizing import is_small
+from hopweave.plans.snapshots import Snapshot
 from hopweave.sources import formats
 from hopweave.sources.store import Table, Transaction, keyed
 
@@ -23,6 +25,13 @@ def both_factors(m: DataFrame, n: DataFrame) -> DataFrame:
     return union_all(m.withColumn("side", F.lit("M")), n.withColumn("side", F.lit("N")))
 
 
+def _few_indices(delta: Snapshot, index: str) -> DataFrame | None:
+    """The inner indices of a small change, so that the rest of its partner is not shuffled."""
+    if not is_small(delta.df.sparkSession, delta.rows):
+        return None
+    return F.broadcast(delta.df.selectExpr(index).distinct())
+
+
 class MatrixProduct(FileFedView):
     """Two factors and their product under additive changes ``(side, i, j, v)``.
 
@@ -41,14 +50,15 @@ class MatrixProduct(FileFedView):
     }
 
     def absorb(self, change: Transaction, rows: DataFrame) -> None:
-        old_m = change.read("M") if change.max_rows("M") else None
         upserts = [
             partial(change.upsert, side, usable_entries(rows.where(F.col("side") == side)))
             for side in ("M", "N")
         ]
         delta_m, delta_n = side_by_side(self.spark, *upserts)
-        terms = partial_products(delta_m.df, change.read("N"))
-        if old_m is not None:
+        new_n = change.read("N", matching=_few_indices(delta_m, "j AS i"))
+        terms = partial_products(delta_m.df, new_n)
+        if change.base.max_rows("M") and delta_n.rows:
+            old_m = change.base.read("M", matching=_few_indices(delta_n, "i AS j"))
             terms = terms.union(partial_products(old_m, delta_n.df))
         change.upsert("product", terms.withColumn("since", F.lit(change.number)))
 

@@ -1,5 +1,6 @@
 """The properties that matter on a cluster: balance under skew, plan shapes and scratch space."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -137,6 +138,16 @@ def test_a_loop_leaves_only_its_last_state_in_the_shared_folder(spark):
     assert labels.count() == 3 and len(set(folder.iterdir()) - before) == 1
 
 
+def test_a_local_session_gets_a_folder_of_its_own_once(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(HopweaveError, match="spark.checkpoint.dir"):
