@@ -72,19 +72,25 @@ def strong_components(edges: DataFrame) -> DataFrame:
     hashed = _hash_with_hub_first(edges)
     proper = edges.where("src != dst").select(hashed("src"), hashed("dst")).toDF("src", "dst")
     alone = vertex_ids(edges).withColumns({"hash": hashed("id"), "pivot": hashed("id")})
-    found = []
+    searches: list[Snapshot] = []
     remaining = snapshot(proper.distinct())
     while remaining.rows:
         bounds = _least_relatives(remaining)
-        found.append(bounds.df.where("above = below").selectExpr("id AS hash", "above AS pivot"))
+        searches.append(bounds)
         undecided = with_ends(remaining.df, bounds, ["above", "below"]).where(
             "src_above = dst_above AND src_below = dst_below AND src_above != src_below"
         )
         remaining = _trim(remaining.advance(undecided.select("src", "dst")))
     remaining.release()
-    members = union_all(alone, *found).groupBy("hash")
-    members = members.agg(F.max("id").alias("id"), F.min("pivot").alias("component"))
-    return name_groups(snapshot(members).df, "component")
+    on_cycles = [
+        bounds.df.where("above = below").selectExpr("id AS hash", "above AS pivot")
+        for bounds in searches
+    ]
+    pivots = union_all(alone, *on_cycles).groupBy("hash")
+    members = snapshot(pivots.agg(F.max("id").alias("id"), F.min("pivot").alias("component")))
+    for bounds in searches:
+        bounds.release()
+    return name_groups(members.df, "component")
 
 
 def _hash_with_hub_first(edges: DataFrame) -> Callable[[str], Column]:

@@ -91,22 +91,24 @@ def seed_betweenness(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DE
     level at a time. Repeated edges count once.
     """
     origins = listed_ids(seeds).selectExpr("id AS seed", "id", "1D AS n_paths")
-    with snapshot(edges.select("src", "dst").distinct()) as pairs:
-        reached = _search(_PATH_COUNTS, origins, pairs.df, max_depth).df
-        deepest = reached.agg(F.max("depth")).first()[0] or 0
-        levels = [reached.where(F.col("depth") == deepest).withColumn("dependency", F.lit(0.0))]
-        with JoinIndex(pairs.df.selectExpr("dst AS src", "src AS dst"), "src", pairs.rows) as back:
-            for depth in range(deepest - 1, 0, -1):
-                level = reached.where(F.col("depth") == depth)
-                levels.append(snapshot(_dependencies(level, levels[-1], back)).df)
-    inner = union_all(*levels).where("dependency > 0")
+    with (
+        snapshot(edges.select("src", "dst").distinct()) as pairs,
+        _search(_PATH_COUNTS, origins, pairs.df, max_depth) as reached,
+        JoinIndex(pairs.df.selectExpr("dst AS src", "src AS dst"), "src", pairs.rows) as back,
+    ):
+        depth = F.col("depth")
+        deepest = reached.df.agg(F.max(depth)).first()[0] or 0
+        levels = [snapshot(reached.df.where(depth == deepest).withColumn("dependency", F.lit(0.0)))]
+        for n in range(deepest - 1, 0, -1):
+            levels.append(snapshot(_dependencies(reached.df.where(depth == n), levels[-1], back)))
+    inner = union_all(*(level.df for level in levels)).where("dependency > 0")
     return inner.groupBy("id").agg(F.sum("dependency").alias("score"))
 
 
-def _dependencies(level: DataFrame, next_level: DataFrame, reversed_edges: JoinIndex) -> DataFrame:
-    owed = next_level.selectExpr("seed", "id", "(1 + dependency) / n_paths AS per_path")
+def _dependencies(level: DataFrame, next_level: Snapshot, reversed_edges: JoinIndex) -> DataFrame:
+    owed = next_level.df.selectExpr("seed", "id", "(1 + dependency) / n_paths AS per_path")
     received = (
-        leaving(owed, reversed_edges)
+        leaving(owed, reversed_edges, next_level.rows)
         .groupBy("seed", F.col("dst").alias("id"))
         .agg(F.sum("per_path").alias("per_path"))
     )
