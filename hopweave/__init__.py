@@ -24,6 +24,7 @@ from hopweave.operators.relational import (
     sort_by_key,
     tagged_union,
 )
+from hopweave.plans.snapshots import scratch_scope
 from hopweave.plans.stages import save_stage
 from hopweave.sources.readers import (
     read_adjacency,
@@ -57,6 +58,7 @@ __all__ = [
     "read_records",
     "read_result",
     "save_stage",
+    "scratch_scope",
     "seed_labels",
     "sort_by_key",
     "tagged_union",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.jobs.intake import MALFORMED_SCHEMA, Intake
 from hopweave.plans.parallel import side_by_side
-from hopweave.plans.snapshots import scratch_folder
+from hopweave.plans.snapshots import scratch_folder, scratch_scope
 from hopweave.plans.stages import Stages, files_fingerprint
 from hopweave.sources import files
 from hopweave.sources.publishing import published_facts, publishing, refuse_existing
@@ -57,7 +57,8 @@ class Job(ABC):
         """Check the paths, do the work and publish the output."""
         self.check(spark)
         refuse_existing(spark, self.output, self.replace)
-        return self._publish(self._intake(spark))
+        with scratch_scope():
+            return self._publish(self._intake(spark))
 
     def check(self, spark: SparkSession) -> None:
         """Raise if an input is missing, or if a folder to be written overlaps another path."""

@@ -55,7 +55,8 @@ class KeySplit:
         """
         if not self.slices:
             return df
-        row_hash = F.xxhash64(F.spark_partition_id(), *df.columns)
+        hashable = [name for name, kind in df.dtypes if "map<" not in kind]
+        row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
         return df.withColumn(self.column, F.pmod(row_hash, self._slice_count()).cast("int"))
 
     def replicate(self, df: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,9 @@ T = TypeVar("T")
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions concurrently and return their results in order.
 
-    They keep the caller's job group and scheduler pool. A failure is raised once all have ended.
+    They keep the caller's job group and scratch scope. A failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in running]

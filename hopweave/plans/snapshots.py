@@ -8,6 +8,9 @@ or check a size before broadcasting, without running another job.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -19,6 +22,8 @@ from hopweave.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[files.OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -62,9 +67,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch data made inside the block at its end, rather than the application's.
+
+    DataFrames from the block may depend on that data, so write them out inside it.
+    """
+    made: list[files.OwnedFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder in the shared folder that lasts as long as the application."""
-    folder = files.OwnedFolder(spark, shared_folder(spark), "hopweave-work")
+    folder = _reserve(spark, "hopweave-work")
     files.make_folder(spark, folder.path)
     folder.remove_at_exit()
     return folder.path
@@ -82,9 +103,16 @@ def write_observed(df: DataFrame, path: str, **metrics: Column) -> tuple[int, di
 def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     """Compute ``df`` once and keep it until it is released or the application ends."""
     spark = df.sparkSession
-    folder = files.OwnedFolder(spark, shared_folder(spark), "hopweave-snapshot")
+    folder = _reserve(spark, "hopweave-snapshot")
     try:
         rows, observed = write_observed(df, folder.path, **metrics)
     finally:
         folder.remove_at_exit()
     return Snapshot(spark.read.schema(df.schema).parquet(folder.path), rows, observed, folder)
+
+
+def _reserve(spark: SparkSession, prefix: str) -> files.OwnedFolder:
+    folder = files.OwnedFolder(spark, shared_folder(spark), prefix)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder

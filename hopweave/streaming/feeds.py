@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopweave.incremental.views import FileFedView, MaintainedView
+from hopweave.plans.snapshots import scratch_scope
 from hopweave.sources.store import TableStore, Transaction
 
 
@@ -48,7 +49,7 @@ def commit_batches(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction() as change:
+        with scratch_scope(), store.transaction() as change:
             if batch_id > change.notes.get("batch", -1):
                 absorb(change, batch)
                 change.notes["batch"] = batch_id

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import HopweaveError
 from hopweave.graph.partition import multi_source_bfs
+from hopweave.matrix.products import matmul
 from hopweave.operators.ranking import number_rows, rank_in_group
 from hopweave.operators.relational import sort_by_key
 from hopweave.operators.skew import JoinIndex, fan_out_join, lookup_join
 from hopweave.plans.sizing import ROWS_PER_TASK_SETTING
-from hopweave.plans.snapshots import shared_folder
+from hopweave.plans.snapshots import scratch_scope, shared_folder, snapshot
 from hopweave.queries import degrees, graphs, matrices, records
 from tests.helpers import assert_rows, edge_table, id_table
 
@@ -66,7 +67,7 @@ def test_a_lookup_broadcasts_only_a_table_that_is_known_to_be_small(session, cap
 
 def test_a_key_that_is_hot_on_both_sides_is_cut_into_tiles(session):
     left = session.range(300).selectExpr("IF(id < 200, 0, id) AS k", "id AS a")
-    right = session.range(300).selectExpr("IF(id < 120, 0, id) AS k", "id AS b")
+    right = session.range(300).selectExpr("IF(id < 120, 0, id) AS k", "map(id, 1) AS b")
     joined = fan_out_join(left, right, "k")
     assert_rows(joined, left.join(right, "k").collect())
     assert busiest_share(joined) < 0.25
@@ -138,6 +139,15 @@ def test_a_loop_leaves_only_its_last_state_in_the_shared_folder(spark):
     assert labels.count() == 3 and len(set(folder.iterdir()) - before) == 1
 
 
+def test_a_scope_frees_its_own_scratch_data_and_no_other(spark):
+    earlier = snapshot(spark.range(2).selectExpr("id AS i", "id AS j", "2D AS v")).df
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    with scratch_scope():
+        assert matmul(earlier, earlier).count() == 2 and set(folder.iterdir()) > before
+    assert set(folder.iterdir()) == before and earlier.count() == 2
+
+
 def test_a_local_session_gets_a_folder_of_its_own_once(tmp_path, monkeypatch):
     monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
     folders = [None]
