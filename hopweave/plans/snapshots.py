@@ -8,9 +8,9 @@ or check a size before broadcasting, without running another job.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -111,6 +111,13 @@ def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     return Snapshot(spark.read.schema(df.schema).parquet(folder.path), rows, observed, folder)
 
 
+def isolated_snapshot(build: Callable[[], DataFrame]) -> Snapshot:
+    """A snapshot of what ``build`` returns. All other scratch data of the build is freed."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(snapshot, build())
+
+
 def _reserve(spark: SparkSession, prefix: str) -> files.OwnedFolder:
     folder = files.OwnedFolder(spark, shared_folder(spark), prefix)
     if (made := _scope.get()) is not None:

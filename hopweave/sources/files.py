@@ -62,16 +62,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     fs, location = _resolve(spark, path)
     stream = fs.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a small JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Create a small JSON file that appears whole or not at all."""
     folder = path.rpartition("/")[0]
