@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 
 from hopweave.errors import ConvergenceError
 
-# What a weight costs, in nats, when it equals its feature's scale: linearly and squared.
-_LASSO, _RIDGE = 0.5, 0.1
-
 # A sliver of a negative and of a positive example, which keeps the bias finite.
 _PRIOR_COUNTS = 0.5, 0.005
 
@@ -61,8 +58,8 @@ def fit_logistic(
     """Non-negative weights and a bias for binary ``features``, by coordinate descent.
 
     The objective is the log loss of the rows, each taken ``counts`` times, plus each row's
-    ``penalties`` times the squared logit of that row of ``differences``, plus an elastic net on the
-    weights in units of their ``scales``.
+    ``penalties`` times the squared logit of that row of ``differences``. Each weight has a normal
+    prior around zero, whose standard deviation is given by ``scales``.
     """
     weights, bias = np.zeros(features.shape[1]), 0.0
     logits, gaps = np.zeros(features.shape[0]), np.zeros(differences.shape[0])
@@ -77,11 +74,10 @@ def fit_logistic(
             bias, logits, largest = bias + step, logits + step, max(largest, abs(step))
         for k in range(len(weights)) if visits_all else np.flatnonzero(weights):
             (rows, _), (pairs, signs) = columns[k]
-            p, n, ridge = sigmoid(logits[rows]), counts[rows], 2 * _RIDGE / scales[k] ** 2
+            p, n, ridge = sigmoid(logits[rows]), counts[rows], scales[k] ** -2
             slope = n @ (p - labels[rows]) + 2 * penalties[pairs] @ (signs * gaps[pairs])
             curvature = n @ (p * (1 - p)) + 2 * penalties[pairs].sum()
-            slope += _LASSO / scales[k] + ridge * weights[k]
-            step = max(_newton_step(slope, curvature + ridge), -weights[k])
+            step = max(_newton_step(slope + ridge * weights[k], curvature + ridge), -weights[k])
             weights[k] += step
             logits[rows] += step
             gaps[pairs] += signs * step

@@ -102,7 +102,8 @@ def fit_toxicity(
         patterns["n"].to_numpy(),
         SparseRows.of(swaps["lost"], len(vocabulary)) - SparseRows.of(swaps["won"], len(vocabulary)),
         pairing * swaps["n"].to_numpy(),
-        odds,
+        # A steep prior, so that weak features cannot add up to a verdict in a long text.
+        scales=odds**4 / 32,
     )
     used = np.flatnonzero(weights)
     return ToxicityModel([vocabulary[k] for k in used], weights[used].tolist(), bias)
