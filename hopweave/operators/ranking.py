@@ -60,15 +60,15 @@ def rank_in_group(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         "group_size": F.count("*").over(whole_group),
     }
     split, _ = split_hot_keys(df, key)
-    if not split.slices:
+    if split.slices is None:
         return df.withColumns(windowed)
 
-    hot = number_rows(df.where(split.is_hot()), [key, *order], "_number")
+    hot = number_rows(split.hot_rows(df), [key, *order], "_number")
     extents = hot.groupBy(F.col(key).alias("_hot_key")).agg(
         F.min("_number").alias("_first"), F.count("*").alias("group_size")
     )
-    # One row per hot key, and there are fewer than MAX_HOT_KEYS of those.
+    # One row per hot key, so it is as small as the split itself.
     ranked = hot.join(F.broadcast(extents), F.col(key).eqNullSafe(F.col("_hot_key"))).select(
         *df.columns, (F.col("_number") - F.col("_first")).alias("rank"), "group_size"
     )
-    return df.where(~split.is_hot()).withColumns(windowed).unionByName(ranked)
+    return split.other_rows(df).withColumns(windowed).unionByName(ranked)

@@ -7,21 +7,19 @@ single columns of an atomic type.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import total
 from hopweave.plans.sizing import is_small, smallest_task, task_count
+from hopweave.plans.snapshots import Snapshot, snapshot
 
-# A key is hot only if it has more than one part in this many of the work, so there are fewer
-# hot keys than this, however large the table is.
-MAX_HOT_KEYS = 4096
+# Up to this many hot keys come back with the measurement. More take a second pass and are stored.
+_KEYS_PER_MEASUREMENT = 4096
 
 # Slices are hashed to tasks, so they must be small enough for a few to land together.
 _SLICES_PER_TASK = 4
@@ -32,20 +30,28 @@ _SIGHTINGS_PER_HOT_KEY = 200
 
 @dataclass(frozen=True)
 class KeySplit:
-    """The number of slices for each hot key of a column. All other keys stay in one."""
+    """The table ``(key, slices)`` of a column's hot keys, if it has any. Others stay in one slice.
+
+    A hot key has more work than fits in a slice, so the table has fewer than four rows for each
+    task of the join. Like the list of those tasks, it is small enough to go everywhere.
+    """
 
     key: str
-    slices: dict[Any, int]
+    slices: DataFrame | None
     column: str = "_slice"
 
     @property
     def columns(self) -> list[str]:
         """The extra join column, if any key is split."""
-        return [self.column] if self.slices else []
+        return [] if self.slices is None else [self.column]
 
-    def is_hot(self) -> Column:
-        """Whether a row's key is split."""
-        return self._slice_count() > 1
+    def hot_rows(self, df: DataFrame) -> DataFrame:
+        """The rows whose key is split."""
+        return self._with_slices(df, "left_semi")
+
+    def other_rows(self, df: DataFrame) -> DataFrame:
+        """The rows whose key is not split."""
+        return self._with_slices(df, "left_anti")
 
     def scatter(self, df: DataFrame) -> DataFrame:
         """Put each row into one slice of its key.
@@ -53,28 +59,24 @@ class KeySplit:
         The input partition is part of the hash, so exact copies of a row are spread too. Unlike a
         random number, it is the same when a lost task runs again.
         """
-        if not self.slices:
-            return df
-        hashable = [name for name, kind in df.dtypes if "map<" not in kind]
-        row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
-        return df.withColumn(self.column, F.pmod(row_hash, self._slice_count()).cast("int"))
+        hashable = [name for name, kind in df.dtypes if not ("map<" in kind or "variant" in kind)]
+        row_hash = F.when(F.isnotnull("_n"), F.xxhash64(F.spark_partition_id(), *hashable))
+        return self._with_column(df, F.coalesce(F.pmod(row_hash, "_n").cast("int"), F.lit(0)))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Put each row into every slice of its key."""
-        if not self.slices:
+        return self._with_column(df, F.expr("explode(sequence(0, coalesce(_n, 1) - 1))"))
+
+    def _with_column(self, df: DataFrame, slice_number: Column) -> DataFrame:
+        if self.slices is None:
             return df
-        return df.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+        return self._with_slices(df, "left").withColumn(self.column, slice_number).drop(
+            "_hot", "_n"
+        )
 
-    def _slice_count(self) -> Column:
-        """Counts are raised to powers of two, so that a few set lookups cover all hot keys."""
-        tiers = defaultdict(list)
-        for value, slices in self.slices.items():
-            tiers[1 << (slices - 1).bit_length()].append(value)
-        key, count = F.col(self.key), F.lit(1)
-        for slices, values in sorted(tiers.items()):
-            in_tier = key.isin(values) | key.isNull() if None in values else key.isin(values)
-            count = F.when(in_tier, slices).otherwise(count)
-        return count
+    def _with_slices(self, df: DataFrame, how: str) -> DataFrame:
+        slices = F.broadcast(self.slices.selectExpr("key AS _hot", "int(slices) AS _n"))
+        return df.join(slices, F.col(self.key).eqNullSafe(F.col("_hot")), how)
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,9 @@ class _Workload:
     """What a join has to do: its tasks, its hot keys and the work that one slice may hold."""
 
     tasks: int
-    hot: list[Row]
+    hot: DataFrame | None
     per_slice: float
-    totals: Row
+    totals: dict[str, float]
 
     @classmethod
     def of(cls, work_per_key: DataFrame, **totals: Column) -> _Workload:
@@ -92,12 +94,26 @@ class _Workload:
         sums = [total(value).alias(name) for name, value in {"work": "work", **totals}.items()]
         overall = work_per_key.agg(*sums).withColumn("is_total", F.lit(True))
         heavy = work_per_key.where(F.col("work") > smallest_task(spark))
-        heaviest = heavy.orderBy(F.desc("work")).limit(MAX_HOT_KEYS)
-        rows = overall.unionByName(heaviest, allowMissingColumns=True).collect()
-        whole, *keys = sorted(rows, key=lambda row: not row.is_total)
-        tasks = task_count(spark, whole.work)
-        per_slice = whole.work / min(_SLICES_PER_TASK * tasks, MAX_HOT_KEYS)
-        return cls(tasks, [row for row in keys if row.work > per_slice], per_slice, whole)
+        heaviest = heavy.orderBy(F.desc("work")).limit(_KEYS_PER_MEASUREMENT)
+        rows = overall.unionByName(heaviest, allowMissingColumns=True).toArrow()
+        [whole] = rows.filter(pc.field("is_total")).to_pylist()
+        tasks = task_count(spark, whole["work"])
+        per_slice = whole["work"] / (_SLICES_PER_TASK * tasks)
+        seen = rows.filter(pc.field("is_total").is_null() & (pc.field("work") > per_slice))
+        if len(seen) == _KEYS_PER_MEASUREMENT:
+            hot = snapshot(heavy.where(F.col("work") > per_slice)).df
+        else:
+            hot = spark.createDataFrame(seen.select(heavy.columns)) if len(seen) else None
+        return cls(tasks, hot, per_slice, whole)
+
+    def pieces(self) -> Column:
+        """Into how many pieces a hot key's work must be cut."""
+        return F.ceil(F.col("work") / self.per_slice)
+
+    def split(self, key: str, slices: Column, column: str = "_slice") -> KeySplit:
+        """The split that gives each hot key that many ``slices``."""
+        table = None if self.hot is None else self.hot.select("key", slices.alias("slices"))
+        return KeySplit(key, table, column)
 
 
 def split_hot_keys(df: DataFrame, key: str, rows: int | None = None) -> tuple[KeySplit, int]:
@@ -108,12 +124,11 @@ def split_hot_keys(df: DataFrame, key: str, rows: int | None = None) -> tuple[Ke
     """
     spark = df.sparkSession
     if is_small(spark, rows):
-        return KeySplit(key, {}), task_count(spark, rows)
+        return KeySplit(key, None), task_count(spark, rows)
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / smallest_task(spark))
     sightings = df.select(F.col(key).alias("key")).sample(fraction, seed=0)
     load = _Workload.of(sightings.groupBy("key").agg((F.count("*") / fraction).alias("work")))
-    slices = {row.key: math.ceil(row.work / load.per_slice) for row in load.hot}
-    return KeySplit(key, slices), load.tasks
+    return load.split(key, load.pieces()), load.tasks
 
 
 def lookup_join(
@@ -122,19 +137,22 @@ def lookup_join(
     key: str,
     how: str = "inner",
     table_rows: int | None = None,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | Snapshot | None = None,
 ) -> DataFrame:
     """Join a possibly skewed ``df`` to a ``table`` that has few rows per key.
 
     The table is broadcast if ``table_rows``, a proven bound on its size, is small. Otherwise the
     hot keys of ``df`` are salted. They are measured on ``keys_like`` if that is given: a table
-    with the same keys that is cheaper to compute.
+    with the same keys that is cheaper to compute. A small snapshot of them needs no measuring.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if is_small(df.sparkSession, table_rows):
         return df.join(F.broadcast(table), key, how)
-    split, _ = split_hot_keys(df if keys_like is None else keys_like, key)
+    if isinstance(keys_like, Snapshot):
+        split, _ = split_hot_keys(keys_like.df, key, keys_like.rows)
+    else:
+        split, _ = split_hot_keys(df if keys_like is None else keys_like, key)
     joined = split.scatter(df).join(split.replicate(table), [key, *split.columns], how)
     return joined.drop(split.column)
 
@@ -147,9 +165,10 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     left, right = left.where(F.isnotnull(key)), right.where(F.isnotnull(key))
     load = _measure_matches(left, right, key)
-    grids = {row.key: _tile_grid(row, load.per_slice) for row in load.hot}
-    by_left = KeySplit(key, {k: n for k, (n, _) in grids.items() if n > 1}, "_left_slice")
-    by_right = KeySplit(key, {k: n for k, (_, n) in grids.items() if n > 1}, "_right_slice")
+    aspect = F.expr("greatest(n_left, 1) / greatest(n_right, 1)")
+    left_slices = F.least(load.pieces(), F.ceil(F.sqrt(load.pieces() * aspect)))
+    by_left = load.split(key, left_slices, "_left_slice")
+    by_right = load.split(key, F.ceil(load.pieces() / left_slices), "_right_slice")
     tile = [key, *by_left.columns, *by_right.columns]
     left = by_right.replicate(by_left.scatter(left))
     right = by_left.replicate(by_right.scatter(right))
@@ -169,13 +188,6 @@ def _measure_matches(left: DataFrame, right: DataFrame, key: str) -> _Workload:
     return _Workload.of(counts.withColumn("work", read + produced), read=read, produced=produced)
 
 
-def _tile_grid(counts: Row, work_per_tile: float) -> tuple[int, int]:
-    tiles = math.ceil(counts.work / work_per_tile)
-    aspect = max(counts.n_left, 1) / max(counts.n_right, 1)
-    left_slices = min(tiles, math.ceil(math.sqrt(tiles * aspect)))
-    return left_slices, math.ceil(tiles / left_slices)
-
-
 class JoinIndex:
     """A large table laid out once for many joins on one key, such as the edges of a graph.
 

@@ -31,6 +31,11 @@ def task_count(spark: SparkSession, rows: float) -> int:
     return max(1, min(waves * cores, int(rows // smallest_task(spark))))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most narrow rows of which every task may hold a copy."""
+    return rows_per_task(spark) // 4
+
+
 def is_small(spark: SparkSession, rows: int | None) -> bool:
     """Whether a table is known to be small enough for every task to hold a copy."""
-    return rows is not None and rows <= rows_per_task(spark) // 4
+    return rows is not None and rows <= broadcast_limit(spark)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hopweave.errors import HopweaveError
 from hopweave.graph.partition import multi_source_bfs
 from hopweave.matrix.products import matmul
+from hopweave.operators import skew
 from hopweave.operators.ranking import number_rows, rank_in_group
 from hopweave.operators.relational import sort_by_key
-from hopweave.operators.skew import JoinIndex, fan_out_join, lookup_join
+from hopweave.operators.skew import JoinIndex, fan_out_join, lookup_join, split_hot_keys
 from hopweave.plans.sizing import ROWS_PER_TASK_SETTING
 from hopweave.plans.snapshots import scratch_scope, shared_folder, snapshot
 from hopweave.queries import degrees, graphs, matrices, records
@@ -58,6 +59,17 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(session, skewed):
     assert busiest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("keys_per_measurement", [10_000, 3])
+def test_no_slice_exceeds_a_task_however_many_it_takes(session, monkeypatch, keys_per_measurement):
+    monkeypatch.setattr(skew, "_KEYS_PER_MEASUREMENT", keys_per_measurement)
+    session.conf.set(ROWS_PER_TASK_SETTING, 100)
+    rows = session.range(1_200_000).selectExpr("IF(id < 600000, 0, id DIV 120) AS k", "id")
+    split, _ = split_hot_keys(rows, "k")
+    slices = split.scatter(rows).groupBy("k", split.column).count()
+    n_slices, largest = slices.selectExpr("count(*)", "max(count)").first()
+    assert n_slices > 4096 and largest <= 100
+
+
 def test_a_lookup_broadcasts_only_a_table_that_is_known_to_be_small(session, capsys):
     rows, table = session.range(10), session.range(10)
     for bound, expected in ((10, True), (10**9, False), (None, False)):
