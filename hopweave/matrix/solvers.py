@@ -1,4 +1,4 @@
-"""Least squares and the truncated SVD, by repeated products with a matrix and its transpose."""
+"""Least squares, by repeated products with a matrix and its transpose."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConvergenceError
 from hopweave.functions.columns import total
-from hopweave.functions.vectors import literal, names, sums
+from hopweave.functions.vectors import literal, sums
 from hopweave.matrix.cells import cells
-from hopweave.matrix.eigen import Operator, leading_eigenpairs
+from hopweave.matrix.eigen import Operator
 from hopweave.operators.skew import JoinIndex, lookup_join
 from hopweave.plans.snapshots import Snapshot, snapshot
 
@@ -101,21 +101,3 @@ def _conjugate_step(state: Snapshot) -> tuple[DataFrame, float]:
         f"{residual} / d + {literal(carry)} * p AS p",
     )
     return stepped, remaining
-
-
-def truncated_svd(matrix: DataFrame, k: int = 5, tolerance: float = 0.005) -> DataFrame:
-    """The ``k`` leading singular values and right singular vectors, or as many as the rank allows.
-
-    Returns ``(component, j, sigma, weight)`` with components numbered from 1.
-    """
-    with snapshot(cells(matrix)) as clean, _normal_operator(clean) as normal:
-        columns = clean.df.selectExpr("j AS id").distinct()
-        pairs = leading_eigenpairs(normal, columns, k, lower_bound=0.0, tolerance=tolerance)
-    weights = F.array(*names("x", len(pairs.values))).cast("array<double>")
-    squares = F.lit(pairs.values).cast("array<double>")
-    return pairs.vectors.select("id", F.posexplode(weights).alias("n", "weight")).select(
-        (F.col("n") + 1).alias("component"),
-        F.col("id").alias("j"),
-        F.sqrt(F.get(squares, "n")).alias("sigma"),
-        "weight",
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.jobs.conversions import export_sorted_matrix
-from hopweave.matrix import cells, products, solvers
+from hopweave.matrix import cells, products, solvers, svd
 from hopweave.operators import relational
 from hopweave.plans.stages import save_stage
 from hopweave.queries import inputs, sql
@@ -209,4 +209,4 @@ def least_squares_solve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading singular values and right singular vectors of the left factor."""
-    return solvers.truncated_svd(read_table(spark, data_dir, "matrix_m"))
+    return svd.truncated_svd(read_table(spark, data_dir, "matrix_m"))
