@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import each_of, total
 from hopweave.functions.vectors import literal, names, sums
 from hopweave.graph.edges import self_loops, transition_shares, vertex_ids
-from hopweave.graph.traversal import few_seed_ids, leaving
-from hopweave.operators.relational import group_sum, small_table
+from hopweave.graph.traversal import leaving, seed_groups
+from hopweave.operators.relational import group_sum, small_table, union_all
 from hopweave.operators.skew import JoinIndex
 from hopweave.plans.snapshots import snapshot
 
@@ -45,10 +45,17 @@ def seeded_pagerank(
 ) -> DataFrame:
     """``(seed, id, score)``: one PageRank per seed, whose teleports and dead ends lead back to it.
 
-    Only vertices within ``iterations`` hops of a seed have a row. Up to 63 seeds advance together
-    as columns, so an edge carries one message for all of them.
+    Only vertices within ``iterations`` hops of a seed have a row. A group of seeds advances
+    together as columns, so an edge carries one message for all of them.
     """
-    spark, ids = edges.sparkSession, few_seed_ids(seeds)
+    spark, groups = edges.sparkSession, seed_groups(seeds)
+    with snapshot(transition_shares(edges)) as shares, JoinIndex(shares.df, "src") as index:
+        return union_all(*(_group_ranks(spark, ids, index, iterations, damping) for ids in groups))
+
+
+def _group_ranks(
+    spark: SparkSession, ids: list[int], shares: JoinIndex, iterations: int, damping: float
+) -> DataFrame:
     if not ids:
         return small_table(spark, [], "seed BIGINT, id BIGINT, score DOUBLE")
     columns = names("p", len(ids))
@@ -63,11 +70,10 @@ def seeded_pagerank(
     inflow = sums(columns, weight=f"{literal(damping)} * share")
     state = snapshot(back_at_the_seeds(dict.fromkeys(columns, 0.0)))
     scores = state.df
-    with snapshot(transition_shares(edges)) as shares, JoinIndex(shares.df, "src") as index:
-        for _ in range(iterations):
-            offers = leaving(scores, index, (state.rows + len(ids)) * len(ids))
-            received = offers.groupBy(F.col("dst").alias("id")).agg(*inflow)
-            state = state.advance(received, **{column: total(column) for column in columns})
-            scores = state.df.unionByName(back_at_the_seeds(state.metrics))
+    for _ in range(iterations):
+        offers = leaving(scores, shares, (state.rows + len(ids)) * len(ids))
+        received = offers.groupBy(F.col("dst").alias("id")).agg(*inflow)
+        state = state.advance(received, **{column: total(column) for column in columns})
+        scores = state.df.unionByName(back_at_the_seeds(state.metrics))
     per_seed = ({"seed": F.lit(s).cast("bigint"), "score": c} for s, c in zip(ids, columns))
     return group_sum(scores.select("id", each_of(*per_seed)).dropna(), ["seed", "id"], "score")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from hopweave.graph.degrees import out_degrees
 from hopweave.graph.edges import adjacency_to_edges, listed_ids
-from hopweave.graph.traversal import Search, frontier_size, leaving, leaving_frontier, until_settled
+from hopweave.graph.traversal import Search, frontier_size, leaving
 from hopweave.operators.skew import JoinIndex
-from hopweave.plans.snapshots import Snapshot
+from hopweave.plans.layers import LayeredTable
+from hopweave.plans.snapshots import Snapshot, snapshot
 from hopweave.plans.stages import Stages, rows_fingerprint
 
 SEED_COUNT = 10
@@ -160,19 +161,18 @@ def relax_labels(
     Unlike a breadth-first search this can correct a label, which new edges and edges of unequal
     ``length`` need. Labels that differ from the given ones come back with ``changed`` set.
     """
-
-    def accept(state: DataFrame, offered: DataFrame) -> DataFrame:
-        if max_depth is not None:
-            offered = offered.where(F.col("depth") <= max_depth)
-        # False sorts first, so an offer that merely ties loses to the standing label.
-        offered = offered.selectExpr("*", "true AS fresh", "true AS changed")
-        return nearest_label(state.withColumn("fresh", F.lit(False)).unionByName(offered))
-
-    def pass_on(state: Snapshot) -> DataFrame:
-        return accept(state.df, _offers(leaving_frontier(state, edges), length))
-
+    best = F.expr("min(offer) AS offer")
     standing = labels.selectExpr("id", "centroid", "depth", "false AS changed")
-    return until_settled(accept(standing, offers), pass_on)
+    with LayeredTable(standing, ["id"]) as state:
+        while True:
+            if max_depth is not None:
+                offers = offers.where(F.col("depth") <= max_depth)
+            met = state.beside(offers.selectExpr("id", "struct(depth, centroid) AS offer"), best)
+            better = met.where("centroid IS NULL OR offer < struct(depth, centroid)")
+            state.put(better.selectExpr("id", "offer.*", "true AS changed"))
+            if not state.latest.rows:
+                return snapshot(state.current())
+            offers = _offers(leaving(state.latest.df, edges, state.latest.rows), length)
 
 
 def cheapest_seed_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:

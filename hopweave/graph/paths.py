@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import total
 from hopweave.graph.edges import listed_ids
 from hopweave.graph.partition import MAX_DEPTH
-from hopweave.graph.traversal import Search, few_seed_ids, frontier_size, leaving, leaving_frontier
+from hopweave.graph.traversal import Search, leaving, seed_groups
 from hopweave.operators.relational import small_table, union_all
 from hopweave.operators.skew import JoinIndex
 from hopweave.plans.snapshots import Snapshot, snapshot
@@ -34,27 +34,26 @@ def shortest_paths(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPT
 def seed_distances(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``(seed, id, hops)`` for every seed and every vertex it reaches within ``max_depth``.
 
-    The searches from up to 63 seeds share their messages, each of which is a bit mask of seeds.
+    The searches of a group of seeds share their messages, each of which is a bit mask of seeds.
     """
-    ids = few_seed_ids(seeds)
-    origins = _seed_masks(edges.sparkSession, ids).selectExpr("*", "mask AS seen", "true AS fresh")
-    states = [snapshot(origins, **frontier_size())]
     with JoinIndex(edges.select("src", "dst"), "src") as index:
-        while states[-1].metrics["frontier"] and len(states) <= max_depth:
-            states.append(snapshot(_spread_masks(states[-1], index), **frontier_size()))
-    arrivals = union_all(*(state.df.withColumn("hops", F.lit(n)) for n, state in enumerate(states)))
-    by_seed = arrivals.where("fresh").select("*", _numbered(ids))
-    return by_seed.where("getbit(mask, bit) = 1").select("seed", "id", "hops")
+        spark, groups = edges.sparkSession, seed_groups(seeds)
+        return union_all(*(_group_distances(spark, ids, index, max_depth) for ids in groups))
 
 
-def _spread_masks(state: Snapshot, edges: JoinIndex) -> DataFrame:
-    """One hop on: ``mask`` has the seeds that have just arrived, and ``seen`` all so far."""
-    offers = leaving_frontier(state, edges).selectExpr("dst AS id", "0L AS seen", "mask")
-    return union_all(state.df, offers).groupBy("id").agg(
-        F.expr("bit_or(mask) & ~bit_or(seen) AS mask"),
-        F.expr("bit_or(mask) | bit_or(seen) AS seen"),
-        F.expr("(bit_or(mask) & ~bit_or(seen)) != 0 AS fresh"),
-    )
+def _group_distances(
+    spark: SparkSession, ids: list[int], edges: JoinIndex, max_depth: int
+) -> DataFrame:
+    """Each hop stores the ``mask`` of the seeds that have just reached a vertex."""
+    hops = [snapshot(_seed_masks(spark, ids))]
+    while hops[-1].rows and len(hops) <= max_depth:
+        offers = leaving(hops[-1].df, edges, hops[-1].rows).selectExpr("dst AS id", "mask AS offer")
+        news = F.expr("bit_or(offer) & ~coalesce(bit_or(mask), 0) AS mask")
+        met = union_all(offers, *(hop.df for hop in hops)).groupBy("id").agg(news)
+        hops.append(snapshot(met.where("mask != 0")))
+    arrivals = union_all(*(hop.df.withColumn("hops", F.lit(n)) for n, hop in enumerate(hops)))
+    by_seed = arrivals.select("*", F.posexplode(_array_of(ids)).alias("bit", "seed"))
+    return by_seed.where("getbit(mask, bit) = 1").select("seed", "id", "hops")
 
 
 def cluster_size_bounds(
@@ -62,21 +61,31 @@ def cluster_size_bounds(
 ) -> DataFrame:
     """Each cluster's size if it lost every tie, as it is, and if it won every tie.
 
-    One search carries the set of nearest seeds as a bit mask, so there may be 63 seeds at most.
+    One search per group of seeds carries the set of its nearest seeds as a bit mask.
     """
-    ids = few_seed_ids(seeds)
-    nearest = _search(_TIED_SEEDS, _seed_masks(edges.sparkSession, ids), edges, max_depth).df
-    by_seed = nearest.groupBy("mask").count().select("*", _numbered(ids))
+    spark, groups = edges.sparkSession, list(seed_groups(seeds))
+    with JoinIndex(edges.select("src", "dst"), "src") as index:
+        found = [_TIED_SEEDS.run(_seed_masks(spark, ids), index, max_depth).df for ids in groups]
+    reached = union_all(*(df.withColumn("group", F.lit(n)) for n, df in enumerate(found)))
+    of_vertex = Window.partitionBy("id")
+    nearest = reached.withColumn("least", F.min("depth").over(of_vertex))
+    ties = nearest.where("depth = least").select(
+        "group",
+        "mask",
+        (F.sum(F.bit_count("mask")).over(of_vertex) == 1).alias("alone"),
+        (F.min("group").over(of_vertex) == F.col("group")).alias("leads"),
+    )
+    ids = F.get(F.array(*map(_array_of, groups)), "group")
+    by_seed = ties.groupBy(ties.columns).count().select("*", F.posexplode(ids).alias("bit", "seed"))
     return by_seed.groupBy(F.col("seed").alias("centroid")).agg(
-        total("count", F.expr("mask = shiftleft(1L, bit)")).alias("min_size"),
-        total("count", F.expr("(mask & -mask) = shiftleft(1L, bit)")).alias("size"),
+        total("count", F.expr("alone AND mask = shiftleft(1L, bit)")).alias("min_size"),
+        total("count", F.expr("leads AND (mask & -mask) = shiftleft(1L, bit)")).alias("size"),
         total("count", F.expr("getbit(mask, bit) = 1")).alias("max_size"),
     )
 
 
-def _numbered(seed_ids: list[int]) -> Column:
-    """A generator of every ``seed`` with the ``bit`` that stands for it in a mask."""
-    return F.posexplode(F.lit(seed_ids).cast("array<bigint>")).alias("bit", "seed")
+def _array_of(seed_ids: list[int]) -> Column:
+    return F.lit(seed_ids).cast("array<bigint>")
 
 
 def _seed_masks(spark: SparkSession, seed_ids: list[int]) -> DataFrame:

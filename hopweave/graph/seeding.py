@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hopweave.graph.degrees import out_degrees
 from hopweave.graph.edges import with_ends
 from hopweave.graph.partition import MAX_DEPTH, SEED_COUNT, grow_clusters
-from hopweave.graph.traversal import frontier_size, leaving_frontier
+from hopweave.graph.traversal import leaving
 from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import small_table, union_all
 from hopweave.operators.skew import JoinIndex
+from hopweave.plans.layers import LayeredTable
 from hopweave.plans.snapshots import Snapshot, snapshot
 
 
@@ -68,36 +67,28 @@ def farthest_first_seeds(edges: DataFrame, k: int = SEED_COUNT) -> DataFrame:
         JoinIndex(pairs.df, "src", pairs.rows) as index,
     ):
         candidates = out_degrees(pairs.df).selectExpr("src AS id", "degree", "int(NULL) AS depth")
-        state = snapshot(candidates, choice=_greatest("degree"))
-        while len(picks) < k and (choice := state.metrics["choice"]):
-            picks.append((len(picks) + 1, choice.id, choice.depth))
-            if len(picks) < k:
-                state = _add_seed(state, choice.id, index)
-        state.release()
+        with LayeredTable(candidates, ["id"]) as state:
+            while len(picks) < k and (choice := _greatest(state, "depth" if picks else "degree")):
+                picks.append((len(picks) + 1, choice.id, choice.depth))
+                if len(picks) < k:
+                    _add_seed(state, choice.id, index)
     return small_table(edges.sparkSession, picks, "pick_no INT, seed BIGINT, distance INT")
 
 
-def _greatest(column: str) -> Column:
-    """The vertex with the greatest positive value. An id's complement makes the least id win."""
-    return F.expr(f"max_by(struct(id, depth), IF({column} > 0, struct({column}, ~id), NULL))")
-
+def _greatest(state: LayeredTable, column: str) -> Row | None:
+    """The vertex with the greatest positive value, and the least id among equals."""
+    return state.current().where(F.col(column) > 0).orderBy(F.desc(column), "id").first()
 
-def _add_seed(state: Snapshot, seed: int, edges: JoinIndex) -> Snapshot:
-    """The distances once ``seed`` is a seed too, with the farthest vertex as next ``choice``."""
-    chosen = F.col("id") == seed
-    reset = {"depth": F.when(chosen, 0).otherwise(F.col("depth")), "fresh": chosen}
-    state = replace(state, df=state.df.withColumns(reset), metrics={"frontier": 1})
-    while state.metrics["frontier"]:
-        state = state.advance(_shorten(state, edges), choice=_greatest("depth"), **frontier_size())
-    return state
 
-
-def _shorten(state: Snapshot, edges: JoinIndex) -> DataFrame:
-    """One hop from the fresh vertices. Offers to vertices outside the table are dropped."""
-    offers = leaving_frontier(state, edges).selectExpr("dst AS id", "depth + 1 AS offer")
-    merged = union_all(state.df, offers).groupBy("id").agg(
-        F.expr("least(min(depth), min(offer)) AS depth"),
-        F.expr("coalesce(min(offer) < min(depth), min(offer) IS NOT NULL) AS fresh"),
-        F.expr("count(fresh) > 0 AS known"),
-    )
-    return merged.where("known").drop("known")
+def _add_seed(state: LayeredTable, seed: int, edges: JoinIndex) -> None:
+    """Shorten the distances that ``seed`` can. Offers to vertices outside the table are dropped."""
+    spark = state.latest.df.sparkSession
+    offers = small_table(spark, [(seed, 0)], "id BIGINT, hops INT")
+    while True:
+        met = state.beside(offers, F.expr("min(hops) AS hops"))
+        shorter = met.where("degree IS NOT NULL AND (depth IS NULL OR hops < depth)")
+        state.put(shorter.withColumn("depth", F.col("hops")))
+        if not state.latest.rows:
+            return
+        arcs = leaving(state.latest.df, edges, state.latest.rows)
+        offers = arcs.selectExpr("dst AS id", "depth + 1 AS hops")

@@ -1,13 +1,13 @@
 """Breadth-first search that carries one value along the shortest paths.
 
-The state is a table of the vertices reached so far: ``id``, the value, ``depth`` and ``fresh``,
-which marks the frontier. A hop sends offers from the frontier only and settles them in one
-aggregation. The edges sit in a :class:`JoinIndex` and are shuffled once at most.
+The state is a table of the vertices reached so far: ``id``, the value and ``depth``. A hop sends
+offers from the frontier only, settles them in one aggregation and writes only the new vertices.
+The edges sit in a :class:`JoinIndex` and are shuffled once at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 from hopweave.graph.edges import listed_ids
 from hopweave.operators.relational import union_all
 from hopweave.operators.skew import JoinIndex, lookup_join
+from hopweave.plans.layers import LayeredTable
 from hopweave.plans.snapshots import Snapshot, snapshot
 
-# The limit for searches that keep one bit, or one column, per seed: the bits of a positive long.
-MAX_SEPARATE_SEEDS = 63
+# Searches that keep one bit, or one column, per seed take this many: the bits of a positive long.
+SEEDS_PER_GROUP = 63
 
 
-def few_seed_ids(seeds: DataFrame) -> list[int]:
-    """The ascending ids of a set of seeds that is small enough to follow side by side."""
-    ids = [row.id for row in listed_ids(seeds).orderBy("id").take(MAX_SEPARATE_SEEDS + 1)]
-    if len(ids) > MAX_SEPARATE_SEEDS:
-        raise ValueError(f"this search takes at most {MAX_SEPARATE_SEEDS} seeds at a time")
-    return ids
+def seed_groups(seeds: DataFrame) -> Iterator[list[int]]:
+    """The ascending ids of any number of seeds, in groups to follow side by side; at least one."""
+    remaining = listed_ids(seeds)
+    while True:
+        ids = [row.id for row in remaining.orderBy("id").take(SEEDS_PER_GROUP + 1)]
+        yield ids[:SEEDS_PER_GROUP]
+        if len(ids) <= SEEDS_PER_GROUP:
+            return
+        remaining = listed_ids(seeds).where(F.col("id") >= ids[-1])
 
 
 def frontier_size() -> dict[str, Column]:
@@ -35,17 +39,6 @@ def frontier_size() -> dict[str, Column]:
     return {"frontier": F.expr("count_if(fresh)")}
 
 
-def until_settled(
-    start: DataFrame, step: Callable[[Snapshot], DataFrame], max_steps: int | None = None
-) -> Snapshot:
-    """Apply ``step`` until no row is ``fresh``, or ``max_steps`` times, snapshotting each state."""
-    state, steps = snapshot(start, **frontier_size()), 0
-    while state.metrics["frontier"] and (max_steps is None or steps < max_steps):
-        state = state.advance(step(state), **frontier_size())
-        steps += 1
-    return state
-
-
 def leaving(
     vertices: DataFrame, edges: DataFrame | JoinIndex, n_vertices: int | None = None
 ) -> DataFrame:
@@ -74,21 +67,34 @@ class Search:
     per: tuple[str, ...] = ()
     """Columns that tell independent searches apart."""
 
+    def run(self, origins: DataFrame, edges: JoinIndex, max_depth: int | None) -> Snapshot:
+        """The state after ``max_depth`` hops, or once nothing new is reached."""
+        with LayeredTable(self.start(origins).drop("fresh"), [*self.per, "id"]) as state:
+            depth = 0
+            while state.latest.rows and (max_depth is None or depth < max_depth):
+                met = state.beside(
+                    self._offers(leaving(state.latest.df, edges, state.latest.rows)),
+                    F.expr(f"{self.combine}(offer) AS offer"),
+                    F.expr("min(hops) AS hops"),
+                )
+                reached = {self.value: F.col("offer"), "depth": F.col("hops")}
+                state.put(met.where("depth IS NULL").withColumns(reached))
+                depth += 1
+            return snapshot(state.current())
+
     def start(self, origins: DataFrame) -> DataFrame:
-        """The state at depth 0."""
+        """The state at depth 0, where ``fresh`` marks the frontier."""
         return origins.selectExpr(*self.per, "id", self.value, "0 AS depth", "true AS fresh")
 
     def hop(self, state: Snapshot, edges: JoinIndex) -> DataFrame:
-        """The state one hop later. A vertex that was reached earlier keeps its value."""
-        offers = leaving_frontier(state, edges).selectExpr(
-            *self.per, "dst AS id", "depth + 1 AS depth", f"{self.offer or self.value} AS offer"
-        )
+        """The whole state one hop after :meth:`start` or a hop, for jobs that keep every one."""
+        offers = self._offers(leaving_frontier(state, edges)).withColumnRenamed("hops", "depth")
         return union_all(state.df, offers).groupBy(*self.per, "id").agg(
             F.expr(f"coalesce(min({self.value}), {self.combine}(offer)) AS {self.value}"),
             F.expr("min(depth) AS depth"),
             F.expr(f"min({self.value}) IS NULL AS fresh"),
         )
 
-    def run(self, origins: DataFrame, edges: JoinIndex, max_depth: int | None) -> Snapshot:
-        """The state after ``max_depth`` hops, or once nothing new is reached."""
-        return until_settled(self.start(origins), lambda state: self.hop(state, edges), max_depth)
+    def _offers(self, arcs: DataFrame) -> DataFrame:
+        offer = f"{self.offer or self.value} AS offer"
+        return arcs.selectExpr(*self.per, "dst AS id", "depth + 1 AS hops", offer)

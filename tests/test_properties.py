@@ -11,6 +11,7 @@ import hopweave as hw
 from hopweave.graph.balancing import balanced_partition
 from hopweave.graph.cores import core_numbers
 from hopweave.graph.edges import vertex_ids
+from hopweave.graph.pagerank import seeded_pagerank
 from hopweave.graph.paths import cluster_size_bounds, seed_distances
 from hopweave.graph.similarity import similar_vertices
 from hopweave.graph.sketches import sample_sources
@@ -77,16 +78,24 @@ def test_any_way_of_breaking_ties_stays_within_the_size_bounds(spark, edges):
         assert all(row.min_size <= sizes[row.centroid] <= row.max_size for row in bounds)
 
 
-def test_masked_searches_use_every_bit_and_refuse_more_seeds(spark, edges):
-    graph, table = brute_force.targets(edges), edge_table(spark, edges)
-    expected = [
-        (seed, *reached)
-        for seed in range(63)
-        for reached in brute_force.distances(graph, [seed], limit=2).items()
+def test_a_hundred_seeds_are_followed_in_groups(spark):
+    rng, seeds = random.Random(11), range(100)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(900)]
+    graph, tables = brute_force.targets(edges), (edge_table(spark, edges), id_table(spark, seeds))
+    hops = {seed: brute_force.distances(graph, [seed], limit=2) for seed in seeds}
+    reached = [(seed, *found) for seed in seeds for found in hops[seed].items()]
+    assert_rows(seed_distances(*tables, max_depth=2), reached)
+
+    least = brute_force.distances(graph, seeds, limit=2)
+    tied = [[seed for seed in seeds if hops[seed].get(v) == least[v]] for v in least]
+    bounds = [
+        (s, tied.count([s]), sum(t[0] == s for t in tied), sum(s in t for t in tied)) for s in seeds
     ]
-    assert_rows(seed_distances(table, id_table(spark, range(63)), max_depth=2), expected)
-    with pytest.raises(ValueError, match="63 seeds"):
-        seed_distances(table, id_table(spark, range(64)))
+    assert_rows(cluster_size_bounds(*tables, max_depth=2), bounds)
+
+    ranks = seeded_pagerank(*tables, iterations=2)
+    assert_rows(ranks.select("seed", "id"), [row[:2] for row in reached])
+    assert_rows(ranks.groupBy("seed").sum("score"), [(seed, 1.0) for seed in seeds])
 
 
 def test_a_balanced_partition_does_not_depend_on_row_order(spark, edges):
