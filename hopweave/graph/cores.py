@@ -2,96 +2,91 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.graph.edges import both_ways, distinct_links, neighbour_counts
+from hopweave.graph.components import connected_components
+from hopweave.graph.edges import both_ways, distinct_links, neighbour_counts, with_ends
 from hopweave.graph.traversal import leaving
-from hopweave.operators.relational import union_all
+from hopweave.operators.relational import group_sum
 from hopweave.operators.skew import JoinIndex, lookup_join
-from hopweave.plans.sizing import rows_per_task
-from hopweave.plans.snapshots import snapshot
+from hopweave.plans.layers import LayeredTable
+from hopweave.plans.snapshots import Snapshot, snapshot
+
+# The greatest h, up to the estimate, that h neighbours reach: a walk down the levels of ``below``.
+_H_INDEX = """aggregate(
+    sort_array(map_entries(below), false),
+    named_struct('seen', support, 'h', least(core, support)),
+    (so_far, level) -> named_struct(
+        'seen', so_far.seen + level.value,
+        'h', greatest(so_far.h, least(level.key, so_far.seen + level.value)))).h"""
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(id, n_neighbours, core)``: the greatest k whose k-core holds each vertex.
 
     Every vertex starts at its degree and falls to the h-index of its neighbours' estimates, until
-    none falls (Montresor, De Pellegrini and Miorandi, 2013). Long cascades of falls run between
-    vertices with the same estimate, so those are grouped into blocks of a task's size, and each
-    task follows the cascades within its block to their end.
+    none falls (Montresor, De Pellegrini and Miorandi, 2013). Each keeps, in ``below``, how many
+    neighbours it has at each level under its own. So only vertices that fell send anything, and
+    only those whose counts changed are written.
+
+    A fall would cross a chain of vertices with two neighbours one step at a time. They all end up
+    with the same number, so each chain takes part as a single vertex.
     """
-    woken = {"woken": F.count_if("woken")}
     with snapshot(distinct_links(edges)) as links:
-        arcs, n_arcs = both_ways(links.df.where("src != dst")), 2 * links.rows
-        start = neighbour_counts(links.df).selectExpr("*", "degree AS core", "degree > 0 AS woken")
-        state = snapshot(start, **woken)
-        with JoinIndex(arcs, "src", n_arcs) as index:
-            while state.metrics["woken"]:
-                estimates = state.df.selectExpr("id AS dst", "core AS dst_core")
-                around = leaving(_due_for_a_check(state.df, n_arcs), index)
-                around = lookup_join(around, estimates, "dst", "inner", state.rows, keys_like=arcs)
-                with snapshot(_falls(around)) as fallen:
-                    state = state.advance(_apply_falls(state.df, fallen.df, index), **woken)
-    return state.df.selectExpr("id", "degree AS n_neighbours", "int(core) AS core")
-
-
-def _due_for_a_check(state: DataFrame, n_arcs: int) -> DataFrame:
-    """The woken vertices, with all others of the same estimate if they fit in one block."""
-    levels = state.groupBy("core").agg(
-        F.ceil(F.sum("degree") / rows_per_task(state.sparkSession)).alias("blocks"),
-        F.bool_or("woken").alias("stirred"),
+        vertices = _with_stand_ins(links.df)
+        ends = with_ends(links.df, vertices, ["stand_in"]).select("src_stand_in", "dst_stand_in")
+        between = snapshot(ends.toDF("src", "dst").where("src != dst"))
+    start = vertices.df.where("id = stand_in").selectExpr(
+        "id",
+        "degree",
+        "degree AS core",
+        "bigint(NULL) AS was",
+        "CAST(map() AS MAP<BIGINT, BIGINT>) AS below",
     )
-    # No estimate exceeds its vertex's degree, which bounds how many different ones there can be.
-    sized = lookup_join(state, levels, "core", table_rows=math.isqrt(2 * n_arcs) + 1)
-    return sized.where("woken OR (stirred AND blocks = 1)").select("id", "core", "blocks")
-
-
-def _falls(around: DataFrame) -> DataFrame:
-    """``(id, core)`` for the sources whose neighbours do not support their estimate.
-
-    Only a ``peer``, a neighbour in the same block, keeps its identity. The others are counted by
-    estimate before the shuffle, so even a hub brings few rows to its block.
-    """
-
-    def settle(block: pa.Table) -> pa.Table:
-        ids, owner = np.unique(block["src"].to_numpy(), return_inverse=True)
-        votes, level = block["count"].to_numpy(), block["level"].to_numpy().copy()
-        peer_ids = block["peer"].fill_null(0).to_numpy()
-        to_peer = np.flatnonzero(block["peer"].is_valid().to_numpy() & np.isin(peer_ids, ids))
-        peer = np.searchsorted(ids, peer_ids[to_peer])
-        at_start = block["core"][0].as_py()
-        core = np.full(len(ids), at_start)
-        while (weak := np.bincount(owner, votes * (level >= core[owner])) < core).any():
-            rows = np.flatnonzero(weak[owner])
-            rows = rows[np.lexsort((-level[rows], owner[rows]))]
-            running = np.cumsum(votes[rows])
-            at_least = running - (running - votes[rows])[np.searchsorted(owner[rows], owner[rows])]
-            core[weak] = 0
-            np.maximum.at(core, owner[rows], np.minimum(level[rows], at_least))
-            level[to_peer] = core[peer]
-        return pa.table({"id": ids[core < at_start], "core": core[core < at_start]})
-
-    in_block = "dst_core = core AND pmod(xxhash64(dst), blocks) = pmod(xxhash64(src), blocks)"
-    tallies = around.groupBy(
-        "core",
-        F.expr("pmod(xxhash64(src), blocks) AS block"),
-        "src",
-        F.expr(f"IF({in_block}, dst, NULL) AS peer"),
-        F.expr("least(dst_core, core) AS level"),
-    ).count()
-    return tallies.groupBy("core", "block").applyInArrow(settle, "id BIGINT, core BIGINT")
-
-
-def _apply_falls(state: DataFrame, fallen: DataFrame, arcs: JoinIndex) -> DataFrame:
-    """Lower the fallen vertices, and wake the neighbours that they have fallen below."""
-    news = leaving(fallen, arcs).selectExpr("dst AS id", "core AS neighbour_core")
-    return union_all(state, fallen, news).groupBy("id").agg(
-        F.expr("max(degree) AS degree"),
-        F.expr("min(core) AS core"),
-        F.expr("coalesce(min(neighbour_core) < min(core), false) AS woken"),
+    with (
+        between,
+        JoinIndex(both_ways(between.df), "src", 2 * between.rows) as arcs,
+        LayeredTable(start, ["id"]) as state,
+    ):
+        while state.latest.rows:
+            state.put(_react_to_falls(state, arcs))
+        cores = snapshot(state.current().selectExpr("id AS stand_in", "int(core) AS core"))
+    numbered = lookup_join(vertices.df, cores.df, "stand_in", table_rows=cores.rows)
+    return numbered.selectExpr("id", "degree AS n_neighbours", "core")
+
+
+def _with_stand_ins(links: DataFrame) -> Snapshot:
+    """``(id, degree, stand_in)``: each vertex with the least id of its chain, or else its own."""
+    with snapshot(neighbour_counts(links)) as degrees:
+        inner = with_ends(links, degrees, ["degree"]).where("src_degree = 2 AND dst_degree = 2")
+        with snapshot(inner.select("src", "dst")) as chain_links:
+            chains = connected_components(chain_links.df)
+        placed = degrees.df.join(chains, "id", "left")
+        return snapshot(placed.selectExpr("id", "degree", "coalesce(component, id) AS stand_in"))
+
+
+def _react_to_falls(state: LayeredTable, arcs: JoinIndex) -> DataFrame:
+    """Moves are added up by level before the shuffle, so even a hub receives few rows."""
+    fallen = state.latest.df.where("NOT core <=> was").select("id", "core", "was")
+    moves = leaving(fallen, arcs, state.latest.rows).selectExpr(
+        "dst AS id", "stack(2, core, 1, was, -1) AS (level, n)"
+    )
+    by_level = group_sum(moves.dropna(), ["id", "level"], "n")
+    met = state.beside(
+        by_level,
+        F.expr("map_from_entries(collect_list(struct(level, n)) FILTER (WHERE n != 0)) AS moves"),
+        F.expr("min(level) AS lowest"),
+    )
+    counted = met.where("lowest < core").withColumn(
+        "below",
+        F.expr(
+            """map_filter(
+                map_zip_with(below, moves, (level, had, more) -> nvl(had, 0) + nvl(more, 0)),
+                (level, n) -> level < core AND n > 0)"""
+        ),
+    )
+    support = F.expr("degree - aggregate(map_values(below), 0L, (a, b) -> a + b)")
+    return counted.withColumn("support", support).withColumns(
+        {"core": F.expr(_H_INDEX), "was": F.col("core")}
     )
