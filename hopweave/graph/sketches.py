@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +20,31 @@ from hopweave.plans.snapshots import snapshot
 def heavy_sources(edges: DataFrame, one_in: int = 2000) -> DataFrame:
     """``(src, degree)`` for the sources that have at least one in ``one_in`` of all edges.
 
-    A Misra-Gries summary of fixed size names the candidates, and only those are counted.
+    Each task keeps a Misra-Gries summary of twice that many counters. Added up by source, these
+    fall short of no degree by more than half the threshold (Agarwal et al., 2012). So they name
+    at most ``2 * one_in`` candidates, and a second scan counts only those.
     """
-    counters = min(2 * one_in, 10_000)
-    if not 1 <= one_in <= counters:
-        raise ValueError(f"one_in must lie between 1 and 10000, not {one_in}")
-    summary = edges.freqItems(["src"], support=1 / counters)
-    candidates = summary.select(F.explode("src_freqItems").alias("src"))
-    degrees = out_degrees(lookup_join(edges, candidates, "src", "left_semi", table_rows=counters))
-    return degrees.where(F.col("degree") * one_in >= edges.select(F.count("*")).scalar())
+    if one_in < 1:
+        raise ValueError(f"one_in must be at least 1, not {one_in}")
+    counters = 2 * one_in
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, n_edges = pd.Series(dtype="int64"), 0
+        for batch in batches:
+            counts = pd.concat([counts, batch["src"].value_counts()]).groupby(level=0).sum()
+            if len(counts) > counters:
+                counts -= counts.nlargest(counters + 1).iloc[-1]
+            counts, n_edges = counts[counts > 0], n_edges + len(batch)
+        yield pd.DataFrame({"src": counts.index, "at_least": counts.to_numpy(), "n_edges": 0})
+        yield pd.DataFrame({"src": [0], "at_least": 0, "n_edges": n_edges})
+
+    sources = edges.select("src").dropna()
+    summaries = sources.mapInPandas(summarise, "src BIGINT, at_least BIGINT, n_edges BIGINT")
+    stored = snapshot(summaries, n_edges=total("n_edges"))
+    merged = stored.df.groupBy("src").agg(F.sum("at_least").alias("at_least"))
+    candidates = merged.where(F.col("at_least") * counters >= stored.metrics["n_edges"])
+    degrees = out_degrees(lookup_join(sources, candidates, "src", "left_semi", counters))
+    return degrees.where(F.col("degree") * one_in >= stored.metrics["n_edges"])
 
 
 def sample_sources(edges: DataFrame, fraction: float = 0.1) -> DataFrame:

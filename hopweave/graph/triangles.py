@@ -17,6 +17,12 @@ from hopweave.graph.edges import distinct_links, link_ends, neighbour_counts, wi
 from hopweave.plans.sizing import task_count
 from hopweave.plans.snapshots import Snapshot, snapshot
 
+# The first sample takes about this many wedges.
+_FIRST_SAMPLE = 50_000
+
+# How many standard errors must fit within the allowed error before sampling stops.
+_CONFIDENCE = 4
+
 
 class _OrientedGraph:
     """``degrees`` of all vertices, and each vertex's neighbours of ``higher`` degree."""
@@ -63,8 +69,9 @@ class _OrientedGraph:
         tips = drawn.selectExpr(
             "higher[int(pick % n)] AS src", "higher[int((pick + 1 + pick DIV n) % n)] AS dst"
         )
-        closed = "array_contains(src_higher, dst) OR array_contains(dst_higher, src)"
-        return with_ends(tips, self.lists, ["higher"]).where(closed).count()
+        links = self.lists.df.selectExpr("id AS src", "explode(higher) AS dst").select(link_ends())
+        closed = tips.groupBy(*link_ends()).count().join(links, ["lo", "hi"], "left_semi")
+        return closed.select(total("count")).first()[0]
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -101,17 +108,26 @@ def neighbour_overlap(edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_triangle_total(edges: DataFrame, relative_error: float = 0.015) -> DataFrame:
+def approx_triangle_total(
+    edges: DataFrame, relative_error: float = 0.1, absolute_error: float = 100
+) -> DataFrame:
     """One row: the exact number of wedges, estimated triangles and the resulting transitivity.
 
-    Wedges are sampled ever more densely until enough of them are closed to bring the estimate's
-    standard error under ``relative_error``. A graph with few triangles ends up counted exactly.
+    Wedges are sampled ever more densely until the estimate is safely within the greater of the two
+    errors. At most every second wedge is drawn, which leaves three standard errors of room within
+    the default errors even in the worst case, a graph of a thousand triangles.
     """
+
+    def is_dense_enough(stride: int, triangles: int) -> bool:
+        margin = _CONFIDENCE * math.sqrt(triangles * stride) + _CONFIDENCE**2 / 2 * stride
+        return stride <= 2 or margin <= max(relative_error * triangles, absolute_error)
+
     graph = _OrientedGraph(edges)
-    enough = math.ceil(relative_error**-2)
-    stride = max(1, graph.wedges // (20 * enough))
-    while (closed := graph.closed_wedges(stride)) < enough and stride > 1:
-        stride = max(1, stride * (closed + 1) // (2 * enough))
+    stride = max(2, graph.wedges // _FIRST_SAMPLE)
+    while not is_dense_enough(stride, stride * (closed := graph.closed_wedges(stride))):
+        estimate, stride = stride * closed, max(2, stride // 2)
+        while not is_dense_enough(stride, estimate):
+            stride = max(2, stride * 3 // 4)
     counts = graph.spark.range(1).select(
         F.lit(graph.degrees.metrics["wedges"]).cast("bigint").alias("n_wedges"),
         F.lit(closed * stride).cast("bigint").alias("n_triangles"),
