@@ -8,7 +8,9 @@ added their parts and so makes a fit repeatable.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,18 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.functions.vectors import literal, names, noise
+from hopweave.functions.columns import hashed_fraction, total
+from hopweave.functions.vectors import literal, names, noise, sums
 from hopweave.matrix.cells import cells
 from hopweave.operators.skew import JoinIndex, lookup_join
 from hopweave.plans.snapshots import Snapshot, snapshot
 from hopweave.sources.models import load_model, save_model
 
+# Where the search for a rank and a penalty starts, and the part of the cells that judges it.
+_FIRST_RANK, _FIRST_PENALTY = 4, 1.7
+_VALIDATION_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class FactorModel:
     """A cell is predicted as ``mean`` plus both biases plus the dot product of both factors.
 
-    ``rows`` and ``columns`` have the columns ``id, bias, f0, f1, ...``.
+    ``rows`` and ``columns`` have the columns ``id, bias, f0, f1, ...`` and each index's ``loss``.
     """
 
     rows: Snapshot
@@ -39,41 +46,43 @@ class FactorModel:
     def fit(
         cls,
         matrix: DataFrame,
-        rank: int = 4,
-        penalty: float = 1.7,
-        bias_penalty: float = 1.0,
-        iterations: int = 7,
+        rank: int | None = None,
+        penalty: float | None = None,
+        tolerance: float = 0.02,
     ) -> FactorModel:
         """Learn from the cells of ``matrix``; absent cells are unknown rather than zero.
 
         ``penalty`` is in units of the cells' standard deviation, so it suits values of any scale.
+        Unless they are given, the rank is doubled and the penalty halved or doubled for as long as
+        that lowers the error on a tenth of the cells by ``tolerance`` such units. The last fit uses
+        all cells. Every fit runs until an iteration gains less than that part of its objective.
         """
-        if iterations < 1:
-            raise ValueError("fitting needs at least one iteration")
-        factors = names("f", rank)
         with snapshot(cells(matrix), mean=F.avg("v"), spread=F.stddev_pop("v")) as known:
-            mean = float(np.float32(known.metrics["mean"] or 0.0))
-            spread = float(np.float32(known.metrics["spread"] or 0.0)) or 1.0
-            ridge = [bias_penalty] + [penalty * spread] * rank
-            centred = known.df.withColumn("v", F.col("v") - mean)
-            guesses = [f"{literal(spread**0.5 / 3)} * {noise('id', f)} AS {f}" for f in factors]
-            ids = known.df.selectExpr("j AS id").distinct()
-            columns = snapshot(ids.selectExpr("id", "0D AS bias", *guesses))
-            with (
-                JoinIndex(centred.selectExpr("j AS id", "i AS own", "v"), "id", known.rows) as by_j,
-                JoinIndex(centred.selectExpr("i AS id", "j AS own", "v"), "id", known.rows) as by_i,
-            ):
-                rows = snapshot(_refit(by_j.join(columns.df), factors, ridge))
-                for _ in range(iterations):
-                    columns = columns.advance(_refit(by_i.join(rows.df), factors, ridge))
-                    rows = rows.advance(_refit(by_j.join(columns.df), factors, ridge))
-        return cls(rows, columns, mean, rank)
+            model = None
+            if rank is None or penalty is None:
+                model, penalty = _search(known, rank, penalty, tolerance)
+            with _fitting(known, known.df, tolerance) as fitter:
+                fitted = fitter.fit(rank or model.rank, penalty, model)
+        if model:
+            model.release()
+        return fitted
+
+    def error(self, known: DataFrame) -> float:
+        """The root mean squared error on ``(i, j, v)`` cells; 0 if there are none."""
+        squared = self.predict(known).selectExpr("avg(pow(predicted - v, 2))").first()[0]
+        return math.sqrt(squared or 0.0)
+
+    def release(self) -> None:
+        """Free the scratch files of a model that is no longer needed."""
+        self.rows.release()
+        self.columns.release()
 
     def predict(self, coordinates: DataFrame) -> DataFrame:
         """Add ``predicted`` to ``(i, j)`` rows. An index never seen contributes nothing."""
         joined, factors = coordinates, names("f", self.rank)
         for index, side in (("i", self.rows), ("j", self.columns)):
-            table = side.df.toDF(index, *(f"{index}_{name}" for name in ["bias", *factors]))
+            own = [f"{name} AS {index}_{name}" for name in ["bias", *factors]]
+            table = side.df.selectExpr(f"id AS {index}", *own)
             size = side.rows * self.rank
             joined = lookup_join(joined, table, index, "left", size, keys_like=coordinates)
         parts = ["i_bias", "j_bias", *(f"i_{f} * j_{f}" for f in factors)]
@@ -97,25 +106,101 @@ def hold_out(matrix: DataFrame, folds: int = 10) -> tuple[DataFrame, DataFrame]:
     return cells(matrix).where(~is_held_out), cells(matrix).where(is_held_out)
 
 
+@dataclass(frozen=True)
+class _Fitter:
+    """Centred cells, laid out by column and by row for any number of fits."""
+
+    by_j: JoinIndex
+    by_i: JoinIndex
+    column_ids: DataFrame
+    mean: float
+    spread: float
+    tolerance: float
+
+    def fit(self, rank: int, penalty: float, start: FactorModel | None) -> FactorModel:
+        """Iterate from the columns of ``start``; factors that it lacks begin as noise."""
+        factors, ridge = names("f", rank), [1.0] + [penalty * self.spread] * rank
+        squares = [f"{literal(weight)} * {c} * {c}" for weight, c in zip(ridge, ["bias", *factors])]
+        measures = {"loss": total("loss"), "size": total(F.expr(" + ".join(squares)))}
+
+        def given(other: Snapshot, index: JoinIndex) -> DataFrame:
+            return _refit(index.join(other.df, other.rows * rank), factors, ridge)
+
+        columns = snapshot(self._first_columns(factors, start))
+        rows, objective = snapshot(given(columns, self.by_j)), math.inf
+        while True:
+            columns = columns.advance(given(rows, self.by_i), **measures)
+            rows = rows.advance(given(columns, self.by_j), **measures)
+            before, objective = objective, rows.metrics["loss"] + columns.metrics["size"]
+            if not 0 < objective < before * (1 - self.tolerance):
+                return FactorModel(rows, columns, self.mean, rank)
+
+    def _first_columns(self, factors: list[str], start: FactorModel | None) -> DataFrame:
+        scale = literal(self.spread**0.5 / 3)
+        guesses = {"bias": "0D", **{f: f"{scale} * {noise('id', f)}" for f in factors}}
+        ids = self.column_ids.join(start.columns.df, "id", "left") if start else self.column_ids
+        values = {
+            c: f"coalesce({c}, {sql})" if c in ids.columns else sql for c, sql in guesses.items()
+        }
+        return ids.selectExpr("id", *(f"{sql} AS {column}" for column, sql in values.items()))
+
+
+@contextmanager
+def _fitting(known: Snapshot, used: DataFrame, tolerance: float) -> Iterator[_Fitter]:
+    mean = float(np.float32(known.metrics["mean"] or 0.0))
+    spread = float(np.float32(known.metrics["spread"] or 0.0)) or 1.0
+    centred = used.withColumn("v", F.col("v") - mean)
+    with (
+        JoinIndex(centred.selectExpr("j AS id", "i AS own", "v"), "id", known.rows) as by_j,
+        JoinIndex(centred.selectExpr("i AS id", "j AS own", "v"), "id", known.rows) as by_i,
+    ):
+        yield _Fitter(by_j, by_i, used.selectExpr("j AS id").distinct(), mean, spread, tolerance)
+
+
+def _search(
+    known: Snapshot, rank: int | None, penalty: float | None, tolerance: float
+) -> tuple[FactorModel, float]:
+    """The best model on the validation cells and its penalty, changing one setting at a time."""
+    is_validation = hashed_fraction("i", "j") < _VALIDATION_SHARE
+    validation = known.df.where(is_validation)
+    changes = [(2, 1)] * (rank is None) + [(1, 0.5), (1, 2)] * (penalty is None)
+    penalty = _FIRST_PENALTY if penalty is None else penalty
+    with _fitting(known, known.df.where(~is_validation), tolerance) as fitter:
+        best = fitter.fit(rank or _FIRST_RANK, penalty, None)
+        least_error = best.error(validation)
+        for rank_factor, penalty_factor in changes:
+            while True:
+                trial = fitter.fit(best.rank * rank_factor, penalty * penalty_factor, best)
+                if not (error := trial.error(validation)) < least_error - tolerance * fitter.spread:
+                    break
+                best.release()
+                best, penalty, least_error = trial, penalty * penalty_factor, error
+            trial.release()
+    return best, penalty
+
+
 def _refit(observations: DataFrame, factors: list[str], ridge: list[float]) -> DataFrame:
-    """The best bias and factors of each ``own`` index, given those of the other side."""
-    features = ["1D", *factors]
-    size = len(features)
-    upper = np.triu_indices(size)
-    terms = [f"{features[a]} * {features[b]}" for a, b in zip(*upper)]
-    terms += [f"{feature} * (v - bias)" for feature in features]
-    equations = observations.groupBy("own").agg(
-        *(F.expr(f"sum({term}) AS s{n}") for n, term in enumerate(terms))
+    """The best bias and factors of each ``own`` index, given those of the other side.
+
+    ``loss`` is the index's squared error plus its own penalty. Each row of the normal equations is
+    summed as a group of its own, which keeps the generated code small at any rank.
+    """
+    fields, terms = ["bias", *factors, "loss"], ["one", *factors, "target"]
+    spread = observations.selectExpr("own", "1D AS one", *factors, "v - bias AS target").selectExpr(
+        "*", f"posexplode(array({', '.join(terms)})) AS (place, factor)"
     )
+    rows = spread.groupBy("own", "place").agg(*sums(terms, "factor"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.array(*terms).alias("sums"))))
+    equations = rows.groupBy("own").agg(F.flatten(in_order.sums).alias("sums"))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = np.column_stack([column.to_numpy() for column in batch.columns[1:]])
-            left = np.zeros((batch.num_rows, size, size))
-            left[:, upper[0], upper[1]] = left[:, upper[1], upper[0]] = totals[:, :-size]
-            solved = np.linalg.solve(left + np.diag(ridge), totals[:, -size:, None])[:, :, 0]
+            gram = batch["sums"].flatten().to_numpy().reshape(-1, len(terms), len(terms))
+            left, right, squares = gram[:, :-1, :-1], gram[:, :-1, -1], gram[:, -1, -1]
+            solved = np.linalg.solve(left + np.diag(ridge), right[:, :, None])[:, :, 0]
             fitted = solved.astype(np.float32).astype(np.float64)
-            yield pa.record_batch([batch.column(0), *fitted.T], names=["id", "bias", *factors])
+            loss = squares - (solved * right).sum(axis=1)
+            yield pa.record_batch([batch["own"], *fitted.T, loss], names=["id", *fields])
 
-    schema = ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in ["bias", *factors])])
+    schema = ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in fields)])
     return equations.mapInArrow(solve, schema)
