@@ -20,39 +20,37 @@ from hopweave.operators.ranking import number_rows
 from hopweave.operators.skew import JoinIndex
 from hopweave.plans.snapshots import Snapshot, snapshot
 
-_VOTING_ITERATIONS = 4
-
-# A vertex with this many times the mean degree has no vote, or all would join its community.
-_HUB_FACTOR = 10
-
-# Sweeping ends when a sweep adds less than this part to the uncut edges.
-_MIN_PROGRESS = 0.01
-
-# Moves are ranked by their gain, up to a ceiling, and then by a lottery ticket. The histogram of
-# ranks therefore has a fixed size per cluster, whatever the size of the graph.
-_GAIN_CEILING = 32
+# Moves are ranked by the logarithm of their gain, in this many steps per doubling, and then by a
+# lottery ticket. The histogram of ranks therefore stays small, whatever the size of the graph.
+_RANKS_PER_DOUBLING = 8
 _TICKETS = 64
 
 
 def balanced_partition(
-    edges: DataFrame, vertices: DataFrame, k: int = 10, slack: float = 0.1
+    edges: DataFrame,
+    vertices: DataFrame,
+    k: int = 10,
+    slack: float = 0.1,
+    voting_iterations: int = 4,
+    min_progress: float = 0.01,
 ) -> DataFrame:
     """``(id, cluster_no)``: ``k`` clusters, at most ``slack`` above even size, that cut few edges.
 
-    Vertices are lined up by community and cut into equal runs. Each sweep then moves those that
-    gain most to the cluster they prefer, as far as it has room. The result is deterministic and
-    never cuts more edges than dealing the vertices out in turn. ``vertices`` must be distinct and
-    include the ends of all edges.
+    Vertices are lined up by the communities that ``voting_iterations`` of label propagation find,
+    and cut into equal runs. Each sweep then moves those that gain most to the cluster they prefer,
+    as far as it has room, until one adds less than the part ``min_progress`` to the uncut edges.
+    The result is deterministic and never cuts more edges than dealing the vertices out in turn.
+    ``vertices`` must be distinct and include the ends of all edges.
     """
     with snapshot(vertices.select("id")) as ids, _ballots(edges, ids) as arcs:
-        with vote_on_labels(arcs, ids.df, _VOTING_ITERATIONS) as communities:
+        with vote_on_labels(arcs, ids.df, voting_iterations) as communities:
             in_runs = _deal(communities.df, ["community", "id"], f"n * {k:d} DIV {ids.rows or 1}")
         in_turn = _deal(ids.df, ["id"], f"pmod(n, {k:d})")
         best = _better(_assess(in_runs, arcs), _assess(in_turn, arcs))
 
         capacity = max(math.ceil(ids.rows / k), math.floor(ids.rows * (1 + slack) / k))
         for sweep in itertools.count():
-            goal = best.metrics["uncut"] * (1 + _MIN_PROGRESS)
+            goal = best.metrics["uncut"] * (1 + min_progress)
             best = _better(best, _assess(_move(best.df, k, capacity, sweep), arcs))
             if best.metrics["uncut"] <= goal:
                 break
@@ -61,14 +59,17 @@ def balanced_partition(
 
 @contextmanager
 def _ballots(edges: DataFrame, vertices: Snapshot) -> Iterator[JoinIndex]:
-    """Each link both ways and a loop per vertex, with its ``n_edges`` and its voting ``weight``."""
+    """Each link both ways and a loop per vertex, with its ``n_edges`` and its voting ``weight``.
+
+    A vote fades smoothly as its voter's degree grows, or all would join the community of a hub.
+    """
     links = undirected_links(edges).selectExpr("lo", "hi", "n_forward + n_backward")
     loops = self_loops(vertices.df).withColumn("n_edges", F.lit(0))
     with snapshot(both_ways(links.toDF(*loops.columns)).union(loops)) as arcs:
-        is_hub = F.col("degree") > _HUB_FACTOR * arcs.rows / max(vertices.rows, 1)
-        with snapshot(out_degrees(arcs.df).where(is_hub).toDF("id", "degree")) as hubs:
-            weight = F.expr("int(src_degree IS NULL OR src = dst) AS weight")
-            votes = with_ends(arcs.df, hubs, ["degree"], ["src"]).select(*loops.columns, weight)
+        busyness = F.col("src_degree") * vertices.rows / max(arcs.rows, 1)
+        weight = F.ceil(1e6 / (16 + busyness**2)).alias("weight")
+        with snapshot(out_degrees(arcs.df).toDF("id", "degree")) as degrees:
+            votes = with_ends(arcs.df, degrees, ["degree"], ["src"]).select(*loops.columns, weight)
             with JoinIndex(votes, "src", arcs.rows) as index:
                 yield index
 
@@ -103,7 +104,7 @@ def _move(choices: DataFrame, k: int, capacity: int, sweep: int) -> DataFrame:
     ticket = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(_TICKETS))
     # A quarter of the tickets sit the sweep out, so that neighbours do not keep trading places.
     applies = (F.col("gain") > 0) & (ticket >= _TICKETS // 4)
-    rank = F.when(applies, F.least("gain", F.lit(_GAIN_CEILING)) * _TICKETS + ticket)
+    rank = F.when(applies, F.floor(_RANKS_PER_DOUBLING * F.log2("gain")) * _TICKETS + ticket)
     admitted = rank >= _admission_rank(choices, rank, k, capacity)
     cluster = F.when(admitted, F.col("wanted")).otherwise(F.col("cluster_no"))
     return choices.select("id", cluster.alias("cluster_no"))

@@ -22,32 +22,32 @@ from hopweave.operators.relational import group_sum
 from hopweave.operators.skew import JoinIndex, lookup_join
 from hopweave.plans.snapshots import Snapshot, snapshot
 
-# A level ends after this many sweeps that gained too little. Each lets fewer move in the next.
-_MAX_SETBACKS = 3
 
-
-def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def modularity_communities(
+    edges: DataFrame, min_gain: float = 0.005, max_setbacks: int = 3
+) -> DataFrame:
     """``(id, community, size)`` by the Louvain method; a community is named after its least id.
 
     Vertices move to the neighbouring community that raises modularity most. Once that promises
     less than ``min_gain``, the communities are contracted to vertices and grouped in the same way
     (Blondel et al., 2008). Each level is refined on the way back (Rotta and Noack, 2011).
+    A level also ends after ``max_setbacks`` sweeps that gained less; each lets fewer move next.
     """
     links = both_ways(simple_edges(edges)).withColumn("weight", F.lit(1))
     loops = self_loops(vertex_ids(edges)).withColumn("weight", F.lit(0))
     with snapshot(links.unionByName(loops), volume=total("weight")) as arcs:
-        grouping = _group(arcs, arcs.metrics["volume"] or 1, min_gain)
+        grouping = _group(arcs, arcs.metrics["volume"] or 1, min_gain, max_setbacks)
     return name_groups(grouping.df.select("id", "community"), "community")
 
 
-def _group(arcs: Snapshot, volume: int, min_gain: float) -> Snapshot:
+def _group(arcs: Snapshot, volume: int, min_gain: float, max_setbacks: int) -> Snapshot:
     """Group the vertices of ``arcs``: each link both ways, and one self-loop per vertex."""
     strengths = arcs.df.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
     with (
         snapshot(strengths) as vertices,
         JoinIndex(with_ends(arcs.df, vertices, ["strength"], ["dst"]), "src", arcs.rows) as index,
     ):
-        level = _Level(index, vertices.rows, volume, min_gain)
+        level = _Level(index, vertices.rows, volume, min_gain, max_setbacks)
         apart = level.assess(vertices.df.withColumn("community", F.col("id")))
         grouping = level.improve(apart)
         if grouping.metrics["modularity"] - apart.metrics["modularity"] <= min_gain:
@@ -55,7 +55,7 @@ def _group(arcs: Snapshot, volume: int, min_gain: float) -> Snapshot:
         with (
             grouping,
             snapshot(_contract(arcs.df, grouping)) as coarse,
-            _group(coarse, volume, min_gain) as merges,
+            _group(coarse, volume, min_gain, max_setbacks) as merges,
         ):
             merged = level.assess(follow_merges(grouping.df, merges, "community"))
         return level.improve(merged)
@@ -76,6 +76,7 @@ class _Level:
     n_vertices: int
     volume: int
     min_gain: float
+    max_setbacks: int
 
     def assess(self, grouping: DataFrame) -> Snapshot:
         """Add the community that each of ``(id, community, strength)`` ``wanted`` to be in.
@@ -108,7 +109,7 @@ class _Level:
     def improve(self, best: Snapshot) -> Snapshot:
         """Sweep from an assessed grouping, keeping only the sweeps that raise modularity."""
         sweep = setbacks = 0
-        while setbacks < _MAX_SETBACKS and best.metrics["promise"] > self.min_gain:
+        while setbacks < self.max_setbacks and best.metrics["promise"] > self.min_gain:
             sweep += 1
             # Moving only down a random order of the communities keeps two from trading members.
             salt = F.lit(sweep)

@@ -18,8 +18,6 @@ from hopweave.plans.sizing import task_count
 from hopweave.plans.snapshots import Snapshot, snapshot
 from hopweave.sources.models import load_model, save_model
 
-_VOTING_ITERATIONS = 4
-
 # Long runs of candidates are cut into pieces of this length before they are spread over tasks.
 _RUN_PIECE = 10_000
 
@@ -39,12 +37,16 @@ class LinkModel:
     answer_rate: float
 
     @classmethod
-    def fit(cls, events: DataFrame) -> LinkModel:
-        """Learn from ``(src, dst, seen_at)`` rows. Self-loops and nulls are ignored."""
+    def fit(cls, events: DataFrame, voting_iterations: int = 4) -> LinkModel:
+        """Learn from ``(src, dst, seen_at)`` rows. Self-loops and nulls are ignored.
+
+        Communities come from ``voting_iterations`` of label propagation; more make them larger.
+        """
         usable = events.where("src != dst AND seen_at IS NOT NULL")
         firsts = usable.groupBy("src", "dst").agg(F.min(F.unix_seconds("seen_at")).alias("since"))
         pairs = snapshot(firsts, start=F.min("since"), end=F.max("since"))
-        return cls(pairs, _vertex_parameters(pairs.df.select("src", "dst")), *_rates(pairs))
+        vertices = _vertex_parameters(pairs.df.select("src", "dst"), voting_iterations)
+        return cls(pairs, vertices, *_rates(pairs))
 
     def suggest(self, k: int = 10) -> DataFrame:
         """``(src, place, dst, score)``: each source's ``k`` best-scoring new targets.
@@ -111,9 +113,9 @@ def _rates(pairs: Snapshot) -> tuple[float, float]:
     return (new + 1) / (old + 1), answered / (unanswered + 1)
 
 
-def _vertex_parameters(pairs: DataFrame) -> Snapshot:
+def _vertex_parameters(pairs: DataFrame, voting_iterations: int) -> Snapshot:
     """Each vertex's community, degrees and popularity ranks, with its community's totals."""
-    with _communities(pairs) as members:
+    with _communities(pairs, voting_iterations) as members:
         labelled = with_ends(pairs, members, ["community"])
         ends = labelled.select(
             F.expr("src_community = dst_community AS inside"),
@@ -142,9 +144,9 @@ def _vertex_parameters(pairs: DataFrame) -> Snapshot:
     return snapshot(lookup_join(ranked, totals, "community", table_rows=degrees.rows))
 
 
-def _communities(pairs: DataFrame) -> Snapshot:
+def _communities(pairs: DataFrame, iterations: int) -> Snapshot:
     """Votes are weighted by shared neighbours, or hubs would pull all into one community."""
     links = neighbour_overlap(pairs).selectExpr(
         "lo AS src", "hi AS dst", "1 + int(1000 * jaccard) AS weight"
     )
-    return propagate_communities(links, vertex_ids(pairs), _VOTING_ITERATIONS)
+    return propagate_communities(links, vertex_ids(pairs), iterations)
