@@ -17,6 +17,7 @@ from hopweave.plans.snapshots import Snapshot
 from hopweave.plans.stages import Stages
 from hopweave.sources.formats import LineFormat, complaint, is_malformed
 from hopweave.sources.readers import read_lines
+from hopweave.sources.restoring import source_name
 
 MALFORMED_SCHEMA = "file_name STRING, line STRING, reason STRING, n_lines BIGINT"
 
@@ -30,11 +31,16 @@ class Intake:
         self.stages = stages
         self._paths = paths
         self._strict = strict
-        self._loaded: list[Snapshot] = []
+        self._loaded: dict[str, Snapshot] = {}
 
-    def records(self, **line_formats: LineFormat) -> list[DataFrame]:
-        """The records on the well-formed lines of each named input."""
-        tables = self._load(line_formats, lambda lines: lines.selectExpr("*", "1L AS n_lines"))
+    def records(self, unused: Sequence[str] = (), **line_formats: LineFormat) -> list[DataFrame]:
+        """The records on the well-formed lines of each named input.
+
+        The ``unused`` fields are checked, but not stored.
+        """
+        tables = self._load(
+            line_formats, lambda df: df.drop(*unused).selectExpr("*", "1L AS n_lines")
+        )
         return [table.drop("n_lines") for table in tables]
 
     def totals(
@@ -51,14 +57,15 @@ class Intake:
 
         return self._load(line_formats, add_up)
 
-    def count(self, metric: str) -> int:
-        """How many lines of all inputs were ``read``, ``used`` or ``malformed``."""
-        return sum(stage.metrics[metric] for stage in self._loaded)
+    def count(self, metric: str, *names: str) -> int:
+        """How many lines of some or all inputs were ``read``, ``used`` or ``malformed``."""
+        return sum(self._loaded[name].metrics[metric] for name in names or self._loaded)
 
     def malformed(self) -> DataFrame:
         """The bad lines of all inputs. One row may stand for ``n_lines`` equal lines of a file."""
-        lines = union_all(*(stage.df for stage in self._loaded))
-        return lines.where(is_malformed()).select(*_EVIDENCE, "reason", "n_lines")
+        lines = union_all(*(stage.df for stage in self._loaded.values()))
+        bad = lines.where(is_malformed()).select(*_EVIDENCE, "reason", "n_lines")
+        return bad if self.count("malformed") else bad.limit(0)
 
     def _load(
         self, line_formats: dict[str, LineFormat], condense: Callable[[DataFrame], DataFrame]
@@ -75,11 +82,12 @@ class Intake:
             )
 
         stages = side_by_side(self.stages.spark, *(partial(load, name) for name in line_formats))
-        self._loaded += stages
+        self._loaded.update(zip(line_formats, stages))
         return [stage.df.where(F.isnull("reason")).drop(*_EVIDENCE, "reason") for stage in stages]
 
     def _parse(self, name: str, line_format: LineFormat) -> DataFrame:
         parsed = line_format.parse(read_lines(self.stages.spark, self._paths[name]))
+        parsed = parsed.withColumn("file_name", source_name(F.col("file_name")))
         evidence = [F.when(is_malformed(), F.col(column)).alias(column) for column in _EVIDENCE]
         return parsed.select(*line_format.columns, *evidence, "reason")
 

@@ -59,12 +59,13 @@ class JoinJob(Job):
 
     def rows(self, intake: Intake) -> DataFrame:
         def join() -> DataFrame:
-            return employee_departments(employees, departments)
+            return employee_departments(employees, departments, intake.count("used", "departments"))
 
         employees, departments = intake.records(
-            employees=formats.EMPLOYEE, departments=formats.DEPARTMENT
+            ["address"], employees=formats.EMPLOYEE, departments=formats.DEPARTMENT
         )
-        return keyed_lines(intake.stages.table("pairs", join).df, ["dno"], value_sep=" ")
+        pairs = intake.stages.table("pairs", join).df if self.intermediate else join()
+        return keyed_lines(pairs, ["dno"], value_sep=" ")
 
     def pairs(self, spark: SparkSession) -> DataFrame:
         """The typed result of a run with ``intermediate``. In the text, names run together."""

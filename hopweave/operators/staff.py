@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.relational import equi_join, tagged_union
+from hopweave.plans.sizing import is_small
 
 
-def employee_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """One ``(dno, ename, dname)`` row per employee and department with the same number."""
-    return equi_join(employees, departments, "dno", ["dno", "ename", "dname"])
+def employee_departments(
+    employees: DataFrame, departments: DataFrame, n_departments: int | None = None
+) -> DataFrame:
+    """One ``(dno, ename, dname)`` row per employee and department with the same number.
+
+    If ``n_departments``, a proven bound on that table's rows, is small, no key is measured.
+    """
+    columns = ["dno", "ename", "dname"]
+    if is_small(employees.sparkSession, n_departments):
+        return employees.join(F.broadcast(departments), "dno").select(columns)
+    return equi_join(employees, departments, "dno", columns)
 
 
 def department_headcount(employees: DataFrame, departments: DataFrame) -> DataFrame:

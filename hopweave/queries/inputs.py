@@ -14,7 +14,8 @@ from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import scratch_folder
 from hopweave.sources import formats
 from hopweave.sources.readers import parse_records
-from hopweave.sources.tables import read_archive, read_table, restore_files
+from hopweave.sources.restoring import restore_files
+from hopweave.sources.tables import read_archive, read_table
 
 
 class ArchivedText(NamedTuple):

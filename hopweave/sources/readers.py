@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from hopweave.operators.ranking import number_blocks
 from hopweave.sources import formats
+from hopweave.sources.restoring import whole_line
 
 POSITION_TYPE = "STRUCT<file: STRING, split: BIGINT, row: BIGINT>"
 
@@ -30,11 +31,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        pos.alias("pos"),
-        F.col("value").alias("line"),
-    )
+    file_name, line = line_columns()
+    return spark.read.text(path, recursiveFileLookup=True).select(file_name, pos.alias("pos"), line)
+
+
+def line_columns() -> list[Column]:
+    """``file_name`` and ``line`` of a batch or streaming scan of text files."""
+    path = F.col("_metadata.file_path")
+    return [path.alias("file_name"), whole_line(path, F.col("value")).alias("line")]
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:

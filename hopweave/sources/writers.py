@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from hopweave.errors import HopweaveError
 from hopweave.operators.relational import sort_by_key
 from hopweave.sources.publishing import publishing
 
+# Spark numbers parts with five digits, so the names of any more would not sort in their order.
+MAX_PARTS = 100_000
+
 
 def delimited_lines(df: DataFrame, sep: str = ",") -> DataFrame:
     """One line per row, holding all its columns."""
@@ -28,9 +32,15 @@ def keyed_lines(df: DataFrame, keys: Sequence[str], value_sep: str = "\t") -> Da
 
 
 def save_lines(lines: DataFrame, path: str) -> int:
-    """Write a one-column table of lines to a new folder and return how many there were."""
+    """Write a one-column table of lines to a new folder and return how many there were.
+
+    Raises if the parts' names would not be in the order of their lines.
+    """
     observation = Observation()
-    lines.observe(observation, F.count("*").alias("lines")).write.text(path)
+    last_part = F.max(F.spark_partition_id()).alias("last_part")
+    lines.observe(observation, F.count("*").alias("lines"), last_part).write.text(path)
+    if (observation.get["last_part"] or 0) >= MAX_PARTS:
+        raise HopweaveError(f"text takes at most {MAX_PARTS} parts; use fewer shuffle partitions")
     return observation.get["lines"]
 
 
