@@ -55,7 +55,7 @@ class DegreeDistribution(FileFedView):
 
     FORMAT = formats.EDGE
     TABLES = {
-        "degrees": Table("src BIGINT, degree BIGINT", keyed("src", degree="sum")),
+        "degrees": Table("src BIGINT, degree BIGINT", keyed("src", degree="sum"), lookup=("src",)),
         "histogram": Table("degree BIGINT, n_vertices BIGINT"),
     }
 

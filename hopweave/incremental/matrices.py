@@ -17,7 +17,7 @@ from hopweave.plans.snapshots import Snapshot
 from hopweave.sources import formats
 from hopweave.sources.store import Table, Transaction, keyed
 
-_FACTOR = Table("i BIGINT, j BIGINT, v DOUBLE", keyed("i", "j", v="sum"))
+_factor = partial(Table, "i BIGINT, j BIGINT, v DOUBLE", keyed("i", "j", v="sum"))
 
 
 def both_factors(m: DataFrame, n: DataFrame) -> DataFrame:
@@ -41,9 +41,10 @@ class MatrixProduct(FileFedView):
 
     FORMAT = formats.MATRIX_ENTRY
     LINE_COLUMNS = ("side",)
+    FILE_KEY = ("side", "file_name")
     TABLES = {
-        "M": _FACTOR,
-        "N": _FACTOR,
+        "M": _factor(lookup=("j",)),
+        "N": _factor(lookup=("i",)),
         "product": Table(
             "i BIGINT, j BIGINT, v DOUBLE, since INT", keyed("i", "j", v="sum", since="min")
         ),

@@ -45,19 +45,23 @@ class DepartmentDirectory(FileFedView):
     """The departments and their join with fixed ``employees``, under renaming by delivered files.
 
     For each department number the line that comes last in input order wins, in whatever order the
-    files arrive. Only the employees of delivered departments are joined and written again.
+    files arrive. The employees are stored once, by department, and only those of delivered
+    departments are read, joined and written again.
     """
 
     FORMAT = formats.DEPARTMENT
     LINE_COLUMNS = ("pos",)
     TABLES = {
         "departments": Table("dno BIGINT, dname STRING, version INT", _newest_per_department),
+        "employees": Table("dno BIGINT, ename STRING", lookup=("dno",)),
+        "renamed": Table("dno BIGINT, newest INT", keyed("dno", newest="max")),
         "staff": Table(
             "dno BIGINT, ename STRING, dname STRING, version INT", _newest_per_department
         ),
         "last_lines": Table(
             f"dno BIGINT, line STRUCT<pos: {POSITION_TYPE}, dname: STRING>",
             keyed("dno", line="max"),
+            lookup=("dno",),
         ),
     }
 
@@ -73,13 +77,21 @@ class DepartmentDirectory(FileFedView):
         lines = rows.selectExpr("dno", "struct(pos, dname) AS line")
         delivered = change.upsert("last_lines", lines)
         current = change.read("last_lines", matching=delivered.df.select("dno"))
+        change.append("renamed", delivered.df.withColumn("newest", F.lit(change.number)))
         self._put(change, current.select("dno", "line.dname"), change.number)
 
     def result(self) -> DataFrame:
         """``(dno, ename, dname, refreshed)``; refreshed departments came from a delivered line."""
-        return self.table("staff").selectExpr("dno", "ename", "dname", "version > 0 AS refreshed")
+        now = self.store.latest()
+        staff, renamed = now.read_unmerged("staff"), now.read("renamed")
+        dated = lookup_join(staff, renamed, "dno", "left", now.max_rows("renamed"))
+        current = dated.where("version = coalesce(newest, 0)")
+        return current.selectExpr("dno", "ename", "dname", "version > 0 AS refreshed")
 
     def _put(self, change: Transaction, departments: DataFrame, version: int) -> None:
         stored = change.append("departments", departments.withColumn("version", F.lit(version)))
-        staff = employee_departments(self._employees, stored.df)
+        if not change.max_rows("employees"):
+            change.append("employees", self._employees.where("dno IS NOT NULL"))
+        employees = change.read("employees", matching=stored.df.select("dno"))
+        staff = employee_departments(employees, stored.df, stored.rows)
         change.append("staff", staff.withColumn("version", F.lit(version)))

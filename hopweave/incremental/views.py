@@ -12,6 +12,7 @@ from hopweave.operators.skew import lookup_join
 from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import snapshot
 from hopweave.sources.formats import LineFormat, is_malformed
+from hopweave.sources.restoring import source_name
 from hopweave.sources.store import Table, TableStore, Transaction
 
 
@@ -65,6 +66,8 @@ class FileFedView(MaintainedView):
     FORMAT: ClassVar[LineFormat]
     LINE_COLUMNS: ClassVar[tuple[str, ...]] = ()
     """Columns of the delivered lines that :meth:`absorb` needs besides the parsed fields."""
+    FILE_KEY: ClassVar[tuple[str, ...]] = ("file_name",)
+    """Columns of the delivered lines that tell their files apart."""
 
     def deliver(self, lines: DataFrame) -> None:
         """Merge whole files, given as ``read_lines`` gives them. Known file names are skipped."""
@@ -73,16 +76,21 @@ class FileFedView(MaintainedView):
 
     def absorb_lines(self, change: Transaction, lines: DataFrame) -> None:
         """Parse the new files once, and record their names, their bad lines and their effect."""
+        lines = lines.withColumn("file", F.concat_ws(":", *self.FILE_KEY))
         if n_known := change.max_rows("files"):
-            lines = lookup_join(lines, change.read("files"), "file_name", "left_anti", n_known)
+            known = change.read("files").toDF("file")
+            lines = lookup_join(lines, known, "file", "left_anti", n_known)
         columns = [*self.FORMAT.columns, *self.LINE_COLUMNS]
-        bad_line = F.when(is_malformed(), F.col("line")).alias("line")
-        judged = self.FORMAT.parse(lines).select(*columns, "file_name", bad_line, "reason")
-        with snapshot(judged) as parsed:
+        evidence = {"file_name": source_name(F.col("file_name")), "line": F.col("line")}
+        if_bad = [F.when(is_malformed(), value).alias(name) for name, value in evidence.items()]
+        with snapshot(
+            self.FORMAT.parse(lines).select(*columns, "file", *if_bad, "reason")
+        ) as parsed:
             if parsed.rows:
+                new_files = parsed.df.selectExpr("file AS file_name").distinct()
                 side_by_side(
                     self.spark,
-                    lambda: change.append("files", parsed.df.select("file_name").distinct()),
+                    lambda: change.append("files", new_files),
                     lambda: change.append("quarantine", parsed.df.where(is_malformed())),
                     lambda: self.absorb(change, parsed.df.where("reason IS NULL").select(*columns)),
                 )

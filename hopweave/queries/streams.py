@@ -54,9 +54,7 @@ def stream_hourly_means(
     """Hourly means per key, with the rows that are not on time set aside."""
     work = inputs.work_folder(spark, work_dir)
     replay = _in_load_order(spark, data_dir, work, "measurements")
-    view, stream = HourlyMeans(spark, f"{work}/hourly_means"), replay.stream()
-    play([replay], partial(view.follow, stream), partial(view.set_aside, stream))
-    return view.result()
+    return _backfill(HourlyMeans(spark, f"{work}/hourly_means"), replay)
 
 
 STREAMED_STAFF_SQL = "SELECT dno, ename, dname FROM employees JOIN departments USING (dno)"

@@ -4,6 +4,9 @@ A table is a list of immutable folders, and a version is a small JSON file that
 change writes new folders and then the next version file, so a writer that stops at any point
 leaves the last version whole. An upsert writes only the delivered keys; rows of the same key are
 combined on reading, and for good when a table's folders are compacted.
+
+Large folders of a table with a lookup key are split into hash buckets of that key, so that a batch
+reads only the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -17,18 +20,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hopweave.operators.relational import union_all
+from hopweave.plans.sizing import smallest_task
 from hopweave.plans.snapshots import Snapshot, write_observed
 from hopweave.sources import files
 
 MAX_SEGMENTS = 12
 
+# A bucket holds a few of the smallest tasks' worth of rows, until a folder has this many buckets.
+MAX_BUCKETS = 1 << 14
+_TASKS_PER_BUCKET = 5
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema, and how rows of one key combine. Without ``merge`` rows are appended."""
+    """A table's schema, and how rows of one key combine. Without ``merge`` rows are appended.
+
+    ``lookup`` names the columns by which batches look rows up.
+    """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    lookup: tuple[str, ...] = ()
+
+    def bucket(self, buckets: int) -> Column:
+        """Which of so many buckets holds a row's lookup key."""
+        fields = StructType.fromDDL(self.schema)
+        key = [F.col(name).cast(fields[name].dataType) for name in self.lookup]
+        return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int").alias("_bucket")
 
 
 def keyed(*keys: str, **aggregates: str) -> Callable[[DataFrame], DataFrame]:
@@ -41,6 +60,7 @@ def keyed(*keys: str, **aggregates: str) -> Callable[[DataFrame], DataFrame]:
 class _Segment(NamedTuple):
     folder: str
     rows: int
+    buckets: int = 1
 
 
 def _version_of(folder: str) -> int:
@@ -67,19 +87,40 @@ class Version:
         return sum(segment.rows for segment in self.segments[name])
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table, or only its rows that agree with a row of ``matching`` on those key columns."""
+        """A table, or only its rows whose lookup key is a row of ``matching``."""
         return self._read(name, self.segments[name], matching)
 
+    def read_unmerged(self, name: str) -> DataFrame:
+        """All stored rows of a table, before its merge rule."""
+        return self._scan(name, self.segments[name])
+
     def _read(
         self, name: str, segments: list[_Segment], matching: DataFrame | None = None
     ) -> DataFrame:
-        table = self.store.tables[name]
-        folders = [f"{self.store.root}/{name}/{segment.folder}" for segment in segments]
-        rows = self.store.spark.read.schema(table.schema).parquet(*folders)
+        table, touched = self.store.tables[name], None
+        if matching is not None and any(segment.buckets > 1 for segment in segments):
+            buckets = matching.select(table.bucket(max(segment.buckets for segment in segments)))
+            touched = [row[0] for row in buckets.distinct().collect()]
+        rows = self._scan(name, segments, touched)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         return table.merge(rows) if table.merge and len(segments) > 1 else rows
 
+    def _scan(
+        self, name: str, segments: list[_Segment], touched: list[int] | None = None
+    ) -> DataFrame:
+        """Bucket counts are powers of two, so the finest ``touched`` name all coarser ones."""
+        spark, schema = self.store.spark, self.store.tables[name].schema
+        paths = {segment: f"{self.store.root}/{name}/{segment.folder}" for segment in segments}
+        scans = [spark.read.schema(schema).parquet(*(paths[s] for s in segments if s.buckets == 1))]
+        for segment in (segment for segment in segments if segment.buckets > 1):
+            scan = spark.read.schema(f"{schema}, _bucket INT").parquet(paths[segment])
+            if touched is not None:
+                wanted = sorted({-1, *(bucket % segment.buckets for bucket in touched)})
+                scan = scan.where(f"_bucket IN ({', '.join(map(str, wanted))})")
+            scans.append(scan.drop("_bucket"))
+        return union_all(*scans)
+
 
 class Transaction(Version):
     """The next version while it is being written. Reads see the changes made so far."""
@@ -108,14 +149,30 @@ class Transaction(Version):
     def _add_segment(self, name: str, rows: DataFrame, metrics: Mapping[str, Column]) -> Snapshot:
         fields = StructType.fromDDL(self.store.tables[name].schema).fields
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        folder = files.OwnedFolder(self.store.spark, f"{self.store.root}/{name}", f"v{self.number}")
-        self.written.append(folder)
+        folder = self._new_folder(name)
         count, observed = write_observed(typed, folder.path, **metrics)
-        segment = _Segment(folder.name, count)
+        segment = self._bucketed(name, folder, count)
         if count:
             self.segments[name].append(segment)
         return Snapshot(self._read(name, [segment]), count, observed)
 
+    def _bucketed(self, name: str, whole: files.OwnedFolder, rows: int) -> _Segment:
+        """The segment for a folder just written, split into buckets if its size calls for them."""
+        table, segment = self.store.tables[name], _Segment(whole.name, rows)
+        needed = rows // (_TASKS_PER_BUCKET * smallest_task(self.store.spark))
+        if not (table.lookup and needed):
+            return segment
+        buckets, split = min(1 << needed.bit_length(), MAX_BUCKETS), self._new_folder(name)
+        placed = self._scan(name, [segment]).select("*", table.bucket(buckets))
+        placed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(split.path)
+        whole.remove()
+        return _Segment(split.name, rows, buckets)
+
+    def _new_folder(self, name: str) -> files.OwnedFolder:
+        folder = files.OwnedFolder(self.store.spark, f"{self.store.root}/{name}", f"v{self.number}")
+        self.written.append(folder)
+        return folder
+
     def _compact(self, name: str) -> None:
         """Fold the newest segments, taking in an older one only once they have outgrown it."""
         segments = self.segments[name]

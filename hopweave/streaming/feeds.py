@@ -4,13 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from hopweave.errors import HopweaveError
 from hopweave.incremental.views import FileFedView, MaintainedView
+from hopweave.plans.sizing import rows_per_task
 from hopweave.plans.snapshots import scratch_scope
+from hopweave.sources import files
+from hopweave.sources.readers import line_columns
 from hopweave.sources.store import TableStore, Transaction
 
+# About what a narrow row takes in a file.
+_BYTES_PER_ROW = 16
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose batches are about one wave of tasks, or so many files, of any backlog."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    rows = rows_per_task(spark) * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", rows * _BYTES_PER_ROW)
+
 
 def follow(view: MaintainedView, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``view`` current with a stream of rows.
@@ -18,7 +34,7 @@ def follow(view: MaintainedView, stream: DataFrame, every: str | None = None) ->
     With ``every``, such as ``"1 minute"``, the query runs until it is stopped. Without, it works
     off what has arrived and ends. Either way the next query continues where this one ended.
     """
-    return commit_batches(view.store, stream, view.absorb, every)
+    return _commit_batches(view.store, stream, view.absorb, every, skips_known_rows=False)
 
 
 def follow_files(
@@ -26,41 +42,40 @@ def follow_files(
 ) -> StreamingQuery:
     """Keep ``view`` current with the text files that appear under ``folder``.
 
-    ``files_per_batch`` works off a backlog in several commits instead of one large one.
+    The view remembers its files, so it also continues correctly after the checkpoint is lost.
     """
-    reader = view.spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(folder).selectExpr("_metadata.file_path AS file_name", "value AS line")
-    return commit_batches(view.store, lines, view.absorb_lines, every)
+    lines = arriving_files(view.spark, files_per_batch).text(folder).select(line_columns())
+    return _commit_batches(view.store, lines, view.absorb_lines, every, skips_known_rows=True)
 
 
-def commit_batches(
+def _commit_batches(
     store: TableStore,
     stream: DataFrame,
     absorb: Callable[[Transaction, DataFrame], None],
     every: str | None,
-    output_mode: str = "append",
+    skips_known_rows: bool,
 ) -> StreamingQuery:
     """Apply each micro-batch to ``store`` exactly once.
 
-    The batch's number is committed with its effect. If Spark replays a batch because the query
-    stopped before Spark's own commit, the number shows that there is nothing left to do.
+    The query's id and the batch's number are committed with its effect. If Spark replays a batch
+    because the query stopped before Spark's own commit, they show that there is nothing left to do.
+    Another id means a new checkpoint, whose numbers say nothing about what the store has seen.
     """
+    checkpoint = f"{store.root}/checkpoint"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        query = files.read_json(store.spark, f"{checkpoint}/metadata")["id"]
         with scratch_scope(), store.transaction() as change:
-            if batch_id > change.notes.get("batch", -1):
+            is_same_query = change.notes.get("query", query) == query
+            if not (is_same_query or skips_known_rows):
+                raise HopweaveError(
+                    f"{checkpoint} is not the checkpoint that filled this view; "
+                    "restore that one, or rebuild the view in a new folder"
+                )
+            if not is_same_query or batch_id > change.notes.get("batch", -1):
                 absorb(change, batch)
-                change.notes["batch"] = batch_id
-            else:
-                # Stateful operators upstream save their state only if the batch is consumed.
-                batch.write.format("noop").mode("append").save()
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
-    return triggered(writer, every).start(checkpointLocation=f"{store.root}/checkpoint")
-
+                change.notes.update(query=query, batch=batch_id)
 
-def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
-    """Run at an interval, or once over all that has arrived if ``every`` is None."""
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(commit)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=checkpoint)

@@ -40,9 +40,13 @@ class GraphGrowth(MaintainedView):
 
     TABLES = {
         "pairs": Table(
-            "src BIGINT, dst BIGINT, first_seen TIMESTAMP", keyed("src", "dst", first_seen="min")
+            "src BIGINT, dst BIGINT, first_seen TIMESTAMP",
+            keyed("src", "dst", first_seen="min"),
+            lookup=("src", "dst"),
+        ),
+        "vertices": Table(
+            "id BIGINT, first_seen TIMESTAMP", keyed("id", first_seen="min"), lookup=("id",)
         ),
-        "vertices": Table("id BIGINT, first_seen TIMESTAMP", keyed("id", first_seen="min")),
         "days": Table("seen_on DATE, n_edges BIGINT, n_new_pairs BIGINT, n_new_vertices BIGINT"),
     }
 
@@ -89,7 +93,9 @@ class TopSources(MaintainedView):
     PANES_PER_WINDOW = 4
     TABLES = {
         "panes": Table(
-            "pane BIGINT, src BIGINT, degree BIGINT", keyed("pane", "src", degree="sum")
+            "pane BIGINT, src BIGINT, degree BIGINT",
+            keyed("pane", "src", degree="sum"),
+            lookup=("src",),
         ),
         "leaders": Table("window_start TIMESTAMP, place INT, src BIGINT, degree BIGINT"),
     }

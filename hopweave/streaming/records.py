@@ -2,82 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from hopweave.functions.columns import MICROS_PER_HOUR
+from hopweave.functions.columns import MICROS_PER_HOUR, period_number, period_start
 from hopweave.incremental.views import MaintainedView
 from hopweave.operators.measurements import usable_measurements
 from hopweave.operators.skew import lookup_join
 from hopweave.operators.staff import employee_departments
 from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import snapshot
-from hopweave.sources.store import Table, TableStore, Transaction
-from hopweave.streaming.feeds import commit_batches, triggered
+from hopweave.sources.store import Table, Transaction, keyed
 
-# Spark's watermark starts at 1970 and drops all earlier rows, so event time is set this far ahead.
-_CLOCK_LEAD_HOURS = 2000 * 365 * 24
 
+class HourlyMeans(MaintainedView):
+    """The mean per key and UTC hour of the measurements that arrive on time.
 
-def _hours_later(moment: str, hours: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(moment) + hours * MICROS_PER_HOUR)
-
-
-def _fullest(hours: DataFrame) -> DataFrame:
-    """Each update of an hour covers more rows than the one before, and supersedes it."""
-    return hours.groupBy("key_id", "hour_start").agg(
-        F.max("n_values").alias("n_values"), F.max_by("mean", "n_values").alias("mean")
-    )
-
-
-class HourlyMeans:
-    """The mean per key and UTC hour of measurements that stream in by ``loaded_at``.
-
-    A row is on time if it was taken within ``tolerance_hours`` of being loaded. Such a row lies at
-    most twice the tolerance behind any earlier one, so a watermark of that length lets Spark drop
-    the state of old hours without ever dropping a row that is on time.
+    A row is on time if it was taken within ``tolerance_hours`` of being loaded; the others go to
+    ``not_on_time``. That depends on the row alone and there is no watermark, so neither the order
+    of rows nor the size of batches can lose one.
     """
 
     TABLES = {
         "hours": Table(
-            "key_id BIGINT, hour_start TIMESTAMP, n_values BIGINT, mean DOUBLE", merge=_fullest
-        )
+            "key_id BIGINT, hour_start TIMESTAMP, n_values BIGINT, total DOUBLE",
+            keyed("key_id", "hour_start", n_values="sum", total="sum"),
+        ),
+        "not_on_time": Table("key_id BIGINT, val DOUBLE, taken_at TIMESTAMP, loaded_at TIMESTAMP"),
     }
 
     def __init__(self, spark: SparkSession, root: str, tolerance_hours: int = 2) -> None:
-        self.store = TableStore(spark, root, self.TABLES)
-        self.side_table = f"{root}/not_on_time"
+        super().__init__(spark, root)
         self._tolerance_hours = tolerance_hours
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Upsert the hours that each batch changes, so even the newest are in the result."""
-        hours = (
-            usable_measurements(stream)
-            .where(self._on_time())
-            .withColumn("clock", _hours_later("taken_at", _CLOCK_LEAD_HOURS))
-            .withWatermark("clock", f"{2 * self._tolerance_hours} hours")
-            .groupBy("key_id", F.window("clock", "1 hour"))
-            .agg(F.count("*").alias("n_values"), F.avg("val").alias("mean"))
-            .withColumn("hour_start", _hours_later("window.start", -_CLOCK_LEAD_HOURS))
+    def absorb(self, change: Transaction, rows: DataFrame) -> None:
+        gap = F.abs(F.unix_micros("loaded_at") - F.unix_micros("taken_at"))
+        on_time = F.coalesce(gap <= self._tolerance_hours * MICROS_PER_HOUR, F.lit(False))
+        usable = usable_measurements(rows)
+        hour = period_start(period_number("taken_at", 1), 1)
+        values = usable.where(on_time).withColumns(
+            {"hour_start": hour, "n_values": F.lit(1), "total": F.col("val")}
         )
-        return commit_batches(
-            self.store, hours, lambda change, batch: change.append("hours", batch), every, "update"
+        side_by_side(
+            self.spark,
+            lambda: change.upsert("hours", values),
+            lambda: change.append("not_on_time", usable.where(~on_time)),
         )
 
-    def set_aside(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Append the rows that are not on time to the Parquet table ``side_table``."""
-        writer = usable_measurements(stream).where(~self._on_time()).writeStream.format("parquet")
-        checkpoint = f"{self.side_table}.checkpoint"
-        return triggered(writer, every).start(self.side_table, checkpointLocation=checkpoint)
-
     def result(self) -> DataFrame:
         """``(key_id, hour_start, n_values, mean)``."""
-        return self.store.latest().read("hours")
-
-    def _on_time(self) -> Column:
-        gap = F.abs(F.unix_micros("loaded_at") - F.unix_micros("taken_at"))
-        return F.coalesce(gap <= self._tolerance_hours * MICROS_PER_HOUR, F.lit(False))
+        mean = "total / n_values AS mean"
+        return self.table("hours").selectExpr("key_id", "hour_start", "n_values", mean)
 
 
 class EmployeeJoin(MaintainedView):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopweave.sources import files
-from hopweave.sources.tables import folder_name
+from hopweave.sources.restoring import restore_files
+from hopweave.streaming.feeds import arriving_files
 
 ARRIVALS = 3
 
@@ -17,8 +18,8 @@ ARRIVALS = 3
 class Replay:
     """All rows of a table, split into arrivals that are moved one by one into a watched inbox.
 
-    With ``order``, a numeric expression, no row arrives before one of lower order. With
-    ``as_text`` the rows are archived lines, and arrive as text files rather than as Parquet.
+    With ``order``, a numeric expression, no row is in a later arrival than one of higher order.
+    With ``as_text`` the rows are archived lines, and arrive as text files rather than as Parquet.
     """
 
     def __init__(
@@ -36,17 +37,14 @@ class Replay:
         self._waiting = f"{folder}/waiting"
         numbered = table.withColumn("arrival", _arrival(table, order, arrivals))
         if as_text:
-            lines = numbered.select("arrival", folder_name(), "line")
-            lines.write.partitionBy("arrival", "file").text(self._waiting)
+            restore_files(numbered, self._waiting, groups=["arrival"])
         else:
             numbered.write.partitionBy("arrival").parquet(self._waiting)
         files.make_folder(self._spark, self.inbox)
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream of the Parquet rows that have been released."""
-        return self._spark.readStream.schema(self._schema).parquet(
-            self.inbox, recursiveFileLookup=True
-        )
+        return arriving_files(self._spark, files_per_batch).schema(self._schema).parquet(self.inbox)
 
     def release(self, arrival: int) -> None:
         """Let one arrival's files appear in the inbox, all at once."""

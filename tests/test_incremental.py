@@ -106,6 +106,14 @@ def test_changes_to_one_factor_at_a_time_meet_each_other(spark, root, delivery):
     assert_rows(view.growth_since(1), [(0, 0, 0.0, False), (0, 1, 2.0, True)])
 
 
+def test_changes_to_both_factors_may_share_a_file_name(spark, root, delivery):
+    view, nothing, lines = MatrixProduct(spark, root), delivery("empty.txt"), delivery("a", "0,0,1")
+    view.start(both_factors(*(matrix_table(spark, [(0, 0, 1.0)]) for _ in "mn")))
+    for m, n in ((lines, nothing), (nothing, lines), (lines, lines)):
+        view.deliver(both_factors(m, n))
+    assert_rows(view.result(), [(0, 0, 4.0)])
+
+
 def test_a_new_edge_can_win_a_tie_and_bring_vertices_within_reach(spark, root, delivery):
     lists = [(0, 9, [1]), (1, 8, []), (2, 1, [2]), (3, 2, [3]), (4, 3, [4])]
     view = PartitionLabels(spark, root, k=2, max_depth=2)

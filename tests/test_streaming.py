@@ -1,5 +1,6 @@
 """Streams that stop at awkward moments. All rows and lines are made up."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from hopweave.incremental.graphs import DegreeDistribution
 from hopweave.incremental.records import KeyMeans
+from hopweave.operators.measurements import usable_measurements
 from hopweave.operators.relational import small_table
 from hopweave.sources.readers import read_lines
-from hopweave.sources.tables import SCHEMAS
+from hopweave.sources.tables import SCHEMAS, read_table
 from hopweave.streaming.feeds import follow, follow_files
 from hopweave.streaming.graphs import GraphGrowth, MutualEdges
 from hopweave.streaming.records import EmployeeJoin, HourlyMeans
@@ -31,6 +33,10 @@ def forget_last_commit(root: str) -> None:
     last.unlink()
 
 
+def copy_without_checkpoint(root: str) -> str:
+    return shutil.copytree(root, f"{root}-copy", ignore=shutil.ignore_patterns("checkpoint"))
+
+
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "view")
@@ -85,18 +91,49 @@ def test_hourly_state_survives_a_replay_and_keeps_rows_at_the_tolerance(spark, t
     replay = Replay(table, str(tmp_path), F.unix_seconds("loaded_at"), arrivals=2)
     view = HourlyMeans(spark, root)
     replay.release(0)
-    view.follow(replay.stream()).awaitTermination()
+    follow(view, replay.stream()).awaitTermination()
     forget_last_commit(root)
-    play([replay], partial(view.follow, replay.stream()), partial(view.set_aside, replay.stream()))
+    play([replay], partial(follow, view, replay.stream()))
     hours = view.result().selectExpr("unix_seconds(hour_start) DIV 3600", "n_values", "mean")
     assert_rows(hours, [(8, 2, 3.0), (12, 1, 1.0)])
-    assert_rows(spark.read.parquet(view.side_table).select("val"), [(8.0,), (9.0,)])
+    assert_rows(view.table("not_on_time").select("val"), [(8.0,), (9.0,)])
+
+
+def test_hourly_means_do_not_depend_on_batch_size_or_order(spark, sample_dir, tmp_path, root):
+    table = read_table(spark, sample_dir, "measurements")
+    at_once, by_file = HourlyMeans(spark, f"{root}-at-once"), HourlyMeans(spark, root)
+    at_once.add(table)
+    replay = Replay(table.repartition(3), str(tmp_path), F.unix_seconds("loaded_at"), arrivals=2)
+    play([replay], partial(follow, by_file, replay.stream(files_per_batch=1)))
+    assert by_file.store.latest().notes["batch"] == 5
+    assert_rows(by_file.result(), at_once.result().collect())
+    on_time = by_file.result().select(F.sum("n_values")).first()[0]
+    assert on_time + by_file.table("not_on_time").count() == usable_measurements(table).count()
+
+
+def test_a_view_of_files_recovers_from_a_lost_checkpoint(spark, tmp_path, root):
+    inbox = tmp_path / "inbox"
+    write_file(inbox / "a.txt", ["1,2"])
+    follow_files(KeyMeans(spark, root), str(inbox)).awaitTermination()
+    restored = KeyMeans(spark, copy_without_checkpoint(root))
+    write_file(inbox / "b.txt", ["1,4"])
+    follow_files(restored, str(inbox)).awaitTermination()
+    assert_rows(restored.result(), [(1, 2, 3.0)])
+
+
+def test_a_view_of_rows_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, root):
+    replay = Replay(spark.range(3).selectExpr("id AS src", "id AS dst"), str(tmp_path), arrivals=1)
+    play([replay], partial(follow, DegreeDistribution(spark, root), replay.stream()))
+    restored = DegreeDistribution(spark, copy_without_checkpoint(root))
+    with pytest.raises(StreamingQueryException, match="not the checkpoint that filled"):
+        follow(restored, replay.stream()).awaitTermination()
+    assert_rows(restored.result(), [(1, 3)])
 
 
 def test_hours_before_1970_are_not_taken_for_late(spark, tmp_path, root):
     table = small_table(spark, [(1, 2.0, at(-9.5), at(-9))], SCHEMAS["measurements"])
     replay, view = Replay(table, str(tmp_path), arrivals=1), HourlyMeans(spark, root)
-    play([replay], partial(view.follow, replay.stream()))
+    play([replay], partial(follow, view, replay.stream()))
     assert_rows(view.result().selectExpr("unix_seconds(hour_start)", "mean"), [(-36_000, 2.0)])
 
 
