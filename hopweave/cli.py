@@ -18,6 +18,7 @@ from hopweave.incremental.graphs import DegreeDistribution, EdgeCounts, TargetSk
 from hopweave.incremental.records import KeyMeans
 from hopweave.jobs.base import Job
 from hopweave.jobs.conversions import EdgeListJob, StaffTableJob, export_adjacency
+from hopweave.jobs.graphs import LayersJob, SpanningForestJob
 from hopweave.jobs.programs import PartitionJob
 from hopweave.jobs.runner import PROGRAMS, run_programs
 from hopweave.jobs.validation import (
@@ -79,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{switch}", action="store_true", help=_SWITCHES[switch])
         return sub
 
-    for job in (*PROGRAMS.values(), EdgeListJob, StaffTableJob):
+    for job in (*PROGRAMS.values(), SpanningForestJob, LayersJob, EdgeListJob, StaffTableJob):
         _add_job_fields(command(job.NAME, _run_job, job, "strict", "replace"), job)
 
     resume = command("resume-partition", _resume_partition, PartitionJob.resume, "replace")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.jobs.conversions import EdgeListJob, StaffTableJob
+from hopweave.jobs.graphs import LayersJob, SpanningForestJob
 from hopweave.jobs.programs import DegreesJob, JoinJob, MeanJob, MultiplyJob, PartitionJob
 from hopweave.jobs.runner import run_programs
 from hopweave.jobs.validation import (
@@ -18,6 +19,8 @@ from hopweave.plans.parallel import side_by_side
 from hopweave.queries import inputs, sql
 from hopweave.sources import formats
 from hopweave.sources.readers import read_edges, read_result
+from hopweave.sources.restoring import restore_files
+from hopweave.sources.tables import read_table
 from hopweave.sources.writers import write_text
 
 TEXT_MEANS_SQL = f"""
@@ -218,6 +221,29 @@ def adjacency_to_edges(
     return read_edges(spark, job.output)
 
 
+def spanning_forest_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the forest job on all matrix files: the cheapest links that connect their graph."""
+    work = inputs.work_folder(spark, work_dir)
+    graph = restore_files(read_table(spark, data_dir, "matrix_lines"), f"{work}/input/links")
+    job = SpanningForestJob(graph, f"{work}/stages", f"{work}/forest")
+    job.run(spark)
+    return read_result(spark, job.output, "lo BIGINT, hi BIGINT, cost DOUBLE")
+
+
+def topological_layers_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the layers job on the edge files: the vertices in dependency order, cycles together."""
+    work = inputs.work_folder(spark, work_dir)
+    [edges] = inputs.text_files(spark, data_dir, work, "edges")
+    job = LayersJob(edges, f"{work}/stages", f"{work}/layers")
+    job.run(spark)
+    layers = read_result(spark, job.output, "layer INT, component BIGINT, id BIGINT")
+    return layers.select("id", "component", "layer")
+
+
 MEAN_COMPARISON_SQL = f"""
 WITH {sql.READINGS},
 old_run AS (SELECT key_id, avg(val) AS old_mean FROM readings GROUP BY key_id),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
+from graphlib import TopologicalSorter
 
 Edges = Iterable[tuple[int, int]]
 Sets = Mapping[int, set[int]]
@@ -53,6 +54,30 @@ def components(forward: Sets, backward: Sets) -> list[tuple[int, int, int]]:
     return list(rows.values())
 
 
+def spanning_forest(edges: Iterable[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    trees: dict[int, set[int]] = {}
+    forest = []
+    for cost, lo, hi in sorted((cost, min(a, b), max(a, b)) for a, b, cost in edges):
+        small, large = sorted((trees.setdefault(end, {end}) for end in (lo, hi)), key=len)
+        if small is not large:
+            large |= small
+            trees.update(dict.fromkeys(small, large))
+            forest.append((lo, hi, cost))
+    return forest
+
+
+def layers(edges: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    found = components(targets(edges), targets([(dst, src) for src, dst in edges]))
+    component = {vertex: least for vertex, least, _ in found}
+    below = {least: set() for least in component.values()}
+    for src, dst in edges:
+        below[component[dst]] |= {component[src]} - {component[dst]}
+    layer: dict[int, int] = {}
+    for least in TopologicalSorter(below).static_order():
+        layer[least] = 1 + max((layer[other] for other in below[least]), default=-1)
+    return [(vertex, least, layer[least]) for vertex, least in component.items()]
+
+
 def core_numbers(graph: Sets) -> dict[int, int]:
     remaining, cores, k = set(graph), {}, 0
     while remaining:

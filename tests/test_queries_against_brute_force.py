@@ -5,7 +5,7 @@ from statistics import fmean
 
 import pytest
 
-from hopweave.queries import graphs, partitions, paths
+from hopweave.queries import graphs, partitions, paths, programs, sql
 from tests import brute_force
 from tests.helpers import assert_rows
 
@@ -79,3 +79,16 @@ def test_weighted_labels_match_dijkstra(dataset, query):
             costs[i].append((j, abs(v)))
             costs[j].append((i, abs(v)))
     assert_rows(dataset.rows(query), brute_force.cheapest_seeds(costs, sorted(costs)[:10]))
+
+
+@pytest.mark.parametrize("query", [programs.spanning_forest_job])
+def test_the_forest_is_the_one_that_adding_links_by_cost_gives(dataset, query):
+    any_side = sql.PARSED_ENTRIES.replace("side IN ('M', 'N')", "true")
+    entries = dataset.select(any_side, "SELECT i, j, v FROM parsed_entries")
+    assert_rows(dataset.rows(query), brute_force.spanning_forest(entries))
+
+
+@pytest.mark.parametrize("query", [programs.topological_layers_job])
+def test_layers_match_a_topological_sort_of_the_components(dataset, query):
+    edges = dataset.select(sql.PARSED_EDGES, "SELECT src, dst FROM parsed_edges")
+    assert_rows(dataset.rows(query), brute_force.layers(edges))
