@@ -4,21 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.incremental.matrices import both_factors
 from hopweave.matrix.cells import cells
+from hopweave.operators.relational import union_all
 from hopweave.operators.staff import employee_departments
 from hopweave.plans import stages
 from hopweave.queries import inputs, sql
 from hopweave.sources import formats, readers, writers
 from hopweave.sources.tables import read_table
 
-EMPLOYEE_RECORDS_SQL = f"""
-WITH {sql.PARSED_EMPLOYEES} SELECT ename, dno, address FROM parsed_employees"""
+STAFF_RECORDS_SQL = f"""
+WITH {sql.PARSED_EMPLOYEES}, {sql.PARSED_DEPARTMENTS}
+SELECT 'employee' AS kind, ename AS name, dno, address FROM parsed_employees
+UNION ALL SELECT 'department', dname, dno, NULL FROM parsed_departments"""
 
 
 def read_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The typed records on the well-formed lines of the employee files."""
-    path = _restored(spark, data_dir, work_dir, "employees")
-    return readers.read_records(spark, path, formats.EMPLOYEE.schema, strict=False)
+    """The typed records on the well-formed lines of the employee and the department files."""
+    work = inputs.work_folder(spark, work_dir)
+    paths = inputs.text_files(spark, data_dir, work, "employees", "departments")
+    employees, departments = (
+        readers.read_records(spark, path, line_format.schema, strict=False)
+        for path, line_format in zip(paths, (formats.EMPLOYEE, formats.DEPARTMENT))
+    )
+    return union_all(
+        employees.selectExpr("'employee' AS kind", "ename AS name", "dno", "address"),
+        departments.selectExpr("'department' AS kind", "dname AS name", "dno"),
+    )
 
 
 EDGE_RECORDS_SQL = f"WITH {sql.PARSED_EDGES} SELECT src, dst FROM parsed_edges"
@@ -29,13 +41,13 @@ def read_edges(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return readers.read_edges(spark, _restored(spark, data_dir, work_dir, "edges"), strict=False)
 
 
-MATRIX_RECORDS_SQL = f"""
-WITH {sql.PARSED_ENTRIES} SELECT i, j, v FROM parsed_entries WHERE side = 'M'"""
+MATRIX_RECORDS_SQL = f"WITH {sql.PARSED_ENTRIES} SELECT i, j, v, side FROM parsed_entries"
 
 
 def read_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The entries on the well-formed lines of the left factor's files."""
-    return readers.read_matrix(spark, _restored(spark, data_dir, work_dir, "m"), strict=False)
+    """The entries on the well-formed lines of both factors' files."""
+    paths = inputs.text_files(spark, data_dir, inputs.work_folder(spark, work_dir), "m", "n")
+    return both_factors(*(readers.read_matrix(spark, path, strict=False) for path in paths))
 
 
 ADJACENCY_RECORDS_SQL = f"""

@@ -89,15 +89,16 @@ def partition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition.partition_graph(inputs.adjacency(spark, data_dir))
 
 
-NEIGHBOURHOOD_SIZES_SQL = f"""
-WITH RECURSIVE {sql.LABELLED_GRAPH}
-SELECT centroid, count(*) AS size FROM labelled WHERE depth <= 2 GROUP BY centroid"""
+HUB_CLUSTER_SIZES_SQL = f"""
+WITH RECURSIVE {sql.SEEDED_GRAPH}, {sql.LABELLED_BY_HUB}
+SELECT centroid, count(*) AS size FROM by_hub GROUP BY centroid"""
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of clusters that grow for two hops only, before they crowd each other."""
-    labels = partition.multi_source_bfs(*inputs.seeded_graph(spark, data_dir), max_depth=2)
-    return partition.cluster_sizes(labels)
+    """The sizes of the clusters that grow for eight hops from the ten busiest vertices."""
+    edges = adjacency_to_edges(inputs.adjacency(spark, data_dir))
+    hubs = partition.busiest_seeds(edges, partition.SEED_COUNT)
+    return partition.cluster_sizes(partition.multi_source_bfs(edges, hubs))
 
 
 PARTITION_QUALITY_SQL = f"""
@@ -158,9 +159,7 @@ def partition_shards(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 CLUSTER_OVERLAP_SQL = f"""
-WITH RECURSIVE {sql.LABELLED_GRAPH},
-hubs AS (SELECT src AS id FROM arcs GROUP BY src ORDER BY count(*) DESC, src LIMIT 10),
-{sql.nearest_seeds("by_hub", seeds="hubs")}
+WITH RECURSIVE {sql.LABELLED_GRAPH}, {sql.LABELLED_BY_HUB}
 SELECT a.centroid, b.centroid AS other_centroid, count(*) AS n_vertices,
        count(*) / (sum(count(*)) OVER (PARTITION BY a.centroid)
                    + sum(count(*)) OVER (PARTITION BY b.centroid) - count(*)) AS jaccard

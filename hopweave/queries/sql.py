@@ -109,6 +109,9 @@ product AS (
 
 SEEDED_GRAPH = _seeded("adjacency_lists")
 LABELLED_GRAPH = f"{SEEDED_GRAPH}, {nearest_seeds()}"
+LABELLED_BY_HUB = f"""
+hubs AS (SELECT src AS id FROM arcs GROUP BY src ORDER BY count(*) DESC, src LIMIT 10),
+{nearest_seeds("by_hub", seeds="hubs")}"""
 LABELLED_TEXT_GRAPH = f"{PARSED_ADJACENCY}, {_seeded('parsed_adjacency')}, {nearest_seeds()}"
 LABELLED_ARCS = f"""{LABELLED_GRAPH},
 labelled_arcs AS (

@@ -30,7 +30,7 @@ STATED_IN_SQL = {
     programs.tagged_union: programs.TAGGED_STAFF_SQL,
     programs.adjacency_to_edges: programs.EDGE_LIST_SQL,
     programs.compare_result_folders: programs.MEAN_COMPARISON_SQL,
-    files.read_records: files.EMPLOYEE_RECORDS_SQL,
+    files.read_records: files.STAFF_RECORDS_SQL,
     files.read_edges: files.EDGE_RECORDS_SQL,
     files.read_matrix: files.MATRIX_RECORDS_SQL,
     files.read_adjacency: files.ADJACENCY_RECORDS_SQL,
@@ -66,7 +66,7 @@ STATED_IN_SQL = {
     partitions.propagate_labels: partitions.OFFERS_SQL,
     partitions.nearest_label: partitions.NEXT_LABELS_SQL,
     partitions.partition_graph: partitions.CLUSTER_SIZES_SQL,
-    partitions.cluster_sizes: partitions.NEIGHBOURHOOD_SIZES_SQL,
+    partitions.cluster_sizes: partitions.HUB_CLUSTER_SIZES_SQL,
     partitions.partition_quality: partitions.PARTITION_QUALITY_SQL,
     partitions.partition_cluster_graph: partitions.CLUSTER_GRAPH_SQL,
     partitions.cluster_degree_distribution: partitions.CLUSTER_DEGREES_SQL,
