@@ -18,7 +18,8 @@ from tests.datasets import Dataset, awkward_tables, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session, deliberately in a time zone that is not a whole hour from UTC."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
+        .config("spark.default.parallelism", os.environ.get("TEST_PARALLELISM", "8"))
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -46,6 +47,8 @@ def cramped(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

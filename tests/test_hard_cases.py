@@ -8,19 +8,27 @@ import numpy as np
 import pytest
 
 from hopweave.errors import ConvergenceError
+from hopweave.graph import triangles
 from hopweave.graph.components import connected_components, strong_components
+from hopweave.graph.forests import minimum_spanning_forest
+from hopweave.graph.layering import topological_layers
+from hopweave.graph.sketches import heavy_sources
 from hopweave.graph.triangles import approx_triangle_total, triangle_counts
 from hopweave.learning.completion import FactorModel, hold_out
+from hopweave.learning.kmeans import fit_centres
 from hopweave.learning.links import LinkModel
 from hopweave.learning.spectral import spectral_partition
 from hopweave.matrix.cells import row_sums
 from hopweave.matrix.products import audit_product
-from hopweave.matrix.solvers import ridge_solve, truncated_svd
+from hopweave.matrix.solvers import ridge_solve
+from hopweave.matrix.svd import truncated_svd
 from hopweave.operators.relational import small_table
 from hopweave.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.helpers import assert_rows, edge_table, entries_of, id_table, matrix_table
 
+ROTATION = np.linalg.qr(np.random.default_rng(0).normal(size=(25, 25)))[0]
+
 
 def test_components_cross_a_very_long_chain(spark):
     chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
@@ -32,6 +40,17 @@ def test_strong_components_follow_a_very_long_cycle(spark):
     assert_rows(strong_components(ring), [(vertex, 0, 2000) for vertex in range(2000)])
 
 
+def test_a_long_ring_of_equal_costs_loses_its_last_link(spark):
+    ring = spark.range(2000).selectExpr("id AS src", "(id + 1) % 2000 AS dst", "-0D AS cost")
+    expected = [(0, 1999, 0.0), *((vertex, vertex + 1, 0.0) for vertex in range(1998))]
+    assert_rows(minimum_spanning_forest(ring), expected)
+
+
+def test_layers_take_the_long_way_past_a_shortcut(spark):
+    edges = [*((vertex, vertex + 1) for vertex in range(40)), (0, 30), (30, 38), (39, 38)]
+    assert_rows(topological_layers(edge_table(spark, edges)), brute_force.layers(edges))
+
+
 def test_triangles_at_a_hub_do_not_need_its_pairs_of_neighbours(spark):
     spokes = 200_000
     hub_and_next = f"explode(array(-1, (id + 1) % {spokes})) AS dst"
@@ -56,8 +75,10 @@ def test_a_dense_graphs_triangles_are_estimated_from_a_sample(spark):
         (np.outer([1, 2, 3], range(1, 30)) + np.outer([1, 0, -1], np.ones(29)), 2),
         (np.eye(3), 3),
         (np.diag([1e6, *np.linspace(9, 1, 24)]), 25),
+        (np.diag([1e8, *np.linspace(9, 1, 24)]), 25),
+        (ROTATION @ np.diag([1e8, *np.linspace(9, 1, 24)]) @ ROTATION, 25),
     ],
-    ids=["zero", "low rank", "fewer columns than components", "one huge value"],
+    ids=["zero", "low rank", "fewer columns than components", "one huge value", "huger", "rotated"],
 )
 def test_svd_returns_as_many_components_as_the_rank_allows(spark, dense, rank):
     sigmas = truncated_svd(matrix_table(spark, entries_of(dense))).select("component", "sigma")
@@ -65,6 +86,43 @@ def test_svd_returns_as_many_components_as_the_rank_allows(spark, dense, rank):
     assert [s for _, s in sorted(sigmas.distinct().collect())] == pytest.approx(exact, rel=0.005)
 
 
+def test_a_graph_without_triangles_is_still_only_sampled(spark, monkeypatch):
+    strides, closed_wedges = [], triangles._OrientedGraph.closed_wedges
+
+    def recording(graph, stride):
+        strides.append(stride)
+        return closed_wedges(graph, stride)
+
+    monkeypatch.setattr(triangles._OrientedGraph, "closed_wedges", recording)
+    bipartite = spark.range(200 * 200).selectExpr("id DIV 200 AS src", "200 + id % 200 AS dst")
+    assert approx_triangle_total(bipartite).first().n_triangles == 0
+    assert sum(1 / stride for stride in strides) < 0.25
+
+
+def test_heavy_sources_take_any_threshold_and_merge_across_tasks(spark, capsys):
+    source = "IF(id % 100 = 0, -1 - id DIV 100 % 80, id) AS src"
+    edges = spark.range(400_000, numPartitions=3).selectExpr(source, "id AS dst")
+    heavy = heavy_sources(edges, one_in=20_000)
+    assert_rows(heavy, [(-1 - n, 50) for n in range(80)])
+    heavy.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
+
+def test_centres_that_have_not_settled_are_not_returned(spark):
+    points = spark.range(100).selectExpr("double(id) AS x", "1 AS weight")
+    with pytest.raises(ConvergenceError):
+        fit_centres(points, ["x"], 2, start=[[0.0], [1.0]], max_iterations=2)
+
+
+def test_completion_finds_the_rank_that_a_matrix_needs(spark):
+    rng = np.random.default_rng(12)
+    dense = rng.normal(size=(200, 12)) @ rng.normal(size=(12, 200))
+    entries = [entry for entry in entries_of(dense) if rng.random() < 0.5]
+    training, held_out = hold_out(matrix_table(spark, entries))
+    model = FactorModel.fit(training)
+    assert model.rank >= 12 and model.error(held_out) < 0.2 * dense.std()
+
+
 def test_a_solver_that_runs_out_of_iterations_says_so(spark):
     matrix = matrix_table(spark, entries_of([[3, 1, 0], [1, 4, 2], [7, 1, 1]]))
     with pytest.raises(ConvergenceError):
@@ -95,8 +153,8 @@ def test_predictions_ignore_held_out_values_and_survive_storage(spark, tmp_path)
     entries = entries_of(np.random.default_rng(6).integers(0, 9, size=(8, 8))) + [(40, 50, 1.0)]
     changed = [(i, j, v if (i + j) % 10 else 99.0) for i, j, v in entries]
     training, held_out = hold_out(matrix_table(spark, entries))
-    FactorModel.fit(training, iterations=1).save(f"{tmp_path}/model")
-    other = FactorModel.fit(hold_out(matrix_table(spark, changed))[0], iterations=1)
+    FactorModel.fit(training, tolerance=0.5).save(f"{tmp_path}/model")
+    other = FactorModel.fit(hold_out(matrix_table(spark, changed))[0], tolerance=0.5)
     stored = FactorModel.load(spark, f"{tmp_path}/model")
     assert_rows(stored.predict(held_out), other.predict(held_out).collect())
 

@@ -1,4 +1,7 @@
-"""The five programs from text to text. All names, addresses and bad lines are made up."""
+"""The five programs from text to text.
+
+The first cases are small worked examples with known results. The bad lines are made up.
+"""
 
 from pathlib import Path
 
