@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.errors import HopweaveError
 from hopweave.llm.corpus import ids_and_texts
-from hopweave.llm.texts import Columns, list_array, map_texts, mix
+from hopweave.llm.texts import Bits, Columns, list_array, map_texts, mix
 from hopweave.llm.vocabularies import read_vocabulary
 
 # The ranks of pairs that make no piece: those that lie within some longer piece, and all others.
@@ -110,7 +110,11 @@ def _tables_of(processor: sentencepiece.SentencePieceProcessor) -> SimpleNamespa
     pairs = {pair: (size, _NOT_YET) for piece in id_of for pair in zip(piece, piece[1:])}
     for piece, k in id_of.items():
         pairs.update({(piece[:cut], piece[cut:]): (k, ranks[k]) for cut in range(1, len(piece))})
-    known = [(id_of[a] << 32 | id_of[b], *to) for (a, b), to in pairs.items() if a in id_of and b in id_of]
+    known = [
+        (id_of[a] << 32 | id_of[b], *to)
+        for (a, b), to in pairs.items()
+        if a in id_of and b in id_of
+    ]
     keys, merged, rank = np.array([*known, (-1, size, _NEVER)]).T
     return SimpleNamespace(
         size=size,
@@ -118,6 +122,7 @@ def _tables_of(processor: sentencepiece.SentencePieceProcessor) -> SimpleNamespa
         surfaces=pa.array(surfaces),
         byte_ids=byte_ids,
         char_ids=char_ids,
+        pair_of={key: (k, int(place)) for key, k, place in known},
         pairs=pd.Index(keys),
         merged=merged.astype(np.int32),
         rank=rank.astype(np.int32),
@@ -127,7 +132,9 @@ def _tables_of(processor: sentencepiece.SentencePieceProcessor) -> SimpleNamespa
 class _Agenda:
     """Linked symbols, each with the ``rank`` and result of merging it with the next."""
 
-    def __init__(self, tables: SimpleNamespace, symbols: np.ndarray, keys: np.ndarray, dropout: float):
+    def __init__(
+        self, tables: SimpleNamespace, symbols: np.ndarray, keys: np.ndarray, dropout: float
+    ) -> None:
         self.tables, self.symbols, self.keys, self.dropout = tables, symbols, keys, dropout
         self.next, self.previous = np.arange(len(symbols)) + 1, np.arange(len(symbols)) - 1
         self.merged, self.rank = self._look_up(symbols, np.roll(symbols, -1))
@@ -154,18 +161,35 @@ class _Agenda:
                 self._take(best[is_open])
 
     def _work_off_with_heap(self, start: int, stop: int) -> None:
-        heap = sorted(zip(self.rank[start:stop].tolist(), range(start, stop)))
-        while heap and heap[0][0] < _NOT_YET:
-            rank, place = heapq.heappop(heap)
-            if self.rank[place] == rank:
-                for changed in self._take(np.array([place])).tolist():
-                    heapq.heappush(heap, (int(self.rank[changed]), changed))
-
-    def _take(self, places: np.ndarray) -> np.ndarray:
-        """Merge or skip the candidates at ``places``; return where new candidates may have arisen."""
+        symbols = [*self.symbols[start:stop].tolist(), self.tables.size]
+        keys, heap = self.keys[start:stop].tolist(), []
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
+
+        def offer(left: int, right: int) -> None:
+            pair = symbols[left], symbols[right]
+            merged, rank = self.tables.pair_of.get(pair[0] << 32 | pair[1], (None, _NEVER))
+            if rank < _NOT_YET:
+                heapq.heappush(heap, (rank, left, right, pair, merged))
+
+        for place in range(len(keys) - 1):
+            offer(place, place + 1)
+        while heap:
+            _, left, right, pair, merged = heapq.heappop(heap)
+            if (symbols[left], symbols[right]) == pair and self._is_made(keys[left], merged):
+                symbols[left], symbols[right] = merged, -1
+                after[left], before[after[right]] = after[right], left
+                offer(before[left], left)
+                offer(left, after[left])
+        self.symbols[start:stop] = symbols[:-1]
+
+    def _is_made(self, key: Bits, merged: Bits) -> bool | np.ndarray:
+        """Whether the merge into a piece, at the place with that key, escapes the dropout."""
+        return mix(key ^ merged << 32) >> 32 >= round(self.dropout * 2**32)
+
+    def _take(self, places: np.ndarray) -> None:
+        """Merge or skip the candidates at ``places``, which lie in different runs."""
         self.rank[places] = _NEVER
-        draws = mix(self.keys[places] + (self.merged[places].astype(np.uint64) << np.uint64(32)))
-        left = places[draws >> np.uint64(32) >= round(self.dropout * 2**32)]
+        left = places[self._is_made(self.keys[places], self.merged[places].astype(np.uint64))]
         right = self.next[left]
         self.symbols[left], self.symbols[right], self.rank[right] = self.merged[left], -1, _NEVER
         self.next[left] = after = self.next[right]
@@ -173,7 +197,6 @@ class _Agenda:
         changed = np.concatenate([self.previous[left], left])
         pair = self._look_up(self.symbols[changed], self.symbols[np.concatenate([left, after])])
         self.merged[changed], self.rank[changed] = pair
-        return changed
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = self.tables.pairs.get_indexer(left.astype(np.int64) << 32 | right)

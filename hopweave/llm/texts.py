@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,17 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 
 Columns = dict[str, Any]
+Bits = TypeVar("Bits", int, np.ndarray)
 
 # The constants of the SplitMix64 generator: its odd increment and its two multipliers.
 _GOLDEN = 0x9E3779B97F4A7C15
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_ALL_BITS = (1 << 64) - 1
 
 
-def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Turn each slice of ``rows``, which have a ``text`` column, into any number of new rows."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -103,11 +107,11 @@ class Words:
         return np.bincount(rows, minlength=self.n_texts)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
+def mix(values: Bits) -> Bits:
     """A permutation of the unsigned 64-bit integers that looks random."""
-    values = (values ^ (values >> np.uint64(30))) * _MULTIPLIERS[0]
-    values = (values ^ (values >> np.uint64(27))) * _MULTIPLIERS[1]
-    return values ^ (values >> np.uint64(31))
+    values = (values ^ values >> 30) * _MULTIPLIERS[0] & _ALL_BITS
+    values = (values ^ values >> 27) * _MULTIPLIERS[1] & _ALL_BITS
+    return values ^ values >> 31
 
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
