@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import pyarrow as pa
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -25,6 +27,10 @@ from hopweave.plans.snapshots import snapshot
 # The published pattern by which GPT-2 splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern matcher inside tiktoken overflows on a run of about a million spaces. Texts that could
+# hold one are split outside it, which gives the same tokens.
+_LONGEST_SAFE_TEXT = 500_000
+
 # Suffix sums run within blocks of this many limits, and then over the totals of the blocks.
 _LIMITS_PER_BLOCK = 8192
 
@@ -46,7 +52,9 @@ def token_lengths(docs: DataFrame, path: str, split_pattern: str = SPLIT_PATTERN
         encode = None
         for batch in batches:
             encode = encode or _encoder(kind, contents.value, split_pattern)
-            lengths = pa.array((len(encode(text.as_py() or "")) for text in batch["text"]), pa.int64())
+            lengths = pa.array(
+                (len(encode(text.as_py() or "")) for text in batch["text"]), pa.int64()
+            )
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths})
 
     return ids_and_texts(docs).mapInArrow(run, "doc_id BIGINT, n_tokens BIGINT")
@@ -64,11 +72,15 @@ def context_profile(histogram: DataFrame) -> DataFrame:
     Cutting all documents at the limit leaves ``kept_tokens`` and loses ``lost_tokens``. Every row
     also has ``total_docs`` and ``total_tokens``. Entries with a null are ignored.
     """
-    counts = histogram.groupBy(F.col("n_tokens").alias("context_limit")).agg(total("n_docs").alias("n_docs"))
+    counts = histogram.groupBy(F.col("n_tokens").alias("context_limit")).agg(
+        total("n_docs").alias("n_docs")
+    )
     counts = counts.where("context_limit IS NOT NULL").selectExpr(
         "*", "context_limit * n_docs AS n_tokens", f"context_limit DIV {_LIMITS_PER_BLOCK} AS block"
     )
-    stored = snapshot(counts, docs=total("n_docs"), tokens=total("n_tokens"), longest=F.max("context_limit"))
+    stored = snapshot(
+        counts, docs=total("n_docs"), tokens=total("n_tokens"), longest=F.max("context_limit")
+    )
     n_limits = stored.metrics["longest"] + 1 if stored.rows else 0
     limits = histogram.sparkSession.range(n_limits).selectExpr(
         "id AS context_limit", f"id DIV {_LIMITS_PER_BLOCK} AS block"
@@ -98,7 +110,9 @@ def context_profile(histogram: DataFrame) -> DataFrame:
 
 def length_quantiles(profile: DataFrame, shares: Sequence[float]) -> DataFrame:
     """``(share, n_tokens)``: the least length that at least each share of the documents fit in."""
-    wanted = profile.where("n_docs > 0").withColumn("share", F.explode(F.lit(list(map(float, shares)))))
+    wanted = profile.where("n_docs > 0").withColumn(
+        "share", F.explode(F.lit(list(map(float, shares))))
+    )
     place = "greatest(ceil(CAST(share AS DECIMAL(13, 12)) * total_docs), 1)"
     found = wanted.where(f"{place} BETWEEN docs_fitting - n_docs + 1 AND docs_fitting")
     return found.selectExpr("share", "context_limit AS n_tokens")
@@ -106,7 +120,9 @@ def length_quantiles(profile: DataFrame, shares: Sequence[float]) -> DataFrame:
 
 def _sums_above_blocks(counts: DataFrame, n_limits: int) -> DataFrame:
     """What lies in all later blocks. A text is under 2 GB, so there are at most 2^18 blocks."""
-    sums = {block: rest for block, *rest in counts.groupBy("block").sum("n_docs", "n_tokens").collect()}
+    sums = {
+        block: rest for block, *rest in counts.groupBy("block").sum("n_docs", "n_tokens").collect()
+    }
     rows, docs, tokens = [], 0, 0
     for block in range((n_limits - 1) // _LIMITS_PER_BLOCK, -1, -1):
         rows.append((block, docs, tokens))
@@ -127,5 +143,15 @@ def _encoder(kind: str, contents: bytes, split_pattern: str) -> Callable[[str],
         return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     entries = map(bytes.split, contents.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding("ranks", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+
+    @cache
+    def splitting_by(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) <= _LONGEST_SAFE_TEXT:
+            return splitting_by(split_pattern).encode_ordinary(text)
+        as_one = splitting_by("(?s).+").encode_ordinary
+        return [token for part in regex.finditer(split_pattern, text) for token in as_one(part[0])]
+
+    return encode
