@@ -8,11 +8,15 @@ import numpy as np
 
 from hopweave.llm.logistic import sigmoid
 
+Bounds = tuple[float, float]
+
 
 @dataclass(frozen=True)
 class Forest:
-    """All nodes of all trees. A row goes to ``child[node]``, or to the node after that one if its
-    ``feature[node]`` exceeds ``threshold[node]``. A leaf is its own child, with no finite threshold.
+    """All nodes of all trees.
+
+    A row goes to ``child[node]``, or to the node after that one if its ``feature[node]`` exceeds
+    ``threshold[node]``. A leaf is its own child, with an infinite threshold.
     """
 
     bias: float
@@ -52,38 +56,41 @@ class Boosting:
         edges = [_bin_edges(column, self.bins) for column in rows.T]
         binned = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, rows.T)])
         logits, nodes, roots = np.full(len(rows), bias), [], []
+
+        def grow(node: int, members: np.ndarray, level: int, bounds: Bounds) -> None:
+            own = moments[:, members]
+            split = level < self.depth and self._split(binned[members], own, directions, bounds)
+            if not split:
+                value = self.learning_rate * self._leaf(own.sum(axis=1), bounds)[0]
+                nodes[node] = (0, np.inf, node, value)
+                logits[members] += value
+                return
+            (feature, cut, middle), child = split, len(nodes)
+            nodes[node] = (feature, edges[feature][cut], child, 0.0)
+            nodes.extend([None, None])
+            lower, upper = (bounds[0], middle), (middle, bounds[1])
+            sides = {0: (bounds, bounds), 1: (lower, upper), -1: (upper, lower)}
+            left_bounds, right_bounds = sides[directions[feature]]
+            is_left = binned[members, feature] <= cut
+            grow(child, members[is_left], level + 1, left_bounds)
+            grow(child + 1, members[~is_left], level + 1, right_bounds)
+
         for _ in range(self.trees):
             p = sigmoid(logits)
             moments = np.stack([labels - p, p * (1 - p)])
             roots.append(len(nodes))
             nodes.append(None)
-            growing = [(roots[-1], np.arange(len(rows)), 0, -np.inf, np.inf)]
-            while growing:
-                node, members, level, low, high = growing.pop()
-                own = moments[:, members]
-                split = level < self.depth and self._split(binned[members], own, directions, low, high)
-                if not split:
-                    value = self.learning_rate * self._leaf(own.sum(axis=1), low, high)[0]
-                    nodes[node] = (0, np.inf, node, value)
-                    logits[members] += value
-                    continue
-                feature, cut, middle = split
-                nodes[node] = (feature, edges[feature][cut], len(nodes), 0.0)
-                ranges = {1: [(low, middle), (middle, high)], -1: [(middle, high), (low, middle)]}
-                is_left = binned[members, feature] <= cut
-                for side, bounds in zip((is_left, ~is_left), ranges.get(directions[feature], [(low, high)] * 2)):
-                    growing.append((len(nodes), members[side], level + 1, *bounds))
-                    nodes.append(None)
+            grow(roots[-1], np.arange(len(rows)), 0, (-np.inf, np.inf))
         return Forest(bias, self.depth, np.array(roots), *map(np.array, zip(*nodes)))
 
-    def _leaf(self, moments: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
+    def _leaf(self, moments: np.ndarray, bounds: Bounds) -> tuple[np.ndarray, np.ndarray]:
         """The best value within bounds for summed gradients and hessians, and the loss it saves."""
         pull, stiffness = moments[0], moments[1] + self.ridge
-        value = np.clip(pull / stiffness, low, high)
+        value = np.clip(pull / stiffness, *bounds)
         return value, value * (pull - stiffness * value / 2)
 
     def _split(
-        self, binned: np.ndarray, moments: np.ndarray, directions: np.ndarray, low: float, high: float
+        self, binned: np.ndarray, moments: np.ndarray, directions: np.ndarray, bounds: Bounds
     ) -> tuple[int, int, float] | None:
         """The best allowed split, as feature, last bin of the left side and midpoint of values."""
         width = binned.shape[1]
@@ -92,9 +99,11 @@ class Boosting:
         sums = np.stack([np.bincount(cells, each, width * self.bins) for each in (*weights, None)])
         left = sums.reshape(3, width, self.bins).cumsum(axis=2)
         right = left[:, :, -1:] - left
-        (on_left, left_gain), (on_right, right_gain) = (self._leaf(s, low, high) for s in (left, right))
+        on_left, left_gain = self._leaf(left, bounds)
+        on_right, right_gain = self._leaf(right, bounds)
         gain = left_gain + right_gain - left_gain[:, -1:]
-        gain[(left[2] == 0) | (right[2] == 0) | (directions[:, None] * (on_right - on_left) < 0)] = 0
+        has_empty_side = (left[2] == 0) | (right[2] == 0)
+        gain[has_empty_side | (directions[:, None] * (on_right - on_left) < 0)] = 0
         feature, cut = np.unravel_index(gain.argmax(), gain.shape)
         middle = (on_left[feature, cut] + on_right[feature, cut]) / 2
         return (feature, cut, middle) if gain[feature, cut] > 1e-6 else None

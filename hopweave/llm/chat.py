@@ -69,7 +69,9 @@ class Messages:
     def _turn_of(self, message: Column) -> Column:
         role = _field(message, self.role)
         renamed = [F.when(role == alias, name) for alias, name in self.aliases.items()]
-        parts = F.transform(_field(message, self.text, "array<variant>"), lambda p: _field(p, "text"))
+        parts = F.transform(
+            _field(message, self.text, "array<variant>"), lambda p: _field(p, "text")
+        )
         text = F.coalesce(F.array_join(parts, ""), _field(message, self.text))
         return _turn(F.coalesce(*renamed, role), text)
 
@@ -86,7 +88,9 @@ LAYOUTS: Layouts = {
         Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     ),
     "contents": (Messages("contents", "role", "parts", {"model": "assistant"}),),
-    "instruction": (_SYSTEM, Said("user", ("instruction", "input")), Said("assistant", ("output",))),
+    "instruction": (
+        _SYSTEM, Said("user", ("instruction", "input")), Said("assistant", ("output",))
+    ),
     "context": (Said("user", ("instruction", "context")), Said("assistant", ("response",))),
     "completion": (_SYSTEM, Said("user", ("prompt",)), Said("assistant", ("completion",))),
     "question": (_SYSTEM, Said("user", ("question",)), Said("assistant", ("answer",))),
@@ -120,11 +124,13 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
         F.when(F.col("layout") == name, F.concat(*(part.turns(F.col("parsed")) for part in parts)))
         for name, parts in layouts.items()
     ]
-    return placed.select("conv_id", "position", "layout", F.coalesce(*mapped, F.array()).alias("turns"))
+    return placed.select(
+        "conv_id", "position", "layout", F.coalesce(*mapped, F.array()).alias("turns")
+    )
 
 
 def format_chats(canonical: DataFrame, turns_per_part: int = 1024) -> DataFrame:
-    """``(conv_id, part, text, loss_spans)``: the conversations of :func:`canonical_turns` as ChatML.
+    """``(conv_id, part, text, loss_spans)``: the result of :func:`canonical_turns` as ChatML.
 
     A long conversation continues in further parts, so that no task gathers it. ``loss_spans`` lists
     the ``(start, stop)`` code points, from 0, of every assistant text. Within texts, a backslash is
@@ -152,9 +158,9 @@ def format_chats(canonical: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     placed = pieces.withColumn("stop", F.sum(F.length(piece)).over(so_far) - len(TURN_END))
     span = F.struct((F.col("stop") - F.length("body")).alias("start"), "stop")
     in_order = F.sort_array(F.collect_list(F.struct("rank", piece.alias("piece"))))
+    spans = F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", span)))
     return placed.groupBy("conv_id", "part").agg(
-        F.array_join(in_order.piece, "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", span))).alias("loss_spans"),
+        F.array_join(in_order.piece, "").alias("text"), spans.alias("loss_spans")
     )
 
 
@@ -171,7 +177,9 @@ def parse_chat(text: Column) -> Column:
 
 def masked_texts(text: Column, loss_spans: Column) -> Column:
     """The array of the original texts under the loss mask."""
-    return F.transform(loss_spans, lambda s: _unescape(F.substr(text, s.start + 1, s.stop - s.start)))
+    return F.transform(
+        loss_spans, lambda s: _unescape(F.substr(text, s.start + 1, s.stop - s.start))
+    )
 
 
 def _escape(text: Column) -> Column:
@@ -191,7 +199,7 @@ def _fingerprinted(records: DataFrame) -> DataFrame:
         (state, depth) -> named_struct(
             'level', flatten(transform(state.level, node -> coalesce(
                 transform(map_entries(try_cast(node.value AS MAP<STRING, VARIANT>)),
-                    entry -> named_struct('path', node.path || '.' || entry.key, 'value', entry.value)),
+                    e -> named_struct('path', node.path || '.' || e.key, 'value', e.value)),
                 transform(try_cast(node.value AS ARRAY<VARIANT>),
                     element -> named_struct('path', node.path || '[]', 'value', element)),
                 array()))),

@@ -54,7 +54,5 @@ def boxed(rows: DataFrame, **keys: Column) -> DataFrame:
 
 def without(rows: DataFrame, key: Column, unwanted: Snapshot) -> DataFrame:
     """The rows whose ``key`` is not in the single column of ``unwanted``."""
-    keyed = boxed(rows, key=key)
-    return lookup_join(keyed, unwanted.df.toDF("key"), "key", "left_anti", unwanted.rows).select(
-        "row.*"
-    )
+    keyed, keys = boxed(rows, key=key), unwanted.df.toDF("key")
+    return lookup_join(keyed, keys, "key", "left_anti", unwanted.rows).select("row.*")

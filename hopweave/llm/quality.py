@@ -92,8 +92,10 @@ def _verdict(forest: Forest, min_words: int, max_repeat_percent: int, min_score:
     def kernel(texts: pa.Array) -> Columns:
         found = _statistics(texts)
         score, n_words = forest.probabilities(_features(found)), found["n_words"]
-        failed = (n_words < min_words) | (100 * found["n_repeat_words"] > max_repeat_percent * n_words)
-        return {**found, "score": score, "base_failed": failed, "kept": ~failed & (score >= min_score)}
+        is_repetitive = 100 * found["n_repeat_words"] > max_repeat_percent * n_words
+        failed = (n_words < min_words) | is_repetitive
+        kept = ~failed & (score >= min_score)
+        return {**found, "score": score, "base_failed": failed, "kept": kept}
 
     schema = f"{_STATISTICS_SCHEMA}, score DOUBLE, base_failed BOOLEAN, kept BOOLEAN"
     return text_function(kernel, schema)(F.col("text"))

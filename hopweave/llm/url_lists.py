@@ -17,7 +17,11 @@ ACTIONS = ("block", "allow", "remove")
 _PERIOD_HOURS = 14 * 24
 
 # An optional scheme and user, then the host (group 1), an optional port and the path (group 2).
-_URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*?)\s*(?:[?#]|$)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*"
+    r"([^?#]*?)\s*(?:[?#]|$)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -42,7 +46,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     # The last change of a period ends where the next period with a change begins.
     key = ["list_name", "pattern"]
     firsts = changes.groupBy(*key, "period").agg(F.min("valid_from").alias("valid_from"))
-    closers = firsts.withColumn("period", F.lag("period").over(Window.partitionBy(*key).orderBy("period")))
+    closers = firsts.withColumn(
+        "period", F.lag("period").over(Window.partitionBy(*key).orderBy("period"))
+    )
     timeline = changes.unionByName(closers.dropna(subset="period"), allowMissingColumns=True)
     following = F.lead("valid_from").over(Window.partitionBy(*key, "period").orderBy("valid_from"))
     action = F.element_at(F.lit(list(ACTIONS)), F.col("precedence")).alias("action")
@@ -51,11 +57,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Add ``blocked``, and the deciding interval's columns, to rows with ``url`` and ``fetched_at``.
+    """Add ``blocked`` and the deciding interval to rows with ``url`` and ``fetched_at``.
 
     Of the :func:`validity_intervals` that hold at the fetch time and cover the URL, the one with
-    the longest host decides, then the longest path, then ``block`` before ``allow``, then the list's
-    name. Hosts ignore case, and schemes, users, ports, queries and fragments are ignored.
+    the longest host decides, then the longest path, then ``block`` before ``allow``, then the
+    list's name. A host's case, the scheme, user, port, query and fragment are ignored.
 
     A capture that nothing covers, or that has no host or no time, is not blocked and has nulls for
     the interval. Repeated captures all stay. Columns named like the added ones are replaced.
@@ -76,7 +82,10 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         visits.withColumn("n", F.expr(f"explode(sequence(1, least(size(labels), {n_labels:d})))"))
         .withColumn("m", F.expr(f"explode(sequence(0, least(size(segments), {depth:d})))"))
         .withColumn("period", F.explode(F.array(F.lit(None), _period("at"))))
-        .withColumn("pattern", F.expr("concat_ws('/', array_join(slice(labels, -n, n), '.'), slice(segments, 1, m))"))
+        .withColumn(
+            "pattern",
+            F.expr("concat_ws('/', array_join(slice(labels, -n, n), '.'), slice(segments, 1, m))"),
+        )
         .select("visit", "at", _slot())
     )
     active = lookup_join(probes, rules.df, "slot", table_rows=rules.rows).where(
@@ -84,7 +93,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     columns = ["list_name", "pattern", "action", "valid_from", "valid_to"]
     order = map(F.expr, ["-n_labels", "-n_segments", "action != 'block'"])
-    verdicts = snapshot(active.groupBy("visit").agg(F.min(F.struct(*order, *columns)).alias("rule")))
+    verdicts = snapshot(
+        active.groupBy("visit").agg(F.min(F.struct(*order, *columns)).alias("rule"))
+    )
 
     judged = lookup_join(boxed(captures, visit=visit), verdicts.df, "visit", "left", verdicts.rows)
     row = F.col("row").withField("blocked", F.col("rule.action").eqNullSafe("block"))

@@ -120,8 +120,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The responses and revisits of an archive. Each file is streamed by one task.
 
-    A revisit has a null ``payload`` and ``payload_bytes``. A record that does not match its digests,
-    or a file that does not match the list, fails the job.
+    A revisit has a null ``payload`` and ``payload_bytes``. A record that does not match its
+    digests, or a file that does not match the list, fails the job.
     """
     listed, folder = list_files(spark, path), files.qualified(spark, path)
     schema = _RECORD_SCHEMA + (", payload BINARY" if payloads else "")
@@ -142,7 +142,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     stored = snapshot(records.drop("payload", "url", "date"))
     responses = stored.df.where("record_type = 'response'")
-    targets = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes")
+    targets = responses.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes"
+    )
     revisits = stored.df.where("record_type = 'revisit'").drop("payload_bytes")
     resolved = lookup_join(revisits, targets, "refers_to_record", "left", stored.rows)
     return union_all(responses, resolved).select(
@@ -167,7 +169,9 @@ def _records(pages: DataFrame, fetched_at: Column | None) -> DataFrame:
 def _with_originals(catalog: Snapshot, min_bytes: int) -> Snapshot:
     """Each page with the ``original`` that it revisits, if any, and the bytes it will take."""
     groups = catalog.df.where(F.col("n_bytes") >= min_bytes).groupBy("digest")
-    latest = groups.agg(F.expr("max(struct(page_id, url, date)) AS latest"), F.expr("count(*) AS n"))
+    latest = groups.agg(
+        F.expr("max(struct(page_id, url, date)) AS latest"), F.expr("count(*) AS n")
+    )
     with snapshot(latest.where("n > 1")) as repeated:
         plan = lookup_join(catalog.df, repeated.df, "digest", "left", repeated.rows).selectExpr(
             "page_id",
@@ -183,13 +187,18 @@ def _shard_starts(plan: Snapshot, shards: int | None) -> list[int]:
     size = plan.metrics["size"]
     share = size // (shards or math.isqrt(size >> 20) + 1) + 1
     sizes = plan.df.groupBy("page_id").agg(F.sum("size").alias("size"))
-    with snapshot(sizes.repartitionByRange("page_id").withColumn("block", F.spark_partition_id())) as ranged:
+    in_blocks = sizes.repartitionByRange("page_id").withColumn("block", F.spark_partition_id())
+    with snapshot(in_blocks) as ranged:
         # One row for each task of the range sort.
         blocks = ranged.df.groupBy("block").agg(F.sum("size").alias("own"))
-        before = blocks.select("block", (F.sum("own").over(Window.orderBy("block")) - F.col("own")).alias("before"))
+        before = blocks.select(
+            "block", (F.sum("own").over(Window.orderBy("block")) - F.col("own")).alias("before")
+        )
         within = F.sum("size").over(Window.partitionBy("block").orderBy("page_id"))
         running = ranged.df.join(before, "block").withColumn("end", F.col("before") + within)
-        starts = running.where(f"page_id IS NOT NULL AND end DIV {share} > (end - size) DIV {share}")
+        starts = running.where(
+            f"page_id IS NOT NULL AND end DIV {share} > (end - size) DIV {share}"
+        )
         return sorted(row.page_id for row in starts.select("page_id").collect())
 
 
@@ -224,7 +233,9 @@ def _write_shard(
         name = f"part-{shard:06d}-{number:06d}.warc.gz"
         temporary = f"{root}/_{name}.{uuid.uuid4().hex}.open"
         opening = info_member(name, page, level)
-        entry = {"file": name, "n_records": 0, "n_bytes": len(opening), "first_page_id": page["page_id"]}
+        entry = {
+            "file": name, "n_records": 0, "n_bytes": len(opening), "first_page_id": page["page_id"]
+        }
         checksum = hashlib.sha256(opening)
         with file_system.open_output_stream(temporary, None, SLICE_BYTES) as out:
             out.write(opening)
@@ -251,7 +262,9 @@ def _read_file(folder: str, entry: Record) -> Iterator[list[Record]]:
                 yield records
                 records, held = [], 0
     if n_records != entry["n_records"]:
-        raise DamagedArchiveError(f"{entry['file']} has {n_records} of {entry['n_records']} records")
+        raise DamagedArchiveError(
+            f"{entry['file']} has {n_records} of {entry['n_records']} records"
+        )
     yield records
 
 

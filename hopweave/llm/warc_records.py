@@ -25,11 +25,11 @@ class DamagedArchiveError(ValueError):
 
 
 def capture_member(page: Record, copy: int, level: int) -> bytes:
-    """A response for a page, or a revisit if it has an ``original``. ``copy`` numbers equal rows."""
+    """A page's response, or a revisit if it has an ``original``. ``copy`` numbers equal rows."""
     original = page["original"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], page["date"], page["digest"], copy),
+        "WARC-Record-ID": _capture_id(page, page["digest"], copy),
         "WARC-Date": page["date"],
         "WARC-Target-URI": _target(page),
         PAGE_FIELD: page["page_id"],
@@ -39,7 +39,7 @@ def capture_member(page: Record, copy: int, level: int) -> bytes:
     if original:
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(*original.values(), page["digest"], 0),
+            "WARC-Refers-To": _capture_id(original, page["digest"], 0),
             "WARC-Refers-To-Target-URI": _target(original),
             "WARC-Refers-To-Date": original["date"],
         }
@@ -101,11 +101,16 @@ def _capture(fields: dict[str, str], block: bytes) -> Record:
 
 
 def _member(fields: Record, block: bytes, level: int) -> bytes:
-    fields |= {"WARC-Block-Digest": _labelled(hashlib.sha1(block).digest()), "Content-Length": len(block)}
+    fields["WARC-Block-Digest"] = _labelled(hashlib.sha1(block).digest())
+    fields["Content-Length"] = len(block)
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", level, mtime=0)
 
 
+def _capture_id(page: Record, digest: bytes, copy: int) -> str:
+    return _record_id(page["page_id"], page["url"], page["date"], digest, copy)
+
+
 def _record_id(*identity: object) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, ascii(identity)).urn}>"
 
