@@ -1,7 +1,6 @@
 """Hopweave: batch, incremental and streaming analytics for records, graphs and sparse matrices.
 
-The core operators are exported here. They take and return DataFrames, and never create a session
-or change its settings.
+The core operators are exported here. They take and return DataFrames, and never create a session.
 """
 
 from hopweave.graph.degrees import degree_distribution, degree_histogram, out_degrees
