@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns of ``documents``.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from hopweave.llm.repeats import strip_repeats
 from hopweave.llm.toxicity import drop_toxic
 from hopweave.llm.vocabularies import vocabulary_path
 from hopweave.plans.snapshots import Snapshot, isolated_snapshot
+from hopweave.plans.stages import save_stage
+from hopweave.sources.publishing import refuse_existing
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with kept as before:
             kept = isolated_snapshot(lambda: stage(spark, before.df, sf_dir))
     return kept.df
+
+
+def main() -> None:
+    """Run the pipeline and publish its token ids as a Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    spark = SparkSession.builder.getOrCreate()
+    refuse_existing(spark, args.output, replace=False)
+    save_stage(run(spark, args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
