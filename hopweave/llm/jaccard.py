@@ -45,7 +45,9 @@ class JaccardJoin:
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, orders: int = 3) -> JaccardJoin:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, percent: int = 80, orders: int = 3
+) -> JaccardJoin:
     """Group the documents that are linked by a Jaccard similarity of at least ``percent``.
 
     A document's set holds its distinct runs of ``width`` words, with A-Z lower-cased; a shorter
@@ -168,7 +170,7 @@ def _link_buckets(sets: Snapshot, percent: int) -> tuple[DataFrame, Snapshot]:
         order = ["size", F.expr("n - reach"), "id"]
         with buckets, snapshot(top_per_group(buckets.df, ["token"], order, n_pivots)) as pivots:
             with snapshot(_pairs_with_pivots(buckets.df, pivots)) as candidates:
-                found = snapshot(_verified(candidates.df, sets, percent))
+                found = snapshot(_verified(candidates, sets, percent))
             if found.rows:
                 links = links.union(found.df)
                 components = components.advance(connected_components(links.select("src", "dst")))
@@ -191,7 +193,9 @@ def _open_buckets(postings: DataFrame, components: Snapshot) -> Snapshot:
     )
     with snapshot(extents.where("mixed AND least_n IS NOT NULL")) as mixed:
         inside = lookup_join(labelled, mixed.df, "token", table_rows=mixed.rows, keys_like=postings)
-        return snapshot(inside.where("reach >= least_n AND n <= most_reach").select(labelled.columns))
+        return snapshot(
+            inside.where("reach >= least_n AND n <= most_reach").select(labelled.columns)
+        )
 
 
 def _pairs_with_pivots(buckets: DataFrame, pivots: Snapshot) -> DataFrame:
@@ -203,7 +207,7 @@ def _pairs_with_pivots(buckets: DataFrame, pivots: Snapshot) -> DataFrame:
     return ends.distinct().toDF("src", "dst")
 
 
-def _verified(candidates: DataFrame, sets: Snapshot, percent: int) -> DataFrame:
+def _verified(candidates: Snapshot, sets: Snapshot, percent: int) -> DataFrame:
     """The candidates whose prefixes meet under every other order, and whose sets are similar."""
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
@@ -212,7 +216,7 @@ def _verified(candidates: DataFrame, sets: Snapshot, percent: int) -> DataFrame:
             pairs = lookup_join(pairs, table, end, "inner", sets.metrics["tokens"], candidates)
         return pairs
 
-    survivors = with_both(candidates, "prefixes").where(
+    survivors = with_both(candidates.df, "prefixes").where(
         "array_min(zip_with(of_src.prefixes, of_dst.prefixes, (a, b) -> arrays_overlap(a, b)))"
     )
     overlaps = with_both(survivors.select("src", "dst"), "n", "shared").selectExpr(

@@ -1,7 +1,7 @@
 """Substring deduplication by hashing lines or paragraphs.
 
-Texts are cut into units, which are normalised and hashed. Digests are grouped over the whole
-corpus, the earliest ranked occurrence of each stays, and the others are cut out of their texts.
+Texts are cut into units, which are normalised and hashed to 64 bits. Digests are grouped over the
+whole corpus, the earliest ranked occurrence of each stays, and the others are cut from their texts.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import total
 from hopweave.llm.corpus import boxed
 from hopweave.llm.texts import Columns, Words, keyed_by_row, list_array, text_function
 from hopweave.operators.skew import lookup_join
-from hopweave.plans.snapshots import Snapshot, snapshot
+from hopweave.plans.snapshots import snapshot
 
 _CUT_SCHEMA = "text STRING, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 
@@ -52,7 +51,9 @@ class Units:
             raise ValueError(f"units are lines or paragraphs, not {self.kind!r}")
 
 
-def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
+) -> DataFrame:
     """``(doc_id, text, removed)`` for each row: what is left, and what went.
 
     ``removed`` lists ``(start, stop)`` ranges of code points in the original text, from 0. Earlier
@@ -65,20 +66,19 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
 
 
 def strip_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """``docs`` with the texts of :func:`remove_repeats`, less the rows that lost all their words."""
+    """``docs`` with the texts of :func:`remove_repeats`, less the rows that lost every word."""
     cut = _cut_texts(docs, units, rank).where("size(cut.removed) = 0 OR cut.text != ''")
-    return cut.select(F.col("row").withField("text", F.col("cut.text")).alias("row")).select("row.*")
+    return cut.withColumn("row", F.col("row").withField("text", F.col("cut.text"))).select("row.*")
 
 
 def _cut_texts(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
-    lost = _lost_digests(docs, units, rank)
     rows = boxed(docs, doc_id=F.col("doc_id"))
-    rows = lookup_join(rows, lost.df, "doc_id", "left", lost.metrics["digests"])
+    rows = lookup_join(rows, _lost_digests(docs, units, rank), "doc_id", "left")
     cut = text_function(lambda texts, digests: _cut(texts, digests, units), _CUT_SCHEMA)
     return rows.withColumn("cut", cut("row.text", "digests"))
 
 
-def _lost_digests(docs: DataFrame, units: Units, rank: Column | None) -> Snapshot:
+def _lost_digests(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     """``(doc_id, digests)``: the units of each document that an earlier document has too."""
 
     def distinct_digests(texts: pa.Array) -> Columns:
@@ -93,13 +93,14 @@ def _lost_digests(docs: DataFrame, units: Units, rank: Column | None) -> Snapsho
     hashed = docs.where("doc_id IS NOT NULL").select("doc_id", *ranks, digests.alias("digests"))
     with snapshot(hashed) as stored:
         occurrences = stored.df.withColumn("digest", F.explode("digests")).drop("digests")
-        groups = occurrences.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        groups = occurrences.groupBy("digest").agg(
+            F.min(place).alias("first"), F.count("*").alias("n")
+        )
         keeper = F.col("first") if rank is None else F.col("first.doc_id")
         with snapshot(groups.where("n > 1").select("digest", keeper.alias("keeper"))) as repeated:
-            later = lookup_join(occurrences, repeated.df, "digest", table_rows=repeated.rows)
+            later = lookup_join(occurrences, repeated.df, "digest")
             by_document = later.where("doc_id != keeper").groupBy("doc_id")
-            lost = by_document.agg(F.collect_set("digest").alias("digests"))
-            return snapshot(lost, digests=total(F.size("digests")))
+            return snapshot(by_document.agg(F.collect_set("digest").alias("digests"))).df
 
 
 class _FoundUnits:
@@ -155,7 +156,9 @@ def _cut(texts: pa.Array, lost: pa.Array, units: Units) -> Columns:
     is_whole = stop - first == words.counts[rows]
     takes_next_gap = found.breaks[stop] <= found.breaks[first]
     next_start = np.append(words.start, 0)[stop]
-    lo = np.select([is_whole, takes_next_gap], [text_start, words.start[first]], words.stop[first - 1])
+    lo = np.select(
+        [is_whole, takes_next_gap], [text_start, words.start[first]], words.stop[first - 1]
+    )
     hi = np.select([is_whole, takes_next_gap], [text_stop, next_start], words.stop[stop - 1])
 
     continuations = np.flatnonzero(words.data >> 6 == 0b10)

@@ -7,9 +7,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hopweave.llm.texts import Columns, Words, keyed_by_row, list_array, map_texts, mix
+from hopweave.llm.texts import (
+    Columns,
+    Words,
+    keyed_by_row,
+    list_array,
+    map_texts,
+    mix,
+    release_memory,
+)
 from hopweave.plans.sizing import task_count
 
 
@@ -19,7 +26,11 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     def kernel(batch: pa.RecordBatch) -> Columns:
         hashes, rows = _distinct_shingles(batch["text"], width)
         sizes = np.bincount(rows, minlength=len(batch))
-        return {"doc_id": batch["doc_id"], "n": sizes, "shingles": list_array(hashes.view(np.int64), sizes)}
+        return {
+            "doc_id": batch["doc_id"],
+            "n": sizes,
+            "shingles": list_array(hashes.view(np.int64), sizes),
+        }
 
     return map_texts(docs, kernel, "doc_id BIGINT, n BIGINT, shingles ARRAY<BIGINT>")
 
@@ -48,44 +59,53 @@ def unshared_counts(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
     one for each slice of rows and each range of hashes that fits a task. A slice sends a shingle
     once however many of its rows have it, so a common shingle makes no range large. Within a range,
     32 bits tell shingles apart. The rare collision only lowers a count, which loses no link.
+    The counts travel back the same way, in one array for each range of documents.
     """
     n_ranges = task_count(docs.sparkSession, n_shingles)
 
     def deal(batch: pa.RecordBatch) -> Columns:
         hashes, rows = _distinct_shingles(batch["text"], width)
-        is_shared = pd.Index(hashes).duplicated(keep=False)
-        single, shared = hashes[~is_shared], pd.unique(hashes[is_shared])
-        owners = batch["doc_id"].to_numpy()[rows[~is_shared]]
-        ranges = np.sort(pd.unique(range_of(hashes)))
-        return {
-            "hash_range": ranges,
-            "singles": by_range(single.astype(np.int32), single, ranges),
-            "owners": by_range(owners, single, ranges),
-            "shared": by_range(shared.astype(np.int32), shared, ranges),
-        }
+        codes, distinct = pd.factorize(hashes)
+        owners = np.zeros(len(distinct), np.int64)
+        owners[codes] = batch["doc_id"].to_numpy()[rows]
+        is_single = np.bincount(codes) == 1
+        return _by_range(
+            distinct, n_ranges, key=distinct.astype(np.int32), id=owners, single=is_single
+        )
 
-    def range_of(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) % np.uint64(n_ranges)).astype(np.min_scalar_type(n_ranges))
+    def count(arrays: pa.Table) -> pa.Table:
+        keys, owners, is_single = _flattened(arrays, "key", "id", "single")
+        is_unshared = is_single & ~pd.Index(keys).duplicated(keep=False)
+        ids, counts = np.unique(owners[is_unshared], return_counts=True)
+        release_memory()
+        return pa.table(_by_range(mix(ids.view(np.uint64)), n_ranges, id=ids, n=counts))
+
+    def add_up(arrays: pa.Table) -> pa.Table:
+        partial = pa.table(_flattened(arrays, "id", "n"), ["id", "n"])
+        return partial.group_by("id", use_threads=False).aggregate([("n", "sum")])
+
+    return (
+        map_texts(docs, deal, "range INT, key ARRAY<INT>, id ARRAY<BIGINT>, single ARRAY<BOOLEAN>")
+        .groupBy("range")
+        .applyInArrow(count, "range INT, id ARRAY<BIGINT>, n ARRAY<BIGINT>")
+        .groupBy("range")
+        .applyInArrow(add_up, "id BIGINT, n_sum BIGINT")
+        .toDF("doc_id", "n_unshared")
+    )
 
-    def by_range(values: np.ndarray, hashes: np.ndarray, ranges: np.ndarray) -> pa.ListArray:
-        target = range_of(hashes)
-        order = np.argsort(target, kind="stable")
-        ends = np.searchsorted(target[order], ranges, side="right")
-        return list_array(values[order], np.diff(ends, prepend=0))
 
-    def count(arrays: pa.Table) -> pa.Table:
-        singles, owners, shared = (
-            pc.list_flatten(arrays[name]).to_numpy() for name in ("singles", "owners", "shared")
-        )
-        is_shared = pd.Index(np.concatenate([singles, shared])).duplicated(keep=False)
-        ids, counts = np.unique(owners[~is_shared[: len(singles)]], return_counts=True)
-        return pa.table({"doc_id": ids, "n": counts})
+def _by_range(hashes: np.ndarray, n_ranges: int, **columns: np.ndarray) -> Columns:
+    """One row for each ``range`` that ``hashes`` fall into, with its part of every column."""
+    ranges = ((hashes >> np.uint64(32)) % np.uint64(n_ranges)).astype(np.min_scalar_type(n_ranges))
+    order = np.argsort(ranges, kind="stable")
+    firsts = np.flatnonzero(np.diff(ranges[order].astype(np.int64), prepend=-1))
+    sizes = np.diff(firsts, append=len(order))
+    lists = {name: list_array(values[order], sizes) for name, values in columns.items()}
+    return {"range": ranges[order[firsts]].astype(np.int32), **lists}
 
-    dealt = map_texts(
-        docs, deal, "hash_range INT, singles ARRAY<INT>, owners ARRAY<BIGINT>, shared ARRAY<INT>"
-    )
-    partial = dealt.groupBy("hash_range").applyInArrow(count, "doc_id BIGINT, n BIGINT")
-    return partial.groupBy("doc_id").agg(F.sum("n").alias("n_unshared"))
+
+def _flattened(arrays: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(arrays[name]).to_numpy() for name in names]
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

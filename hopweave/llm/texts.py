@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A kernel sees about this much text at a time, which bounds its memory. Texts are never split.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 Columns = dict[str, Any]
 Bits = TypeVar("Bits", int, np.ndarray)
@@ -37,6 +37,7 @@ def map_texts(
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"])):
                 yield pa.RecordBatch.from_pydict(kernel(batch[part]), arrow_schema)
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -51,12 +52,19 @@ def text_function(kernel: Callable[..., Columns], schema: str) -> Callable[...,
             pa.RecordBatch.from_pydict(kernel(*(column[part] for column in columns)), arrow_schema)
             for part in slices(pc.binary_length(columns[0]))
         ]
+        release_memory()
         return pa.concat_batches(results).to_struct_array()
 
     # Marked so that the optimiser never copies the call into a filter and evaluates it twice.
     return F.arrow_udf(run, struct).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Give freed memory back. Workers outlive their tasks, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(sizes: pa.Array) -> list[slice]:
     """Consecutive ranges of rows whose ``sizes`` add up to about ``SLICE_BYTES`` each."""
     filled = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES

@@ -9,7 +9,6 @@ logit pairing; Garg et al., 2019).
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,7 +62,9 @@ class ToxicityModel:
         return text_function(kernel, "score DOUBLE")(text).score
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """``(doc_id, score, predicted)`` for each row; ``predicted`` is 1 from the threshold up."""
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -96,11 +97,12 @@ def fit_toxicity(
         vocabulary, odds = _telling_features(sample, max_features)
         patterns = _count_patterns(sample.df, vocabulary)
         swaps = _count_swaps(counterfactuals(sample.df, identity_groups), vocabulary, max_rows)
+    lost, won = (SparseRows.of(swaps[name], len(vocabulary)) for name in ("lost", "won"))
     weights, bias = fit_logistic(
         SparseRows.of(patterns["present"], len(vocabulary)),
         patterns["label"].to_numpy(),
         patterns["n"].to_numpy(),
-        SparseRows.of(swaps["lost"], len(vocabulary)) - SparseRows.of(swaps["won"], len(vocabulary)),
+        lost - won,
         pairing * swaps["n"].to_numpy(),
         # A steep prior, so that weak features cannot add up to a verdict in a long text.
         scales=odds**4 / 32,
@@ -111,21 +113,18 @@ def fit_toxicity(
 
 def counterfactuals(docs: DataFrame, identity_groups: Sequence[Sequence[str]]) -> DataFrame:
     """``(text, swapped)``: each sentence that names a group, with every other name in its place."""
-    others = {term: set(group) - {term} for group in identity_groups for term in group}
-    mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, others)) or '(?!)'})\b")
-
-    def kernel(batch: pa.RecordBatch) -> Columns:
-        pairs = [
-            (sentence, re.sub(rf"\b{re.escape(term)}\b", other, sentence))
-            for sentence in batch["text"].to_pylist()
-            for term in set(mention.findall(sentence))
-            for other in others[term]
-        ]
-        return {"text": [pair[0] for pair in pairs], "swapped": [pair[1] for pair in pairs]}
-
-    sentences = docs.select(F.explode(F.split(F.lower("text"), r"[.!?]\s+|\n")).alias("text"))
-    naming = sentences.where(F.col("text").rlike(mention.pattern))
-    return map_texts(naming, kernel, "text STRING, swapped STRING")
+    terms = "|".join(rf"\Q{term}\E" for group in identity_groups for term in group) or "(?!)"
+    groups = F.lit(list(map(list, identity_groups))).cast("array<array<string>>")
+    named = F.array_distinct(F.regexp_extract_all("text", F.lit(rf"\b({terms})\b")))
+    whole_term = F.concat(F.lit(r"\b\Q"), "term", F.lit(r"\E\b"))
+    return (
+        docs.select(F.explode(F.split(F.lower("text"), r"[.!?]\s+|\n")).alias("text"))
+        .withColumn("term", F.explode(named))
+        .withColumn("group", F.explode(groups))
+        .where("array_contains(group, term)")
+        .withColumn("other", F.expr("explode(array_remove(group, term))"))
+        .select("text", F.regexp_replace("text", whole_term, F.col("other")).alias("swapped"))
+    )
 
 
 def _telling_features(sample: Snapshot, limit: int) -> tuple[list[str], np.ndarray]:
@@ -143,7 +142,8 @@ def _telling_features(sample: Snapshot, limit: int) -> tuple[list[str], np.ndarr
     partial = map_texts(sample.df, kernel, "feature STRING, toxic DOUBLE, n BIGINT")
     counts = partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     n, toxic, clean = F.col("n"), F.col("toxic"), F.expr("n - toxic")
-    gain = toxic * F.log(toxic / (n * rate)) + F.nvl(clean * F.log(clean / (n * (1 - rate))), F.lit(0))
+    from_clean = F.nvl(clean * F.log(clean / (n * (1 - rate))), F.lit(0))
+    gain = toxic * F.log(toxic / (n * rate)) + from_clean
     odds = F.log((toxic + rate) / (clean + 1 - rate) * (1 - rate) / rate)
     telling = counts.where((toxic > n * rate) & (gain > math.log(sample.rows + 2)))
     best = telling.orderBy(gain.desc(), "feature").limit(limit).select("feature", odds).collect()
@@ -161,7 +161,9 @@ def _count_swaps(pairs: DataFrame, vocabulary: list[str], limit: int) -> pa.Tabl
     changes = pairs.select(
         _feature_ids("text", vocabulary).alias("before"),
         _feature_ids("swapped", vocabulary).alias("after"),
-    ).select(F.array_except(before, after).alias("lost"), F.array_except(after, before).alias("won"))
+    ).select(
+        F.array_except(before, after).alias("lost"), F.array_except(after, before).alias("won")
+    )
     counted = changes.groupBy("lost", "won").agg(F.count("*").alias("n"))
     return counted.orderBy(F.desc("n"), "lost", "won").limit(limit).toArrow()
 
@@ -169,7 +171,9 @@ def _count_swaps(pairs: DataFrame, vocabulary: list[str], limit: int) -> pa.Tabl
 def _feature_ids(text: str, vocabulary: list[str]) -> Column:
     def kernel(texts: pa.Array) -> Columns:
         rows, features, _ = _present_features(texts, vocabulary)
-        return {"ids": list_array(features.astype(np.int32), np.bincount(rows, minlength=len(texts)))}
+        return {
+            "ids": list_array(features.astype(np.int32), np.bincount(rows, minlength=len(texts)))
+        }
 
     return F.sort_array(text_function(kernel, "ids ARRAY<INT>")(text).ids)
 
@@ -195,7 +199,9 @@ def _present_features(
     names = found.unique() if vocabulary is None else pa.array(vocabulary, pa.string())
     ids = pc.index_in(found, names).fill_null(-1).to_numpy()
     ids, owners = ids[ids >= 0], owners[ids >= 0]
-    of_token = list_array(ids[np.argsort(owners)], np.bincount(owners, minlength=len(codes.dictionary)))
+    of_token = list_array(
+        ids[np.argsort(owners)], np.bincount(owners, minlength=len(codes.dictionary))
+    )
     occurrences = of_token.take(codes.indices)
     rows = pc.list_parent_indices(tokens).take(pc.list_parent_indices(occurrences)).to_numpy()
     pairs = pd.unique(rows * (len(names) + 1) + pc.list_flatten(occurrences).to_numpy())

@@ -82,7 +82,7 @@ def write_warc(
         _with_originals(catalog, revisit_min_bytes) as plan,
     ):
         revisits = plan.df.where("original IS NOT NULL").select("page_id", "digest", "original")
-        shard = _shard_number(_shard_starts(plan, shards))
+        starts = _shard_starts(plan, shards)
         same_page = Window.partitionBy("shard", "page_id", "digest")
         in_order = same_page.orderBy("url", "date").rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing
@@ -90,8 +90,8 @@ def write_warc(
         # Notes on revisits travel with the payloads and meet them in the one sort.
         ordered = (
             union_all(records, revisits)
-            .withColumn("shard", shard)
-            .repartition("shard")
+            .withColumn("shard", _shard_number(starts))
+            .repartitionById(len(starts) + 1, "shard")
             .withColumn("original", F.max("original").over(in_order))
             .where("payload IS NOT NULL")
             .sortWithinPartitions("shard", *_ORDER)

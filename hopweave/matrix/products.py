@@ -117,14 +117,16 @@ def similar_columns(matrix: DataFrame, k: int = 5) -> DataFrame:
 
     Cosines that agree to nine decimals count as tied, and ties go to the least index.
     """
-    lengths = snapshot(cells(matrix).groupBy("j").agg(F.expr("sqrt(sum(v * v)) AS length")))
-    products = pairs = snapshot(gram_matrix(matrix).where("a < b AND v > 0").drop("n_rows")).df
-    for side in "ab":
-        table = lengths.df.toDF(side, f"length_{side}")
-        pairs = lookup_join(pairs, table, side, table_rows=lengths.rows, keys_like=products)
-    candidates = pairs.select(
+    [clean] = _stored_cells(matrix)
+    lengths = snapshot(clean.groupBy("j").agg(F.expr("sqrt(sum(v * v)) AS length")))
+    sized = snapshot(lookup_join(clean, lengths.df, "j", table_rows=lengths.rows)).df
+    sides = [sized.selectExpr("i", f"j AS {s}", f"v AS v_{s}", f"length AS of_{s}") for s in "ab"]
+    pairs = fan_out_join(*sides, "i").where("a < b").groupBy("a", "b").agg(
+        F.expr("sum(v_a * v_b) AS v"), F.expr("max(of_a * of_b) AS lengths")
+    )
+    candidates = pairs.where("v > 0").select(
         each_of({"j": "a", "other_j": "b"}, {"j": "b", "other_j": "a"}),
-        F.expr("v / (length_a * length_b) AS cosine"),
+        F.expr("v / lengths AS cosine"),
     )
     nearest = top_per_group(candidates, ["j"], [F.round("cosine", 9).desc(), "other_j"], k)
     return nearest.select("j", "place", "other_j", "cosine")

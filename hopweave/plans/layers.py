@@ -25,6 +25,7 @@ class LayeredTable:
     def __init__(self, start: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         self._values = [name for name in start.columns if name not in keys]
+        self._typed = [f"CAST({name} AS {kind})" for name, kind in start.dtypes]
         self._base: Snapshot | None = None
         self._layers: list[Snapshot] = []
         self._steps = 0
@@ -33,8 +34,7 @@ class LayeredTable:
     def put(self, changed: DataFrame) -> None:
         """Insert or replace rows. They are the table's ``latest`` until the next call."""
         self._steps += 1
-        columns = [*self._keys, *self._values]
-        layer = snapshot(changed.selectExpr(*columns, f"{self._steps} AS _step"))
+        layer = snapshot(changed.selectExpr(*self._typed, f"{self._steps} AS _step"))
         self._tidy()
         self._layers.append(layer)
         self.latest = Snapshot(layer.df.drop("_step"), layer.rows)
