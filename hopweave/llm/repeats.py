@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.llm.corpus import boxed
+from hopweave.llm.corpus import boxed, ids_and_texts
 from hopweave.llm.texts import Columns, Words, keyed_by_row, list_array, text_function
 from hopweave.operators.skew import lookup_join
 from hopweave.plans.snapshots import snapshot
@@ -35,8 +35,9 @@ class Units:
 
     A paragraph that was pasted into the middle of a line has no line breaks to delimit it. So runs
     of about four fifths of ``passage_words`` are units too, at places that depend only on the words
-    (winnowing; Schleimer et al., 2003). Every repeated passage of ``passage_words`` is then cut,
-    except for less than a quarter of that many words at either end. None turns this off.
+    (winnowing; Schleimer et al., 2003). They find every repeated passage of ``passage_words``. The
+    cut then extends word by word, as far as the earliest text with the outermost run agrees.
+    None turns this off.
 
     Adjacent repeated units form a stretch, which goes only if it has ``min_words``. That spares
     headings and stock phrases; 1 removes every repeated unit.
@@ -50,6 +51,16 @@ class Units:
         if self.kind not in ("line", "paragraph"):
             raise ValueError(f"units are lines or paragraphs, not {self.kind!r}")
 
+    @property
+    def margin(self) -> int:
+        """The most words that lie between an end of a passage and its outermost run."""
+        return max(0, (self.passage_words or 0) // 4 - 1)
+
+    @property
+    def run_words(self) -> int:
+        """The length of a run, or zero without passages."""
+        return (self.passage_words or 0) - self.margin
+
 
 def remove_repeats(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None
@@ -72,35 +83,79 @@ def strip_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None =
 
 
 def _cut_texts(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
-    rows = boxed(docs, doc_id=F.col("doc_id"))
-    rows = lookup_join(rows, _lost_digests(docs, units, rank), "doc_id", "left")
+    lost = _lost_units(docs, units, rank)
+    lists = lost.select("doc_id", "digests")
+    if units.margin:
+        lists = lists.union(_lost_margins(docs, lost.selectExpr("doc_id", "inline(ends)"), units))
+    by_document = lists.groupBy("doc_id").agg(F.expr("flatten(collect_list(digests)) AS digests"))
+    rows = lookup_join(boxed(docs, doc_id=F.col("doc_id")), by_document, "doc_id", "left")
     cut = text_function(lambda texts, digests: _cut(texts, digests, units), _CUT_SCHEMA)
     return rows.withColumn("cut", cut("row.text", "digests"))
 
 
-def _lost_digests(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
-    """``(doc_id, digests)``: the units of each document that an earlier document has too."""
+def _lost_units(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
+    """``(doc_id, digests, ends)``: the units of each document that an earlier document has too.
+
+    ``ends`` lists the ``digest`` and the ``keeper`` of the first and last run of each lost passage.
+    """
 
     def distinct_digests(texts: pa.Array) -> Columns:
         found = _FoundUnits(texts, units)
-        is_new = ~found.is_echo
-        counts = np.bincount(found.row[is_new], minlength=len(texts))
-        return {"digests": list_array(found.digest[is_new].view(np.int64), counts)}
+        kinds = {"runs": found.is_run & ~found.is_echo, "others": ~found.is_run & ~found.is_echo}
+        digests = found.digest.view(np.int64)
+        return {name: found.by_text(digests[chosen], chosen) for name, chosen in kinds.items()}
 
-    digests = text_function(distinct_digests, "digests ARRAY<BIGINT>")("text").digests
+    digests = text_function(distinct_digests, "runs ARRAY<BIGINT>, others ARRAY<BIGINT>")("text")
     ranks = [] if rank is None else [F.struct(rank.isNull(), rank.alias("rank")).alias("rank")]
     place = F.col("doc_id") if rank is None else F.struct("rank", "doc_id")
-    hashed = docs.where("doc_id IS NOT NULL").select("doc_id", *ranks, digests.alias("digests"))
+    hashed = docs.where("doc_id IS NOT NULL").select("doc_id", *ranks, digests.alias("of"))
     with snapshot(hashed) as stored:
-        occurrences = stored.df.withColumn("digest", F.explode("digests")).drop("digests")
+        occurrences = (
+            stored.df.selectExpr("*", "posexplode(concat(of.runs, of.others)) AS (pos, digest)")
+            .withColumn("pos", F.expr("IF(pos < size(of.runs), pos, NULL)"))
+            .drop("of")
+        )
         groups = occurrences.groupBy("digest").agg(
             F.min(place).alias("first"), F.count("*").alias("n")
         )
         keeper = F.col("first") if rank is None else F.col("first.doc_id")
         with snapshot(groups.where("n > 1").select("digest", keeper.alias("keeper"))) as repeated:
-            later = lookup_join(occurrences, repeated.df, "digest")
-            by_document = later.where("doc_id != keeper").groupBy("doc_id")
-            return snapshot(by_document.agg(F.collect_set("digest").alias("digests"))).df
+            later = lookup_join(occurrences, repeated.df, "digest").where("doc_id != keeper")
+            run = F.when(F.isnotnull("pos"), F.struct("pos", "digest", "keeper"))
+            lost = later.groupBy("doc_id").agg(
+                F.collect_set(F.when(F.isnull("pos"), F.col("digest"))).alias("others"),
+                F.sort_array(F.collect_set(run)).alias("runs"),
+            )
+            is_end = "NOT get(runs, k + 1).pos - get(runs, k - 1).pos <=> 2"
+            ends = f"filter(runs, (run, k) -> {is_end}) AS ends"
+            return snapshot(lost.selectExpr("doc_id", "runs.digest || others AS digests", ends)).df
+
+
+def _lost_margins(docs: DataFrame, ends: DataFrame, units: Units) -> DataFrame:
+    """``(doc_id, digests)``: the runs around each end of a lost passage, as its keeper has them."""
+
+    def surroundings(texts: pa.Array, wanted: pa.Array) -> Columns:
+        found = _FoundUnits(texts, units)
+        chosen = found.key.isin(_keys_of(wanted)) & ~found.is_echo
+        starts = found.starts_around(chosen)
+        hashes = found.words.run_hashes(starts, starts + units.run_words).view(np.int64)
+        around = list_array(hashes.ravel(), np.full(len(starts), starts.shape[1]))
+        fields = {"digest": found.digest[chosen].view(np.int64), "digests": around}
+        return {"runs": found.by_text(pa.record_batch(fields).to_struct_array(), chosen)}
+
+    schema = "runs ARRAY<STRUCT<digest: BIGINT, digests: ARRAY<BIGINT>>>"
+    by_keeper = ends.groupBy(F.col("keeper").alias("doc_id"))
+    wanted = snapshot(by_keeper.agg(F.collect_set("digest").alias("wanted")))
+    ids = wanted.df.select("doc_id")
+    keepers = lookup_join(ids_and_texts(docs), ids, "doc_id", "left_semi", wanted.rows)
+    margins = (
+        keepers.join(wanted.df, "doc_id")
+        .select(text_function(surroundings, schema)("text", "wanted").alias("of"))
+        .selectExpr("inline(of.runs)")
+        .groupBy("digest")
+        .agg(F.min("digests").alias("digests"))
+    )
+    return lookup_join(ends, margins, "digest").select("doc_id", "digests")
 
 
 class _FoundUnits:
@@ -111,7 +166,8 @@ class _FoundUnits:
     """
 
     def __init__(self, texts: pa.Array, units: Units) -> None:
-        words = Words(pc.utf8_lower(texts))
+        self.units = units
+        self.words = words = Words(pc.utf8_lower(texts))
         n = len(words.row)
         feeds = np.searchsorted(words.start, np.flatnonzero(words.data == 0x0A))
         self.breaks = np.bincount(feeds, minlength=n + 1)
@@ -119,37 +175,62 @@ class _FoundUnits:
         bounds = np.flatnonzero(self.breaks >= (1 if units.kind == "line" else 2))
         found = [(bounds[:-1], bounds[1:])]
         if units.passage_words:
-            found.append(_winnowed(words, units.passage_words))
+            found.append(_winnowed(words, units))
         first, stop = (np.concatenate(parts) for parts in zip(*found))
         first, stop = np.divmod(np.unique(first * (n + 1) + stop), n + 1)
         self.first, self.stop, self.row = first, stop, words.row[first]
         self.digest = words.run_hashes(first, stop)
         self.key = pd.Index(keyed_by_row(self.digest, self.row))
         self.is_echo = self.key.duplicated()
-
-
-def _winnowed(words: Words, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+        self.is_run = stop - first == units.run_words
+
+    def by_text(self, values: np.ndarray | pa.Array, chosen: np.ndarray) -> pa.ListArray:
+        """The ``values`` of the chosen units as one list for each text."""
+        return list_array(values, self.words.per_text(self.row[chosen]))
+
+    def starts_around(self, chosen: np.ndarray) -> np.ndarray:
+        """For each chosen run, where the runs of its text begin that lie within the margin."""
+        rows, counts = self.row[chosen, None], self.words.counts
+        starts = self.first[chosen, None] + np.arange(-self.units.margin, self.units.margin + 1)
+        text_stop = np.cumsum(counts)[rows]
+        return starts.clip(text_stop - counts[rows], text_stop - self.units.run_words)
+
+    def repeats(self, lost_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges of the units, and of the runs around them, that are lost or echoes."""
+        is_lost = self.key.isin(lost_keys)
+        recurs = is_lost | self.key.duplicated(keep=False)
+        first = np.flatnonzero(np.bincount(self.starts_around(recurs & self.is_run).ravel()))
+        stop = first + self.units.run_words
+        keys = pd.Index(keyed_by_row(self.words.run_hashes(first, stop), self.words.row[first]))
+        own, nearby = is_lost | self.is_echo, keys.isin(lost_keys) | keys.duplicated()
+        return np.append(self.first[own], first[nearby]), np.append(self.stop[own], stop[nearby])
+
+
+def _winnowed(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
     """Of the runs that fit in each window of ``passage_words``, those with the least hash."""
-    choices = max(1, passage_words // 4)
-    width = passage_words - choices + 1
+    choices, width = units.margin + 1, units.run_words
     first = np.arange(max(0, len(words.row) - width + 1))
     hashes = words.run_hashes(first, first + width)
     n_windows = max(0, len(first) - choices + 1)
     shifted = [hashes[k : k + n_windows] for k in range(choices)]
     least = np.minimum.reduce(shifted)
-    is_in_text = words.row[:n_windows] == words.row[passage_words - 1 :]
+    is_in_text = words.row[:n_windows] == words.row[units.passage_words - 1 :]
     chosen = np.zeros(len(first), bool)
     for k, candidates in enumerate(shifted):
         chosen[k : k + n_windows] |= is_in_text & (candidates == least)
     return first[chosen], first[chosen] + width
 
 
+def _keys_of(digests: pa.Array) -> np.ndarray:
+    """The keys of one list of digests for each text."""
+    flat = pc.list_flatten(digests).to_numpy().view(np.uint64)
+    return keyed_by_row(flat, pc.list_parent_indices(digests).to_numpy())
+
+
 def _cut(texts: pa.Array, lost: pa.Array, units: Units) -> Columns:
     """Cut the stretches of repeated units, each with the weaker of the two gaps around it."""
     found, words = _FoundUnits(texts, units), Words(texts)
-    lost_digests = pc.list_flatten(lost).to_numpy().view(np.uint64)
-    lost_keys = keyed_by_row(lost_digests, pc.list_parent_indices(lost).to_numpy())
-    first, stop = _stretches(found, found.is_echo | found.key.isin(lost_keys), units.min_words)
+    first, stop = _stretches(*found.repeats(_keys_of(lost)), found.breaks, units.min_words)
 
     rows = words.row[first]
     text_start, text_stop = words.text_start[rows], words.text_start[rows + 1] - 1
@@ -170,14 +251,13 @@ def _cut(texts: pa.Array, lost: pa.Array, units: Units) -> Columns:
 
 
 def _stretches(
-    found: _FoundUnits, is_repeat: np.ndarray, min_words: int
+    first: np.ndarray, stop: np.ndarray, breaks: np.ndarray, min_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The longest runs ``first:stop`` of words of one text that repeated units cover."""
-    n = len(found.breaks)
-    opened = np.bincount(found.first[is_repeat], minlength=n)
-    covered = np.cumsum(opened - np.bincount(found.stop[is_repeat], minlength=n)) > 0
+    """The longest stretches of words of one text that the ranges ``first:stop`` cover."""
+    n = len(breaks)
+    covered = np.cumsum(np.bincount(first, minlength=n) - np.bincount(stop, minlength=n)) > 0
     follows_covered = np.append(False, covered[:-1])
-    at_text_edge = found.breaks == _TEXT_BREAK
+    at_text_edge = breaks == _TEXT_BREAK
     first = np.flatnonzero(covered & (at_text_edge | ~follows_covered))
     stop = np.flatnonzero(follows_covered & (at_text_edge | ~covered))
     is_long = stop - first >= min_words

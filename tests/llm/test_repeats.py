@@ -119,3 +119,15 @@ def test_the_sample_loses_its_long_repeats_and_none_of_its_vocabulary(spark, sam
         seen_words.update(after)
         assert seen_words.issuperset(before)
     assert not originals
+
+
+def test_pasted_passages_are_cut_to_the_word(cramped):
+    source = prose(1, 400)
+    passages = [source[7 * n : 8 * n + 50] for n in range(40)]
+    frames = [(prose(100 + n, n % 14), prose(200 + n, 1 + n % 13)) for n in range(40)]
+    pasted = [[*before, *passage, *after] for passage, (before, after) in zip(passages, frames)]
+    echoed = [*prose(2, 5), *prose(3, 55), *prose(4, 9)]
+    docs = text_table(cramped, [source, *pasted, [*echoed, *prose(3, 55), "end"]])
+    expected = [source, *(before + after for before, after in frames), [*echoed, "end"]]
+    left = remove_repeats(docs).select("doc_id", "text")
+    assert_rows(left, list(enumerate(map(" ".join, expected))))
