@@ -155,7 +155,8 @@ def _lost_margins(docs: DataFrame, ends: DataFrame, units: Units) -> DataFrame:
         .groupBy("digest")
         .agg(F.min("digests").alias("digests"))
     )
-    return lookup_join(ends, margins, "digest").select("doc_id", "digests")
+    # Stored, because Spark splits no skewed partition of a join that reads an aggregate directly.
+    return lookup_join(ends, snapshot(margins).df, "digest").select("doc_id", "digests")
 
 
 class _FoundUnits:
