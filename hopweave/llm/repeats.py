@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.llm.corpus import boxed, ids_and_texts
-from hopweave.llm.texts import Columns, Words, keyed_by_row, list_array, text_function
+from hopweave.llm.texts import (
+    Columns,
+    Words,
+    keyed_by_row,
+    limit_batches,
+    list_array,
+    text_function,
+)
 from hopweave.operators.skew import lookup_join
 from hopweave.plans.snapshots import snapshot
 
@@ -83,6 +90,7 @@ def strip_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None =
 
 
 def _cut_texts(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
+    limit_batches(docs.sparkSession)
     lost = _lost_units(docs, units, rank)
     lists = lost.select("doc_id", "digests")
     if units.margin:

@@ -10,7 +10,7 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 # A kernel sees about this much text at a time, which bounds its memory. Texts are never split.
 SLICE_BYTES = 1 << 19
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 Columns = dict[str, Any]
 Bits = TypeVar("Bits", int, np.ndarray)
 
@@ -27,6 +30,15 @@ _MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 _ALL_BITS = (1 << 64) - 1
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python a few slices at a time, unless the session sets its own limit.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:

@@ -5,7 +5,14 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hopweave.llm.texts import SLICE_BYTES, Words, slices
+from hopweave.llm.texts import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    SLICE_BYTES,
+    Words,
+    limit_batches,
+    slices,
+)
 from tests.llm.support import WORD
 
 texts_like = st.lists(
@@ -38,3 +45,22 @@ def test_slices_cover_all_rows_and_stay_near_their_size():
     parts = [sizes[part] for part in slices(pa.array(sizes))]
     assert np.array_equal(np.concatenate(parts), sizes)
     assert all(part[1:].sum() < SLICE_BYTES for part in parts)
+
+
+def test_limited_batches_are_small_and_hold_every_text_whole(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [sum(map(len, batch["text"].to_pylist()))]})
+
+    session = spark.newSession()
+    limit_batches(session)
+    texts = session.range(100, numPartitions=1).selectExpr("lpad(id, 100000, 'x') AS text")
+    sizes = [row.size for row in texts.mapInArrow(measure, "size BIGINT").collect()]
+    assert sum(sizes) == 100 * 100_000 and max(sizes) < BATCH_BYTES + 100_000
+
+
+def test_a_session_keeps_its_own_batch_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "32m")
+    limit_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "32m"
