@@ -20,6 +20,7 @@ from hopweave.graph.components import connected_components
 from hopweave.graph.edges import link_ends
 from hopweave.llm import shingles
 from hopweave.llm.corpus import boxed, ids_and_texts, without
+from hopweave.llm.texts import limit_batches
 from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import small_table
 from hopweave.operators.skew import lookup_join
@@ -60,6 +61,7 @@ def jaccard_join(
     """
     if not (width >= 1 and 0 < percent <= 100 and orders >= 2):
         raise ValueError("need width >= 1, 0 < percent <= 100 and orders >= 2")
+    limit_batches(docs.sparkSession)
     docs = ids_and_texts(docs).where("doc_id IS NOT NULL")
     members = _equal_sets(docs, width)
     with _ordered_sets(docs, members, width, percent, orders) as sets:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.columns import total
 from hopweave.llm.corpus import labelled_sample
 from hopweave.llm.logistic import SparseRows, fit_logistic, sigmoid
-from hopweave.llm.texts import Columns, list_array, map_texts, text_function
+from hopweave.llm.texts import Columns, limit_batches, list_array, map_texts, text_function
 from hopweave.plans.snapshots import Snapshot, snapshot
 
 THRESHOLD = 0.3
@@ -66,12 +66,14 @@ def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """``(doc_id, score, predicted)`` for each row; ``predicted`` is 1 from the threshold up."""
+    limit_batches(docs.sparkSession)
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold. This needs no shuffle."""
+    limit_batches(docs.sparkSession)
     return docs.where(model.score("text") < threshold)
 
 
@@ -92,6 +94,7 @@ def fit_toxicity(
     Equal texts with equal labels count once. Without labels, or without a feature that tells them
     apart, every text gets the same score: about the share of toxic labels, or zero.
     """
+    limit_batches(docs.sparkSession)
     examples = labelled_sample(docs, labels, "toxic", max_rows).select("label", "text").distinct()
     with snapshot(examples, toxic=total("label")) as sample:
         vocabulary, odds = _telling_features(sample, max_features)
