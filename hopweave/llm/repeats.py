@@ -47,12 +47,15 @@ class Units:
     None turns this off.
 
     Adjacent repeated units form a stretch, which goes only if it has ``min_words``. That spares
-    headings and stock phrases; 1 removes every repeated unit.
+    what texts share by chance; 1 removes every repeated unit. A unit of several words that at least
+    ``common_texts`` texts have is boilerplate, and its stretch goes however short it is.
+    None turns this off.
     """
 
     kind: Literal["line", "paragraph"] = "line"
     passage_words: int | None = 50
     min_words: int = 20
+    common_texts: int | None = 10
 
     def __post_init__(self) -> None:
         if self.kind not in ("line", "paragraph"):
@@ -92,18 +95,22 @@ def strip_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None =
 def _cut_texts(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     limit_batches(docs.sparkSession)
     lost = _lost_units(docs, units, rank)
-    lists = lost.select("doc_id", "digests")
+    lists = lost.select("doc_id", "digests", "common")
     if units.margin:
-        lists = lists.union(_lost_margins(docs, lost.selectExpr("doc_id", "inline(ends)"), units))
-    by_document = lists.groupBy("doc_id").agg(F.expr("flatten(collect_list(digests)) AS digests"))
+        margins = _lost_margins(docs, lost.selectExpr("doc_id", "inline(ends)"), units)
+        lists = lists.unionByName(margins, allowMissingColumns=True)
+    by_document = lists.groupBy("doc_id").agg(
+        *(F.flatten(F.collect_list(name)).alias(name) for name in ("digests", "common"))
+    )
     rows = lookup_join(boxed(docs, doc_id=F.col("doc_id")), by_document, "doc_id", "left")
-    cut = text_function(lambda texts, digests: _cut(texts, digests, units), _CUT_SCHEMA)
-    return rows.withColumn("cut", cut("row.text", "digests"))
+    cut = text_function(lambda texts, lost, common: _cut(texts, lost, common, units), _CUT_SCHEMA)
+    return rows.withColumn("cut", cut("row.text", "digests", "common"))
 
 
 def _lost_units(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
-    """``(doc_id, digests, ends)``: the units of each document that an earlier document has too.
+    """``(doc_id, digests, common, ends)``: the units of each document that an earlier one has too.
 
+    ``common`` lists its units that ``common_texts`` texts have, even where it is the earliest.
     ``ends`` lists the ``digest`` and the ``keeper`` of the first and last run of each lost passage.
     """
 
@@ -127,16 +134,21 @@ def _lost_units(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame
             F.min(place).alias("first"), F.count("*").alias("n")
         )
         keeper = F.col("first") if rank is None else F.col("first.doc_id")
-        with snapshot(groups.where("n > 1").select("digest", keeper.alias("keeper"))) as repeated:
-            later = lookup_join(occurrences, repeated.df, "digest").where("doc_id != keeper")
-            run = F.when(F.isnotnull("pos"), F.struct("pos", "digest", "keeper"))
-            lost = later.groupBy("doc_id").agg(
-                F.collect_set(F.when(F.isnull("pos"), F.col("digest"))).alias("others"),
+        is_common = F.lit(False) if units.common_texts is None else F.col("n") >= units.common_texts
+        shared = groups.where("n > 1").withColumns({"keeper": keeper, "is_common": is_common})
+        with snapshot(shared.select("digest", "keeper", "is_common")) as repeated:
+            is_later = F.expr("doc_id != keeper")
+            matched = lookup_join(occurrences, repeated.df, "digest")
+            run = F.when(is_later & F.isnotnull("pos"), F.struct("pos", "digest", "keeper"))
+            lost = matched.where(is_later | F.col("is_common")).groupBy("doc_id").agg(
+                F.collect_set(F.when(is_later & F.isnull("pos"), F.col("digest"))).alias("others"),
+                F.collect_set(F.when(F.col("is_common"), F.col("digest"))).alias("common"),
                 F.sort_array(F.collect_set(run)).alias("runs"),
             )
             is_end = "NOT get(runs, k + 1).pos - get(runs, k - 1).pos <=> 2"
             ends = f"filter(runs, (run, k) -> {is_end}) AS ends"
-            return snapshot(lost.selectExpr("doc_id", "runs.digest || others AS digests", ends)).df
+            lists = lost.selectExpr("doc_id", "runs.digest || others AS digests", "common", ends)
+            return snapshot(lists).df
 
 
 def _lost_margins(docs: DataFrame, ends: DataFrame, units: Units) -> DataFrame:
@@ -214,6 +226,11 @@ class _FoundUnits:
         own, nearby = is_lost | self.is_echo, keys.isin(lost_keys) | keys.duplicated()
         return np.append(self.first[own], first[nearby]), np.append(self.stop[own], stop[nearby])
 
+    def boilerplate(self, lost_keys: np.ndarray, common_keys: np.ndarray) -> np.ndarray:
+        """Where the common units of several words begin that are lost or echoes, in order."""
+        is_repeat = self.key.isin(lost_keys) | self.is_echo
+        return self.first[is_repeat & self.key.isin(common_keys) & (self.stop - self.first > 1)]
+
 
 def _winnowed(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
     """Of the runs that fit in each window of ``passage_words``, those with the least hash."""
@@ -236,10 +253,15 @@ def _keys_of(digests: pa.Array) -> np.ndarray:
     return keyed_by_row(flat, pc.list_parent_indices(digests).to_numpy())
 
 
-def _cut(texts: pa.Array, lost: pa.Array, units: Units) -> Columns:
+def _cut(texts: pa.Array, lost: pa.Array, common: pa.Array, units: Units) -> Columns:
     """Cut the stretches of repeated units, each with the weaker of the two gaps around it."""
     found, words = _FoundUnits(texts, units), Words(texts)
-    first, stop = _stretches(*found.repeats(_keys_of(lost)), found.breaks, units.min_words)
+    lost_keys = _keys_of(lost)
+    first, stop = _stretches(*found.repeats(lost_keys), found.breaks)
+    boilerplate = found.boilerplate(lost_keys, _keys_of(common))
+    has_boilerplate = np.searchsorted(boilerplate, first) < np.searchsorted(boilerplate, stop)
+    goes = has_boilerplate | (stop - first >= units.min_words)
+    first, stop = first[goes], stop[goes]
 
     rows = words.row[first]
     text_start, text_stop = words.text_start[rows], words.text_start[rows + 1] - 1
@@ -260,7 +282,7 @@ def _cut(texts: pa.Array, lost: pa.Array, units: Units) -> Columns:
 
 
 def _stretches(
-    first: np.ndarray, stop: np.ndarray, breaks: np.ndarray, min_words: int
+    first: np.ndarray, stop: np.ndarray, breaks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The longest stretches of words of one text that the ranges ``first:stop`` cover."""
     n = len(breaks)
@@ -269,8 +291,7 @@ def _stretches(
     at_text_edge = breaks == _TEXT_BREAK
     first = np.flatnonzero(covered & (at_text_edge | ~follows_covered))
     stop = np.flatnonzero(follows_covered & (at_text_edge | ~covered))
-    is_long = stop - first >= min_words
-    return first[is_long], stop[is_long]
+    return first, stop
 
 
 def _outside(text: str | None, spans: list[dict[str, int]]) -> str | None:

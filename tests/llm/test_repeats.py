@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -15,18 +16,23 @@ from tests.llm.support import ODD_TEXTS, WORD, prose, sample_rows, text_table, w
 EVERY_LINE = Units(passage_words=None, min_words=1)
 
 
-def words_left_by_a_sequential_pass(rows: list[tuple], separator: str, min_words: int) -> dict:
+def words_left_by_a_sequential_pass(rows: list[tuple], separator: str, units: Units) -> dict:
+    def units_of(text: str | None) -> list[tuple[str, list[str]]]:
+        found = filter(None, map(WORD.findall, re.split(separator, text or "")))
+        return [(" ".join(unit).lower(), unit) for unit in found]
+
+    counts = Counter(key for _, text in rows for key in dict(units_of(text)) if " " in key)
+    common = {key for key, n in counts.items() if units.common_texts and n >= units.common_texts}
     seen, left = set(), {}
     for doc_id, text in sorted(rows):
-        marked = []
-        for unit in filter(None, map(WORD.findall, re.split(separator, text or ""))):
-            key = " ".join(unit).lower()
-            marked += [(key in seen, word) for word in unit]
+        marked, left[doc_id] = [], []
+        for key, unit in units_of(text):
+            marked += [(key in seen, key, word) for word in unit]
             seen.add(key)
-        runs = [(old, [word for _, word in run]) for old, run in groupby(marked, lambda m: m[0])]
-        left[doc_id] = [
-            word for old, run in runs if not old or len(run) < min_words for word in run
-        ]
+        for old, run in groupby(marked, lambda m: m[0]):
+            _, keys, words = zip(*run)
+            if not old or (len(words) < units.min_words and common.isdisjoint(keys)):
+                left[doc_id] += words
     return left
 
 
@@ -40,13 +46,15 @@ def windows(words: list[str], width: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("kind", "separator", "min_words"), [
-        ("line", "\n", 1), ("line", "\n", 9), ("paragraph", r"\n\s*\n", 1)
-    ]
+    ("units", "separator"),
+    [
+        (Units("line", None, 1), "\n"),
+        (Units("line", None, 9), "\n"),
+        (Units("line", None, 9, common_texts=None), "\n"),
+        (Units("paragraph", None, 1), r"\n\s*\n"),
+    ],
 )
-def test_the_earliest_unit_stays_and_offsets_point_into_the_original(
-    cramped, kind, separator, min_words
-):
+def test_the_earliest_unit_stays_and_offsets_point_into_the_original(cramped, units, separator):
     rng, lines = random.Random(1), [" ".join(prose(n, 1 + n % 7)) for n in range(25)]
 
     def line() -> str:
@@ -58,9 +66,9 @@ def test_the_earliest_unit_stays_and_offsets_point_into_the_original(
     rows = list(
         enumerate([*ODD_TEXTS, *("".join(line() for _ in range(n % 6)) for n in range(150))])
     )
-    found = remove_repeats(text_table(cramped, rows[::-1]), Units(kind, None, min_words)).collect()
+    found = remove_repeats(text_table(cramped, rows[::-1]), units).collect()
     left = {row.doc_id: WORD.findall(row.text or "") for row in found}
-    assert left == words_left_by_a_sequential_pass(rows, separator, min_words)
+    assert left == words_left_by_a_sequential_pass(rows, separator, units)
     for doc_id, text, removed in found:
         original = rows[doc_id][1]
         assert text == (original and without_spans(original, removed))
@@ -82,6 +90,14 @@ def test_a_passage_pasted_into_lines_is_cut_from_all_but_the_first(spark):
         assert words == texts[doc_id] if doc_id < 10 else len(words) <= len(before + after) + 22
 
 
+def test_a_short_line_that_many_texts_have_stays_once_and_chance_repeats_stay(spark):
+    footer, phrase = " ".join(prose(1, 9)), " ".join(prose(2, 3))
+    own = [f"yes\n{' '.join(prose(100 + n, 30))}" + f"\n{phrase}" * (n < 9) for n in range(10)]
+    texts = [f"{text}\nend{n}\n{footer}\n{footer.upper()}" for n, text in enumerate(own)]
+    expected = [(n, f"{text}\nend{n}" + f"\n{footer}" * (n == 0)) for n, text in enumerate(own)]
+    assert_rows(remove_repeats(text_table(spark, texts)).select("doc_id", "text"), expected)
+
+
 def test_rank_decides_before_the_id_and_null_ranks_last(spark):
     docs = text_table(spark, ["a"] * 4)
     cut = remove_repeats(docs, EVERY_LINE, rank=F.expr("get(array(NULL, 2, 1, 1), int(doc_id))"))
