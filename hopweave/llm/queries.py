@@ -36,10 +36,11 @@ def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokens_by_context_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every context limit, how many documents and tokens fit in it."""
+    """For every context limit, how many documents and tokens fit in it, and length percentiles."""
     docs = read_table(spark, data_dir, "documents")
     lengths = token_counts.token_lengths(docs, vocabulary_path(COUNTING_VOCABULARY))
-    return token_counts.context_profile(token_counts.length_histogram(lengths))
+    profile = token_counts.context_profile(token_counts.length_histogram(lengths))
+    return token_counts.with_percentiles(profile)
 
 
 ARCHIVED_PAGES_SQL = """

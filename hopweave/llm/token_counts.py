@@ -118,6 +118,14 @@ def length_quantiles(profile: DataFrame, shares: Sequence[float]) -> DataFrame:
     return found.selectExpr("share", "context_limit AS n_tokens")
 
 
+def with_percentiles(profile: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """``profile`` with its :func:`length_quantiles` on every row, as ``p50_tokens`` and so on."""
+    found = dict(length_quantiles(profile, [percent / 100 for percent in percents]).collect())
+    return profile.withColumns(
+        {f"p{p}_tokens": F.lit(found.get(p / 100)).cast("bigint") for p in percents}
+    )
+
+
 def _sums_above_blocks(counts: DataFrame, n_limits: int) -> DataFrame:
     """What lies in all later blocks. A text is under 2 GB, so there are at most 2^18 blocks."""
     sums = {

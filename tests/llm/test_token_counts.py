@@ -11,6 +11,7 @@ from hopweave.llm.token_counts import (
     length_histogram,
     length_quantiles,
     token_lengths,
+    with_percentiles,
 )
 from hopweave.llm.vocabularies import vocabulary_path
 from hopweave.operators.relational import small_table
@@ -71,9 +72,13 @@ def test_suffix_sums_answer_every_limit_and_quantile(spark):
 
 def test_an_empty_table_has_no_limits(spark):
     lengths = token_lengths(text_table(spark, []), vocabulary_path(queries.COUNTING_VOCABULARY))
-    assert context_profile(length_histogram(lengths)).isEmpty()
+    profile = context_profile(length_histogram(lengths))
+    assert profile.isEmpty() and with_percentiles(profile).isEmpty()
 
 
 def test_the_profile_of_the_sample_is_exact(spark, sample_dir):
     lengths = byte_pair_lengths([text for (text,) in sample_rows(sample_dir, "documents", "text")])
-    assert_rows(queries.tokens_by_context_limit(spark, sample_dir), profile_of(lengths))
+    percentiles = [sorted(lengths)[(p * len(lengths) - 1) // 100] for p in (50, 90, 99)]
+    found = queries.tokens_by_context_limit(spark, sample_dir)
+    assert found.columns[-3:] == ["p50_tokens", "p90_tokens", "p99_tokens"]
+    assert_rows(found, [(*row, *percentiles) for row in profile_of(lengths)])
