@@ -10,7 +10,9 @@ All of them begin with the shingles that only one document has, which are counte
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from hopweave.llm.corpus import boxed, ids_and_texts, without
 from hopweave.llm.texts import limit_batches
 from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import small_table
-from hopweave.operators.skew import lookup_join
+from hopweave.operators.skew import fan_out_join, lookup_join
 from hopweave.plans.snapshots import Snapshot, snapshot
 
 LINK_SCHEMA = "src BIGINT, dst BIGINT, n_common BIGINT, n_union BIGINT"
@@ -38,12 +40,22 @@ class JaccardJoin:
     """The outcome of :func:`jaccard_join`.
 
     ``members`` has a row per id: ``doc_id``, ``n_rows``, ``n_shingles``, ``representative_id`` (the
-    least id with the same set) and ``component_id`` (the least id that links lead to). ``links``
-    holds verified pairs of representatives, enough of them to connect every component.
+    least id with the same set) and ``component_id`` (the least id that links lead to).
+    ``spanning_links`` holds enough of the :attr:`links` to connect every component.
     """
 
     members: DataFrame
-    links: DataFrame
+    spanning_links: DataFrame
+    _find_links: Callable[[], DataFrame]
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """``(src, dst, n_common, n_union)`` for every similar pair of representatives, once.
+
+        ``k`` near copies have ``k (k - 1) / 2`` links, so they are found when first asked for.
+        That reads the documents again.
+        """
+        return self._find_links()
 
 
 def jaccard_join(
@@ -54,7 +66,7 @@ def jaccard_join(
     A document's set holds its distinct runs of ``width`` words, with A-Z lower-cased; a shorter
     text is one shingle. Shingles are compared by 64-bit hashes. The components are those of the
     graph of *all* links, but a pair that is already known to be connected is not compared, so a
-    large group of near copies costs about one comparison per member.
+    large group of near copies costs about one comparison per member. Only ``links`` compares all.
 
     A null or wordless text links with nothing. Repeated rows count once. An id whose rows have
     different sets links with nothing, and rows without an id are left out.
@@ -69,9 +81,13 @@ def jaccard_join(
     roots = components.df.selectExpr("id AS representative_id", "component")
     placed = lookup_join(members.df, roots, "representative_id", "left", components.rows)
     root = F.coalesce("component", "representative_id").alias("component_id")
-    return JaccardJoin(
-        placed.select("doc_id", "n_rows", "n_shingles", "representative_id", root), links
-    )
+
+    def find_links() -> DataFrame:
+        with _ordered_sets(docs, members, width, percent, orders) as sets:
+            return _all_links(sets, percent)
+
+    grouped = placed.select("doc_id", "n_rows", "n_shingles", "representative_id", root)
+    return JaccardJoin(grouped, links, find_links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -146,20 +162,13 @@ def _ordered_sets(
         return snapshot(ordered.withColumn("prefixes", prefixes), tokens=total(F.size("shared")))
 
 
-def _link_buckets(sets: Snapshot, percent: int) -> tuple[DataFrame, Snapshot]:
-    """The links, and ``(id, component, size)`` for the linked sets.
-
-    A *bucket* holds the sets that have one shingle in their rarest-first prefix. A pass compares
-    a few pivots of each bucket with its members of other components, then retires the pivots. A
-    bucket is done once its members are in one component or cannot be similar.
+def _postings(sets: Snapshot, percent: int) -> DataFrame:
+    """``(token, id, n, reach)`` for each shingle in each rarest-first prefix.
 
     ``reach`` is the size of the largest set that can be similar if this shingle is the first they
     share (the positional filter of Xiao et al., 2008).
     """
-    spark = sets.df.sparkSession
-    links = small_table(spark, [], LINK_SCHEMA)
-    components = Snapshot(small_table(spark, [], "id BIGINT, component BIGINT, size BIGINT"), 0)
-    postings = sets.df.selectExpr(
+    return sets.df.selectExpr(
         "id", "n", "size(shared) AS n_shared", "posexplode(slice(shared, 1, int(n_prefix)))"
     ).selectExpr(
         "col AS token",
@@ -167,6 +176,32 @@ def _link_buckets(sets: Snapshot, percent: int) -> tuple[DataFrame, Snapshot]:
         "n",
         f"bigint(n_shared - pos) * {100 + percent:d} DIV {percent:d} - n AS reach",
     )
+
+
+def _all_links(sets: Snapshot, percent: int) -> DataFrame:
+    """Every similar pair. The pairs of a large bucket are tiled over several tasks."""
+    postings = _postings(sets, percent)
+    left, right = (
+        postings.toDF("token", end, f"{end}_n", f"{end}_reach") for end in ("src", "dst")
+    )
+    pairs = fan_out_join(left, right, "token").where(
+        "src < dst AND src_n <= dst_reach AND dst_n <= src_reach"
+    )
+    with snapshot(pairs.select("src", "dst").distinct()) as candidates:
+        return snapshot(_verified(candidates, sets, percent)).df
+
+
+def _link_buckets(sets: Snapshot, percent: int) -> tuple[DataFrame, Snapshot]:
+    """The links, and ``(id, component, size)`` for the linked sets.
+
+    A *bucket* holds the sets that have one shingle in their rarest-first prefix. A pass compares
+    a few pivots of each bucket with its members of other components, then retires the pivots. A
+    bucket is done once its members are in one component or cannot be similar.
+    """
+    spark = sets.df.sparkSession
+    links = small_table(spark, [], LINK_SCHEMA)
+    components = Snapshot(small_table(spark, [], "id BIGINT, component BIGINT, size BIGINT"), 0)
+    postings = _postings(sets, percent)
     buckets, n_pivots = _open_buckets(postings, components), 1
     while buckets.rows:
         order = ["size", F.expr("n - reach"), "id"]

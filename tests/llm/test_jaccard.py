@@ -53,6 +53,19 @@ def test_components_are_those_of_all_links(spark, width, percent, orders):
         assert (n_common, n_union) == (len(sets[a] & sets[b]), len(sets[a] | sets[b]))
 
 
+def test_links_are_all_similar_pairs_of_different_sets(cramped):
+    base = prose(5, 60)
+    near_copies = [(1000 + n, " ".join([*base, f"edit{n}"])) for n in range(20)]
+    rows = [*drifting_copies(7, 40), *near_copies]
+    least = {frozenset(shingle_set(text, 5)): doc_id for doc_id, text in sorted(rows, reverse=True)}
+    pairs = combinations(sorted(least, key=least.get), 2)
+    overlaps = [(least[a], least[b], len(a & b), len(a | b)) for a, b in pairs]
+    expected = [row for row in overlaps if 100 * row[2] >= 80 * row[3]]
+    links = jaccard_join(text_table(cramped, rows)).links
+    assert links.count() == len(expected)
+    assert_rows(links, expected)
+
+
 def test_odd_rows_and_the_exact_threshold_without_broadcasts(cramped):
     words = prose(1, 104)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO words", " ".join(words), " ".join(words[:84])]
