@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import each_of, hashed_fraction, total
 from hopweave.graph.degrees import out_degrees
 from hopweave.graph.edges import self_loops
-from hopweave.graph.traversal import frontier_size, leaving
-from hopweave.operators.relational import small_table, union_all
-from hopweave.operators.skew import JoinIndex, lookup_join
-from hopweave.plans.snapshots import snapshot
+from hopweave.operators.relational import small_table
+from hopweave.operators.skew import lookup_join
+from hopweave.operators.tiles import EdgeTiles
+from hopweave.plans.sizing import is_small
+from hopweave.plans.snapshots import Snapshot, free_shuffle_files, snapshot
+
+# A vertex's registers are divided into independent sketches of this many.
+_SKETCH_REGISTERS = 256
+
+# With more registers than this in one hop, its shuffle files are freed before the next.
+_WORTH_FREEING = 1 << 25
 
 
 def heavy_sources(edges: DataFrame, one_in: int = 2000) -> DataFrame:
@@ -68,35 +77,68 @@ def degree_tail_shares(
 def hop_plot(edges: DataFrame, vertices: DataFrame, max_hops: int = 8, lg_k: int = 10) -> DataFrame:
     """``(hops, n_pairs)``: about how many ordered vertex pairs lie within each number of hops.
 
-    Each vertex keeps a HyperLogLog sketch of the vertices that reach it and passes it on while it
-    grows (HyperANF; Boldi, Rosa and Vigna, 2011). The standard error is 1.04 / sqrt(2 ** lg_k).
+    Each vertex keeps HyperLogLog registers of the vertices that reach it and passes them on
+    (HyperANF; Boldi, Rosa and Vigna, 2011). The standard error is 1.04 / sqrt(2 ** lg_k). The
+    registers form several independent sketches, whose estimates are averaged. A large graph takes
+    them one at a time, so that each shuffle holds only a part of the registers.
     ``vertices`` must be distinct and include the ends of all edges.
     """
-    measures = {"pairs": total("size"), **frontier_size()}
-    with (
-        snapshot(edges.select("src", "dst").where("src != dst").distinct()) as pairs,
-        JoinIndex(pairs.df, "src", pairs.rows) as index,
-    ):
-        nearby = pairs.df.unionByName(self_loops(vertices)).groupBy(F.col("dst").alias("id"))
-        one_hop = nearby.agg(F.hll_sketch_agg("src", lg_k).alias("sketch")).selectExpr(
-            "*", "hll_sketch_estimate(sketch) AS size", "true AS fresh"
-        )
-        state = snapshot(one_hop, **measures)
-        counts = [state.rows, state.metrics["pairs"]]
-        while len(counts) <= max_hops:
-            if state.metrics["frontier"]:
-                state = state.advance(_widen(state.df, index), **measures)
-            counts.append(max(counts[-1], state.metrics["pairs"]))
-        state.release()
+    registers = min(2**lg_k, _SKETCH_REGISTERS)
+    salts = range(2**lg_k // registers)
+    pairs = edges.select("src", "dst").where("src != dst").distinct()
+    loops = F.expr("count_if(src = dst)")
+    with snapshot(pairs.unionByName(self_loops(vertices)), vertices=loops) as arcs:
+        at_once = len(salts) if is_small(edges.sparkSession, arcs.rows) else 1
+        ids = Snapshot(arcs.df.where("src = dst").selectExpr("src AS id"), arcs.metrics["vertices"])
+        with EdgeTiles(arcs.df, arcs.rows, at_once * registers) as tiles:
+            passes = [
+                _estimate_pairs(tiles, ids, salts[first : first + at_once], registers, max_hops)
+                for first in salts[::at_once]
+            ]
+    # The pairs within no hop and within one have been counted exactly.
+    counts = [ids.rows, arcs.rows]
+    for estimates in list(zip(*passes))[1:]:
+        counts.append(max(counts[-1], round(sum(estimates) / len(salts))))
     plot = list(enumerate(counts[: max_hops + 1]))
     return small_table(edges.sparkSession, plot, "hops INT, n_pairs BIGINT")
 
 
-def _widen(state: DataFrame, edges: JoinIndex) -> DataFrame:
-    offers = leaving(state.where("fresh"), edges).selectExpr("dst AS id", "sketch")
-    merged = union_all(state, offers).groupBy("id").agg(
-        F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(size) AS size_before")
-    )
-    return merged.selectExpr(
-        "id", "sketch", "hll_sketch_estimate(sketch) AS size", "size != size_before AS fresh"
-    )
+def _estimate_pairs(
+    tiles: EdgeTiles, ids: Snapshot, salts: Sequence[int], registers: int, max_hops: int
+) -> list[float]:
+    """The pairs within 1 to ``max_hops`` hops, added up over one sketch for each of ``salts``."""
+
+    def read(members: pa.Table) -> np.ndarray:
+        if "sketches" in members.column_names:
+            held = np.frombuffer(b"".join(members["sketches"].to_numpy()), np.uint8)
+            return held.reshape(len(members), -1)
+        own = np.zeros((len(members), len(salts), registers), np.uint8)
+        for n, salt in enumerate(salts):
+            rest, register = np.modf(members[f"hash{salt}"].to_numpy() * registers)
+            own[np.arange(len(members)), n, register.astype(int)] = np.ceil(-np.log2(rest))
+        return own.reshape(len(members), -1)
+
+    def finish(targets: np.ndarray, merged: np.ndarray) -> pa.Table:
+        ranks = merged.reshape(len(targets), -1, registers)
+        harmonic = np.exp2(-ranks.astype(np.float32)).sum(axis=2, dtype=float)
+        raw = 0.7213 / (1 + 1.079 / registers) * registers**2 / harmonic
+        empty = (ranks == 0).sum(axis=2)
+        linear = registers * np.log(registers / np.maximum(empty, 1))
+        sizes = np.where((raw <= 2.5 * registers) & (empty > 0), linear, raw).sum(axis=1)
+        sketches, filled = list(map(bytes, merged)), merged.sum(axis=1, dtype=np.int64)
+        return pa.table({"id": targets, "sketches": sketches, "size": sizes, "filled": filled})
+
+    hashes = [hashed_fraction("id", F.lit(salt)).alias(f"hash{salt}") for salt in salts]
+    state = Snapshot(ids.df.select("id", *hashes), ids.rows, {"filled": 0})
+    schema = "id BIGINT, sketches BINARY, size DOUBLE, filled BIGINT"
+    spark, estimates, filled_before = ids.df.sparkSession, [], None
+    for _ in range(max_hops):
+        if state.metrics["filled"] != filled_before:
+            filled_before = state.metrics["filled"]
+            wider = tiles.reduce(state.df, read, lambda sent, _: sent, np.maximum, finish, schema)
+            state = state.advance(wider, pairs=total("size"), filled=total("filled"))
+            if state.rows * len(salts) * registers > _WORTH_FREEING:
+                free_shuffle_files(spark)
+        estimates.append(state.metrics["pairs"])
+    state.release()
+    return estimates
