@@ -2,58 +2,51 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.columns import total
 from hopweave.graph.components import connected_components
 from hopweave.graph.edges import both_ways, distinct_links, neighbour_counts, with_ends
-from hopweave.graph.traversal import leaving
-from hopweave.operators.relational import group_sum
-from hopweave.operators.skew import JoinIndex, lookup_join
-from hopweave.plans.layers import LayeredTable
+from hopweave.operators.skew import lookup_join
+from hopweave.operators.tiles import EdgeTiles
 from hopweave.plans.snapshots import Snapshot, snapshot
 
-# The greatest h, up to the estimate, that h neighbours reach: a walk down the levels of ``below``.
-_H_INDEX = """aggregate(
-    sort_array(map_entries(below), false),
-    named_struct('seen', support, 'h', least(core, support)),
-    (so_far, level) -> named_struct(
-        'seen', so_far.seen + level.value,
-        'h', greatest(so_far.h, least(level.key, so_far.seen + level.value)))).h"""
-
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(id, n_neighbours, core)``: the greatest k whose k-core holds each vertex.
 
     Every vertex starts at its degree and falls to the h-index of its neighbours' estimates, until
-    none falls (Montresor, De Pellegrini and Miorandi, 2013). Each keeps, in ``below``, how many
-    neighbours it has at each level under its own. So only vertices that fell send anything, and
-    only those whose counts changed are written.
+    none falls (Montresor, De Pellegrini and Miorandi, 2013). That takes dozens of steps, so the
+    links are packed into tiles once, and a step shuffles only the compressed estimates.
 
     A fall would cross a chain of vertices with two neighbours one step at a time. They all end up
     with the same number, so each chain takes part as a single vertex.
     """
     with snapshot(distinct_links(edges)) as links:
         vertices = _with_stand_ins(links.df)
-        ends = with_ends(links.df, vertices, ["stand_in"]).select("src_stand_in", "dst_stand_in")
-        between = snapshot(ends.toDF("src", "dst").where("src != dst"))
-    start = vertices.df.where("id = stand_in").selectExpr(
-        "id",
-        "degree",
-        "degree AS core",
-        "bigint(NULL) AS was",
-        "CAST(map() AS MAP<BIGINT, BIGINT>) AS below",
-    )
-    with (
-        between,
-        JoinIndex(both_ways(between.df), "src", 2 * between.rows) as arcs,
-        LayeredTable(start, ["id"]) as state,
-    ):
-        while state.latest.rows:
-            state.put(_react_to_falls(state, arcs))
-        cores = snapshot(state.current().selectExpr("id AS stand_in", "int(core) AS core"))
-    numbered = lookup_join(vertices.df, cores.df, "stand_in", table_rows=cores.rows)
-    return numbered.selectExpr("id", "degree AS n_neighbours", "core")
+        with snapshot(vertices.df.where("id != stand_in")) as replaced:
+            ends = with_ends(links.df, replaced, ["stand_in"]).selectExpr(
+                "coalesce(src_stand_in, src) AS src", "coalesce(dst_stand_in, dst) AS dst"
+            )
+            arcs = both_ways(ends.where("src != dst")).withColumn("n", F.expr("1Y"))
+            tiles = EdgeTiles(arcs, 2 * links.rows)
+    # A k-core has at least k (k + 1) / 2 links.
+    ceiling = math.isqrt(2 * links.rows)
+    start = vertices.df.selectExpr("id", f"int(least(degree, {ceiling})) AS core")
+    cores, sums = Snapshot(start, vertices.rows), []
+    with tiles:
+        while len(sums) < 2 or sums[-1] < sums[-2]:
+            cores = cores.advance(_h_indices(tiles, cores.df), sum=total("core"))
+            sums.append(cores.metrics["sum"])
+    found = cores.df.withColumnRenamed("id", "stand_in")
+    numbered = lookup_join(vertices.df, found, "stand_in", "left", cores.rows)
+    # Lone vertices and whole rings have no arcs, and keep their degree.
+    return numbered.selectExpr("id", "degree AS n_neighbours", "int(nvl(core, degree)) AS core")
 
 
 def _with_stand_ins(links: DataFrame) -> Snapshot:
@@ -66,27 +59,18 @@ def _with_stand_ins(links: DataFrame) -> Snapshot:
         return snapshot(placed.selectExpr("id", "degree", "coalesce(component, id) AS stand_in"))
 
 
-def _react_to_falls(state: LayeredTable, arcs: JoinIndex) -> DataFrame:
-    """Moves are added up by level before the shuffle, so even a hub receives few rows."""
-    fallen = state.latest.df.where("NOT core <=> was").select("id", "core", "was")
-    moves = leaving(fallen, arcs, state.latest.rows).selectExpr(
-        "dst AS id", "stack(2, core, 1, was, -1) AS (level, n)"
-    )
-    by_level = group_sum(moves.dropna(), ["id", "level"], "n")
-    met = state.beside(
-        by_level,
-        F.expr("map_from_entries(collect_list(struct(level, n)) FILTER (WHERE n != 0)) AS moves"),
-        F.expr("min(level) AS lowest"),
-    )
-    counted = met.where("lowest < core").withColumn(
-        "below",
-        F.expr(
-            """map_filter(
-                map_zip_with(below, moves, (level, had, more) -> nvl(had, 0) + nvl(more, 0)),
-                (level, n) -> level < core AND n > 0)"""
-        ),
-    )
-    support = F.expr("degree - aggregate(map_values(below), 0L, (a, b) -> a + b)")
-    return counted.withColumn("support", support).withColumns(
-        {"core": F.expr(_H_INDEX), "was": F.col("core")}
-    )
+def _h_indices(tiles: EdgeTiles, cores: DataFrame) -> DataFrame:
+    """``(id, core)``: the greatest h such that h neighbours have an estimate of h or more."""
+
+    def finish(ids: np.ndarray, to: np.ndarray, levels: np.ndarray, n: np.ndarray) -> pa.Table:
+        # Each vertex counts its neighbours in one slot per level, up to the most that it can reach.
+        tops = np.minimum(np.bincount(to, n[:, 0]), levels.max()).astype(np.int64)
+        lasts = np.cumsum(tops + 1) - 1
+        firsts, owners = lasts - tops, np.repeat(np.arange(len(ids)), tops + 1)
+        counts = np.bincount(firsts[to] + np.minimum(levels[:, 0], tops[to]), n[:, 0], len(owners))
+        running = np.cumsum(counts)
+        reaching = running[lasts][owners] - running + counts
+        supported = reaching >= np.arange(len(owners)) - firsts[owners]
+        return pa.table({"id": ids, "core": np.bincount(owners[supported]).astype(np.int32) - 1})
+
+    return tiles.tally(cores, finish, "id BIGINT, core INT")
