@@ -1,9 +1,10 @@
 """Low-rank matrix completion by alternating least squares.
 
-The normal equations of each row and column are plain sums, so Spark pre-aggregates them and a hot
-row or column is never gathered in one task, as it would be by MLlib's blocked ALS. Indices may
-also use all 64 bits. Parameters are kept to single precision, which hides the order in which tasks
-added their parts and so makes a fit repeatable.
+Factors travel to the cells that need them, and the normal equations are summed where they are
+solved. Those of a hot row or column are summed beforehand, so its cells are never gathered in one
+task, as they would be by MLlib's blocked ALS. Indices may also use all 64 bits. Parameters are kept
+to single precision, which hides the order in which tasks added their parts and so makes a fit
+repeatable.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import hashed_fraction, total
-from hopweave.functions.vectors import literal, names, noise, sums
+from hopweave.functions.vectors import literal, names, noise
 from hopweave.matrix.cells import cells
-from hopweave.operators.skew import JoinIndex, lookup_join
+from hopweave.operators.skew import lookup_join
+from hopweave.operators.tiles import EdgeTiles
 from hopweave.plans.snapshots import Snapshot, snapshot
 from hopweave.sources.models import load_model, save_model
 
@@ -110,8 +112,8 @@ def hold_out(matrix: DataFrame, folds: int = 10) -> tuple[DataFrame, DataFrame]:
 class _Fitter:
     """Centred cells, laid out by column and by row for any number of fits."""
 
-    by_j: JoinIndex
-    by_i: JoinIndex
+    by_j: EdgeTiles
+    by_i: EdgeTiles
     column_ids: DataFrame
     mean: float
     spread: float
@@ -123,8 +125,8 @@ class _Fitter:
         squares = [f"{literal(weight)} * {c} * {c}" for weight, c in zip(ridge, ["bias", *factors])]
         measures = {"loss": total("loss"), "size": total(F.expr(" + ".join(squares)))}
 
-        def given(other: Snapshot, index: JoinIndex) -> DataFrame:
-            return _refit(index.join(other.df, other.rows * rank), factors, ridge)
+        def given(other: Snapshot, tiles: EdgeTiles) -> DataFrame:
+            return _refit(tiles, other.df, factors, ridge)
 
         columns = snapshot(self._first_columns(factors, start))
         rows, objective = snapshot(given(columns, self.by_j)), math.inf
@@ -151,10 +153,11 @@ def _fitting(known: Snapshot, used: DataFrame, tolerance: float) -> Iterator[_Fi
     spread = float(np.float32(known.metrics["spread"] or 0.0)) or 1.0
     centred = used.withColumn("v", F.col("v") - mean)
     with (
-        JoinIndex(centred.selectExpr("j AS id", "i AS own", "v"), "id", known.rows) as by_j,
-        JoinIndex(centred.selectExpr("i AS id", "j AS own", "v"), "id", known.rows) as by_i,
+        EdgeTiles(centred.selectExpr("j AS src", "i AS dst", "v"), known.rows) as by_j,
+        EdgeTiles(centred.selectExpr("i AS src", "j AS dst", "v"), known.rows) as by_i,
+        snapshot(used.selectExpr("j AS id").distinct()) as column_ids,
     ):
-        yield _Fitter(by_j, by_i, used.selectExpr("j AS id").distinct(), mean, spread, tolerance)
+        yield _Fitter(by_j, by_i, column_ids.df, mean, spread, tolerance)
 
 
 def _search(
@@ -179,28 +182,33 @@ def _search(
     return best, penalty
 
 
-def _refit(observations: DataFrame, factors: list[str], ridge: list[float]) -> DataFrame:
-    """The best bias and factors of each ``own`` index, given those of the other side.
+def _refit(tiles: EdgeTiles, other: DataFrame, factors: list[str], ridge: list[float]) -> DataFrame:
+    """The best bias and factors of each index, given those of the ``other`` side.
 
-    ``loss`` is the index's squared error plus its own penalty. Each row of the normal equations is
-    summed as a group of its own, which keeps the generated code small at any rank.
+    ``loss`` is the index's squared error plus its own penalty.
     """
-    fields, terms = ["bias", *factors, "loss"], ["one", *factors, "target"]
-    spread = observations.selectExpr("own", "1D AS one", *factors, "v - bias AS target").selectExpr(
-        "*", f"posexplode(array({', '.join(terms)})) AS (place, factor)"
-    )
-    rows = spread.groupBy("own", "place").agg(*sums(terms, "factor"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.array(*terms).alias("sums"))))
-    equations = rows.groupBy("own").agg(F.flatten(in_order.sums).alias("sums"))
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram = batch["sums"].flatten().to_numpy().reshape(-1, len(terms), len(terms))
-            left, right, squares = gram[:, :-1, :-1], gram[:, :-1, -1], gram[:, -1, -1]
-            solved = np.linalg.solve(left + np.diag(ridge), right[:, :, None])[:, :, 0]
-            fitted = solved.astype(np.float32).astype(np.float64)
-            loss = squares - (solved * right).sum(axis=1)
-            yield pa.record_batch([batch["own"], *fitted.T, loss], names=["id", *fields])
+    parameters = ["bias", *factors]
+    fields = [*parameters, "loss"]
+    above, below = np.triu_indices(len(fields))
+
+    def read(members: pa.Table) -> np.ndarray:
+        # Only first guesses have more digits than single precision holds.
+        exact = np.column_stack([members[name].to_numpy() for name in parameters])
+        single = exact.astype(np.float32)
+        return single if np.array_equal(single, exact) else exact
+
+    def products(given: np.ndarray, values: np.ndarray) -> np.ndarray:
+        terms = np.column_stack([np.ones(len(given)), given[:, 1:], values[:, 0] - given[:, 0]])
+        return terms.take(above, axis=1) * terms.take(below, axis=1)
+
+    def solve(ids: np.ndarray, sums: np.ndarray) -> pa.Table:
+        gram = np.empty((len(ids), len(fields), len(fields)))
+        gram[:, above, below] = gram[:, below, above] = sums
+        left, right, squares = gram[:, :-1, :-1], gram[:, :-1, -1], gram[:, -1, -1]
+        solved = np.linalg.solve(left + np.diag(ridge), right[:, :, None])[:, :, 0]
+        fitted = solved.astype(np.float32).astype(np.float64)
+        loss = squares - (solved * right).sum(axis=1)
+        return pa.table([ids, *fitted.T, loss], names=["id", *fields])
 
     schema = ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in fields)])
-    return equations.mapInArrow(solve, schema)
+    return tiles.reduce(other.select("id", *parameters), read, products, np.add, solve, schema)
