@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from hopweave.graph.edges import (
     vertex_ids,
     with_ends,
 )
-from hopweave.graph.traversal import leaving
 from hopweave.operators.relational import group_sum
-from hopweave.operators.skew import JoinIndex, lookup_join
+from hopweave.operators.skew import lookup_join
+from hopweave.operators.tiles import EdgeTiles, sum_votes
 from hopweave.plans.snapshots import Snapshot, snapshot
 
 
@@ -43,11 +45,11 @@ def modularity_communities(
 def _group(arcs: Snapshot, volume: int, min_gain: float, max_setbacks: int) -> Snapshot:
     """Group the vertices of ``arcs``: each link both ways, and one self-loop per vertex."""
     strengths = arcs.df.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-    with (
-        snapshot(strengths) as vertices,
-        JoinIndex(with_ends(arcs.df, vertices, ["strength"], ["dst"]), "src", arcs.rows) as index,
-    ):
-        level = _Level(index, vertices.rows, volume, min_gain, max_setbacks)
+    weighted = arcs.df.selectExpr(
+        "src", "dst", "IF(src = dst, 0, weight) AS pull", "IF(src = dst, weight + 1, 0) AS loop"
+    )
+    with snapshot(strengths) as vertices, EdgeTiles(weighted, arcs.rows) as tiles:
+        level = _Level(tiles, vertices.rows, volume, min_gain, max_setbacks)
         apart = level.assess(vertices.df.withColumn("community", F.col("id")))
         grouping = level.improve(apart)
         if grouping.metrics["modularity"] - apart.metrics["modularity"] <= min_gain:
@@ -70,9 +72,13 @@ def _contract(arcs: DataFrame, grouping: Snapshot) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Level:
-    """Moves of single vertices in one of the contracted graphs."""
+    """Moves of single vertices in one of the contracted graphs.
+
+    A link has its weight as ``pull``. A self-loop has one more than its weight as ``loop``, so that
+    even a weightless one marks the vertex's own community.
+    """
 
-    arcs: JoinIndex
+    arcs: EdgeTiles
     n_vertices: int
     volume: int
     min_gain: float
@@ -83,26 +89,30 @@ class _Level:
 
         Observes the ``modularity``, up to a constant, and the ``promise`` of all wanted moves.
         """
+        volume = self.volume
+
+        def choose(ids: np.ndarray, *votes: np.ndarray) -> pa.Table:
+            to, labels, weights = sum_votes(*votes)
+            (community, mass), (pull, loop) = labels.T, weights.T
+            starts, own = np.searchsorted(to, np.arange(len(ids))), loop > 0
+            strength = np.add.reduceat(pull + loop, starts) - 1
+            by_chance = strength[to].astype(float) * (mass - own * strength[to]) / volume
+            score = (pull - by_chance) / volume
+            best = np.maximum.reduceat(score, starts)
+            # Among equals a vertex stays where it is, or else takes the greatest community.
+            greatest = np.maximum.reduceat(np.arange(len(to)) * (score == best[to]), starts)
+            wanted = np.where(score[own] == best, community[own], community[greatest])
+            return pa.table(
+                [ids, strength, community[own], score[own], best - score[own], wanted],
+                names=["id", "strength", "community", "staying", "gain", "wanted"],
+            )
+
         masses = grouping.groupBy("community").agg(F.sum("strength").alias("mass"))
         placed = lookup_join(grouping, masses, "community", table_rows=self.n_vertices)
-        options = (
-            leaving(placed.select("id", "community", "mass"), self.arcs)
-            .groupBy(F.col("dst").alias("id"), "community")
-            .agg(
-                F.expr("sum(IF(src = dst, 0, weight)) AS pull"),
-                F.expr("bool_or(src = dst) AS own"),
-                F.expr("max(mass) AS mass"),
-                F.expr("max(dst_strength) AS strength"),
-            )
-        )
-        by_chance = F.expr("double(strength) * (mass - IF(own, strength, 0))") / self.volume
-        scored = options.withColumn("score", (F.col("pull") - by_chance) / self.volume)
-        choices = scored.groupBy("id").agg(
-            F.expr("max(strength) AS strength"),
-            F.expr("max(IF(own, community, NULL)) AS community"),
-            F.expr("max(IF(own, score, NULL)) AS staying"),
-            F.expr("max(score) - max(IF(own, score, NULL)) AS gain"),
-            F.expr("max(struct(score, own, community)).community AS wanted"),
+        choices = self.arcs.tally(
+            placed.select("id", "community", "mass"),
+            choose,
+            "id LONG, strength LONG, community LONG, staying DOUBLE, gain DOUBLE, wanted LONG",
         )
         return snapshot(choices, modularity=total("staying"), promise=2 * total("gain"))
 
