@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.plans.sizing import is_small
+from hopweave.plans.sizing import is_small, task_count
 from hopweave.plans.snapshots import Snapshot, snapshot
 
 MAX_LAYERS = 24
@@ -19,6 +19,7 @@ class LayeredTable:
     A step shuffles its offers and the layers, and writes only what changed. The base stays
     partitioned by key in the cache. Layers are folded into it once they are half its size, so the
     rows ever written stay within a small multiple of the starting rows plus the changes.
+    Tasks and files follow the number of rows, because a long loop pays for each in every step.
     Use the table in a ``with`` block to free its storage.
     """
 
@@ -34,7 +35,8 @@ class LayeredTable:
     def put(self, changed: DataFrame) -> None:
         """Insert or replace rows. They are the table's ``latest`` until the next call."""
         self._steps += 1
-        layer = snapshot(changed.selectExpr(*self._typed, f"{self._steps} AS _step"))
+        rows = changed.selectExpr(*self._typed, f"{self._steps} AS _step")
+        layer = snapshot(rows.hint("rebalance") if self._base else rows)
         self._tidy()
         self._layers.append(layer)
         self.latest = Snapshot(layer.df.drop("_step"), layer.rows)
@@ -54,6 +56,7 @@ class LayeredTable:
             older = {
                 name: F.expr(f"IF(_step IS NULL, _base.{name}, {name})") for name in self._values
             }
+            met = self._partitioned(met, self._base.rows)
             met = met.join(self._base.df.hint("merge"), self._keys, "left").withColumns(older)
         return met.drop("_step", "_base")
 
@@ -83,12 +86,14 @@ class LayeredTable:
     def _fold(self) -> None:
         whole = snapshot(self.current().select(*self._keys, F.struct(*self._values).alias("_base")))
         self.__exit__()
-        partitions = int(whole.df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = whole.df.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        laid_out = self._partitioned(whole.df, whole.rows).sortWithinPartitions(*self._keys)
         # Spark trusts a cached table's partitioning only once the cache is filled.
         laid_out.persist().count()
         self._base = Snapshot(laid_out, whole.rows, scratch=whole.scratch)
 
+    def _partitioned(self, df: DataFrame, base_rows: int) -> DataFrame:
+        return df.repartition(task_count(df.sparkSession, base_rows), *self._keys)
+
     def _newest(self) -> list[Column]:
         return [F.expr(f"max_by({name}, _step) AS {name}") for name in (*self._values, "_step")]
 
