@@ -42,8 +42,12 @@ def balanced_partition(
     The result is deterministic and never cuts more edges than dealing the vertices out in turn.
     ``vertices`` must be distinct and include the ends of all edges.
     """
-    with snapshot(vertices.select("id")) as ids, _ballots(edges, ids) as arcs:
-        with vote_on_labels(arcs, ids.df, voting_iterations) as communities:
+    with (
+        snapshot(vertices.select("id")) as ids,
+        _ballots(edges, ids) as ballots,
+        JoinIndex(ballots.df, "src", ballots.rows) as arcs,
+    ):
+        with vote_on_labels(ballots, ids.df, voting_iterations) as communities:
             in_runs = _deal(communities.df, ["community", "id"], f"n * {k:d} DIV {ids.rows or 1}")
         in_turn = _deal(ids.df, ["id"], f"pmod(n, {k:d})")
         best = _better(_assess(in_runs, arcs), _assess(in_turn, arcs))
@@ -58,7 +62,7 @@ def balanced_partition(
 
 
 @contextmanager
-def _ballots(edges: DataFrame, vertices: Snapshot) -> Iterator[JoinIndex]:
+def _ballots(edges: DataFrame, vertices: Snapshot) -> Iterator[Snapshot]:
     """Each link both ways and a loop per vertex, with its ``n_edges`` and its voting ``weight``.
 
     A vote fades smoothly as its voter's degree grows, or all would join the community of a hub.
@@ -70,8 +74,7 @@ def _ballots(edges: DataFrame, vertices: Snapshot) -> Iterator[JoinIndex]:
         weight = F.ceil(1e6 / (16 + busyness**2)).alias("weight")
         with snapshot(out_degrees(arcs.df).toDF("id", "degree")) as degrees:
             votes = with_ends(arcs.df, degrees, ["degree"], ["src"]).select(*loops.columns, weight)
-            with JoinIndex(votes, "src", arcs.rows) as index:
-                yield index
+            yield Snapshot(votes, arcs.rows)
 
 
 def _deal(vertices: DataFrame, order: list[str], cluster_of_n: str) -> DataFrame:

@@ -13,8 +13,8 @@ from hopweave.graph.edges import link_ends, vertex_ids, with_ends, with_reverses
 from hopweave.graph.triangles import neighbour_overlap
 from hopweave.operators.ranking import number_rows, top_per_group
 from hopweave.operators.relational import union_all
-from hopweave.operators.skew import lookup_join
-from hopweave.plans.sizing import task_count
+from hopweave.operators.skew import lookup_join, split_hot_keys
+from hopweave.plans.sizing import is_small, smallest_task, task_count
 from hopweave.plans.snapshots import Snapshot, snapshot
 from hopweave.sources.models import load_model, save_model
 
@@ -54,18 +54,33 @@ class LinkModel:
         This is the exact top ``k`` over all vertices. Scores rise with popularity, so it is enough
         to score unanswered edges and the most popular vertices of the community and of the graph,
         taking as many more than ``k`` as the source's known targets could displace.
+        Candidates bring their own parameters and are shuffled once, to the task of their source.
         """
-        known = with_reverses(self.pairs.df)
+        links = with_reverses(self.pairs.df)
+        answers = with_ends(
+            links.where("NOT forward"), self.vertices, ["community", "pull"], ["dst"]
+        )
         local = self._popular("local_rank", "first_rank", f"least(n_inside + {k:d} + 1, size)")
         overall = self._popular("rank", "0L", f"least(n_out + {k:d} + 1, {self.vertices.rows})")
-        candidates = union_all(known, local, overall).groupBy("src", "dst").agg(
-            F.expr("count_if(forward) AS is_known"), F.expr("count_if(NOT forward) AS is_answer")
+        offers = union_all(links.where("forward"), answers, local, overall)
+        split, _ = split_hot_keys(links, "src", 2 * self.pairs.rows)
+        source = ["src", *split.columns]
+        placed = split.scatter(offers, by="dst").repartition(*source)
+        candidates = placed.groupBy(*source, "dst").agg(
+            F.expr("count_if(forward) AS is_known"),
+            F.expr("count_if(NOT forward) AS is_answer"),
+            F.expr("max(dst_community) AS dst_community"),
+            F.expr("max(dst_pull) AS dst_pull"),
         )
-        unknown = snapshot(candidates.where("is_known = 0 AND src != dst").drop("is_known")).df
-        ends = with_ends(unknown, self.vertices, ["community", "n_out", "stay", "mass"], ["src"])
-        ends = with_ends(ends.where("src_n_out > 0"), self.vertices, ["community", "pull"], ["dst"])
-        scored = ends.select("src", "dst", self._score().alias("score"))
-        best = top_per_group(scored, ["src"], [F.desc("score"), "dst"], k)
+        own = [f"{name} AS src_{name}" for name in ("community", "n_out", "stay", "mass")]
+        sources = self.vertices.df.where("n_out > 0").selectExpr("id AS src", *own)
+        unknown = candidates.where("is_known = 0 AND src != dst")
+        ends = unknown.join(split.replicate(sources), source)
+        scored = ends.select(*source, "dst", self._score().alias("score"))
+        order = [F.desc("score"), "dst"]
+        best = top_per_group(scored, source, order, k)
+        if split.columns:
+            best = top_per_group(best, ["src"], order, k)
         return best.select("src", "place", "dst", "score")
 
     def save(self, path: str, replace: bool = False) -> None:
@@ -93,8 +108,19 @@ class LinkModel:
         wanted = pieces.repartition(tasks, "src", "low").selectExpr(
             "src", f"explode(sequence(low, least(high, low + {_RUN_PIECE - 1}))) AS {rank}"
         )
-        holders = self.vertices.df.selectExpr(rank, "id AS dst")
-        return lookup_join(wanted, holders, rank, table_rows=self.vertices.rows).drop(rank)
+        holders = self.vertices.df.selectExpr(
+            rank, "id AS dst", "community AS dst_community", "pull AS dst_pull"
+        )
+        if rank != "rank" or is_small(runs.sparkSession, self.vertices.rows):
+            return lookup_join(wanted, holders, rank, table_rows=self.vertices.rows).drop(rank)
+        # All sources but the hubs want only the graph's first few vertices, which are broadcast.
+        few = smallest_task(runs.sparkSession)
+        parts = (F.col(rank) < few, few), (F.col(rank) >= few, self.vertices.rows)
+        found = [
+            lookup_join(wanted.where(part), holders.where(part), rank, table_rows=rows)
+            for part, rows in parts
+        ]
+        return union_all(*found).drop(rank)
 
 
 def _rates(pairs: Snapshot) -> tuple[float, float]:
