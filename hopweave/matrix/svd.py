@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.errors import ConvergenceError
 from hopweave.functions.vectors import names, noise, sums
-from hopweave.matrix.blocks import mixed, orthonormal_mix, triangular_factor
+from hopweave.matrix.blocks import extending_mix, mixed, orthonormal_mix, triangular_factor
 from hopweave.matrix.cells import cells
 from hopweave.operators.skew import JoinIndex
 from hopweave.plans.snapshots import Snapshot, snapshot
@@ -20,6 +22,9 @@ _SPARE_VECTORS = 3
 # the greatest singular value. Nothing smaller can be told from zero in double precision.
 _ROUNDING = 64 * np.finfo(float).eps
 
+# A direction that unit vectors span by less than this is taken to be rounding.
+_LEAST_SPREAD = 1e-10
+
 
 def truncated_svd(
     matrix: DataFrame, k: int = 5, tolerance: float = 0.005, max_iterations: int = 200
@@ -42,42 +47,64 @@ def truncated_svd(
         span = snapshot(clean.df.selectExpr("j AS id").distinct().selectExpr("id", *guesses))
         if not span.rows:
             return _components(span.df, np.empty(0))
-        upper, n = _factor(span), len(guesses)
+        upper, n, images = _factor(span), len(guesses), None
         for _ in range(max_iterations):
             with span as before:
-                span, sigmas = _improve(before, upper, n, forwards, backwards, len(guesses))
+                span, images, sigmas = _improve(
+                    before, images, upper, n, forwards, backwards, len(guesses)
+                )
             n = len(sigmas)
             upper = _factor(span)
             # The part of an image that lies outside the current vectors is its residual.
             residuals = np.linalg.norm(upper[n:, n : 2 * n], axis=0)
             if np.all(residuals[:k] <= tolerance * sigmas[:k]):
+                images.release()
                 return _components(span.df, sigmas[:k])
         span.release()
+        if images:
+            images.release()
     raise ConvergenceError(f"singular vectors did not converge in {max_iterations} iterations")
 
 
 def _improve(
-    span: Snapshot, upper: np.ndarray, n: int, forwards: JoinIndex, backwards: JoinIndex, width: int
-) -> tuple[Snapshot, np.ndarray]:
-    """The next span: the best vectors ``w``, their images ``z``, and the ``n`` before them."""
-    mix = orthonormal_mix(upper, least_spread=1e-10)
-    xs, previous = names("x", mix.shape[1]), names("p", n)
-    renamed = [f"{w} AS {p}" for w, p in zip(names("w", n), previous)]
-    with (
-        snapshot(
-            span.df.selectExpr("id", *mixed(span.df.columns[1:], mix, "x"), *renamed)
-        ) as basis,
-        snapshot(_product(forwards, basis.df.select("id", *xs), basis.rows)) as images,
-    ):
+    span: Snapshot,
+    known: Snapshot | None,
+    upper: np.ndarray,
+    n: int,
+    forwards: JoinIndex,
+    backwards: JoinIndex,
+    width: int,
+) -> tuple[Snapshot, Snapshot, np.ndarray]:
+    """The next span: the best vectors ``w``, their images ``z``, and ``p`` for the ``n`` before.
+
+    Also returns M times ``w`` and ``p``, which is ``known`` next time, so that only new directions
+    are multiplied. Both are orthonormal, which keeps that stable (Hetmaniuk and Lehoucq, 2006).
+    """
+    columns, kept = span.df.columns[1:], known.df.columns[1:] if known else []
+    each, is_kept = np.eye(len(columns)), np.array([name in kept for name in columns])
+    straight = orthonormal_mix(upper[:, is_kept], _LEAST_SPREAD)
+    old = each[:, is_kept] @ straight
+    mix = np.hstack([old, extending_mix(upper, old, each[:, ~is_kept], _LEAST_SPREAD)])
+    xs = names("x", mix.shape[1])
+    with snapshot(span.df.selectExpr("id", *mixed(columns, mix, "x"))) as basis:
+        parts = [known.df.selectExpr("id", *mixed(kept, straight, "x"))] if known else []
+        if new := xs[old.shape[1] :]:
+            parts.append(_product(forwards, basis.df.select("id", *new), basis.rows))
+        whole = parts[0].join(parts[1], "id") if len(parts) > 1 else parts[0]
+        images = known.advance(whole) if known else snapshot(whole)
         _, sigmas, rotation = np.linalg.svd(_factor(images))
         sigmas = sigmas[sigmas > _ROUNDING * sigmas[0]][:width]
         best = rotation[: len(sigmas)].T
-        vectors = basis.df.selectExpr("id", *mixed(xs, best, "w"), *previous)
+        before = (upper @ mix).T @ upper[:, :n]
+        previous = extending_mix(np.eye(len(xs)), best, before, _LEAST_SPREAD)
+        carried = ["id", *mixed(xs, best, "w"), *mixed(xs, previous, "p")]
+        vectors = basis.df.selectExpr(*carried)
         if len(sigmas):
             left = images.df.selectExpr("id", *mixed(xs, best / sigmas, "z"))
             vectors = vectors.join(_product(backwards, left, images.rows), "id")
-        order = ["id", *names("w", len(sigmas)), *names("z", len(sigmas)), *previous]
-        return snapshot(vectors.select(order)), sigmas
+        ws, zs, ps = names("w", len(sigmas)), names("z", len(sigmas)), names("p", previous.shape[1])
+        improved = snapshot(vectors.select("id", *ws, *zs, *ps))
+    return improved, replace(images, df=images.df.selectExpr(*carried)), sigmas
 
 
 def _product(matrix: JoinIndex, block: DataFrame, rows: int) -> DataFrame:
