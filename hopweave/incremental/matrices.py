@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hopweave.incremental.views import FileFedView
 from hopweave.matrix.cells import usable_entries
-from hopweave.matrix.products import partial_products
+from hopweave.matrix.products import partial_products, terms_by_row
 from hopweave.operators.relational import union_all
 from hopweave.plans.parallel import side_by_side
 from hopweave.plans.sizing import is_small
@@ -57,10 +57,14 @@ class MatrixProduct(FileFedView):
         ]
         delta_m, delta_n = side_by_side(self.spark, *upserts)
         new_n = change.read("N", matching=_few_indices(delta_m, "j AS i"))
-        terms = partial_products(delta_m.df, new_n)
+        products = [(delta_m.df, new_n)]
         if change.base.max_rows("M") and delta_n.rows:
             old_m = change.base.read("M", matching=_few_indices(delta_n, "i AS j"))
-            terms = terms.union(partial_products(old_m, delta_n.df))
+            products.append((old_m, delta_n.df))
+        if is_small(self.spark, delta_m.rows + delta_n.rows):
+            terms = union_all(*(partial_products(m, n) for m, n in products))
+        else:
+            terms = terms_by_row(*products)
         change.upsert("product", terms.withColumn("since", F.lit(change.number)))
 
     def result(self) -> DataFrame:

@@ -17,6 +17,7 @@ from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import group_sum, union_all
 from hopweave.operators.skew import fan_out_join, lookup_join
 from hopweave.plans.parallel import side_by_side
+from hopweave.plans.sizing import rows_per_task
 from hopweave.plans.snapshots import snapshot
 from hopweave.plans.stages import Stages, rows_fingerprint
 
@@ -28,6 +29,22 @@ def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
     return factors.selectExpr("i", "k", "j", "m * n + 0D AS v")
 
 
+def terms_by_row(*products: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The terms ``(i, j, v)`` of several products, placed so that summing them shuffles little.
+
+    A left entry takes its whole right row along to the task that sums its row of the product
+    (Gustavson, 1978). If a row might be too much for one task, the terms stay in their tiles.
+    """
+    factors = [tuple(map(usable_entries, pair)) for pair in products]
+    spark = factors[0][0].sparkSession
+    longest = side_by_side(spark, *(partial(_longest_row, m) for pair in factors for m in pair))
+    if sum(m * n for m, n in zip(longest[::2], longest[1::2])) > rows_per_task(spark):
+        return union_all(*(partial_products(m, n) for m, n in factors)).drop("k")
+    rows = union_all(*(_factor_pairs(m, n, packed=True) for m, n in factors)).repartition("i")
+    pairs = rows.selectExpr("i", "m", "inline(arrays_zip(j, n)) AS (j, n)")
+    return pairs.selectExpr("i", "j", "m * n + 0D AS v")
+
+
 def matmul(m: DataFrame, n: DataFrame) -> DataFrame:
     """The product ``(i, j, v)``. A cell exists wherever it has a term, even if they sum to zero."""
     return multiply_cells(*_stored_cells(m, n))
@@ -198,8 +215,12 @@ def _stored_cells(*matrices: DataFrame) -> list[DataFrame]:
     return [stored.df for stored in side_by_side(matrices[0].sparkSession, *writes)]
 
 
-def _factor_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def _longest_row(matrix: DataFrame) -> int:
+    return matrix.groupBy("i").count().agg(F.max("count")).first()[0] or 0
+
+
+def _factor_pairs(left: DataFrame, right: DataFrame, packed: bool = False) -> DataFrame:
     """``(k, i, m, j, n)`` for each entry ``m`` at (i, k) and each entry ``n`` at (k, j)."""
     left = left.selectExpr("i", "j AS k", "v AS m")
     right = right.selectExpr("i AS k", "j", "v AS n")
-    return fan_out_join(left, right, "k")
+    return fan_out_join(left, right, "k", packed)
