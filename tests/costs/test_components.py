@@ -11,3 +11,10 @@ def test_one_large_component_is_found_with_few_bytes_per_edge(spark):
         found = strong_components(random_edges(session, 2000, 30_000)).collect()
     assert_rows(found, [(vertex, 0, 2000) for vertex in range(2000)])
     assert sizes.total() / 30_000 < 130
+
+
+def test_members_far_from_every_hub_still_join_their_component(spark):
+    session = with_budget(spark, 6000)
+    detour = session.range(199, 500).selectExpr("id AS src", "(id + 1) % 500 AS dst")
+    found = strong_components(random_edges(session, 200, 3000).union(detour))
+    assert_rows(found, [(vertex, 0, 500) for vertex in range(500)])

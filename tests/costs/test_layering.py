@@ -12,3 +12,15 @@ def test_a_large_component_is_layered_with_few_bytes_per_edge(spark):
         found = topological_layers(edges).collect()
     assert_rows(found, [(-1, -1, 1)] + [(vertex, 0, 0) for vertex in range(2000)])
     assert sizes.total() / 30_000 < 155
+
+
+def test_several_large_components_are_layered_with_few_bytes_per_edge(spark):
+    session = with_budget(spark, 20_000)
+    lower = random_edges(session, 5000, 75_000)
+    upper = lower.selectExpr("src + 5000 AS src", "dst + 5000 AS dst")
+    edges = lower.union(upper).union(edge_table(session, [(7, -1), (-1, 5007)]))
+    with shuffle_sizes(session) as sizes:
+        found = topological_layers(edges).collect()
+    expected = [(v, v // 5000 * 5000, v // 5000 * 2) for v in range(10_000)]
+    assert_rows(found, [(-1, -1, 1), *expected])
+    assert sizes.total() / 150_000 < 125
