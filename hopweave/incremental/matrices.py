merge_matrix_product: size the summing tasks by the product

Symptom: Each task held a fixed share of all product cells in hash tables, so its memory grew with the matrices until it spilled.
Evidence: On the large input the largest task held 201 MB while pre-summing stored segments, in which no cell repeats; the two sums of terms held 168 MB each, in at most the session's 12 partitions.
Fix: Terms are counted first and get more partitions once they outgrow the row budget. A large stored product is dealt out by its row count before it is merged, with no sum ahead of the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1378 -> 1274 s, shuffle 5.36 -> 5.58 GB, spill 1.17 -> 0.00 GB, read 2.18 -> 2.41 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 6214 -> 5246 s, shuffle 32.48 -> 34.36 GB, spill 7.29 -> 3.75 GB, read 13.30 -> 14.46 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 2181 -> 872 MB; with hot keys, at 1 GB of input CPU 1208 -> 1211 s, shuffle 6.00 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.54 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 805 -> 537 MB.

@@ -12,11 +12,14 @@ from hopweave.matrix.cells import usable_entries
 from hopweave.matrix.products import partial_products, terms_by_row
 from hopweave.operators.relational import union_all
 from hopweave.plans.parallel import side_by_side
-from hopweave.plans.sizing import is_small
+from hopweave.plans.sizing import is_small, shuffle_partitions
 from hopweave.plans.snapshots import Snapshot
 from hopweave.sources import formats
 from hopweave.sources.store import Table, Transaction, keyed
 
+# In the hash tables of a sum, a cell takes as much memory as about this many narrow rows.
+_CELL_WEIGHT = 4
+
 _factor = partial(Table, "i BIGINT, j BIGINT, v DOUBLE", keyed("i", "j", v="sum"))
 
 
@@ -69,8 +72,19 @@ class MatrixProduct(FileFedView):
 
     def result(self) -> DataFrame:
         """The product ``(i, j, v)``."""
-        return self.table("product").drop("since")
+        return self._product().drop("since")
 
     def growth_since(self, version: int) -> DataFrame:
         """The product, with ``is_new`` on the cells that an earlier version did not have."""
-        return self.table("product").withColumn("is_new", F.col("since") > version).drop("since")
+        return self._product().withColumn("is_new", F.col("since") > version).drop("since")
+
+    def _product(self) -> DataFrame:
+        """The stored product. A large one is merged in as many tasks as its cells call for."""
+        latest = self.store.latest()
+        rows = latest.max_rows("product")
+        if len(latest.segments["product"]) == 1 or is_small(self.spark, rows):
+            return self.table("product")
+        # No segment has a cell twice, so summing before the shuffle would only fill memory.
+        tasks = shuffle_partitions(self.spark, _CELL_WEIGHT * rows)
+        placed = latest.read_unmerged("product").repartition(tasks, "i", "j")
+        return self.TABLES["product"].merge(placed)

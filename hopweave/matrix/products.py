@@ -17,7 +17,7 @@ from hopweave.operators.ranking import top_per_group
 from hopweave.operators.relational import group_sum, union_all
 from hopweave.operators.skew import fan_out_join, lookup_join
 from hopweave.plans.parallel import side_by_side
-from hopweave.plans.sizing import rows_per_task
+from hopweave.plans.sizing import rows_per_task, shuffle_partitions
 from hopweave.plans.snapshots import snapshot
 from hopweave.plans.stages import Stages, rows_fingerprint
 
@@ -33,15 +33,17 @@ def terms_by_row(*products: tuple[DataFrame, DataFrame]) -> DataFrame:
     """The terms ``(i, j, v)`` of several products, placed so that summing them shuffles little.
 
     A left entry takes its whole right row along to the task that sums its row of the product
-    (Gustavson, 1978). If a row might be too much for one task, the terms stay in their tiles.
+    (Gustavson, 1978). The number of those tasks follows the number of terms, of which the size of
+    the factors says little. If a row might be too much for one task, the terms stay in their tiles.
     """
     factors = [tuple(map(usable_entries, pair)) for pair in products]
     spark = factors[0][0].sparkSession
-    longest = side_by_side(spark, *(partial(_longest_row, m) for pair in factors for m in pair))
-    if sum(m * n for m, n in zip(longest[::2], longest[1::2])) > rows_per_task(spark):
+    terms, per_row = zip(*side_by_side(spark, *(partial(_count_terms, *pair) for pair in factors)))
+    if sum(per_row) > rows_per_task(spark):
         return union_all(*(partial_products(m, n) for m, n in factors)).drop("k")
-    rows = union_all(*(_factor_pairs(m, n, packed=True) for m, n in factors)).repartition("i")
-    pairs = rows.selectExpr("i", "m", "inline(arrays_zip(j, n)) AS (j, n)")
+    rows = union_all(*(_factor_pairs(m, n, packed=True) for m, n in factors))
+    placed = rows.repartition(shuffle_partitions(spark, sum(terms)), "i")
+    pairs = placed.selectExpr("i", "m", "inline(arrays_zip(j, n)) AS (j, n)")
     return pairs.selectExpr("i", "j", "m * n + 0D AS v")
 
 
@@ -219,6 +221,16 @@ def _longest_row(matrix: DataFrame) -> int:
     return matrix.groupBy("i").count().agg(F.max("count")).first()[0] or 0
 
 
+def _count_terms(m: DataFrame, n: DataFrame) -> tuple[int, int]:
+    """The number of a product's terms, and a bound on those in any one of its rows."""
+    inner = m.select("j", F.lit(True)).union(n.select("i", F.lit(False))).toDF("k", "is_left")
+    counts = inner.groupBy("k").agg(
+        F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+    )
+    terms, longest_right = counts.agg(total(F.expr("n_left * n_right")), F.max("n_right")).first()
+    return terms, _longest_row(m) * (longest_right or 0)
+
+
 def _factor_pairs(left: DataFrame, right: DataFrame, packed: bool = False) -> DataFrame:
     """``(k, i, m, j, n)`` for each entry ``m`` at (i, k) and each entry ``n`` at (k, j)."""
     left = left.selectExpr("i", "j AS k", "v AS m")

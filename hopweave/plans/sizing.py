@@ -31,6 +31,11 @@ def task_count(spark: SparkSession, rows: float) -> int:
     return max(1, min(waves * cores, int(rows // smallest_task(spark))))
 
 
+def shuffle_partitions(spark: SparkSession, rows: float) -> int:
+    """The session's number of shuffle partitions, or more if ``rows`` would overfill them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(spark, rows))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most narrow rows of which every task may hold a copy."""
     return rows_per_task(spark) // 4

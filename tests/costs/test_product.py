@@ -1,10 +1,13 @@
 """A large change shuffles rows of a factor, not single terms. The matrices are made up."""
 
+import math
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from hopweave.incremental.matrices import MatrixProduct, both_factors
 from tests.costs.support import random_edges, shuffle_sizes, with_budget
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, matrix_table
 
 
 def test_terms_are_summed_in_the_task_of_their_row(spark, tmp_path):
@@ -22,3 +25,30 @@ def test_terms_are_summed_in_the_task_of_their_row(spark, tmp_path):
     product = dense @ dense
     assert_rows(view.result(), [(i, j, product[i, j]) for i, j in np.argwhere(product).tolist()])
     assert max(sizes.values()) / (np.sign(dense) @ np.sign(dense)).sum() < 6
+
+
+def test_no_task_holds_more_cells_as_the_product_grows(spark, tmp_path):
+    session = with_budget(spark, 8000)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    matrix = random_edges(session, 400, 4000).selectExpr("src AS i", "dst AS j", "1D AS v")
+    view = MatrixProduct(session, str(tmp_path))
+    view.start(both_factors(matrix, matrix))
+    view.add(both_factors(matrix, matrix))
+    summed = view.store.latest().read_unmerged("product").groupBy(F.input_file_name()).count()
+    assert summed.agg(F.max("count")).first()[0] <= 8000
+    merged = view.result().groupBy(F.spark_partition_id()).count()
+    assert merged.agg(F.max("count")).first()[0] <= 8000 / 4
+
+
+def test_large_changes_keep_zeros_add_repeats_and_skip_unusable_entries(spark, tmp_path):
+    session = with_budget(spark, 8)
+    unusable = [(None, 0, 1.0), (0, None, 1.0), (0, 0, None), (0, 0, math.nan), (0, 0, math.inf)]
+    m = matrix_table(session, [(0, 0, 1.0), (0, 0, 1.0), (1, 0, 0.0), *unusable])
+    n = matrix_table(session, [(0, 0, 3.0), (0, 1, -1.0), *unusable])
+    view, nothing = MatrixProduct(session, str(tmp_path)), matrix_table(session, [])
+    view.start(both_factors(m, nothing))
+    assert_rows(view.result(), [])
+    view.add(both_factors(m, n))
+    view.add(both_factors(nothing, matrix_table(session, [(0, 1, 1.0), (0, 2, 5.0), (7, 0, 1.0)])))
+    old = [(0, 0, 12.0, False), (0, 1, 0.0, False), (1, 0, 0.0, False), (1, 1, 0.0, False)]
+    assert_rows(view.growth_since(2), [*old, (0, 2, 20.0, True), (1, 2, 0.0, True)])
