@@ -25,6 +25,9 @@ from hopweave.plans.parallel import side_by_side
 from hopweave.plans.snapshots import Snapshot
 from hopweave.sources.store import Table, Transaction, keyed
 
+# Looking keys up reads them twice more, which pays only if this many times more rows are stored.
+_LOOKUP_RATIO = 10
+
 
 def _timed_edges(rows: DataFrame) -> DataFrame:
     return rows.select("src", "dst", "seen_at").dropna()
@@ -51,7 +54,19 @@ class GraphGrowth(MaintainedView):
     }
 
     def absorb(self, change: Transaction, rows: DataFrame) -> None:
-        edges = _timed_edges(rows).withColumnRenamed("seen_at", "first_seen")
+        # All three tables need the batch, and each would read it from its source again.
+        edges = _timed_edges(rows).withColumnRenamed("seen_at", "first_seen").persist()
+        try:
+            edges.count()
+            self._update_tables(change, edges)
+        finally:
+            edges.unpersist()
+
+    def result(self) -> DataFrame:
+        """``(seen_on, n_edges, n_new_pairs, n_new_vertices)``."""
+        return self.table("days")
+
+    def _update_tables(self, change: Transaction, edges: DataFrame) -> None:
         ends = edges.selectExpr("explode(array(src, dst)) AS id", "first_seen")
         corrections = side_by_side(
             self.spark,
@@ -63,18 +78,20 @@ class GraphGrowth(MaintainedView):
         days = union_all(change.read("days"), seen, *corrections).groupBy("seen_on").agg(*counts)
         change.replace("days", days)
 
-    def result(self) -> DataFrame:
-        """``(seen_on, n_edges, n_new_pairs, n_new_vertices)``."""
-        return self.table("days")
-
     def _debuts(self, change: Transaction, table: str, sightings: DataFrame) -> DataFrame:
         """Store the sightings; give +1 for each new first day and -1 for the day it displaces."""
-        earliest = change.upsert(table, sightings).df
-        keys = earliest.drop("first_seen")
-        known = change.base.read(table, matching=keys).withColumnRenamed("first_seen", "before")
+        earliest, stored_rows = change.upsert(table, sightings), change.base.max_rows(table)
+        keys = earliest.df.drop("first_seen")
+        if earliest.rows * _LOOKUP_RATIO < stored_rows:
+            known = change.base.read(table, matching=keys)
+        else:
+            known = change.base.read_unmerged(table)
+        both = union_all(earliest.df, known.withColumnRenamed("first_seen", "before"))
+        if stored_rows:
+            # A key has at most one row in each segment, so no window is large.
+            both = both.withColumn("before", F.min("before").over(Window.partitionBy(keys.columns)))
         return (
-            earliest.join(known, keys.columns, "left")
-            .where("before IS NULL OR first_seen < before")
+            both.where("before IS NULL OR first_seen < before")
             .selectExpr("stack(2, first_seen, 1, before, -1) AS (moment, n)")
             .dropna()
             .select(utc_date("moment").alias("seen_on"), F.col("n").alias(f"n_new_{table}"))
