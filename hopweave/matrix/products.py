similar_columns: send a column's terms to one task

Symptom: Nearly every term was shuffled as a wide row, scattered by its pair of columns, and every candidate was then shuffled again for both columns.
Evidence: On the large input, 5.5 MB of input caused 279 MB of shuffle written and 302 MB read. Summing before the shuffle left 8.3 million rows, which took 163 MB, and ranking took 77 MB more.
Fix: Terms go to the task of one of their columns, where they compress well and that column's candidates are cut to five. The task count follows the terms. Pairs of very common columns are still summed before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 745 s, shuffle 4.02 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.40 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 3125 -> 2961 s, shuffle 27.31 -> 17.52 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.37 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,6 +6,7 @@ the right. An index with many terms is cut into tiles, so no task computes more
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -137,15 +138,15 @@ def similar_columns(matrix: DataFrame, k: int = 5) -> DataFrame:
     Cosines that agree to nine decimals count as tied, and ties go to the least index.
     """
     [clean] = _stored_cells(matrix)
-    lengths = snapshot(clean.groupBy("j").agg(F.expr("sqrt(sum(v * v)) AS length")))
-    sized = snapshot(lookup_join(clean, lengths.df, "j", table_rows=lengths.rows)).df
-    sides = [sized.selectExpr("i", f"j AS {s}", f"v AS v_{s}", f"length AS of_{s}") for s in "ab"]
-    pairs = fan_out_join(*sides, "i").where("a < b").groupBy("a", "b").agg(
-        F.expr("sum(v_a * v_b) AS v"), F.expr("max(of_a * of_b) AS lengths")
-    )
-    candidates = pairs.where("v > 0").select(
+    sums = clean.groupBy("j").agg(F.expr("sum(v * v) AS squares"), F.expr("count(*) AS n_cells"))
+    columns = snapshot(sums, cells=total("n_cells"))
+    # So few columns can be this common that all their pairs fit in one task.
+    fewest = columns.metrics["cells"] / math.isqrt(rows_per_task(matrix.sparkSession))
+    marked = columns.df.select("j", "squares", (F.col("n_cells") > fewest).alias("common"))
+    sized = snapshot(lookup_join(clean, marked, "j", table_rows=columns.rows)).df
+    candidates = _column_pairs(sized).where("v > 0").select(
         each_of({"j": "a", "other_j": "b"}, {"j": "b", "other_j": "a"}),
-        F.expr("v / lengths AS cosine"),
+        F.expr("v / (sqrt(squares_a) * sqrt(squares_b)) AS cosine"),
     )
     nearest = top_per_group(candidates, ["j"], [F.round("cosine", 9).desc(), "other_j"], k)
     return nearest.select("j", "place", "other_j", "cosine")
@@ -217,6 +218,30 @@ def _stored_cells(*matrices: DataFrame) -> list[DataFrame]:
     return [stored.df for stored in side_by_side(matrices[0].sparkSession, *writes)]
 
 
+def _column_pairs(sized: DataFrame) -> DataFrame:
+    """The dot product ``v`` of each two columns that share a row, once, with their ``squares``.
+
+    Two common columns meet again and again, so their terms are added up before the shuffle. Other
+    pairs seldom meet twice in a task. Their terms all go to the task of ``a``, which is never a
+    common column: runs of one column compress well, and its candidates are ranked in one place.
+    """
+
+    def meetings(entries: DataFrame) -> DataFrame:
+        names = ("i", "v AS v_{}", "squares AS squares_{}", "j AS {}", "common AS common_{}")
+        sides = [entries.selectExpr(*(name.format(side) for name in names)) for side in "ab"]
+        return fan_out_join(*sides, "i")
+
+    def summed(terms: DataFrame) -> DataFrame:
+        return terms.groupBy("a", "b", "squares_a", "squares_b").agg(F.expr("sum(v_a * v_b) AS v"))
+
+    per_row = sized.groupBy("i").agg(F.expr("count_if(NOT common) * count(*) AS n"))
+    # This counts most terms twice, and a summed pair takes the memory of about four narrow rows.
+    tasks = shuffle_partitions(sized.sparkSession, 2 * per_row.agg(total("n")).first()[0])
+    rare = meetings(sized).where("IF(common_a OR common_b, NOT common_a, a < b)")
+    common = meetings(sized.where("common")).where("a < b")
+    return union_all(summed(rare.repartition(tasks, "a")), summed(common))
+
+
 def _longest_row(matrix: DataFrame) -> int:
     return matrix.groupBy("i").count().agg(F.max("count")).first()[0] or 0
 
